@@ -9,11 +9,9 @@ _SECONDS_PER_DAY = 86_400
 
 def valid_day(text: str) -> Column:
     """The date in a text column if it is a real day written exactly yyyy-MM-dd, else null."""
-    column = F.col(text)
-    return F.when(column.rlike(_DAY_PATTERN), column.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_DAY_PATTERN}', try_cast({text} AS date), NULL)")
 
 
 def utc_day(instant: str) -> Column:
     """The day on which a timestamp falls in UTC."""
-    days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))")

@@ -1,68 +1,72 @@
 """Reading facts as numbers, and judging how far two of them are apart.
 
-Nothing here raises on dirty data, whatever `spark.sql.ansi.enabled` says: what cannot be computed
-is null. NaN follows Spark's ordering and exceeds every number, so it lands in the worst band
-instead of going unnoticed.
+Arguments are column names or SQL expressions. Nothing here raises on dirty data, whatever
+`spark.sql.ansi.enabled` says: what cannot be computed is null. NaN follows Spark's ordering and
+exceeds every number, so it lands in the worst band instead of going unnoticed.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from countercheck import rules
 
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+# Text that may be a number. A failed cast costs an exception, so other text is not even tried.
+_NUMBER_LIKE = r"\A[\x00-\x20]*+[+-]?+(?:[0-9.][0-9.eE+-]*+|NaN|Infinity)[\x00-\x20]*+\z"
 
 
-def number(text: Column | str) -> Column:
-    """The fact as a double, null if it does not parse. Outer white space is no obstacle."""
-    return _column(text).try_cast("double")
+def number(text: str) -> Column:
+    """The double that a decimal, NaN or Infinity spells, outer white space aside; else null."""
+    return F.expr(f"if({text} RLIKE r'{_NUMBER_LIKE}', try_cast({text} AS double), NULL)")
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> Column:
     """Whether a double is neither infinite nor NaN."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs({value}) < double('Infinity')")
 
 
-def finite_number(text: Column | str) -> Column:
-    """The fact as a finite double, else null. Adding zero turns -0.0 into 0.0."""
-    value = number(text)
-    return F.when(is_finite(value), value + 0.0)
+def finite(value: str) -> Column:
+    """The double if it is finite, else null. Adding zero turns -0.0 into 0.0."""
+    return F.when(is_finite(value), F.expr(f"{value} + 0D"))
 
 
-def difference(old: Column | str, new: Column | str) -> Column:
+def difference(old: str, new: str) -> Column:
     """The amount by which the new value falls short of the old one."""
-    return _column(old) - _column(new)
+    return F.expr(f"({old}) - ({new})")
+
 
+def deviation_sql(old: str, new: str) -> str:
+    """`deviation` as SQL, for use inside a larger expression."""
+    return f"try_divide((({old}) - ({new})) * 100, {old})"
 
-def deviation(old: Column | str, new: Column | str) -> Column:
+
+def deviation(old: str, new: str) -> Column:
     """The difference in percent of the old value; null if that is zero."""
-    return F.try_divide(difference(old, new) * 100, old)
+    return F.expr(deviation_sql(old, new))
+
+
+def band_sql(percent: str) -> str:
+    """`band` as SQL, for use inside a larger expression."""
+    cases = [f"WHEN {percent} IS NULL THEN '{rules.NO_BAND}'"]
+    cases += [f"WHEN {percent} <= {edge}D THEN '{name}'" for name, edge in rules.BAND_EDGES.items()]
+    return f"CASE {' '.join(cases)} ELSE '{rules.TOP_BAND}' END"
 
 
-def band(percent: Column | str) -> Column:
+def band(percent: str) -> Column:
     """The name of the severity band that a deviation falls in."""
-    percent = _column(percent)
-    result = F.when(percent.isNull(), rules.NO_BAND)
-    for name, edge in rules.BAND_EDGES.items():
-        result = result.when(percent <= edge, name)
-    return result.otherwise(rules.TOP_BAND)
+    return F.expr(band_sql(percent))
 
 
-def is_red(old: Column | str, new: Column | str, ignore: float = rules.DEFAULT_IGNORE) -> Column:
+def is_red(old: str, new: str, ignore: float = rules.DEFAULT_IGNORE) -> Column:
     """Whether the shortfall is in a red band and larger than `ignore`. Never null."""
-    red = (difference(old, new) > ignore) & (deviation(old, new) > rules.RED_EDGE)
-    return F.coalesce(red, F.lit(False))
+    large = f"({old}) - ({new}) > double('{float(ignore)}')"
+    return F.expr(f"({large} AND {deviation_sql(old, new)} > {rules.RED_EDGE}D) IS TRUE")
 
 
-def status(listed: Column | str) -> Column:
+def status(listed: str) -> Column:
     """Critical where `listed` is true, Optional where it is false or null."""
-    return F.when(_column(listed), rules.CRITICAL).otherwise(rules.OPTIONAL)
+    return F.expr(f"if({listed}, '{rules.CRITICAL}', '{rules.OPTIONAL}')")
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """`part` in percent of `whole`; NaN if the whole is zero."""
-    return F.coalesce(F.try_divide(part, whole) * 100, F.lit(math.nan))
+    return F.expr(f"coalesce(try_divide({part}, {whole}) * 100, double('NaN'))")

@@ -11,29 +11,37 @@ OTHER = "(other)"
 _PIECES = len(DIMENSIONS) + 1
 
 
-def _pieces(name: str) -> Column:
-    return F.split(name, r"\.", _PIECES)
+def _pieces(name: str) -> str:
+    return rf"split({name}, r'\.', {_PIECES})"
+
+
+def _if_regular(name: str, part: str) -> Column:
+    return F.expr(f"if(size({_pieces(name)}) = {_PIECES}, {part}, '{OTHER}')")
 
 
 def is_regular(name: str) -> Column:
     """Whether the name has at least five dot-separated pieces."""
-    return F.size(_pieces(name)) == _PIECES
+    return F.expr(f"size({_pieces(name)}) = {_PIECES}")
 
 
 def dimensions(name: str) -> dict[str, Column]:
     """Domain, metric, market and channel by column name; all `(other)` for an ad hoc name."""
-    pieces, regular = _pieces(name), is_regular(name)
     return {
-        dimension: F.when(regular, F.get(pieces, place)).otherwise(OTHER)
+        dimension: _if_regular(name, f"get({_pieces(name)}, {place})")
         for place, dimension in enumerate(DIMENSIONS)
     }
 
 
 def family(name: str) -> Column:
     """`domain.metric`, within which amounts share a unit; `(other)` for an ad hoc name."""
-    return F.when(is_regular(name), F.substring_index(name, ".", 2)).otherwise(OTHER)
+    return _if_regular(name, f"substring_index({name}, '.', 2)")
+
+
+def ascii_lower(text: str, without: str = "") -> Column:
+    """The text with A to Z lowered and the characters in `without` removed."""
+    return F.translate(text, string.ascii_uppercase + without, string.ascii_lowercase)
 
 
 def plain_name(name: str) -> Column:
     """The name with A to Z lowered and without spaces, hyphens and underscores."""
-    return F.translate(name, string.ascii_uppercase + " -_", string.ascii_lowercase)
+    return ascii_lower(name, without=" -_")

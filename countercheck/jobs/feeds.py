@@ -10,16 +10,17 @@ from countercheck.sources.feeds import FeedFiles
 _log = logging.getLogger(__name__)
 
 
-def validate_feeds(export_lines: DataFrame, quarantine: str) -> DataFrame:
-    """Return a verdict per file, and write short, long and nameless lines to `quarantine`."""
+def validate_feeds(export_lines: DataFrame, output: str) -> DataFrame:
+    """Return a verdict per file. Short, long and nameless lines go to `output/quarantine`."""
     files = FeedFiles(export_lines)
-    feeds.flawed_lines(files).write.mode("overwrite").parquet(quarantine)
+    feeds.flawed_lines(files).write.mode("overwrite").parquet(f"{output}/quarantine")
     return feeds.validate(files)
 
 
-def reconcile_feeds(export_lines: DataFrame, skipped: str) -> DataFrame:
-    """Return each complete feed's summary, and list in `skipped` the files that stop the others."""
+def reconcile_feeds(export_lines: DataFrame, output: str) -> DataFrame:
+    """Return each complete feed's summary. What stops the others goes to `output/skipped_feeds`."""
     files = FeedFiles(export_lines)
+    skipped = f"{output}/skipped_feeds"
     unusable = feeds.unusable_files(files)
     unusable.write.mode("overwrite").parquet(skipped)
     if not export_lines.sparkSession.read.schema(unusable.schema).parquet(skipped).isEmpty():

@@ -8,14 +8,16 @@ from countercheck.operators.attention import on_red_list
 from countercheck.sinks.partitioned import PartitionedTable
 
 
-def publish_banded_table(pairs: DataFrame, path: str, ignore: float = rules.DEFAULT_IGNORE) -> DataFrame:
-    """Replace the table at `path`, in folders by status and band, and return its manifest.
+def publish_banded_table(
+    pairs: DataFrame, output: str, ignore: float = rules.DEFAULT_IGNORE
+) -> DataFrame:
+    """Replace the table `output/pairs`, in folders by status and band, and return its manifest.
 
     The manifest is counted from the written files: per status and band, the pairs, their distinct
     names, and the pairs that are on a red list.
     """
     rows = pairs.select(*rules.RESULT_COLUMNS, "band")
-    table = PartitionedTable(pairs.sparkSession, path, rows.schema, ["status", "band"])
+    table = PartitionedTable(pairs.sparkSession, f"{output}/pairs", rows.schema, ["status", "band"])
     table.replace_all(rows)
     return (
         table.read()

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countercheck import rules
-from countercheck.operators.frames import stack
-from countercheck.operators.reconciliation import Reconciliation, as_numbers, as_text
 from countercheck.operators.attention import on_red_list
-from countercheck.operators.summary import summarize
+from countercheck.operators.frames import stack
+from countercheck.operators.reconciliation import Reconciliation
+from countercheck.operators.summary import summarize_records
 from countercheck.scale.concurrent import side_by_side
 from countercheck.scale.scratch import materialize
 from countercheck.sinks.result_folders import ResultFolders
@@ -31,7 +31,7 @@ class Exports:
     multiline: bool = False
 
     def open(self, spark: SparkSession) -> Reconciliation:
-        """Check all three headers, then parse each export once into columns for the later steps."""
+        """Check all three headers, then parse each export once for all later steps."""
 
         def read(kind: str) -> DataFrame:
             return read_export(spark, getattr(self, kind), kind, self.multiline)
@@ -60,13 +60,13 @@ def reconcile_exports(
     reconciliation = exports.open(spark)
     records = write_results(reconciliation, output, ignore, single_file, run_id)
     section = F.col("section")
-    summary = summarize(
+    summary = summarize_records(
         reconciliation.classified(),
         absent=records.where(section == rules.ABSENT),
         pairs=records.where(section != rules.ABSENT),
     )
     red = records.where(section.isin(*rules.RED_BANDS)).select(*rules.RESULT_COLUMNS, "band")
-    return Outcome(summary, as_numbers(red))
+    return Outcome(summary, red)
 
 
 def write_results(
@@ -85,17 +85,21 @@ def write_results(
     """
     section = F.when(on_red_list(ignore), F.col("band")).otherwise(rules.PRESENT)
     present = reconciliation.pairs().select(*rules.RESULT_COLUMNS, "band", section.alias("section"))
-    absent = reconciliation.absent().withColumn("section", F.lit(rules.ABSENT))
-    records = materialize(stack(as_text(present), absent), partition_by=["status", "section"])
+    absent = reconciliation.with_absence().where("absent").drop("absent")
+    records = materialize(
+        stack(present, absent.withColumn("section", F.lit(rules.ABSENT))),
+        partition_by=["status", "section"],
+    )
 
     run = {"id": run_id or uuid.uuid4().hex, "ignore": float(ignore), "single_file": single_file}
-    ResultFolders(records.sparkSession, output).write(records, json.dumps(run), folders, single_file)
+    results = ResultFolders(records.sparkSession, output)
+    results.write(records, json.dumps(run), folders, single_file)
     return records
 
 
 def absent_check(reconciliation: Reconciliation, limit: int = ABSENT_CHECK_ROWS) -> DataFrame:
     """The first critical rows whose KPI is absent, each with the number of all `critical_rows`."""
     row = ["kpi_date", "kpi", "fact1"]
-    critical = reconciliation.classified().where(F.col("status") == rules.CRITICAL)
+    critical = reconciliation.classified(rules.CRITICAL)
     first = reconciliation.absent(rules.CRITICAL).select(row).orderBy(row).limit(limit)
     return first.withColumn("critical_rows", critical.selectExpr("count(*)").scalar())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from countercheck.functions import days
 from countercheck.operators import daily
+from countercheck.scale.skew import shuffle_partitions
 from countercheck.sinks.partitioned import PartitionedTable
 
 _COUNTS = daily.SCORECARD_COUNTS
@@ -12,19 +13,18 @@ _SCHEMA = "kpi_day date, status string, " + ", ".join(f"{name} bigint" for name
 
 
 class Scorecard:
-    """The scorecard table at `path`, in folders by day.
+    """The table `output/scorecard`, in folders by day.
 
     A day is always counted anew from all its rows, never adjusted. A late row that contradicts an
     earlier one can thus take a value away, and repeating or restarting a run changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, _SCHEMA, ["kpi_day"])
+    def __init__(self, spark: SparkSession, output: str):
+        self._table = PartitionedTable(spark, f"{output}/scorecard", _SCHEMA, ["kpi_day"])
 
     def rebuild(self, baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame) -> None:
         """Write all days."""
-        counts = daily.scorecard(daily.daily_values(baseline, candidate), report_kpis)
-        self._table.replace_all(counts)
+        self._table.replace_all(_count(baseline, candidate, report_kpis))
 
     def update(
         self, baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame, arrived: DataFrame
@@ -34,10 +34,16 @@ class Scorecard:
         # The calendar bounds this list, and as a literal it is pushed down into both scans.
         dates = [row.kpi_date for row in dated.select("kpi_date").distinct().collect()]
         touched = F.col("kpi_date").isin(dates)
-        values = daily.daily_values(baseline.where(touched), candidate.where(touched))
-        self._table.replace_partitions(daily.scorecard(values, report_kpis))
+        counts = _count(baseline.where(touched), candidate.where(touched), report_kpis)
+        self._table.replace_partitions(counts)
 
     def read(self) -> DataFrame:
-        """The days and statuses with any value. Rows of zeros only overwrite a day that lost all."""
+        """The days and statuses with any value. Rows of zeros only blank a day that lost all."""
         rows = self._table.read().where(F.greatest(*_COUNTS) > 0)
         return rows.select("kpi_day", "status", *_COUNTS)
+
+
+def _count(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame) -> DataFrame:
+    """The rows are few but the folders many, so they are spread for writing by day, not by size."""
+    counts = daily.scorecard(daily.daily_values(baseline, candidate), report_kpis)
+    return counts.repartition(shuffle_partitions(counts.sparkSession), "kpi_day")

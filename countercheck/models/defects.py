@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import facts, names
-from countercheck.operators.frames import stack
+from countercheck.operators.frames import both_systems, stack
 from countercheck.scale.scratch import materialize
 
 _HELD_OUT_EVERY = 5
@@ -40,17 +40,14 @@ def kpi_features(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFra
     Deviations are taken between the two systems' mean facts per date, or over all dates if none is
     shared. Sizes are decimal logarithms, and `magnitude` is the worst one as a category.
     """
-    rows = stack(
-        baseline.select("kpi", "kpi_date", F.lit(True).alias("is_old"), facts.finite_number("fact1").alias("old")),
-        candidate.select("kpi", "kpi_date", F.lit(False).alias("is_old"), facts.finite_number("fact2").alias("new")),
-    )
+    rows = both_systems(baseline, candidate, finite=True)
     per_date = rows.groupBy("kpi", "kpi_date").agg(
         F.expr("max(is_old) AS in_old"),
         F.expr("NOT min(is_old) AS in_new"),
         F.expr("avg(old) AS old"),
         F.expr("avg(new) AS new"),
     )
-    overall_size = _size(facts.deviation(F.avg("old"), F.avg("new")))
+    overall_size = _size(facts.deviation("avg(old)", "avg(new)"))
     per_kpi = (
         stack(
             per_date.withColumn("size", _size(facts.deviation("old", "new"))),
@@ -65,7 +62,7 @@ def kpi_features(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFra
         )
     )
     return (
-        per_kpi.where("kpi IS NOT NULL AND in_both")
+        per_kpi.where("in_both")
         .withColumn("magnitude", F.expr("coalesce(string(floor(worst_size)), 'unknown')"))
         .withColumns(names.dimensions("kpi"))
         .fillna(0.0, ["worst_size", "usual_size"])
@@ -83,7 +80,9 @@ def score_defects(features: DataFrame, labels: DataFrame) -> DataFrame:
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return kpis.select("kpi", "usage", F.lit(_UNINFORMED_SCORE).alias("defect_score"))
 
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     model = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4).fit(hasher.transform(training))
     score = vector_to_array(F.col("probability"))[1].alias("defect_score")
     return model.transform(hasher.transform(kpis)).select("kpi", "usage", score)

@@ -29,7 +29,8 @@ def forecast_baseline(
     forecasts = (
         models.where(F.col("days") >= min_days)
         .withColumn("t", ahead)
-        .select("kpi", F.date_add(F.lit(cutover), "t").alias("kpi_day"), F.expr(expected).alias("expected"))
+        .withColumn("kpi_day", F.date_add(F.lit(cutover), "t"))
+        .selectExpr("kpi", "kpi_day", f"{expected} AS expected")
     )
     delivered = timed.where(F.col("t").between(0, horizon_days - 1))
     return forecasts.join(
@@ -55,9 +56,8 @@ def _fit(history: DataFrame, half_life: float) -> DataFrame:
         ),
     )
     series = Window.partitionBy("kpi")
-    slope = F.try_divide(
-        F.sum(F.expr("w * (ty - t * y)")).over(series), F.sum(F.expr("w * (tt - t * t)")).over(series)
-    )
+    covariance = F.sum(F.expr("w * (ty - t * y)")).over(series)
+    slope = F.try_divide(covariance, F.sum(F.expr("w * (tt - t * t)")).over(series))
     return (
         weekdays.withColumn("slope", F.coalesce(slope, F.lit(0.0)))
         .withColumn("level", F.expr("y - slope * t"))

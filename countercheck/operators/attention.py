@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from countercheck import rules
 from countercheck.functions import facts
 from countercheck.operators.frames import with_every_group
+from countercheck.operators.reconciliation import Reconciliation
+from countercheck.operators.summary import pairs_where
 from countercheck.scale import skew
 from countercheck.scale.ordered import scan_in_order
 from countercheck.scale.scratch import materialize
@@ -32,25 +34,26 @@ def preview(red: DataFrame, rows_per_list: int = PREVIEW_ROWS) -> DataFrame:
     red = materialize(red)
     load = skew.measure(red, ["status", "band"])
     ranked = scan_in_order(red, load, [F.desc("deviation"), *PAIR_TEXTS])
-    rank = F.col("position")
-    return ranked.where(rank <= rows_per_list).select(*red.columns, rank.cast("int").alias("list_rank"))
+    shown = ranked.where(F.col("position") <= rows_per_list)
+    return shown.selectExpr(*red.columns, "int(position) AS list_rank")
 
 
-def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    reconciliation: Reconciliation, thresholds: Sequence[int] = SWEEP_THRESHOLDS
+) -> DataFrame:
     """How many pairs and KPIs each red list would hold under each ignore threshold.
 
     Pairs are counted per KPI for all thresholds at once, so more thresholds shuffle no more rows.
     """
-    red = pairs.where(F.col("deviation") > rules.RED_EDGE)
+    red = reconciliation.weighted_pairs(thresholds).where(F.col("deviation") > rules.RED_EDGE)
     above = {f"above_{place}": threshold for place, threshold in enumerate(thresholds)}
     per_kpi = red.groupBy("status", "band", "kpi").agg(
-        *(F.count_if(F.col("difference") > limit).alias(name) for name, limit in above.items())
+        *(pairs_where(f"difference > {limit}", name) for name, limit in above.items())
     )
     outcomes = [
-        F.struct(
-            F.lit(limit).alias("ignore_threshold"),
-            F.expr(f"coalesce(sum({name}), 0) AS pair_count"),
-            F.expr(f"count_if({name} > 0) AS kpi_count"),
+        F.expr(
+            f"""struct({limit} AS ignore_threshold, coalesce(sum({name}), 0) AS pair_count,
+                       count_if({name} > 0) AS kpi_count)"""
         )
         for name, limit in above.items()
     ]

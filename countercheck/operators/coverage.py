@@ -4,41 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import facts
-from countercheck.operators.frames import stack
+from countercheck.operators.frames import both_systems, stack
 
 _COPIES_PER_BLOCK = 4096
 _MAX_SHARES = 8192
 
 
-def both_systems(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
-    """The named rows of both fact tables as (side, kpi, kpi_date, fact); side is `old` or `new`."""
-    rows = stack(
-        baseline.selectExpr("'old' AS side", "kpi", "kpi_date", "fact1 AS fact"),
-        candidate.selectExpr("'new' AS side", "kpi", "kpi_date", "fact2 AS fact"),
-    )
-    return rows.where("kpi IS NOT NULL")
-
-
 def coverage_gaps(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame) -> DataFrame:
     """The names that are `lost` in the migration, `new` in it, or `listed_only` in reports."""
-    uses = report_kpis.where("kpi IS NOT NULL").selectExpr("'list' AS side", "kpi", "report_id")
+    uses = report_kpis.where("kpi IS NOT NULL").selectExpr("kpi", "report_id", "true AS listed")
     counts = (
-        stack(both_systems(baseline, candidate), uses)
+        stack(both_systems(baseline, candidate).drop("old", "new"), uses)
         .distinct()
         .groupBy("kpi")
         .agg(
-            F.expr("count_if(side = 'old') AS old_rows"),
-            F.expr("count_if(side = 'new') AS new_rows"),
-            F.expr("bool_or(side = 'list') AS listed"),
+            F.expr("count_if(is_old) AS old_rows"),
+            F.expr("count_if(NOT is_old) AS new_rows"),
+            facts.status("bool_or(listed)").alias("status"),
             F.expr("count(report_id) AS report_count"),
         )
     )
-    return counts.where("old_rows = 0 OR new_rows = 0").select(
-        "kpi",
-        F.expr("CASE WHEN old_rows > 0 THEN 'lost' WHEN new_rows > 0 THEN 'new' ELSE 'listed_only' END AS gap"),
-        facts.status("listed").alias("status"),
-        F.expr("old_rows + new_rows AS fact_rows"),
-        "report_count",
+    gap = "CASE WHEN old_rows > 0 THEN 'lost' WHEN new_rows > 0 THEN 'new' ELSE 'listed_only' END"
+    return counts.where("old_rows = 0 OR new_rows = 0").selectExpr(
+        "kpi", f"{gap} AS gap", "status", "old_rows + new_rows AS fact_rows", "report_count"
     )
 
 
@@ -48,20 +36,17 @@ def fanout_audit(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFra
     A KPI's pairs are the distinct rows of the side that dates them times the distinct facts of the
     other side.
     """
-    per_fact = (
-        both_systems(baseline, candidate)
-        .groupBy("side", "kpi", "fact")
-        .agg(F.expr("count(DISTINCT kpi_date) + int(bool_or(kpi_date IS NULL)) AS dates"))
-    )
+    rows = both_systems(baseline, candidate).drop("old", "new").distinct()
+    per_fact = rows.groupBy("kpi", "is_old", "fact1", "fact2").agg(F.expr("count(*) AS dates"))
     counts = (
-        stack(per_fact, report_kpis.selectExpr("'list' AS side", "kpi"))
+        stack(per_fact, report_kpis.selectExpr("kpi", "true AS listed"))
         .groupBy("kpi")
         .agg(
-            F.expr("sum(dates) FILTER (WHERE side = 'old') AS baseline_rows"),
-            F.expr("sum(dates) FILTER (WHERE side = 'new') AS candidate_rows"),
-            F.expr("count_if(side = 'old') AS old_facts"),
-            F.expr("count_if(side = 'new') AS new_facts"),
-            F.expr("bool_or(side = 'list') AS listed"),
+            F.expr("sum(dates) FILTER (WHERE is_old) AS baseline_rows"),
+            F.expr("sum(dates) FILTER (WHERE NOT is_old) AS candidate_rows"),
+            F.expr("count_if(is_old) AS old_facts"),
+            F.expr("count_if(NOT is_old) AS new_facts"),
+            F.expr("bool_or(listed) AS listed"),
         )
     )
     return counts.select(

@@ -11,8 +11,7 @@ from pyspark.sql.window import WindowSpec
 
 from countercheck import rules
 from countercheck.functions import days, facts
-from countercheck.operators.frames import listed_names, stack
-from countercheck.operators.reconciliation import with_measures
+from countercheck.operators.frames import both_systems, distinct_names, with_measures
 
 SCORECARD_COUNTS = ("matched_kpis", "baseline_only_kpis", "candidate_only_kpis", "red_kpis")
 
@@ -29,13 +28,10 @@ def daily_values(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
     null if there is none or they contradict each other. `in_old` and `in_new` tell whether the
     system has a row at all.
     """
-    day = days.valid_day("kpi_date").alias("kpi_day")
-    rows = stack(
-        baseline.select("kpi", day, F.lit(True).alias("is_old"), facts.finite_number("fact1").alias("old")),
-        candidate.select("kpi", day, F.lit(False).alias("is_old"), facts.finite_number("fact2").alias("new")),
-    )
     return (
-        rows.dropna(subset=["kpi", "kpi_day"])
+        both_systems(baseline, candidate, finite=True)
+        .withColumn("kpi_day", days.valid_day("kpi_date"))
+        .where("kpi_day IS NOT NULL")
         .groupBy("kpi", "kpi_day")
         .agg(
             F.expr("if(min(old) = max(old), min(old), NULL) AS old"),
@@ -58,7 +54,7 @@ def scorecard(values: DataFrame, report_kpis: DataFrame) -> DataFrame:
     A day whose rows hold no usable value gets a row of zeros.
     """
     return (
-        values.join(listed_names(report_kpis), "kpi", "left")
+        values.join(distinct_names(report_kpis, "listed"), "kpi", "left")
         .groupBy("kpi_day", facts.status("listed").alias("status"))
         .agg(
             F.expr("count_if(old IS NOT NULL AND new IS NOT NULL) AS matched_kpis"),
@@ -112,7 +108,9 @@ def monthly_totals(values: DataFrame, ignore: float = rules.DEFAULT_IGNORE) -> D
     return totals.withColumn("finding", finding)
 
 
-def red_streaks(values: DataFrame, min_days: int = 3, ignore: float = rules.DEFAULT_IGNORE) -> DataFrame:
+def red_streaks(
+    values: DataFrame, min_days: int = 3, ignore: float = rules.DEFAULT_IGNORE
+) -> DataFrame:
     """Runs of at least `min_days` consecutive red days; `ongoing` if no later day is matched."""
     last_matched = F.max("kpi_day").over(Window.partitionBy("kpi"))
     # Day and row number rise together within a run, so their difference identifies it.

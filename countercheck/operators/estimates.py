@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countercheck import rules
@@ -70,8 +70,8 @@ def sampled_red_share(
 
     A name's hash decides, so all tables agree on the sample and apply it before any shuffle.
     """
-    uniform = F.xxhash64(F.lit(seed), "kpi") / 2.0**64 + 0.5
-    sample = (table.where(uniform < chance) for table in (baseline, candidate, report_kpis))
+    chosen = _lot(seed, "kpi") < chance
+    sample = (table.where(chosen) for table in (baseline, candidate, report_kpis))
     sampled = kpi_standing(*sample).where("in_baseline AND in_candidate")
     rows = sampled.select(facts.status("listed").alias("status"), "red")
     return (
@@ -85,14 +85,26 @@ def sampled_red_share(
 def review_sample(pairs: DataFrame, per_stratum: int = 50, seed: int = 0) -> DataFrame:
     """A uniform sample of pairs from every status and band that does not depend on row order.
 
-    The pairs with the lowest hashes are drawn. Up to a `per_stratum` of 1000, Spark keeps only that
-    many per task and stratum before it shuffles.
+    Each pair's hash is its lot, and the lowest lots are drawn. A stratum's size tells below which
+    value they lie, so only about a thousand pairs per stratum are sorted, however large it is.
     """
     stratum = ["status", "band"]
+    sizes = pairs.groupBy(*stratum).agg(F.expr("count(*) AS stratum_pairs"))
     # A hash skips nulls, so the flags keep pairs apart that differ only in where the null is.
-    lot = F.xxhash64(F.lit(seed), *PAIR_TEXTS, *(F.isnull(name) for name in PAIR_TEXTS))
+    lot = _lot(seed, *PAIR_TEXTS, *(F.isnull(name) for name in PAIR_TEXTS))
+    # With this many lots expected below the limit, the chance of too few is under 1e-100.
+    contenders = 2 * per_stratum + 1000
     draw = F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, *PAIR_TEXTS))
-    drawn = pairs.withColumn("draw", draw).where(F.col("draw") <= per_stratum)
-    sizes = pairs.groupBy(*stratum).agg(F.expr("count(*) AS stratum_pairs"))
-    # Two statuses and eight bands make at most sixteen rows to broadcast.
-    return drawn.join(F.broadcast(sizes), stratum).select(*PAIR_TEXTS, *stratum, "stratum_pairs")
+    return (
+        # Two statuses and eight bands make at most sixteen rows to broadcast.
+        pairs.join(F.broadcast(sizes), stratum)
+        .where(lot * F.col("stratum_pairs") <= contenders)
+        .withColumn("draw", draw)
+        .where(F.col("draw") <= per_stratum)
+        .select(*PAIR_TEXTS, *stratum, "stratum_pairs")
+    )
+
+
+def _lot(seed: int, *content: Column | str) -> Column:
+    """A number spread evenly between 0 and 1 that depends only on the seed and the content."""
+    return F.xxhash64(F.lit(seed), *content) / 2.0**64 + 0.5

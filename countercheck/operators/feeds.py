@@ -23,7 +23,8 @@ def validate(files: FeedFiles) -> DataFrame:
 
     Nameless lines weigh more than ragged ones: a single one in a candidate hides all absent KPIs.
     """
-    lines = files.lines.selectExpr(*FILE, *(f"{test} AS is_{flaw}" for flaw, test in _FLAWS.items()))
+    flags = (f"{test} AS is_{flaw}" for flaw, test in _FLAWS.items())
+    lines = files.lines.selectExpr(*FILE, *flags)
     counts = (
         stack(lines, files.headers.select(*FILE, "usable"), _expected_files(files))
         .groupBy(*FILE)
@@ -69,5 +70,4 @@ def reconcile_feeds(files: FeedFiles) -> DataFrame:
     exports = (rows_of_kind(rows, kind) for kind in ("baseline", "candidate", "reports"))
     usable = files.headers.where("usable").groupBy("feed_id").count()
     complete = usable.where(F.col("count") == len(rules.EXPORT_HEADERS))
-    summary = summarize_each(Reconciliation(*exports, scope=["feed_id"]), complete)
-    return summary.join(complete, "feed_id", "left_semi")
+    return summarize_each(Reconciliation(*exports, scope=["feed_id"]), complete)

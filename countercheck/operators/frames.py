@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from countercheck.functions import facts
+
+DATED_KEY = ["kpi", "kpi_date"]
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -13,16 +16,44 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def both_systems(baseline: DataFrame, candidate: DataFrame, finite: bool = False) -> DataFrame:
+    """The named rows of both fact tables as (kpi, kpi_date, fact1, fact2, is_old, old, new).
+
+    `old` and `new` are the facts as numbers, if need be only the `finite` ones. The other system's
+    fact and number are null.
+    """
+    rows = stack(
+        baseline.selectExpr("kpi", "kpi_date", "fact1", "true AS is_old"),
+        candidate.selectExpr("kpi", "kpi_date", "fact2", "false AS is_old"),
+    )
+    rows = with_numbers(rows.where("kpi IS NOT NULL"))
+    if finite:
+        return rows.withColumns({"old": facts.finite("old"), "new": facts.finite("new")})
+    return rows
+
+
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Add `old` and `new`, the numbers that `fact1` and `fact2` spell."""
+    return rows.withColumns({"old": facts.number("fact1"), "new": facts.number("fact2")})
+
+
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add `deviation`, `difference` and `band` to rows with the numbers `old` and `new`."""
+    measures = {
+        "deviation": facts.deviation("old", "new"),
+        "difference": facts.difference("old", "new"),
+    }
+    return rows.withColumns(measures).withColumn("band", facts.band("deviation"))
+
+
 def with_every_group(rows: DataFrame, **labels: Sequence[str]) -> DataFrame:
     """Add an otherwise null row for each combination of labels, so that no group goes missing."""
-    groups = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(labels, values)))
-        for values in itertools.product(*labels.values())
-    ]
-    return stack(rows, rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(groups))))
+    groups = list(itertools.product(*labels.values()))
+    row = f"({', '.join('?' * len(labels))})"
+    statement = f"VALUES {', '.join([row] * len(groups))} AS groups({', '.join(labels)})"
+    return stack(rows, rows.sparkSession.sql(statement, list(itertools.chain(*groups))))
 
 
-def listed_names(report_kpis: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per KPI that reports use, with `listed` true."""
-    names = report_kpis.select(*scope, "kpi").where("kpi IS NOT NULL").distinct()
-    return names.withColumn("listed", F.lit(True))
+def distinct_names(rows: DataFrame, flag: str, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null `kpi`, with the column `flag` true to mark matches in an outer join."""
+    return rows.where("kpi IS NOT NULL").selectExpr(*scope, "kpi", f"true AS {flag}").distinct()

@@ -30,7 +30,8 @@ def inherited_criticality(
     anchors = graphs.shortest_paths(starts, graph.edges, per_origin=False).union(
         listed.selectExpr("kpi AS origin", "kpi AS node", "0L AS distance")
     )
-    needed = skew.lookup(graph.members, anchors.withColumnRenamed("node", "anchor"), by_anchor, "inner")
+    anchors = anchors.withColumnRenamed("node", "anchor")
+    needed = skew.lookup(graph.members, anchors, by_anchor, "inner")
     delivered = candidate.selectExpr("kpi AS node", "true AS delivered").distinct()
     return needed.join(delivered, "node", "left").selectExpr(
         "node AS kpi",
@@ -48,7 +49,8 @@ def red_incidents(standing: DataFrame, lineage: DataFrame) -> DataFrame:
         "node AS kpi", "coalesce(component, node) AS incident"
     )
     others = components.selectExpr("component AS incident")
-    sized = skew.lookup(members, others.groupBy("incident").count(), skew.measure(others, ["incident"]))
+    load = skew.measure(others, ["incident"])
+    sized = skew.lookup(members, others.groupBy("incident").count(), load)
     return sized.selectExpr("kpi", "incident", "coalesce(count, 0) + 1 AS incident_size")
 
 
@@ -74,9 +76,10 @@ def red_root_causes(standing: DataFrame, lineage: DataFrame) -> DataFrame:
         )
     )
     own_trees = trees.withColumnRenamed("anchor", "root_kpi")
-    parts = stack(roots.withColumn("is_root", F.lit(True)), own_trees, _beyond_own_tree(roots, graph.edges, trees))
+    further_trees = _beyond_own_tree(roots, graph.edges, trees)
     return (
-        parts.groupBy("root_kpi")
+        stack(roots.withColumn("is_root", F.lit(True)), own_trees, further_trees)
+        .groupBy("root_kpi")
         .agg(
             F.expr("coalesce(sum(kpis), 0) AS explained_kpis"),
             F.expr("coalesce(sum(critical), 0) AS explained_critical"),
@@ -97,18 +100,17 @@ def _red_links(red: DataFrame, lineage: DataFrame) -> DataFrame:
 
 
 def _beyond_own_tree(roots: DataFrame, edges: DataFrame, trees: DataFrame) -> DataFrame:
-    """Per root, the totals (kpis, critical, depth) of the trees at all junctions that it reaches."""
-    exits = edges.withColumnRenamed("source", "root_kpi")
+    """Per root, the totals (kpis, critical, depth) of the trees at all junctions it reaches."""
+    exits = edges.groupBy(F.col("source").alias("root_kpi")).agg(
+        F.expr("if(count(*) = 1, min(target), NULL) AS only_exit"),
+        F.expr("if(count(*) = 1, min(length), 0) AS lead_in"),
+    )
     searches = materialize(
-        exits.groupBy("root_kpi")
-        .agg(F.expr("count(*) = 1 AS shared"), F.min("target").alias("target"), F.min("length").alias("length"))
-        .join(roots, "root_kpi")
-        .selectExpr(
-            "root_kpi", "shared", "if(shared, target, root_kpi) AS origin", "if(shared, length, 0) AS lead_in"
-        )
+        exits.join(roots, "root_kpi").withColumn("origin", F.coalesce("only_exit", "root_kpi"))
     )
     starts = searches.selectExpr("origin", "origin AS node", "0L AS distance")
-    reached = graphs.shortest_paths(starts, edges, per_origin=True).withColumnRenamed("node", "anchor")
+    reached = graphs.shortest_paths(starts, edges, per_origin=True)
+    reached = reached.withColumnRenamed("node", "anchor")
 
     by_anchor, by_origin = skew.measure_all((reached, ["anchor"]), (searches, ["origin"]))
     junction_trees = trees.join(roots.toDF("anchor"), "anchor", "left_anti")

@@ -37,7 +37,8 @@ def variant_matches(unmatched: DataFrame) -> DataFrame:
     new = plain.where("NOT lost").selectExpr("plain_name", "kpi AS candidate_kpi")
     crowded = plain.groupBy("plain_name").agg(F.expr("count(*) > 2 AS ambiguous"))
     grid = skew.Grid.measure(lost, new, ["plain_name"])
-    matches = grid.left(lost).join(grid.everywhere(crowded), grid.cell).join(grid.right(new), grid.cell)
+    flagged = grid.left(lost).join(grid.everywhere(crowded), grid.cell)
+    matches = flagged.join(grid.right(new), grid.cell)
     return matches.select("baseline_kpi", "candidate_kpi", "plain_name", "ambiguous")
 
 
@@ -51,33 +52,47 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     Trying all positions would take a number of remainders quadratic in a name's length. But names
     can first differ only at a fork, where a lost and a new name with the same prefix continue
     differently, and likewise for suffixes. A name passes few forks, whatever its length.
+
+    Texts travel as hashes. A collision only adds a suspect, which the final check turns away.
     """
     unmatched = materialize(unmatched.withColumn("name_id", F.xxhash64("kpi")))
-    # Each name grows into many rows, so spread the names first however few bytes they take.
-    partitions = int(unmatched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    unmatched = unmatched.repartition(partitions, "name_id")
-    remainders = materialize(_remainders(unmatched.join(_forks(unmatched), "name_id")))
+    forked = materialize(unmatched.join(_forks(_spread(unmatched)), "name_id"))
+    remainders = _remainders(_spread(forked))
+    lost = remainders.where("lost").selectExpr("remainder", "name_id AS lost_id")
+    new = remainders.where("NOT lost").selectExpr("remainder", "name_id AS new_id")
+    suspects = skew.Grid.measure(lost, new, ["remainder"]).join(lost, new)
+
+    lost_names = unmatched.where("lost").selectExpr("name_id AS lost_id", "kpi AS baseline_kpi")
+    new_names = unmatched.where("NOT lost").selectExpr("name_id AS new_id", "kpi AS candidate_kpi")
+    edits = F.levenshtein("baseline_kpi", "candidate_kpi", _MAX_EDITS).alias("edits")
+    return (
+        suspects.select("lost_id", "new_id")
+        .distinct()
+        .join(lost_names, "lost_id")
+        .join(new_names, "new_id")
+        .select("baseline_kpi", "candidate_kpi", edits)
+        .where("edits > 0")
+    )
 
-    lost = remainders.where("lost").selectExpr("remainder", "kpi AS baseline_kpi")
-    new = remainders.where("NOT lost").selectExpr("remainder", "kpi AS candidate_kpi")
-    near = skew.Grid.measure(lost, new, ["remainder"]).join(lost, new).drop("remainder").distinct()
-    edits = F.levenshtein("baseline_kpi", "candidate_kpi", _MAX_EDITS)
-    return near.withColumn("edits", edits).where("edits > 0")
 
+def _spread(unmatched: DataFrame) -> DataFrame:
+    """Each name grows into many rows, so names go to all tasks however few bytes they take."""
+    return unmatched.repartition(skew.shuffle_partitions(unmatched.sparkSession), "name_id")
 
-def _forks(unmatched: DataFrame) -> DataFrame:
-    """Per `name_id`, the lengths of its prefixes (`heads`) and suffixes (`tails`) that fork.
 
-    Texts are compared by hash. A collision can only add a fork, which costs time but no match.
-    """
-    stems = unmatched.selectExpr("*", "explode(sequence(0, length(kpi))) AS size").selectExpr(
-        "name_id",
-        "lost",
-        "size",
-        """stack(2,
-               true, xxhash64(1, left(kpi, size)), hash(substr(kpi, size + 1, 1)),
-               false, xxhash64(2, right(kpi, size)), hash(substr(kpi, -size - 1, 1))
-           ) AS (is_head, stem, next)""",
+def _forks(unmatched: DataFrame) -> DataFrame:
+    """Per `name_id`, the lengths of its prefixes (`heads`) and suffixes (`tails`) that fork."""
+    stems = materialize(
+        unmatched.selectExpr("*", "stack(2, true, kpi, false, reverse(kpi)) AS (is_head, text)")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS size")
+        .selectExpr(
+            "name_id",
+            "lost",
+            "is_head",
+            "size",
+            "xxhash64(is_head, left(text, size)) AS stem",
+            "hash(substr(text, size + 1, 1)) AS next",
+        )
     )
     forks = (
         stems.groupBy("stem")
@@ -92,20 +107,21 @@ def _forks(unmatched: DataFrame) -> DataFrame:
 
 
 def _remainders(forked: DataFrame) -> DataFrame:
-    """Hashes of each name without nothing, one character at a fork, or two at forks.
+    """A hash of each name for every way to drop up to two characters at its forks.
 
-    Dropping two neighbours after a head covers a name that is another with two characters put in:
-    there the common suffix may reach back into the common prefix, and then marks no fork.
+    `first` and `last` are the dropped places, counted from 1; places 0 and beyond the end drop
+    nothing. `last` may also directly follow `first`. That covers a name which is another with two
+    characters put in, where the common suffix can reach into the common prefix and marks no fork.
     """
-    remainders = """array_distinct(concat(
-        array(xxhash64(kpi)),
-        transform(heads, h -> xxhash64(left(kpi, h) || substr(kpi, h + 2))),
-        transform(heads, h -> xxhash64(left(kpi, h) || substr(kpi, h + 3))),
-        transform(ends, e -> xxhash64(left(kpi, e) || substr(kpi, e + 2))),
-        flatten(transform(heads, h -> transform(
-            filter(ends, e -> e > h),
-            e -> xxhash64(left(kpi, h) || substr(kpi, h + 2, e - h - 1) || substr(kpi, e + 2))
-        )))
-    ))"""
-    located = forked.selectExpr("kpi", "lost", "heads", "transform(tails, t -> length(kpi) - t - 1) AS ends")
-    return located.selectExpr("kpi", "lost", f"explode({remainders}) AS remainder")
+    places = forked.selectExpr(
+        "*",
+        "array(0) || transform(heads, size -> size + 1) AS firsts",
+        "array(length(kpi) + 1) || transform(tails, size -> length(kpi) - size) AS lasts",
+    )
+    kept = "left(kpi, first - 1) || substr(kpi, first + 1, last - first - 1) || substr(kpi, last + 1)"
+    return (
+        places.withColumn("first", F.expr("explode(firsts)"))
+        .withColumn("last", F.expr("explode(array_union(lasts, array(first + 1)))"))
+        .where("first < last")
+        .selectExpr("name_id", "lost", f"xxhash64({kept}) AS remainder")
+    )

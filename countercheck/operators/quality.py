@@ -23,16 +23,15 @@ def profile(exports: Mapping[str, DataFrame]) -> DataFrame:
     Rows are counted per distinct text, then per name, then per table. Each level gives an exact
     distinct count, and a repeated row is parsed only once.
     """
-    value = F.col("value")
     row_counts = {
         "total_rows": F.lit(True),
         "null_kpis": F.isnull("kpi"),
         "bad_dates": days.valid_day("kpi_date").isNull(),
         "null_facts": F.isnull("fact"),
         "unparsable_facts": F.expr("fact IS NOT NULL AND value IS NULL"),
-        "nonfinite_facts": ~facts.is_finite(value),
-        "zero_facts": value == 0,
-        "negative_facts": facts.is_finite(value) & (value < 0),
+        "nonfinite_facts": ~facts.is_finite("value"),
+        "zero_facts": F.expr("value = 0"),
+        "negative_facts": facts.finite("value") < 0,
     }
     per_text = _stack_exports(exports).groupBy("table_name", "kpi", "kpi_date", "fact").count()
     per_name = (
@@ -56,9 +55,12 @@ def profile(exports: Mapping[str, DataFrame]) -> DataFrame:
 def conflicting_facts(exports: Mapping[str, DataFrame]) -> DataFrame:
     """The KPIs and dates for which one table holds different numbers, however they are spelled."""
     key = ["table_name", "kpi", "kpi_date"]
-    values = _stack_exports(exports).dropna(subset=key).select(*key, facts.finite_number("fact").alias("value"))
     return (
-        values.groupBy(*key)
+        _stack_exports(exports)
+        .dropna(subset=key)
+        .withColumn("value", facts.number("fact"))
+        .withColumn("value", facts.finite("value"))
+        .groupBy(*key)
         .agg(
             F.expr("count(DISTINCT value) AS value_count"),
             F.expr("count(value) AS row_count"),

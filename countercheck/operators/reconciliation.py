@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from countercheck import rules
 from countercheck.functions import facts
-from countercheck.operators.frames import listed_names, stack
+from countercheck.operators.frames import distinct_names, stack, with_measures
+from countercheck.operators.stand_ins import stand_in_pairs
 from countercheck.scale import skew
 
 
@@ -27,8 +28,8 @@ class Reconciliation:
     `report_kpis` (kpi) lists the critical KPIs. `scope` names non-null columns of all three tables,
     such as a feed id, whose values are independent comparisons; results start with them.
 
-    Each table is shuffled once, by name and salt. De-duplicating, classifying and matching then
-    happen within those partitions, and no table has to fit into memory.
+    A fact table is shuffled and sorted once, by name and salt. De-duplicating, classifying and
+    matching all happen in that order, and no table has to fit into memory.
     """
 
     def __init__(
@@ -39,56 +40,64 @@ class Reconciliation:
         scope: Sequence[str] = (),
     ):
         self.scope = list(scope)
-        self._name = [*scope, "kpi"]
         self._baseline = baseline.select(*scope, "kpi_date", "kpi", "fact1")
         self._candidate = candidate.select(*scope, "kpi_date", "kpi", "fact2")
-        self._report_kpis = report_kpis
+        self._listed = distinct_names(report_kpis, "listed", scope)
 
     @cached_property
     def _grid(self) -> skew.Grid:
-        return skew.Grid.measure(self._baseline, self._candidate, self._name)
+        return skew.Grid.measure(self._baseline, self._candidate, [*self.scope, "kpi"])
 
-    def classified(self) -> DataFrame:
-        """The distinct baseline rows, each with its status."""
-        return classify(self._baseline, self._report_kpis, self._grid.left_load)
+    def classified(self, status: str | None = None) -> DataFrame:
+        """The distinct baseline rows with their status, or those of one status."""
+        return _only(status, _classify(self._baseline, self._listed, self._grid.left_load))
 
     def pairs(self, status: str | None = None) -> DataFrame:
-        """All pairs, or those of one status, with deviation, difference and band.
+        """All pairs, or those of one status: the result columns, `band`, `old` and `new`.
 
         `old` and `new` hold the two facts as numbers. Each side first loses the date that its
         status does not keep, and its repeats, so the join yields every pair exactly once.
         """
+        old, new = self._sides(self._baseline, self._candidate)
+        pairs = pair_up(_only(status, old), _only(status, new), self._grid.cell)
+        return pairs.selectExpr(*self.scope, *rules.RESULT_COLUMNS, "band", "old", "new")
+
+    def weighted_pairs(self, thresholds: Sequence[float] = ()) -> DataFrame:
+        """Pairs for counting only: kpi, status, deviation, difference, band and `weight`.
+
+        The weights give exact counts per KPI, by band, by zero deviation and by difference above
+        each of `thresholds`. Most rows are real pairs of weight 1. A KPI that is hot in both tables
+        has too many pairs to form, and is represented by a few stand-ins per old value.
+        """
         grid = self._grid
-        listed = grid.everywhere(listed_names(self._report_kpis, self.scope))
-
-        def side(rows: DataFrame, dated_status: str) -> DataFrame:
-            rows = _with_status(rows, listed, grid)
-            if status:
-                rows = rows.where(F.col("status") == status)
-            return keep_date_of(dated_status, rows).distinct()
-
-        old = side(grid.left(_named(self._baseline, grid.left_load), ["fact1"]), rules.CRITICAL)
-        new = side(grid.right(_named(self._candidate, grid.right_load), ["fact2"]), rules.OPTIONAL)
-        return pair_up(old, new, grid.cell).select(
-            *self.scope, *rules.RESULT_COLUMNS, "band", "old", "new"
+        columns = [*self.scope, "kpi", "status", "deviation", "difference", "band"]
+        crowded = grid.hot_on_both_sides()
+        is_crowded = crowded.is_hot()
+        old, new = self._sides(self._baseline.where(~is_crowded), self._candidate.where(~is_crowded))
+        real = pair_up(old, new, grid.cell).selectExpr(*columns, "1L AS weight")
+        if not crowded.has_hot_keys:
+            return real
+        stand_ins = stand_in_pairs(
+            dated_side(self._baseline.where(is_crowded), self._listed, grid.left_load),
+            dated_side(self._candidate.where(is_crowded), self._listed, grid.right_load),
+            crowded.keys,
+            thresholds,
         )
+        return real.unionByName(stand_ins.select(real.columns))
 
     def present(self, status: str | None = None) -> DataFrame:
         """The pairs as result records."""
-        return self.pairs(status).select(*self.scope, *rules.RESULT_COLUMNS)
+        return self.pairs(status).drop("band", "old", "new")
 
     def absent(self, status: str | None = None) -> DataFrame:
         """The baseline rows whose KPI the candidate lacks, as result records of text."""
-        rows = self.with_absence().where("absent")
-        if status:
-            rows = rows.where(F.col("status") == status)
-        unknown = F.lit(rules.NOT_DETERMINED)
-        markers = {"fact2": F.lit(rules.NOT_PRESENT), "deviation": unknown, "difference": unknown}
-        return rows.withColumns(markers).select(*self.scope, *rules.RESULT_COLUMNS)
+        rows = _only(status, self.with_absence().where("absent"))
+        return with_absent_markers(rows).select(*self.scope, *rules.RESULT_COLUMNS)
 
     def details(self) -> DataFrame:
         """Present and absent records in one table of text."""
-        return as_text(self.present()).unionByName(self.absent())
+        printed = {name: F.expr(f"string({name})") for name in ("deviation", "difference")}
+        return self.present().withColumns(printed).unionByName(self.absent())
 
     def with_absence(self) -> DataFrame:
         """The classified baseline rows, with `absent` telling whether the candidate lacks the KPI.
@@ -97,15 +106,36 @@ class Reconciliation:
         on whether the candidate is empty or has a nameless row, so an ordinary join is enough.
         """
         grid = skew.Grid.one_sided(self._grid.left_load)
-        delivered = listed_names(self._candidate, self.scope).withColumnRenamed("listed", "delivered")
-        named = _classify_named(self._baseline, self._report_kpis, grid)
-        named = named.join(grid.everywhere(delivered), grid.cell, "left")
-        rows = stack(named.drop(*grid.salts), _classify_nameless(self._baseline))
-        absent = F.expr(
-            "candidate_rows = 0 OR (nameless_rows = 0 AND kpi IS NOT NULL AND delivered IS NULL)"
+        delivered = grid.everywhere(distinct_names(self._candidate, "delivered", self.scope))
+        named = _old_side(self._baseline, self._listed, grid).join(delivered, grid.cell, "left")
+        rows = stack(
+            named.selectExpr("*", "delivered IS NULL AS unmatched"),
+            _nameless(self._baseline).selectExpr("*", "false AS unmatched"),
         )
-        return self._with_candidate_size(rows).select(
-            *self._baseline.columns, "status", absent.alias("absent")
+        absent = "candidate_rows = 0 OR (nameless_rows = 0 AND unmatched) AS absent"
+        return self._with_candidate_size(rows).selectExpr(*self._baseline.columns, "status", absent)
+
+    def create_views(self, prefix: str = "") -> None:
+        """Register the inputs and results as temporary views, for questions asked in SQL."""
+        views = {
+            "baseline": self._baseline,
+            "candidate": self._candidate,
+            "listed_kpis": self._listed.drop("listed"),
+            "critical_baseline": self.classified(rules.CRITICAL).drop("status"),
+            "optional_baseline": self.classified(rules.OPTIONAL).drop("status"),
+            "present": self.present(),
+            "absent": self.absent(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(prefix + name)
+
+    def _sides(self, baseline: DataFrame, candidate: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def dated_if(status: str, rows: DataFrame) -> DataFrame:
+            return _keep_date_of(status, rows.where(f"status = '{status}' OR first_of_fact"))
+
+        return (
+            dated_if(rules.CRITICAL, _old_side(baseline, self._listed, self._grid)),
+            dated_if(rules.OPTIONAL, _new_side(candidate, self._listed, self._grid)),
         )
 
     def _with_candidate_size(self, rows: DataFrame) -> DataFrame:
@@ -119,80 +149,81 @@ class Reconciliation:
         sized = skew.lookup(rows, sizes, skew.measure(self._baseline, self.scope))
         return sized.fillna(0, ["candidate_rows", "nameless_rows"])
 
-    def create_views(self, prefix: str = "") -> None:
-        """Register the inputs and results as temporary views, for questions asked in SQL."""
-        classified = self.classified()
-        views = {
-            "baseline": self._baseline,
-            "candidate": self._candidate,
-            "report_kpis": self._report_kpis,
-            "critical_baseline": classified.where(F.col("status") == rules.CRITICAL).drop("status"),
-            "optional_baseline": classified.where(F.col("status") == rules.OPTIONAL).drop("status"),
-            "present": self.present(),
-            "absent": self.absent(),
-        }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(prefix + name)
 
+def classify(baseline: DataFrame, report_kpis: DataFrame) -> DataFrame:
+    """The distinct (kpi_date, kpi, fact1) with a status: Critical if reports use the KPI."""
+    rows = baseline.select("kpi_date", "kpi", "fact1")
+    return _classify(rows, distinct_names(report_kpis, "listed"), skew.measure(rows, ["kpi"]))
 
-def classify(
-    baseline: DataFrame, report_kpis: DataFrame, load: skew.KeyLoad | None = None
-) -> DataFrame:
-    """The distinct rows of `baseline` with a status: Critical if reports use the KPI."""
-    grid = skew.Grid.one_sided(load or skew.measure(baseline, ["kpi"]))
-    named = _classify_named(baseline, report_kpis, grid).select(*baseline.columns, "status")
-    return named.unionByName(_classify_nameless(baseline))
 
+def dated_side(rows: DataFrame, listed: DataFrame, load: skew.KeyLoad) -> DataFrame:
+    """What one fact table contributes to pairs: its distinct named rows, with their status.
 
-def keep_date_of(status: str, rows: DataFrame) -> DataFrame:
-    """Blank `kpi_date` in the rows of the other status, whose pairs are dated by the other side."""
-    return rows.withColumn("kpi_date", F.when(F.col("status") == status, F.col("kpi_date")))
+    Rows whose pairs are dated by the other table lose their date. `rows` may be a stream.
+    """
+    flagged = skew.lookup(rows.where("kpi IS NOT NULL"), listed, load)
+    classified = flagged.withColumn("status", facts.status("listed")).drop("listed")
+    dated_status = rules.CRITICAL if "fact1" in rows.columns else rules.OPTIONAL
+    return _keep_date_of(dated_status, classified).distinct()
 
 
 def pair_up(old: DataFrame, new: DataFrame, on: list[str]) -> DataFrame:
-    """Join the two sides, as `keep_date_of` left them, and measure each pair."""
+    """Join two sides, of which only one has kept each KPI's dates, and measure every pair."""
     old = old.withColumn("old", facts.number("fact1"))
-    new = new.select(*on, F.col("kpi_date").alias("new_date"), "fact2", facts.number("fact2").alias("new"))
-    pairs = old.join(new, on).withColumn("kpi_date", F.coalesce("kpi_date", "new_date"))
-    return with_measures(pairs.drop("new_date"))
+    new = new.selectExpr(*on, "kpi_date AS new_date", "fact2")
+    pairs = old.join(new.withColumn("new", facts.number("fact2")), on)
+    return with_measures(pairs.withColumn("kpi_date", F.coalesce("kpi_date", "new_date")))
 
 
-def with_measures(rows: DataFrame) -> DataFrame:
-    """Add deviation, difference and band to rows with the numbers `old` and `new`."""
-    measures = {
-        "deviation": facts.deviation("old", "new"),
-        "difference": facts.difference("old", "new"),
-    }
-    return rows.withColumns(measures).withColumn("band", facts.band("deviation"))
+def with_absent_markers(rows: DataFrame) -> DataFrame:
+    """Put the fixed texts of an absent record into `fact2`, `deviation` and `difference`."""
+    unknown = F.lit(rules.NOT_DETERMINED)
+    markers = {"fact2": F.lit(rules.NOT_PRESENT), "deviation": unknown, "difference": unknown}
+    return rows.withColumns(markers)
 
 
-def as_text(present: DataFrame) -> DataFrame:
-    """Print deviation and difference, so that present records can stand beside absent ones."""
-    return present.withColumns(
-        {name: F.col(name).cast("string") for name in ("deviation", "difference")}
-    )
+def _only(status: str | None, rows: DataFrame) -> DataFrame:
+    if status not in (None, *rules.STATUSES):
+        raise ValueError(f"unknown status {status!r}")
+    return rows.where(f"status = '{status}'") if status else rows
 
 
-def as_numbers(records: DataFrame) -> DataFrame:
-    """The reverse of `as_text`. Absent records get null for deviation and difference."""
-    return records.withColumns({name: facts.number(name) for name in ("deviation", "difference")})
+def _keep_date_of(status: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("kpi_date", F.expr(f"if(status = '{status}', kpi_date, NULL)"))
 
 
-def _named(rows: DataFrame, load: skew.KeyLoad) -> DataFrame:
-    return load.without_hot_copies(rows.where("kpi IS NOT NULL"))
+def _classify(baseline: DataFrame, listed: DataFrame, load: skew.KeyLoad) -> DataFrame:
+    named = _old_side(baseline, listed, skew.Grid.one_sided(load))
+    return named.select(*baseline.columns, "status").unionByName(_nameless(baseline))
 
 
-def _with_status(salted: DataFrame, listed: DataFrame, grid: skew.Grid) -> DataFrame:
-    placed = salted.repartition(*grid.cell).join(listed, grid.cell, "left")
-    return placed.withColumn("status", facts.status("listed")).drop("listed")
+def _nameless(baseline: DataFrame) -> DataFrame:
+    return baseline.where("kpi IS NULL").distinct().withColumn("status", F.lit(rules.OPTIONAL))
 
 
-def _classify_named(baseline: DataFrame, report_kpis: DataFrame, grid: skew.Grid) -> DataFrame:
-    scope = grid.left_load.keys[:-1]
-    listed = grid.everywhere(listed_names(report_kpis, scope))
-    salted = grid.left(_named(baseline, grid.left_load), ["fact1"])
-    return _with_status(salted, listed, grid).distinct()
+def _old_side(baseline: DataFrame, listed: DataFrame, grid: skew.Grid) -> DataFrame:
+    named = grid.left_load.without_hot_copies(baseline.where("kpi IS NOT NULL"))
+    return _distinct_with_status(grid.left(named, by=["fact1"]), "fact1", listed, grid)
 
 
-def _classify_nameless(baseline: DataFrame) -> DataFrame:
-    return baseline.where("kpi IS NULL").distinct().withColumn("status", F.lit(rules.OPTIONAL))
+def _new_side(candidate: DataFrame, listed: DataFrame, grid: skew.Grid) -> DataFrame:
+    named = grid.right_load.without_hot_copies(candidate.where("kpi IS NOT NULL"))
+    return _distinct_with_status(grid.right(named, by=["fact2"]), "fact2", listed, grid)
+
+
+def _distinct_with_status(
+    salted: DataFrame, fact: str, listed: DataFrame, grid: skew.Grid
+) -> DataFrame:
+    """The distinct rows with their status. `first_of_fact` marks one row per name and fact.
+
+    One sort puts repeats next to each other, and the joins that follow reuse its order.
+    """
+    by_date = f"OVER (PARTITION BY {', '.join(grid.cell)}, {fact} ORDER BY kpi_date)"
+    marked = salted.repartition(*grid.cell).selectExpr(
+        "*", f"row_number() {by_date} = 1 AS first_of_fact", f"lag(kpi_date) {by_date} AS previous"
+    )
+    return (
+        marked.where("first_of_fact OR previous IS DISTINCT FROM kpi_date")
+        .join(grid.everywhere(listed), grid.cell, "left")
+        .withColumn("status", facts.status("listed"))
+    )

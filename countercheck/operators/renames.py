@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import facts
-from countercheck.operators.reconciliation import with_measures
+from countercheck.operators.frames import with_measures
 from countercheck.scale import skew
 from countercheck.scale.graphs import follow_chains
 from countercheck.scale.scratch import materialize
@@ -20,15 +20,19 @@ def resolve_renames(renames: DataFrame) -> DataFrame:
         .groupBy(F.col("old_kpi").alias("node"))
         .agg(F.expr("max_by(new_kpi, struct(renamed_at, rename_id)) AS target"))
     )
-    return follow_chains(steps).selectExpr(
+    return follow_chains(materialize(steps)).selectExpr(
         "node AS old_kpi", "target AS final_kpi", "int(hops) AS hops", "target IS NULL AS circular"
     )
 
 
 def reconcile_renamed(baseline: DataFrame, candidate: DataFrame, renames: DataFrame) -> DataFrame:
     """Compare the baseline rows that only look absent with the facts under their current name."""
-    resolved = resolve_renames(renames).where("NOT circular").selectExpr("old_kpi AS kpi", "final_kpi")
-    moved = resolved.join(candidate.select("kpi").distinct(), "kpi", "left_anti")
+    moved = (
+        resolve_renames(renames)
+        .where("NOT circular")
+        .selectExpr("old_kpi AS kpi", "final_kpi")
+        .join(candidate.select("kpi").distinct(), "kpi", "left_anti")
+    )
     rows = baseline.select("kpi_date", "kpi", "fact1")
     old = materialize(skew.lookup(rows, moved, skew.measure(rows, ["kpi"]), "inner").distinct())
     new = candidate.selectExpr("kpi AS final_kpi", "fact2")

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import facts
-from countercheck.operators.frames import stack
-from countercheck.operators.same_date import DATED_KEY
+from countercheck.operators.frames import DATED_KEY
 from countercheck.scale import skew
 from countercheck.scale.ordered import scan_in_order
+from countercheck.scale.scratch import materialize
 
 VERSION_SCHEMA = (
     "kpi string, kpi_date string, changed_at timestamp, change_id bigint, loaded_at timestamp,"
@@ -62,8 +62,8 @@ def rejected_loads(candidate: DataFrame) -> DataFrame:
 
 def rejected_changes(log: DataFrame) -> DataFrame:
     """The rows of the log that `changed_versions` leaves out, with a `reason`."""
-    reason = f"CASE WHEN NOT ({_HAS_KEY}) THEN 'null_key' WHEN {_IS_CHANGE} THEN NULL ELSE 'unknown_kind' END"
-    return log.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
+    rejected = log.where(f"({_HAS_KEY} AND {_IS_CHANGE}) IS NOT TRUE")
+    return rejected.withColumn("reason", F.expr(f"if({_HAS_KEY}, 'unknown_kind', 'null_key')"))
 
 
 def history(log: DataFrame) -> DataFrame:
@@ -87,29 +87,28 @@ def history(log: DataFrame) -> DataFrame:
 
 
 def effect(baseline: DataFrame, candidate: DataFrame, log: DataFrame) -> DataFrame:
-    """Judge each baseline row of a corrected key against the loaded and the corrected fact."""
-    version = f"struct({', '.join(_PRECEDENCE)})"
-    corrected = (
-        stack(loaded_versions(candidate), changed_versions(log))
-        .groupBy(*DATED_KEY)
-        .agg(
-            F.expr(f"max(if(change_id IS NULL, {version}, NULL)) AS loaded"),
-            F.expr(f"max(if(change_id IS NULL, NULL, {version})) AS changed"),
-        )
-        .where("changed IS NOT NULL")
-        .selectExpr(*DATED_KEY, "loaded.fact2 AS fact_before", "changed.fact2 AS fact_after")
-    )
-    rows = baseline.select(*DATED_KEY, "fact1")
-    affected = skew.lookup(rows, corrected, skew.measure(rows, DATED_KEY), "inner").distinct()
-    return affected.withColumns(
-        {"state_before": _state("fact_before"), "state_after": _state("fact_after")}
-    )
+    """Judge each baseline row of a corrected key against the loaded and the corrected fact.
 
+    Both fact tables are cut down to the corrected keys before anything else is done with them.
+    """
+    changes = materialize(latest_versions(changed_versions(log)).select(*DATED_KEY, "fact2"))
+    rows, loads = baseline.select(*DATED_KEY, "fact1"), loaded_versions(candidate)
+    by_row_key, by_load_key = skew.measure_all((rows, DATED_KEY), (loads, DATED_KEY))
 
-def _state(fact: str) -> Column:
-    old, new = facts.finite_number("fact1"), facts.finite_number(fact)
+    replaced = latest_versions(skew.lookup(loads, changes, by_load_key, "left_semi"))
+    corrections = replaced.selectExpr(*DATED_KEY, "fact2 AS fact_before").join(
+        changes.withColumnRenamed("fact2", "fact_after"), DATED_KEY, "right"
+    )
+    affected = skew.lookup(rows, corrections, by_row_key, "inner").distinct()
+    numbers = {"old": "fact1", "before": "fact_before", "after": "fact_after"}
     return (
-        F.when(facts.deviation(old, new).isNull(), "undetermined")
-        .when(facts.is_red(old, new), "red")
-        .otherwise("clear")
+        affected.withColumns({name: facts.number(text) for name, text in numbers.items()})
+        .withColumns({"state_before": _state("before"), "state_after": _state("after")})
+        .drop(*numbers)
     )
+
+
+def _state(new: str) -> Column:
+    comparable = facts.is_finite("old") & facts.is_finite(new) & F.expr("old <> 0")
+    judged = F.when(facts.is_red("old", new), "red").otherwise("clear")
+    return F.when(comparable, judged).otherwise("undetermined")

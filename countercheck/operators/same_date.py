@@ -7,43 +7,43 @@ from pyspark.sql import functions as F
 
 from countercheck import rules
 from countercheck.functions import facts, names
-from countercheck.operators.coverage import both_systems
-from countercheck.operators.frames import listed_names, stack
-from countercheck.operators.reconciliation import with_measures
+from countercheck.operators.frames import (
+    DATED_KEY,
+    both_systems,
+    distinct_names,
+    stack,
+    with_measures,
+    with_numbers,
+)
 from countercheck.scale import skew
 from countercheck.scale.ordered import scan_in_order
 from countercheck.scale.scratch import materialize
 
-DATED_KEY = ["kpi", "kpi_date"]
-
 # Percent against fraction, thousands against units, each in both directions, and a flipped sign.
 UNIT_FACTORS = (100.0, 1000.0, 0.01, 0.001, -1.0)
-_FIT_RANGE = (0.99, 1.01)
 
 
-def reconcile_by_date(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame) -> DataFrame:
+def reconcile_by_date(
+    baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame
+) -> DataFrame:
     """Match distinct rows on KPI and date, and keep those that only one system has.
 
     `presence` is `both`, `baseline_only` or `candidate_only`.
     """
-    old = baseline.select(*DATED_KEY, "fact1")
-    new = candidate.select(*DATED_KEY, "fact2")
+    old = baseline.selectExpr(*DATED_KEY, "fact1", "true AS in_old")
+    new = candidate.selectExpr(*DATED_KEY, "fact2", "true AS in_new")
     old_load, new_load, name_load = skew.measure_all(
         (old, DATED_KEY), (new, DATED_KEY), (stack(old, new), ["kpi"])
     )
-    matched = skew.full_join(
-        old.distinct().withColumns({"old": facts.number("fact1"), "in_old": F.lit(True)}),
-        new.distinct().withColumns({"new": facts.number("fact2"), "in_new": F.lit(True)}),
-        skew.Grid(old_load, new_load),
-    )
-    classified = skew.lookup(matched, listed_names(report_kpis), name_load)
-    presence = F.expr(
+    matched = skew.full_join(old.distinct(), new.distinct(), skew.Grid(old_load, new_load))
+    classified = skew.lookup(matched, distinct_names(report_kpis, "listed"), name_load)
+    measured = with_measures(with_numbers(classified))
+    return measured.withColumn("status", facts.status("listed")).selectExpr(
+        *rules.RESULT_COLUMNS,
         """CASE WHEN in_new IS NULL THEN 'baseline_only'
                 WHEN in_old IS NULL THEN 'candidate_only'
-                ELSE 'both' END AS presence"""
+                ELSE 'both' END AS presence""",
     )
-    measured = with_measures(classified.withColumn("status", facts.status("listed")))
-    return measured.select(*rules.RESULT_COLUMNS, presence)
 
 
 def unit_scale_mismatches(
@@ -54,29 +54,29 @@ def unit_scale_mismatches(
     The ratios of a date's facts lie between those of their extremes, so the extremes are tested in
     place of all combinations. A side with mixed signs gives ratios of both signs and fits nothing.
     """
-    texts = both_systems(baseline, candidate).where("kpi_date IS NOT NULL").distinct()
-    values = texts.withColumn("value", F.nullif(facts.finite_number("fact"), F.lit(0.0)))
-    per_date = values.groupBy(*DATED_KEY).agg(
+    per_text = (
+        both_systems(baseline, candidate, finite=True)
+        .where("kpi_date IS NOT NULL")
+        .groupBy(*DATED_KEY, "fact1", "fact2")
+        .agg(F.expr("nullif(max(old), 0) AS old"), F.expr("nullif(max(new), 0) AS new"))
+    )
+    per_date = per_text.groupBy(*DATED_KEY).agg(
         *(
-            F.expr(f"{measure}(value) FILTER (WHERE side = '{side}') AS {measure}_{side}")
+            F.expr(f"{measure}({side}) AS {measure}_{side}")
             for measure in ("count", "min", "max")
             for side in ("old", "new")
         )
     )
     corners = "min_new / min_old, min_new / max_old, max_new / min_old, max_new / max_old"
-    per_kpi = (
-        per_date.where("count_old > 0 AND count_new > 0")
-        .groupBy("kpi")
-        .agg(
-            F.expr(f"min(least({corners})) AS lowest_ratio"),
-            F.expr(f"max(greatest({corners})) AS highest_ratio"),
-            F.expr("sum(count_old * count_new) AS comparisons"),
-        )
+    per_kpi = per_date.groupBy("kpi").agg(
+        F.expr(f"min(least({corners})) AS lowest_ratio"),
+        F.expr(f"max(greatest({corners})) AS highest_ratio"),
+        F.expr("sum(count_old * count_new) AS comparisons"),
     )
 
     def if_fitting(factor: float) -> Column:
-        lowest, highest = F.col("lowest_ratio") / factor, F.col("highest_ratio") / factor
-        return F.when(lowest.between(*_FIT_RANGE) & highest.between(*_FIT_RANGE), factor)
+        fits = f"/ {factor}D BETWEEN 0.99D AND 1.01D"
+        return F.expr(f"if(lowest_ratio {fits} AND highest_ratio {fits}, {factor}D, NULL)")
 
     fitted = F.coalesce(*map(if_fitting, factors)).alias("factor")
     return per_kpi.select("kpi", fitted, "comparisons").where("factor IS NOT NULL")
@@ -89,26 +89,22 @@ def shortfall_pareto(
 
     A date's highest old and lowest new fact give its greatest shortfall, and are red if any are.
     """
-    values = stack(
-        baseline.select(*DATED_KEY, F.nullif(facts.finite_number("fact1"), F.lit(0.0)).alias("old")),
-        candidate.select(*DATED_KEY, facts.finite_number("fact2").alias("new")),
-    )
     shortfalls = materialize(
-        values.dropna(subset=DATED_KEY)
+        both_systems(baseline, candidate, finite=True)
+        .where("kpi_date IS NOT NULL")
         .groupBy(*DATED_KEY)
-        .agg(F.max("old").alias("old"), F.min("new").alias("new"))
+        .agg(F.expr("max(old) AS old"), F.expr("min(new) AS new"))
         .where(facts.is_red("old", "new", ignore))
         .groupBy("kpi")
-        .agg(F.max(facts.difference("old", "new")).alias("shortfall"))
+        .agg(F.expr("max(old - new) AS shortfall"))
         .withColumn("family", names.family("kpi"))
     )
-    ranked = scan_in_order(
-        shortfalls, skew.measure(shortfalls, ["family"]), [F.desc("shortfall"), "kpi"], ["shortfall"]
-    )
+    load = skew.measure(shortfalls, ["family"])
+    ranked = scan_in_order(shortfalls, load, [F.desc("shortfall"), "kpi"], sums=["shortfall"])
     return ranked.select(
         "kpi",
         "family",
         "shortfall",
-        F.col("position").alias("shortfall_rank"),
+        F.expr("position AS shortfall_rank"),
         facts.percentage("running_shortfall", "total_shortfall").alias("cumulative_pct"),
     )

@@ -1,6 +1,6 @@
 """Diagnoses from the shape of each KPI's daily series. The input is `daily.daily_values`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countercheck import rules
@@ -24,28 +24,27 @@ def date_shifts(
     The best shift has the most days that agree within the red edge; ties go to the smaller shift,
     then to the later one. All shifts are read from one sorted pass over the series.
     """
-    shifts = dict(enumerate(range(-max_shift, max_shift + 1)))
+    shifts = {f"new_{place}": shift for place, shift in enumerate(range(-max_shift, max_shift + 1))}
     timeline = Window.partitionBy("kpi").orderBy("day_number")
-    shifted = values.withColumn("day_number", F.unix_date("kpi_day")).select(
-        "kpi",
-        *(
-            facts.deviation("old", F.max("new").over(timeline.rangeBetween(shift, shift))).alias(f"at_{place}")
-            for place, shift in shifts.items()
-        ),
+    shifted = values.withColumn("day_number", F.unix_date("kpi_day")).withColumns(
+        {new: F.max("new").over(timeline.rangeBetween(days, days)) for new, days in shifts.items()}
     )
-    scores = [
-        F.expr(
-            f"""struct(count_if(abs(at_{place}) <= {rules.RED_EDGE}D) AS agreeing_days,
-                       {-abs(shift)} AS nearness, {shift} AS shift_days,
-                       count(at_{place}) AS compared_days)"""
+
+    def score(new: str, days: int) -> Column:
+        deviation = facts.deviation_sql("old", new)
+        return F.expr(
+            f"""struct(count_if(abs({deviation}) <= {rules.RED_EDGE}D) AS agreeing_days,
+                       {-abs(days)} AS nearness, {days} AS shift_days,
+                       count({deviation}) AS compared_days)"""
         )
-        for place, shift in shifts.items()
-    ]
-    best = shifted.groupBy("kpi").agg(F.array_max(F.array(scores)).alias("best"))
-    agreeing = F.col("agreeing_days")
-    convincing = (agreeing >= min_days) & (agreeing * 100 >= F.col("compared_days") * min_agreement_pct)
-    return best.select("kpi", "best.shift_days", "best.compared_days", "best.agreeing_days").where(
-        (F.col("shift_days") != 0) & convincing
+
+    scores = F.array([score(new, days) for new, days in shifts.items()])
+    return (
+        shifted.groupBy("kpi")
+        .agg(F.array_max(scores).alias("best"))
+        .select("kpi", "best.shift_days", "best.compared_days", "best.agreeing_days")
+        .where(f"shift_days <> 0 AND agreeing_days >= {min_days}")
+        .where(f"agreeing_days * 100 >= compared_days * {min_agreement_pct}")
     )
 
 
@@ -55,40 +54,33 @@ def anomalies(values: DataFrame, min_days: int = 14, spreads: float = 5.0) -> Da
     The usual deviation is the KPI's exact median, and the spread the median distance from it, so
     that the anomalies themselves move neither.
     """
-    series = (
+    series = Window.partitionBy("kpi")
+    distance = F.expr("abs(deviation - usual_deviation)")
+    usual = {"days": F.count("*"), "usual_deviation": F.median("deviation")}
+    return (
         finite_deviations(values)
-        .repartition("kpi")
-        .groupBy("kpi")
-        .agg(F.expr("collect_list(struct(kpi_day, deviation)) AS days"))
-        .where(F.size("days") >= min_days)
+        .withColumns({name: figure.over(series) for name, figure in usual.items()})
+        .where(F.col("days") >= min_days)
+        .withColumn("spread", F.median(distance).over(series))
+        .where((distance > rules.RED_EDGE) & (distance > F.col("spread") * spreads))
+        .drop("days")
     )
 
-    def with_median(rows: DataFrame, name: str, numbers: str) -> DataFrame:
-        middle = "ranked[(size(days) - 1) DIV 2] / 2 + ranked[size(days) DIV 2] / 2"
-        return rows.withColumn("ranked", F.expr(f"sort_array({numbers})")).withColumn(name, F.expr(middle))
-
-    series = with_median(series, "usual_deviation", "days.deviation")
-    series = with_median(series, "spread", "transform(days, d -> abs(d.deviation - usual_deviation))")
-    days = series.select("kpi", F.inline("days"), "usual_deviation", "spread")
-    distance = F.expr("abs(deviation - usual_deviation)")
-    return days.where((distance > rules.RED_EDGE) & (distance > F.col("spread") * spreads))
-
 
 def change_points(values: DataFrame, min_days: int = 5) -> DataFrame:
     """The day on which each KPI's absolute deviation changed level by more than the red edge.
 
     Of all splits that leave `min_days` on either side, the one with the least squared distance
-    from the two means is taken, and the earliest of those that tie. Running sums score all splits
-    in one pass. Sizes are centred and scaled first, so that squares neither cancel nor overflow.
+    from the two means is taken, and the earliest of those that tie. Running variances from both
+    ends score all splits at once. Sizes are scaled first, so that their squares cannot overflow.
     """
     whole = Window.partitionBy("kpi")
     before = by_day().rowsBetween(Window.unboundedPreceding, -1)
     from_here = whole.orderBy(F.desc("kpi_day")).rowsBetween(Window.unboundedPreceding, 0)
 
     sizes = finite_deviations(values).withColumn("size", F.abs("deviation"))
-    centred = F.try_divide(F.col("size") - F.avg("size").over(whole), F.max("size").over(whole))
     splits = (
-        sizes.withColumn("centred", centred)
+        sizes.withColumn("scaled", F.try_divide("size", F.max("size").over(whole)))
         .select(
             "kpi",
             F.col("kpi_day").alias("change_day"),
@@ -96,8 +88,8 @@ def change_points(values: DataFrame, min_days: int = 5) -> DataFrame:
             F.count("*").over(from_here).alias("days_after"),
             F.avg("size").over(before).alias("mean_before"),
             F.avg("size").over(from_here).alias("mean_after"),
-            F.var_pop("centred").over(before).alias("variance_before"),
-            F.var_pop("centred").over(from_here).alias("variance_after"),
+            F.var_pop("scaled").over(before).alias("variance_before"),
+            F.var_pop("scaled").over(from_here).alias("variance_after"),
         )
         .where(F.least("days_before", "days_after") >= min_days)
         .withColumn("cost", F.expr("days_before * variance_before + days_after * variance_after"))

@@ -23,31 +23,27 @@ def kpi_standing(
     and deviation grow with the old value and shrink with the new one, so the extremes of each side
     decide. That takes one aggregation and no pairs, however many rows a KPI has.
     """
-    sides = [
-        baseline.select(
-            "kpi", F.lit(True).alias("in_baseline"), F.nullif(facts.number("fact1"), F.lit(0.0)).alias("old")
-        ),
-        candidate.select("kpi", F.lit(True).alias("in_candidate"), facts.number("fact2").alias("new")),
-    ]
-    flags = ["in_baseline", "in_candidate"]
+    rows = both_systems(baseline, candidate)
+    flags = {"in_baseline": "is_old", "in_candidate": "NOT is_old"}
     if report_kpis is not None:
-        sides.append(report_kpis.selectExpr("kpi", "true AS listed"))
-        flags.append("listed")
+        rows = stack(rows, report_kpis.where("kpi IS NOT NULL").selectExpr("kpi", "true AS listed"))
+        flags["listed"] = "listed"
 
-    extremes = (
-        stack(*sides)
-        .where("kpi IS NOT NULL")
-        .groupBy("kpi")
-        .agg(
-            *(F.expr(f"max({flag}) IS NOT NULL AS {flag}") for flag in flags),
-            *(F.expr(f"{end}({side}) AS {end}_{side}") for end in ("min", "max") for side in ("old", "new")),
-        )
+    extremes = rows.groupBy("kpi").agg(
+        *(F.expr(f"bool_or({test}) IS TRUE AS {flag}") for flag, test in flags.items()),
+        F.expr("min(nullif(old, 0)) AS min_old"),
+        F.expr("max(nullif(old, 0)) AS max_old"),
+        F.expr("min(new) AS min_new"),
+        F.expr("max(new) AS max_new"),
+    )
+    red = (
+        facts.is_red("max_old", "min_new", ignore)
+        # NaN is red too. It comes from a NaN fact, which is a maximum, or from two -Infinity.
+        | facts.is_red("max_old", "max_new", ignore)
+        | facts.is_red("min_old", "min_new", ignore)
     )
-    widest_gap = facts.is_red("max_old", "min_new", ignore)
-    # NaN is red too. It comes from a NaN fact, which is a maximum, or from -Infinity on both sides.
-    nan_gap = facts.is_red("max_old", "max_new", ignore) | facts.is_red("min_old", "min_new", ignore)
     lost = F.expr("in_baseline AND NOT in_candidate AS lost")
-    return extremes.select("kpi", *flags, lost, (widest_gap | nan_gap).alias("red"))
+    return extremes.select("kpi", *flags, lost, red.alias("red"))
 
 
 def report_readiness(standing: DataFrame, report_kpis: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Counts and shares per status. All figures about pairs come from a single aggregation."""
+"""Counts and shares per status. All figures about pairs come from a single aggregation.
+
+`pairs` is `Reconciliation.weighted_pairs`, or any table of pairs with a `weight`.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -13,61 +16,35 @@ from countercheck.operators.reconciliation import Reconciliation
 _POSITIVE_BANDS = (*rules.YELLOW_BANDS, *rules.RED_BANDS)
 
 
-def _band_counts() -> list[Column]:
-    counts = [F.expr(f"count_if(band = '{band}') AS {band}_rows") for band in rules.BANDS]
-    return [F.expr("count(band) AS present_rows"), *counts]
-
-
-def _rows_in(bands: Iterable[str]) -> Column:
-    return F.expr(" + ".join(f"{band}_rows" for band in bands))
-
-
-def _share(name: str, bands: Iterable[str]) -> Column:
-    return facts.percentage(_rows_in(bands), "present_rows").alias(f"{name}_pct")
-
-
-def _tally(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    return rows.groupBy(*scope, "status").agg(
-        F.expr("count(in_baseline) AS baseline_rows"),
-        F.expr("count_if(absent) AS absent_rows"),
-        *_band_counts(),
-    )
-
-
-def summarize(classified: DataFrame, absent: DataFrame, pairs: DataFrame) -> DataFrame:
+def summarize(reconciliation: Reconciliation) -> DataFrame:
     """The headline figures for both statuses: row counts, and each band's share of the pairs.
 
-    The three tables come from a `Reconciliation`. Shares are NaN without pairs. Pairs without a
-    deviation are in no share, so the shares may sum to less than 100.
+    Shares are NaN without pairs. Pairs without a deviation are in no share, so the shares may sum
+    to less than 100.
     """
-    rows = stack(
-        classified.selectExpr("status", "true AS in_baseline"),
-        absent.selectExpr("status", "true AS absent"),
-        pairs.select("status", "band"),
-    )
-    return _tally(with_every_group(rows, status=rules.STATUSES)).select(
-        "status",
-        "baseline_rows",
-        "present_rows",
-        "absent_rows",
-        _share("nonpositive", ["ok"]),
-        _share("positive", _POSITIVE_BANDS),
-        *(_share(band, [band]) for band in _POSITIVE_BANDS),
+    return _headline(_countable_rows(reconciliation))
+
+
+def summarize_records(classified: DataFrame, absent: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The figures of `summarize`, from absent rows and unweighted pairs that are already at hand."""
+    return _headline(
+        stack(
+            classified.selectExpr("status", "true AS in_baseline"),
+            absent.selectExpr("status", "true AS absent"),
+            pairs.selectExpr("status", "band", "1L AS weight"),
+        )
     )
 
 
 def summarize_each(reconciliation: Reconciliation, comparisons: DataFrame) -> DataFrame:
-    """Row counts with the yellow and red shares, for both statuses of every comparison.
+    """Row counts with the yellow and red shares, for both statuses of the given comparisons.
 
-    `comparisons` holds the values of the reconciliation's scope, including those without rows.
+    `comparisons` holds distinct values of the reconciliation's scope, with or without rows.
     """
     scope = reconciliation.scope
-    rows = stack(
-        reconciliation.with_absence().selectExpr(*scope, "status", "absent", "true AS in_baseline"),
-        reconciliation.pairs().select(*scope, "status", "band"),
-        comparisons.select(*scope, F.explode(F.lit(list(rules.STATUSES))).alias("status")),
-    )
-    return _tally(rows, scope).select(
+    wanted = comparisons.select(*scope, F.explode(F.lit(list(rules.STATUSES))).alias("status"))
+    counts = _tally(stack(_countable_rows(reconciliation), wanted), scope)
+    return counts.join(comparisons, scope, "left_semi").select(
         *scope,
         "status",
         "baseline_rows",
@@ -83,18 +60,20 @@ def sign_split(pairs: DataFrame) -> DataFrame:
 
     `positive_floor` is the positive count raised to at least 1, which makes it a safe divisor.
     """
-    rows = with_every_group(pairs.select("status", "band", "deviation"), status=rules.STATUSES)
-    counts = rows.groupBy("status").agg(
-        F.expr("count_if(deviation = 0) AS zero_rows"), *_band_counts()
+    counts = (
+        with_every_group(pairs, status=rules.STATUSES)
+        .groupBy("status")
+        .agg(pairs_where("deviation = 0", "zero_rows"), *_band_counts())
     )
+    positive = _rows_in(_POSITIVE_BANDS)
     return counts.select(
         "status",
         "present_rows",
-        _rows_in(["ok"]).alias("nonpositive_rows"),
+        F.expr("ok_rows AS nonpositive_rows"),
         "zero_rows",
-        _rows_in(_POSITIVE_BANDS).alias("positive_rows"),
-        _rows_in([rules.NO_BAND]).alias("undetermined_rows"),
-        F.greatest(_rows_in(_POSITIVE_BANDS), F.lit(1)).alias("positive_floor"),
+        F.expr(f"{positive} AS positive_rows"),
+        F.expr(f"{_rows_in([rules.NO_BAND])} AS undetermined_rows"),
+        F.expr(f"greatest({positive}, 1) AS positive_floor"),
         _share("nonpositive", ["ok"]),
         _share("positive", _POSITIVE_BANDS),
     )
@@ -102,12 +81,58 @@ def sign_split(pairs: DataFrame) -> DataFrame:
 
 def band_shares(pairs: DataFrame) -> DataFrame:
     """The number and share of pairs for every status and band, empty ones included."""
-    rows = with_every_group(pairs.select("status", "band"), status=rules.STATUSES)
     entries = ", ".join(f"'{band}', {band}_rows" for band in rules.BANDS)
-    counts = (
-        rows.groupBy("status")
+    return (
+        with_every_group(pairs, status=rules.STATUSES)
+        .groupBy("status")
         .agg(*_band_counts())
         .selectExpr("status", "present_rows", f"explode(map({entries})) AS (band, pair_count)")
+        .withColumn("share_pct", facts.percentage("pair_count", "present_rows"))
+        .drop("present_rows")
     )
-    share = facts.percentage("pair_count", "present_rows").alias("share_pct")
-    return counts.select("status", "band", "pair_count", share)
+
+
+def pairs_where(condition: str, name: str) -> Column:
+    """An aggregate called `name`: how many pairs meet a SQL condition, going by their weights."""
+    return F.expr(f"coalesce(sum(weight) FILTER (WHERE {condition}), 0) AS {name}")
+
+
+def _countable_rows(reconciliation: Reconciliation) -> DataFrame:
+    group = [*reconciliation.scope, "status"]
+    return stack(
+        reconciliation.with_absence().selectExpr(*group, "absent", "true AS in_baseline"),
+        reconciliation.weighted_pairs().select(*group, "band", "weight"),
+    )
+
+
+def _headline(rows: DataFrame) -> DataFrame:
+    return _tally(with_every_group(rows, status=rules.STATUSES)).select(
+        "status",
+        "baseline_rows",
+        "present_rows",
+        "absent_rows",
+        _share("nonpositive", ["ok"]),
+        _share("positive", _POSITIVE_BANDS),
+        *(_share(band, [band]) for band in _POSITIVE_BANDS),
+    )
+
+
+def _tally(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return rows.groupBy(*scope, "status").agg(
+        F.expr("count(in_baseline) AS baseline_rows"),
+        F.expr("count_if(absent) AS absent_rows"),
+        *_band_counts(),
+    )
+
+
+def _band_counts() -> list[Column]:
+    counts = [pairs_where(f"band = '{band}'", f"{band}_rows") for band in rules.BANDS]
+    return [pairs_where("band IS NOT NULL", "present_rows"), *counts]
+
+
+def _rows_in(bands: Iterable[str]) -> str:
+    return " + ".join(f"{band}_rows" for band in bands)
+
+
+def _share(name: str, bands: Iterable[str]) -> Column:
+    return facts.percentage(_rows_in(bands), "present_rows").alias(f"{name}_pct")

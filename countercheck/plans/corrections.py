@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from countercheck.jobs.restate import apply_restatements
 from countercheck.operators import restatements
 from countercheck.plans.sql_terms import CORRECTIONS
-from countercheck.scale.scratch import new_folder
+from countercheck.scale.scratch import scratch_folder
 from countercheck.sources.tables import DAILY_FACTS, read_table, read_tables
 
 
 def restatement_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The new system's current daily facts, after merging all corrections into their table."""
     candidate, log = read_tables(spark, tables, "daily_candidate", "restatements")
-    return apply_restatements(candidate, log, output or new_folder(spark, "restated"))
+    return apply_restatements(candidate, log, output or scratch_folder(spark))
 
 
 RESTATEMENT_MERGE_SQL = f"""

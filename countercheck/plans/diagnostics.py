@@ -123,7 +123,7 @@ WHERE isfinite(a) AND isfinite(b) AND abs(deviation) > 0.1 AND abs(difference) >
 
 def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """The length of each red list under the ignore thresholds 0, 1, 10, 100 and 1000."""
-    return attention.threshold_sweep(period_end(spark, tables).pairs())
+    return attention.threshold_sweep(period_end(spark, tables))
 
 
 THRESHOLD_SWEEP_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countercheck.jobs.feeds import reconcile_feeds, validate_feeds
 from countercheck.plans.sql_terms import MEASURES, NUMBERS
-from countercheck.scale.scratch import new_folder
+from countercheck.scale.scratch import scratch_folder
 from countercheck.sources.feeds import FeedFiles
 from countercheck.sources.tables import read_table
 
@@ -45,7 +45,7 @@ WITH {_FILES} SELECT feed_id, export_kind, line_no, kpi_date, kpi, fact FROM lin
 def export_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A verdict on each feed's three files. Flawed lines are quarantined in `output`."""
     lines = read_table(spark, tables, "export_lines")
-    return validate_feeds(lines, output or new_folder(spark, "quarantine"))
+    return validate_feeds(lines, output or scratch_folder(spark))
 
 
 EXPORT_VALIDATION_SQL = f"""
@@ -70,7 +70,7 @@ FROM counts LEFT JOIN headers USING (feed_id, export_kind)"""
 def reconcile_all_feeds(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each complete feed's summary by status. The feeds left out are listed in `output`."""
     lines = read_table(spark, tables, "export_lines")
-    return reconcile_feeds(lines, output or new_folder(spark, "skipped-feeds"))
+    return reconcile_feeds(lines, output or scratch_folder(spark))
 
 
 RECONCILE_ALL_FEEDS_SQL = f"""

@@ -1,6 +1,6 @@
 """Reports that write the period-end results and return what a reader then finds.
 
-Without an `output` path they write to a new folder on the cluster's shared storage.
+Without an `output` path they write to a scratch folder that lasts as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from countercheck.jobs.reconcile import write_results
 from countercheck.operators.reconciliation import Reconciliation
 from countercheck.plans.inputs import period_end, period_end_tables
 from countercheck.plans.sql_terms import COMPARISON, PERIOD_END, PERIOD_END_EXPORTS, RESULT_COLUMNS
-from countercheck.scale.scratch import new_folder
+from countercheck.scale.scratch import scratch_folder
 from countercheck.sinks.result_folders import ResultFolders
 from countercheck.sources.exports import as_export
 
@@ -34,9 +34,11 @@ def _exported(spark: SparkSession, tables: str) -> Reconciliation:
     return Reconciliation(*map(as_export, period_end_tables(spark, tables), rules.EXPORT_HEADERS))
 
 
-def reconcile_output_folders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def reconcile_output_folders(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Write the ten CSV result folders and read all their records back."""
-    output = output or new_folder(spark, "results")
+    output = output or scratch_folder(spark)
     write_results(_exported(spark, tables), output)
     return ResultFolders(spark, output).read()
 
@@ -54,7 +56,7 @@ def reconcile_rerun_after_stop(
     spark: SparkSession, tables: str, output: str | None = None, ignore: float = 1000.0
 ) -> DataFrame:
     """A recovery drill: rerun with another threshold, stop halfway, restart, count the records."""
-    output = output or new_folder(spark, "results")
+    output = output or scratch_folder(spark)
     reconciliation = _exported(spark, tables)
     write_results(reconciliation, output)
     some_folders = list(rules.RESULT_FOLDERS)[::2]
@@ -77,7 +79,7 @@ GROUP BY folder"""
 def publish_banded_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish all pairs as a typed table split by status and band, and return its manifest."""
     pairs = period_end(spark, tables).pairs()
-    return publish.publish_banded_table(pairs, output or new_folder(spark, "pairs"))
+    return publish.publish_banded_table(pairs, output or scratch_folder(spark))
 
 
 PUBLISH_BANDED_TABLE_SQL = f"""

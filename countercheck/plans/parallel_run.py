@@ -9,7 +9,7 @@ from countercheck.jobs.scorecard import Scorecard
 from countercheck.operators import daily, same_date, series
 from countercheck.plans.inputs import parallel_run
 from countercheck.plans.sql_terms import DAILY, MEASURES, NUMBERS, RESULT_COLUMNS
-from countercheck.scale.scratch import new_folder
+from countercheck.scale.scratch import scratch_folder
 from countercheck.sources.tables import DAILY_FACTS, read_tables
 
 BACKFILL_FROM = datetime.datetime(2025, 3, 1, tzinfo=datetime.UTC)
@@ -42,7 +42,7 @@ def daily_scorecard_backfill(
     """The daily scorecard, built as of `backfill_from` and then updated with all later loads."""
     baseline, candidate, report_kpis = read_tables(spark, tables, *DAILY_FACTS, "report_kpis")
     early = F.coalesce(F.col("loaded_at") < backfill_from, F.lit(False))
-    scorecard = Scorecard(spark, output or new_folder(spark, "scorecard"))
+    scorecard = Scorecard(spark, output or scratch_folder(spark))
     scorecard.rebuild(baseline, candidate.where(early), report_kpis)
     scorecard.update(baseline, candidate, report_kpis, arrived=candidate.where(~early))
     return scorecard.read()

@@ -95,7 +95,7 @@ QUALIFY list_rank <= 100000"""
 
 def sign_split(spark: SparkSession, tables: str) -> DataFrame:
     """Per status, the pairs with a positive, non-positive, zero or undetermined deviation."""
-    return summary.sign_split(period_end(spark, tables).pairs())
+    return summary.sign_split(period_end(spark, tables).weighted_pairs())
 
 
 SIGN_SPLIT_SQL = f"""
@@ -114,7 +114,7 @@ GROUP BY status"""
 
 def band_shares(spark: SparkSession, tables: str) -> DataFrame:
     """Per status, the number and percentage of pairs in each severity band."""
-    return summary.band_shares(period_end(spark, tables).pairs())
+    return summary.band_shares(period_end(spark, tables).weighted_pairs())
 
 
 BAND_SHARES_SQL = f"""

@@ -19,8 +19,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 
     Returns (node, target, hops) with the chain's end as `target`. Both are null for a node on or
     before a circle. Each pass doubles the distance jumped, so n steps take about log2(n) passes.
+    `steps` is read several times, so it should be a stored table.
     """
-    jumps = materialize(steps.selectExpr("node", "target", "1L AS hops", "false AS arrived"))
+    jumps = steps.selectExpr("node", "target", "1L AS hops", "false AS arrived")
     finished: list[DataFrame] = []
     under_way_before = None
     while True:
@@ -68,7 +69,8 @@ def fold_trees(edges: DataFrame) -> FoldedGraph:
     entered = materialize(
         edges.groupBy("target").agg(F.min("source").alias("source"), F.expr("count(*) AS ways"))
     )
-    chains = follow_chains(entered.where("ways = 1").selectExpr("target AS node", "source AS target"))
+    steps_back = entered.where("ways = 1").selectExpr("target AS node", "source AS target")
+    chains = follow_chains(steps_back)
     junctions = entered.where("ways > 1").select("target")
     members = chains.where("target IS NOT NULL").union(
         junctions.selectExpr("target AS node", "target", "0L AS hops")
@@ -134,7 +136,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if moved.rows == 0:
             return links.selectExpr("high AS node", "low AS component")
         hooks = links.groupBy("high").agg(F.min("low").alias("high_hook"))
-        hooked = skew.lookup(skew.lookup(links, hooks, by_high), hooks.toDF("low", "low_hook"), by_low)
+        hooked = skew.lookup(links, hooks, by_high)
+        hooked = skew.lookup(hooked, hooks.toDF("low", "low_hook"), by_low)
         links = materialize(
             hooked.selectExpr(
                 "if(low = high_hook, high, high_hook) AS source",

@@ -22,43 +22,28 @@ def scan_in_order(
 
     Adds `position` (from 1), `running_<c>` and `total_<c>` for each column in `sums`, and
     `next_<c>` for each column in `leads`. `order` must leave no ties, and the group, sum and lead
-    columns must hold no nulls.
-
-    Ordinary groups use a plain window. Hot groups are cut into consecutive pieces, which are
-    scanned in parallel and then corrected with one summary row per piece.
+    columns must hold no nulls. Ordinary groups use a plain window, hot ones `scan_in_pieces`.
     """
     group = list(load.keys)
     if not load.has_hot_keys:
         return _scan(rows, group, order, sums, leads)
     ordinary = _scan(rows.where(~load.is_hot()), group, order, sums, leads)
-    hot = _scan_in_pieces(rows.where(load.is_hot()), group, order, sums, leads)
-    return ordinary.unionByName(hot.select(ordinary.columns))
+    hot = scan_in_pieces(rows.where(load.is_hot()), group, order, sums, leads)
+    return ordinary.unionByName(hot)
 
 
-def _scan(
+def scan_in_pieces(
     rows: DataFrame,
-    group: list[str],
+    group: Sequence[str],
     order: Sequence[Column | str],
-    sums: Sequence[str],
-    leads: Sequence[str],
+    sums: Sequence[str] = (),
+    leads: Sequence[str] = (),
 ) -> DataFrame:
-    window = Window.partitionBy(*group).orderBy(*order)
-    added = {"position": F.row_number().over(window).cast("bigint")}
-    for name in sums:
-        added[f"running_{name}"] = F.sum(name).over(window.rowsBetween(_START, 0))
-        added[f"total_{name}"] = F.sum(name).over(window.rowsBetween(_START, _END))
-    for name in leads:
-        added[f"next_{name}"] = F.lead(name).over(window)
-    return rows.withColumns(added)
+    """`scan_in_order` for groups that are known to be large.
 
-
-def _scan_in_pieces(
-    rows: DataFrame,
-    group: list[str],
-    order: Sequence[Column | str],
-    sums: Sequence[str],
-    leads: Sequence[str],
-) -> DataFrame:
+    They are cut into consecutive pieces, which are scanned in parallel and then corrected with one
+    summary row per piece.
+    """
     piece = [*group, "piece"]
     cut = rows.repartitionByRange(*group, *order).withColumns(
         {"piece": F.spark_partition_id(), "rows": F.lit(1)}
@@ -84,4 +69,21 @@ def _scan_in_pieces(
         corrected[f"total_{name}"] = F.col(f"whole_{name}")
     for name in leads:
         corrected[f"next_{name}"] = F.coalesce(f"next_{name}", f"beyond_{name}")
-    return scanned.join(carried, piece).withColumns(corrected)
+    return scanned.join(carried, piece).withColumns(corrected).select(*rows.columns, *corrected)
+
+
+def _scan(
+    rows: DataFrame,
+    group: list[str],
+    order: Sequence[Column | str],
+    sums: Sequence[str],
+    leads: Sequence[str],
+) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    added = {"position": F.row_number().over(window).cast("bigint")}
+    for name in sums:
+        added[f"running_{name}"] = F.sum(name).over(window.rowsBetween(_START, 0))
+        added[f"total_{name}"] = F.sum(name).over(window.rowsBetween(_START, _END))
+    for name in leads:
+        added[f"next_{name}"] = F.lead(name).over(window)
+    return rows.withColumns(added)

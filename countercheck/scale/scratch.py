@@ -1,6 +1,5 @@
 """Intermediate tables on shared storage, so that losing an executor loses no finished work."""
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -12,23 +11,17 @@ from countercheck import files
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for results that outlive the application."""
-    return f"{shared_folder(spark)}/countercheck-{purpose}-{uuid.uuid4().hex}"
-
-
-@functools.cache
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = new_folder(spark, "scratch")
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/countercheck-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, folder)
     return folder
 
@@ -40,6 +33,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     partitions, and gives the planner the table's true size.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,11 +11,11 @@ with it. Salting never changes a result, and without hot keys it adds nothing to
 
 import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.countercheck.minSliceRows"
@@ -29,9 +29,13 @@ _MAX_HOT_BUCKETS = 256
 _NULL_BUCKET = -1
 
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
+def _commas(values: Iterable) -> str:
+    return ", ".join(map(str, values))
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> str:
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    return F.expr(f"if({has_null}, {_NULL_BUCKET}, pmod(xxhash64({', '.join(keys)}), {buckets}))")
+    return f"if({has_null}, {_NULL_BUCKET}, pmod(xxhash64({_commas(keys)}), {buckets}))"
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,9 @@ class KeyLoad:
 
     def is_hot(self) -> Column:
         """Whether a row's key is in a hot bucket."""
-        return _bucket(self.keys, self.buckets).isin(list(self.slices))
+        if not self.has_hot_keys:
+            return F.lit(False)
+        return F.expr(f"{_bucket(self.keys, self.buckets)} IN ({_commas(self.slices)})")
 
     def without_hot_copies(self, rows: DataFrame) -> DataFrame:
         """De-duplicate the rows of hot keys: equal rows get equal salt and would stay together."""
@@ -66,18 +72,24 @@ class KeyLoad:
         """Give each row one slice of its key. Content decides, so a retried task agrees."""
         if not self.has_hot_keys:
             return rows
-        return rows.withColumn(salt, F.pmod(F.xxhash64(*by), self._slice_count()).cast("int"))
+        return rows.withColumn(salt, F.expr(f"int(pmod(xxhash64({_commas(by)}), {self._slice_count}))"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row of the opposite join side for every slice of its key."""
         if not self.has_hot_keys:
             return rows
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+        return rows.withColumn(salt, F.expr(f"explode(sequence(0, {self._slice_count} - 1))"))
+
+    @property
+    def _slice_count(self) -> str:
+        place = f"array_position(array({_commas(self.slices)}), {_bucket(self.keys, self.buckets)})"
+        return f"coalesce(get(array({_commas(self.slices.values())}), int({place}) - 1), 1)"
+
 
-    def _slice_count(self) -> Column:
-        entries = ", ".join(f"{bucket}L, {count}" for bucket, count in self.slices.items())
-        found = F.try_element_at(F.expr(f"map({entries})"), _bucket(self.keys, self.buckets))
-        return F.coalesce(found, F.lit(1))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def measure_all(*tables: tuple[DataFrame, Sequence[str]]) -> list[KeyLoad]:
@@ -85,14 +97,13 @@ def measure_all(*tables: tuple[DataFrame, Sequence[str]]) -> list[KeyLoad]:
 
     At most 131,073 counts per table are collected, whatever the size of the data.
     """
-    conf = tables[0][0].sparkSession.conf
-    min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    all_slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+    spark = tables[0][0].sparkSession
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    all_slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
     buckets = all_slices * _BUCKETS_PER_SLICE
 
     tagged = [
-        rows.select(F.lit(place).alias("place"), _bucket(keys, buckets).alias("bucket"))
+        rows.selectExpr(f"{place} AS place", f"{_bucket(keys, buckets)} AS bucket")
         for place, (rows, keys) in enumerate(tables)
     ]
     counts: list[dict[int, int]] = [{} for _ in tables]
@@ -146,31 +157,47 @@ class Grid:
         return json.dumps(asdict(self))
 
     @property
-    def salts(self) -> list[str]:
+    def _salts(self) -> list[str]:
         loads = {"left_salt": self.left_load, "right_salt": self.right_load}
         return [salt for salt, load in loads.items() if load.has_hot_keys]
 
+    @property
+    def added(self) -> list[str]:
+        """The columns that salting adds; none if no key is hot."""
+        return ["cell_hash", *self._salts] if self._salts else []
+
     @property
     def cell(self) -> list[str]:
-        """The columns to join on."""
-        return [*self.left_load.keys, *self.salts]
+        """The columns to join on. A leading hash sorts faster than names with a common prefix."""
+        return [*self.added, *self.left_load.keys]
+
+    def hot_on_both_sides(self) -> KeyLoad:
+        """The keys whose join result is quadratic in their rows."""
+        left, right = self.left_load.slices, self.right_load.slices
+        return replace(self.left_load, slices={b: n for b, n in left.items() if b in right})
 
     def left(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """Salt the left side. Rows that are equal in `by` (default: all columns) share cells."""
         dealt = self.left_load.deal(rows, "left_salt", by or rows.columns)
-        return self.right_load.replicate(dealt, "right_salt")
+        return self._hashed(self.right_load.replicate(dealt, "right_salt"))
 
     def right(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """Salt the right side."""
         dealt = self.right_load.deal(rows, "right_salt", by or rows.columns)
-        return self.left_load.replicate(dealt, "left_salt")
+        return self._hashed(self.left_load.replicate(dealt, "left_salt"))
 
     def everywhere(self, rows: DataFrame) -> DataFrame:
         """Repeat a table with one row per key into every cell of that key."""
-        return self.right_load.replicate(self.left_load.replicate(rows, "left_salt"), "right_salt")
+        repeated = self.left_load.replicate(rows, "left_salt")
+        return self._hashed(self.right_load.replicate(repeated, "right_salt"))
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        return self.left(left).join(self.right(right), self.cell, how).drop(*self.salts)
+        return self.left(left).join(self.right(right), self.cell, how).drop(*self.added)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        if not self._salts:
+            return rows
+        return rows.withColumn("cell_hash", F.xxhash64(*self._salts, *self.left_load.keys))
 
 
 def lookup(rows: DataFrame, table: DataFrame, load: KeyLoad, how: str = "left") -> DataFrame:
@@ -185,7 +212,7 @@ def full_join(left: DataFrame, right: DataFrame, grid: Grid) -> DataFrame:
     hot keys the matches and the leftovers of each side are found separately.
     """
     keys = list(grid.left_load.keys)
-    if not grid.salts:
+    if not grid.added:
         return left.join(right, keys, "full")
     hot = grid.left_load.is_hot() | grid.right_load.is_hot()
     hot_left, hot_right = left.where(hot), right.where(hot)

@@ -12,7 +12,7 @@ _SCHEMA = f"{VERSION_SCHEMA}, week string"
 
 
 class FactTable:
-    """The winning version of every key, in `path/rows` in folders by week. For one writer at a time.
+    """The winning version of every key, in `path/rows` by week. It takes one writer at a time.
 
     A merge rewrites only the weeks that it touches. Their new content goes to `path/journal` first,
     so a merge that stops while it swaps folders is completed by the next one and loses nothing.
@@ -39,7 +39,7 @@ class FactTable:
         self._apply_journal()
         stored = self._rows.read()
         if stored.isEmpty():
-            self._rows.replace_partitions(_with_week(latest_versions(versions)))
+            self._replace_weeks(_with_week(latest_versions(versions)))
             return
         # The calendar bounds this list, and as a literal it prunes the table's folders.
         weeks = [row.week for row in _with_week(versions).select("week").distinct().collect()]
@@ -51,9 +51,13 @@ class FactTable:
 
     def _apply_journal(self) -> None:
         if files.read_note(self._spark, self._journal_state) == "pending":
-            self._rows.replace_partitions(self._spark.read.schema(_SCHEMA).parquet(self._journal))
+            self._replace_weeks(self._spark.read.schema(_SCHEMA).parquet(self._journal))
             files.write_note(self._spark, self._journal_state, "applied")
 
+    def _replace_weeks(self, rows: DataFrame) -> None:
+        """Rebalancing gives a small week one file and spreads a large one over many tasks."""
+        self._rows.replace_partitions(rows.hint("rebalance", "week"))
+
 
 def _with_week(versions: DataFrame) -> DataFrame:
     monday = F.trunc(days.valid_day("kpi_date"), "week").cast("string")

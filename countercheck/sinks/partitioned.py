@@ -33,9 +33,8 @@ class PartitionedTable:
         """Replace the partitions that `rows` fall in and leave all others alone.
 
         The new files are staged and moved in at the end, so a failed task changes nothing.
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
         """
-        self._overwrite(rows.hint("rebalance", *self.partition_by), "dynamic")
+        self._overwrite(rows, "dynamic")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")

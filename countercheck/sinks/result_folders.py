@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countercheck import files, rules
+from countercheck.functions import facts
 from countercheck.operators.frames import with_every_group
-from countercheck.operators.reconciliation import as_numbers
+from countercheck.operators.reconciliation import with_absent_markers
 from countercheck.scale.concurrent import side_by_side
 from countercheck.sources import exports
 
@@ -47,16 +48,14 @@ class ResultFolders:
         """
 
         def write_folder(name: str) -> None:
-            status, section = rules.RESULT_FOLDERS[name]
-            sections = [section, *rules.RED_BANDS] if section == rules.PRESENT else [section]
-            rows = records.where((F.col("status") == status) & F.col("section").isin(sections))
-            rows = rows.select(*rules.RESULT_COLUMNS)
+            rows = _content(records, *rules.RESULT_FOLDERS[name])
             writer = (rows.coalesce(1) if single_file else rows).write.mode("overwrite")
             writer.options(**exports.WRITE_OPTIONS).csv(f"{self.path}/{name}")
             files.write_note(self._spark, f"{self.path}/{name}/{_RUN_NOTE}", run)
 
         finished_by = self.runs()
-        side_by_side(self._spark, write_folder, [name for name in folders if finished_by[name] != run])
+        pending = [name for name in folders if finished_by[name] != run]
+        side_by_side(self._spark, write_folder, pending)
 
     def read(self) -> DataFrame:
         """All records with their `folder`. Deviation and difference are null for absent ones."""
@@ -67,9 +66,18 @@ class ResultFolders:
         reader = self._spark.read.schema(schema).options(**exports.MULTILINE_OPTIONS)
         records = reader.csv([f"{self.path}/{name}" for name in rules.RESULT_FOLDERS])
         folder = "split_part(_metadata.file_path, '/', -2) AS folder"
-        return as_numbers(records.selectExpr(folder, "*"))
+        numbers = {name: facts.number(name) for name in ("deviation", "difference")}
+        return records.selectExpr(folder, "*").withColumns(numbers)
 
     def record_counts(self) -> DataFrame:
         """The number of records in each folder, empty ones included."""
         records = with_every_group(self.read(), folder=list(rules.RESULT_FOLDERS))
         return records.groupBy("folder").agg(F.count("status").alias("record_count"))
+
+
+def _content(records: DataFrame, status: str, section: str) -> DataFrame:
+    sections = [section, *rules.RED_BANDS] if section == rules.PRESENT else [section]
+    rows = records.where((F.col("status") == status) & F.col("section").isin(sections))
+    if section == rules.ABSENT:
+        rows = with_absent_markers(rows)
+    return rows.selectExpr(*rules.RESULT_COLUMNS)

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from countercheck import rules
 
 # Spark trims values when it writes CSV unless it is told not to.
-WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+WRITE_OPTIONS = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+}
 # Without a fixed record separator the reader would rewrite line breaks inside quoted values.
 MULTILINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
@@ -51,4 +55,5 @@ def _find(title: str, names: list[str]) -> str | None:
 
 def as_export(rows: DataFrame, kind: str) -> DataFrame:
     """A table as its CSV export would read: only the needed columns, and null for empty text."""
-    return rows.selectExpr(*(f"nullif({name}, '') AS {name}" for name in rules.EXPORT_HEADERS[kind]))
+    columns = rules.EXPORT_HEADERS[kind]
+    return rows.selectExpr(*(f"nullif({name}, '') AS {name}" for name in columns))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from countercheck import rules
 from countercheck.functions.csv_fields import field_at, split_fields
+from countercheck.functions.names import ascii_lower
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 
@@ -71,9 +72,10 @@ def rows_of_kind(rows: DataFrame, kind: str) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy(*FILE).agg(
-        F.expr("min(line_no) AS header_no"), F.expr("lower(min_by(line_text, line_no)) AS header")
+        F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS header")
     )
-    titled = first.withColumn("titles", split_fields("header"))
+    lowered = first.withColumn("header", ascii_lower("header"))
+    titled = lowered.withColumn("titles", split_fields("header"))
     # A position is 0 if the column is missing, and null if this kind of file does not need it.
     positions = {f"{column}_at": F.array_position("titles", _title(column)) for column in _COLUMNS}
     return titled.withColumns(positions).selectExpr(

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from countercheck import files, rules
 from countercheck.functions import days, facts
-from countercheck.operators.frames import listed_names
-from countercheck.operators.reconciliation import classify, keep_date_of, pair_up, with_measures
 from countercheck.operators.attention import PAIR_TEXTS, on_red_list
-from countercheck.operators.same_date import DATED_KEY
+from countercheck.operators.frames import DATED_KEY, distinct_names, with_measures, with_numbers
+from countercheck.operators.reconciliation import classify, dated_side, pair_up
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 from countercheck.streaming.io import Destination, Inbox, RunningJob
@@ -28,12 +27,10 @@ def red_alerts(
 ) -> RunningJob:
     """Append one alert for each red pair of facts that a critical KPI has on one date."""
     critical = classify(baseline, report_kpis).where(F.col("status") == rules.CRITICAL)
-    old = materialize(critical.select(*DATED_KEY, "fact1", facts.number("fact1").alias("old")))
+    old = materialize(critical.select(*DATED_KEY, "fact1"))
+    new = candidate.stream().select(*DATED_KEY, "fact2").dropna().distinct()
     grid = skew.Grid.measure(old, candidate.so_far(), DATED_KEY)
-
-    usable = candidate.stream().where(facts.number("fact2").isNotNull())
-    new = usable.select(*DATED_KEY, "fact2").dropna().distinct()
-    pairs = with_measures(grid.join(old, new.withColumn("new", facts.number("fact2"))))
+    pairs = with_measures(with_numbers(grid.join(old, new)))
     alerts = pairs.where(on_red_list(ignore)).select(*PAIR_TEXTS, "deviation", "difference", "band")
     return destination.append(alerts)
 
@@ -43,32 +40,26 @@ def band_counts(
 ) -> RunningJob:
     """Publish the number of pairs per status and band after each batch of the period-end export."""
     grid = skew.Grid.measure(baseline, candidate.so_far(), ["kpi"])
-    listed = materialize(listed_names(report_kpis))
-
-    def side(rows: DataFrame, load: skew.KeyLoad, dated_status: str) -> DataFrame:
-        flagged = skew.lookup(rows.where("kpi IS NOT NULL"), listed, load)
-        classified = flagged.withColumn("status", facts.status("listed")).drop("listed")
-        return keep_date_of(dated_status, classified).distinct()
-
-    old = materialize(side(baseline.select("kpi_date", "kpi", "fact1"), grid.left_load, rules.CRITICAL))
-    new = side(candidate.stream().select("kpi_date", "kpi", "fact2"), grid.right_load, rules.OPTIONAL)
+    listed = materialize(distinct_names(report_kpis, "listed"))
+    old = materialize(dated_side(baseline.select(*DATED_KEY, "fact1"), listed, grid.left_load))
+    new = dated_side(candidate.stream().select(*DATED_KEY, "fact2"), listed, grid.right_load)
     pairs = pair_up(grid.left(old), grid.right(new), grid.cell)
-    return destination.publish(pairs.groupBy("status", "band").agg(F.expr("count(*) AS pair_count")))
+    counts = pairs.groupBy("status", "band").agg(F.expr("count(*) AS pair_count"))
+    return destination.publish(counts)
 
 
 def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destination) -> RunningJob:
     """Append each pair of finite facts of one KPI and day that differ, whichever arrives first."""
 
     def dated(rows: DataFrame, fact: str) -> DataFrame:
-        finite = rows.where(facts.is_finite(facts.number(fact)))
+        finite = rows.withColumn("value", facts.number(fact)).where(facts.is_finite("value"))
         return finite.select("kpi", days.valid_day("kpi_date").alias("kpi_day"), fact).dropna()
 
-    grid = _lasting_grid(dated(baseline.so_far(), "fact1"), dated(candidate.so_far(), "fact2"), destination)
-    matched = grid.join(
+    arrived = dated(baseline.so_far(), "fact1"), dated(candidate.so_far(), "fact2")
+    matched = _lasting_grid(*arrived, destination).join(
         dated(baseline.stream(), "fact1").distinct(), dated(candidate.stream(), "fact2").distinct()
     )
-    numbers = {"old": facts.number("fact1"), "new": facts.number("fact2")}
-    differing = with_measures(matched.withColumns(numbers).where("old <> new"))
+    differing = with_measures(with_numbers(matched).where("old <> new"))
     return destination.append(
         differing.select("kpi", "kpi_day", "fact1", "fact2", "difference", "deviation")
     )

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from countercheck.sinks.partitioned import PartitionedTable
 from countercheck.sources.tables import SCHEMAS
@@ -72,8 +73,9 @@ class Destination:
 
     def append(self, rows: DataFrame) -> RunningJob:
         """Append each row exactly once to a Parquet table."""
-        query = self.start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table))
-        return RunningJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(self.table))
+        spark = rows.sparkSession
+        query = self.start(spark, rows.writeStream.format("parquet").option("path", self.table))
+        return RunningJob(query, lambda: spark.read.schema(rows.schema).parquet(self.table))
 
     def publish(
         self, totals: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -87,15 +89,20 @@ class Destination:
         def snapshot(rows: DataFrame) -> DataFrame:
             return complete(rows).withColumn("snapshot", F.lit("current"))
 
-        initial = snapshot(spark.range(0).select(F.lit(None).cast(totals.schema).alias("row")).select("row.*"))
+        no_totals = spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(totals.schema))))
+        initial = snapshot(no_totals)
         table = PartitionedTable(spark, self.table, initial.schema, ["snapshot"])
         table.create_if_missing()
-        if table.read().isEmpty():
+        if not table.read().inputFiles():
             table.replace_partitions(initial)
 
-        writer = totals.writeStream.outputMode("complete").foreachBatch(
-            lambda rows, _: table.replace_partitions(snapshot(rows))
-        )
+        def swap_in(batch: DataFrame, _batch_id: int) -> None:
+            # State is saved only as the batch is read, and `complete` might not need all of it.
+            batch.persist().count()
+            table.replace_partitions(snapshot(batch))
+            batch.unpersist()
+
+        writer = totals.writeStream.outputMode("complete").foreachBatch(swap_in)
         return RunningJob(self.start(spark, writer), lambda: table.read().drop("snapshot"))
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

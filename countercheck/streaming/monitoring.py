@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import days
-from countercheck.operators.frames import listed_names, stack
+from countercheck.operators.frames import distinct_names, stack
 from countercheck.scale.scratch import materialize
 from countercheck.streaming.io import Destination, Inbox, RunningJob
 
@@ -16,9 +16,8 @@ def delivery_tracker(
 
     Each date is counted when it is first seen, so a KPI's state is three values, not a set.
     """
-    tracked = materialize(
-        baseline.select("kpi").distinct().join(listed_names(report_kpis), "kpi", "left_semi")
-    )
+    listed = distinct_names(report_kpis, "listed")
+    tracked = materialize(baseline.select("kpi").distinct().join(listed, "kpi", "left_semi"))
     rows = candidate.stream().where("kpi IS NOT NULL")
     deliveries = (
         stack(rows.select("kpi", "kpi_date").distinct(), rows.select("kpi", "loaded_at"))
