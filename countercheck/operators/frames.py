@@ -1,6 +1,5 @@
 """Helpers for stacking tables, so that one aggregation can do the work of several joins."""
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -48,10 +47,10 @@ def with_measures(rows: DataFrame) -> DataFrame:
 
 def with_every_group(rows: DataFrame, **labels: Sequence[str]) -> DataFrame:
     """Add an otherwise null row for each combination of labels, so that no group goes missing."""
-    groups = list(itertools.product(*labels.values()))
-    row = f"({', '.join('?' * len(labels))})"
-    statement = f"VALUES {', '.join([row] * len(groups))} AS groups({', '.join(labels)})"
-    return stack(rows, rows.sparkSession.sql(statement, list(itertools.chain(*groups))))
+    groups = rows.sparkSession.range(1, numPartitions=1).select()
+    for name, values in labels.items():
+        groups = groups.withColumn(name, F.explode(F.lit(list(values))))
+    return stack(rows, groups)
 
 
 def distinct_names(rows: DataFrame, flag: str, scope: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countercheck import rules
 from countercheck.functions import facts, names
-from countercheck.operators.frames import stack, with_every_group
+from countercheck.operators.frames import both_systems, stack, with_every_group
 from countercheck.scale import skew
 
 
