@@ -2,19 +2,19 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countercheck import rules
-from countercheck.operators.attention import on_red_list
-from countercheck.operators.frames import stack
+from countercheck.operators.attention import red_lists
 from countercheck.operators.reconciliation import Reconciliation
-from countercheck.operators.summary import summarize_records
+from countercheck.operators.summary import summarize
 from countercheck.scale.concurrent import side_by_side
-from countercheck.scale.scratch import materialize
+from countercheck.scale.scratch import scratch_folder
+from countercheck.sinks.ledger import StoredLedger
 from countercheck.sinks.result_folders import ResultFolders
 from countercheck.sources.exports import read_export
 
@@ -31,13 +31,30 @@ class Exports:
     multiline: bool = False
 
     def open(self, spark: SparkSession) -> Reconciliation:
-        """Check all three headers, then parse each export once for all later steps."""
+        """Check all three headers and set up the comparison."""
 
         def read(kind: str) -> DataFrame:
             return read_export(spark, getattr(self, kind), kind, self.multiline)
 
-        tables = side_by_side(spark, read, ("baseline", "candidate", "reports"))
-        return Reconciliation(*side_by_side(spark, materialize, tables))
+        return Reconciliation(*side_by_side(spark, read, ("baseline", "candidate", "reports")))
+
+
+@dataclass(frozen=True)
+class Run:
+    """Where and how a reconciliation writes its ten result folders.
+
+    A red list leaves out shortfalls of at most `ignore`. `single_file` sends each folder through
+    one task; it is meant for results that are opened in a spreadsheet.
+
+    A `run_id` names one state of the inputs and makes the run restartable. The comparison is then
+    kept in `output/_ledger`, so that a restart or a rerun with other options does not repeat it,
+    and a restart skips the folders that are finished.
+    """
+
+    output: str
+    ignore: float = rules.DEFAULT_IGNORE
+    single_file: bool = False
+    run_id: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,53 +65,31 @@ class Outcome:
     red_lists: DataFrame
 
 
-def reconcile_exports(
-    spark: SparkSession,
-    exports: Exports,
-    output: str,
-    ignore: float = rules.DEFAULT_IGNORE,
-    single_file: bool = False,
-    run_id: str | None = None,
-) -> Outcome:
-    """Reconcile the exports and write the ten result folders under `output`."""
-    reconciliation = exports.open(spark)
-    records = write_results(reconciliation, output, ignore, single_file, run_id)
-    section = F.col("section")
-    summary = summarize_records(
-        reconciliation.classified(),
-        absent=records.where(section == rules.ABSENT),
-        pairs=records.where(section != rules.ABSENT),
-    )
-    red = records.where(section.isin(*rules.RED_BANDS)).select(*rules.RESULT_COLUMNS, "band")
-    return Outcome(summary, red)
+def reconcile_exports(spark: SparkSession, exports: Exports, run: Run) -> Outcome:
+    """Reconcile three CSV exports and write the ten result folders."""
+    return write_results(spark, lambda: exports.open(spark), run)
 
 
 def write_results(
-    reconciliation: Reconciliation,
-    output: str,
-    ignore: float = rules.DEFAULT_IGNORE,
-    single_file: bool = False,
-    run_id: str | None = None,
+    spark: SparkSession,
+    compare: Callable[[], Reconciliation],
+    run: Run,
     folders: Iterable[str] = tuple(rules.RESULT_FOLDERS),
-) -> DataFrame:
-    """Write the result folders, and return all records with their `band` and `section`.
+) -> Outcome:
+    """Write result folders. `compare` is called only if the run has no stored comparison yet.
 
-    The records are computed once and stored by status and section, so each folder reads only its
-    own. A `run_id` stands for one state of the inputs: a restart under the same id and options
-    skips the folders that are finished. Without one, every folder is written again.
+    The systems are compared once. Every folder, list and figure is read from the stored ledger.
     """
-    section = F.when(on_red_list(ignore), F.col("band")).otherwise(rules.PRESENT)
-    present = reconciliation.pairs().select(*rules.RESULT_COLUMNS, "band", section.alias("section"))
-    absent = reconciliation.with_absence().where("absent").drop("absent")
-    records = materialize(
-        stack(present, absent.withColumn("section", F.lit(rules.ABSENT))),
-        partition_by=["status", "section"],
-    )
-
-    run = {"id": run_id or uuid.uuid4().hex, "ignore": float(ignore), "single_file": single_file}
-    results = ResultFolders(records.sparkSession, output)
-    results.write(records, json.dumps(run), folders, single_file)
-    return records
+    run_id = run.run_id or uuid.uuid4().hex
+    ledger = StoredLedger(spark, f"{run.output}/_ledger" if run.run_id else scratch_folder(spark))
+    if ledger.run_id() != run_id:
+        ledger.replace(compare().ledger(), run_id)
+
+    contents = {name: ledger.records(*rules.RESULT_FOLDERS[name], run.ignore) for name in folders}
+    label = json.dumps({"id": run_id, "ignore": float(run.ignore), "single_file": run.single_file})
+    ResultFolders(spark, run.output).write(contents, label, run.single_file)
+    summary = summarize(ledger.read().withColumn("weight", F.lit(1)))
+    return Outcome(summary, red_lists(ledger.read(*rules.RED_BANDS), run.ignore))
 
 
 def absent_check(reconciliation: Reconciliation, limit: int = ABSENT_CHECK_ROWS) -> DataFrame:

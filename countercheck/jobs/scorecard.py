@@ -1,5 +1,7 @@
 """The day-by-day scorecard of the parallel run, kept current as late rows are loaded."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,14 @@ class Scorecard:
         self._table.replace_all(_count(baseline, candidate, report_kpis))
 
     def update(
-        self, baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame, arrived: DataFrame
+        self,
+        baseline: DataFrame,
+        candidate: DataFrame,
+        report_kpis: DataFrame,
+        since: datetime.datetime,
     ) -> None:
-        """Replace the days that the `arrived` rows touch. `candidate` must include those rows."""
+        """Replace the days with candidate rows loaded from `since` on, or at no known time."""
+        arrived = candidate.where(F.isnull("loaded_at") | (F.col("loaded_at") >= since))
         dated = arrived.where(F.isnotnull("kpi") & days.valid_day("kpi_date").isNotNull())
         # The calendar bounds this list, and as a literal it is pushed down into both scans.
         dates = [row.kpi_date for row in dated.select("kpi_date").distinct().collect()]

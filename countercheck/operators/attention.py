@@ -10,9 +10,7 @@ from countercheck.functions import facts
 from countercheck.operators.frames import with_every_group
 from countercheck.operators.reconciliation import Reconciliation
 from countercheck.operators.summary import pairs_where
-from countercheck.scale import skew
-from countercheck.scale.ordered import scan_in_order
-from countercheck.scale.scratch import materialize
+from countercheck.scale.ordered import first_in_order
 
 PAIR_TEXTS = ("kpi_date", "kpi", "fact1", "fact2")
 PREVIEW_ROWS = 100_000
@@ -31,11 +29,9 @@ def red_lists(pairs: DataFrame, ignore: float = rules.DEFAULT_IGNORE) -> DataFra
 
 def preview(red: DataFrame, rows_per_list: int = PREVIEW_ROWS) -> DataFrame:
     """The worst records of each red list, numbered by `list_rank` in a repeatable order."""
-    red = materialize(red)
-    load = skew.measure(red, ["status", "band"])
-    ranked = scan_in_order(red, load, [F.desc("deviation"), *PAIR_TEXTS])
-    shown = ranked.where(F.col("position") <= rows_per_list)
-    return shown.selectExpr(*red.columns, "int(position) AS list_rank")
+    worst_first = [F.desc("deviation"), *PAIR_TEXTS]
+    ranked = first_in_order(red, ["status", "band"], worst_first, rows_per_list)
+    return ranked.withColumnRenamed("position", "list_rank")
 
 
 def threshold_sweep(

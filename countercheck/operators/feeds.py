@@ -69,5 +69,5 @@ def reconcile_feeds(files: FeedFiles) -> DataFrame:
     rows = materialize(files.rows().drop("line_no"), partition_by=["export_kind"])
     exports = (rows_of_kind(rows, kind) for kind in ("baseline", "candidate", "reports"))
     usable = files.headers.where("usable").groupBy("feed_id").count()
-    complete = usable.where(F.col("count") == len(rules.EXPORT_HEADERS))
-    return summarize_each(Reconciliation(*exports, scope=["feed_id"]), complete)
+    complete = usable.where(F.col("count") == len(rules.EXPORT_HEADERS)).select("feed_id")
+    return summarize_each(Reconciliation(*exports, scope=["feed_id"]).weighted_ledger(), complete)

@@ -21,17 +21,16 @@ def inherited_criticality(
     listed = report_kpis.select("kpi").distinct()
     needs = lineage.where("kpi <> input_kpi").selectExpr("kpi AS source", "input_kpi AS target")
     # A shortest path from a listed name never runs through another one.
-    needs = skew.lookup(needs, listed.toDF("target"), skew.measure(needs, ["target"]), "left_anti")
-    graph = graphs.fold_trees(materialize(needs.distinct()))
-    by_source, by_anchor = skew.measure_all((graph.edges, ["source"]), (graph.members, ["anchor"]))
+    needs = skew.distinct_lookup(needs, listed.toDF("target"), ["target"], "left_anti")
+    members, edges = graphs.fold_trees(graphs.Edges.store(needs))
 
-    first_steps = skew.lookup(graph.edges, listed.toDF("source"), by_source, "left_semi")
+    first_steps = skew.lookup(edges.rows, listed.toDF("source"), edges.load("source"), "left_semi")
     starts = first_steps.selectExpr("source AS origin", "target AS node", "length AS distance")
-    anchors = graphs.shortest_paths(starts, graph.edges, per_origin=False).union(
+    anchors = graphs.shortest_paths(starts, edges, per_origin=False).union(
         listed.selectExpr("kpi AS origin", "kpi AS node", "0L AS distance")
     )
     anchors = anchors.withColumnRenamed("node", "anchor")
-    needed = skew.lookup(graph.members, anchors, by_anchor, "inner")
+    needed = skew.lookup(members, anchors, skew.measure(members, ["anchor"]), "inner")
     delivered = candidate.selectExpr("kpi AS node", "true AS delivered").distinct()
     return needed.join(delivered, "node", "left").selectExpr(
         "node AS kpi",
@@ -63,7 +62,7 @@ def red_root_causes(standing: DataFrame, lineage: DataFrame) -> DataFrame:
     """
     red = materialize(standing.where("red").selectExpr("kpi AS node", "listed"))
     links = _red_links(red, lineage)
-    roots = red.join(links.selectExpr("target AS node").distinct(), "node", "left_anti")
+    roots = red.join(links.rows.selectExpr("target AS node").distinct(), "node", "left_anti")
     roots = roots.selectExpr("node AS root_kpi")
     graph = graphs.fold_trees(links)
     trees = (
@@ -91,17 +90,21 @@ def red_root_causes(standing: DataFrame, lineage: DataFrame) -> DataFrame:
     )
 
 
-def _red_links(red: DataFrame, lineage: DataFrame) -> DataFrame:
-    """The distinct edges (source, target) from a red input to a red KPI computed from it."""
+def _red_links(red: DataFrame, lineage: DataFrame) -> graphs.Edges:
+    """The distinct edges from a red input to a red KPI computed from it."""
     links = lineage.where("kpi <> input_kpi").selectExpr("input_kpi AS source", "kpi AS target")
-    for load in skew.measure_all((links, ["source"]), (links, ["target"])):
+    by_link, *by_end = skew.measure_all(
+        (links, ["source", "target"]), (links, ["source"]), (links, ["target"])
+    )
+    links = by_link.without_hot_copies(links)
+    for load in by_end:
         links = skew.lookup(links, red.select("node").toDF(*load.keys), load, "left_semi")
-    return materialize(links.distinct())
+    return graphs.Edges.store(links.distinct())
 
 
-def _beyond_own_tree(roots: DataFrame, edges: DataFrame, trees: DataFrame) -> DataFrame:
+def _beyond_own_tree(roots: DataFrame, edges: graphs.Edges, trees: DataFrame) -> DataFrame:
     """Per root, the totals (kpis, critical, depth) of the trees at all junctions it reaches."""
-    exits = edges.groupBy(F.col("source").alias("root_kpi")).agg(
+    exits = edges.rows.groupBy(F.col("source").alias("root_kpi")).agg(
         F.expr("if(count(*) = 1, min(target), NULL) AS only_exit"),
         F.expr("if(count(*) = 1, min(length), 0) AS lead_in"),
     )

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from countercheck.functions import names
 from countercheck.operators.frames import stack
+from countercheck.operators.renames import resolve_renames
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 
 _MAX_EDITS = 2
+# Prefixes are hashed block by block, so that a long name is not read again for each of them.
+_BLOCK_CHARS = 64
 
 
 def unmatched_names(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
@@ -56,8 +59,8 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     Texts travel as hashes. A collision only adds a suspect, which the final check turns away.
     """
     unmatched = materialize(unmatched.withColumn("name_id", F.xxhash64("kpi")))
-    forked = materialize(unmatched.join(_forks(_spread(unmatched)), "name_id"))
-    remainders = _remainders(_spread(forked))
+    forked = materialize(unmatched.join(_forks(unmatched), "name_id"))
+    remainders = _remainders(_spread(forked, "name_id"))
     lost = remainders.where("lost").selectExpr("remainder", "name_id AS lost_id")
     new = remainders.where("NOT lost").selectExpr("remainder", "name_id AS new_id")
     suspects = skew.Grid.measure(lost, new, ["remainder"]).join(lost, new)
@@ -75,25 +78,69 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     )
 
 
-def _spread(unmatched: DataFrame) -> DataFrame:
-    """Each name grows into many rows, so names go to all tasks however few bytes they take."""
-    return unmatched.repartition(skew.shuffle_partitions(unmatched.sparkSession), "name_id")
+def explain_losses(baseline: DataFrame, candidate: DataFrame, renames: DataFrame) -> DataFrame:
+    """Each lost KPI with the `candidate_kpi` that it most likely became, and the `cause`.
 
+    A logged rename to a name that the new system has goes before a respelling, and that before one
+    and then two typing errors. `lead_count` is the number of different names that were found.
+    """
+    unmatched = materialize(unmatched_names(baseline, candidate))
+    renamed = resolve_renames(renames).where("NOT circular")
+    renamed = renamed.selectExpr("old_kpi AS baseline_kpi", "final_kpi AS candidate_kpi")
+    delivered = candidate.selectExpr("kpi AS candidate_kpi").distinct()
+    renamed = skew.lookup(renamed, delivered, skew.measure(renamed, ["candidate_kpi"]), "left_semi")
+    leads = stack(
+        renamed.selectExpr("*", "0 AS doubt", "'renamed' AS cause"),
+        variant_matches(unmatched).selectExpr("*", "1 AS doubt", "'respelled' AS cause"),
+        mistyped_matches(unmatched).selectExpr("*", "1 + edits AS doubt", "'mistyped' AS cause"),
+        unmatched.where("lost").selectExpr(
+            "kpi AS baseline_kpi", "lost", f"{2 + _MAX_EDITS} AS doubt", "'unexplained' AS cause"
+        ),
+    )
+    return (
+        leads.groupBy("baseline_kpi")
+        .agg(
+            F.expr("min(struct(doubt, candidate_kpi, cause)) AS best"),
+            F.expr("count(DISTINCT candidate_kpi) AS lead_count"),
+            F.expr("bool_or(lost) AS lost"),
+        )
+        .where("lost")
+        .selectExpr("baseline_kpi AS kpi", "best.cause", "best.candidate_kpi", "lead_count")
+    )
 
-def _forks(unmatched: DataFrame) -> DataFrame:
-    """Per `name_id`, the lengths of its prefixes (`heads`) and suffixes (`tails`) that fork."""
-    stems = materialize(
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows that are about to grow into many go to all tasks, however few bytes they take now."""
+    return rows.repartition(skew.shuffle_partitions(rows.sparkSession), *by)
+
+
+def _stems(unmatched: DataFrame) -> DataFrame:
+    """Every prefix (`is_head`) and suffix of every name: its `size`, hash and `next` character."""
+    blocks = (
         unmatched.selectExpr("*", "stack(2, true, kpi, false, reverse(kpi)) AS (is_head, text)")
-        .selectExpr("*", "explode(sequence(0, length(text))) AS size")
+        .selectExpr("*", f"explode(sequence(0, length(text), {_BLOCK_CHARS})) AS start")
+        .withColumn("before", F.expr("xxhash64(is_head, left(text, start))"))
+        .withColumn("block", F.expr(f"substr(text, start + 1, {_BLOCK_CHARS})"))
+        .drop("kpi", "text")
+    )
+    offsets = f"explode(sequence(0, least(length(block), {_BLOCK_CHARS - 1}))) AS offset"
+    return (
+        _spread(blocks, "name_id", "start")
+        .selectExpr("*", offsets)
         .selectExpr(
             "name_id",
             "lost",
             "is_head",
-            "size",
-            "xxhash64(is_head, left(text, size)) AS stem",
-            "hash(substr(text, size + 1, 1)) AS next",
+            "start + offset AS size",
+            "xxhash64(before, left(block, offset)) AS stem",
+            "hash(substr(block, offset + 1, 1)) AS next",
         )
     )
+
+
+def _forks(unmatched: DataFrame) -> DataFrame:
+    """Per `name_id`, the lengths of its prefixes (`heads`) and suffixes (`tails`) that fork."""
+    stems = materialize(_stems(unmatched))
     forks = (
         stems.groupBy("stem")
         .agg(F.expr("min(next) <> max(next) AND min(lost) <> max(lost) AS forks"))
@@ -118,7 +165,8 @@ def _remainders(forked: DataFrame) -> DataFrame:
         "array(0) || transform(heads, size -> size + 1) AS firsts",
         "array(length(kpi) + 1) || transform(tails, size -> length(kpi) - size) AS lasts",
     )
-    kept = "left(kpi, first - 1) || substr(kpi, first + 1, last - first - 1) || substr(kpi, last + 1)"
+    middle = "substr(kpi, first + 1, last - first - 1)"
+    kept = f"left(kpi, first - 1) || {middle} || substr(kpi, last + 1)"
     return (
         places.withColumn("first", F.expr("explode(firsts)"))
         .withColumn("last", F.expr("explode(array_union(lasts, array(first + 1)))"))

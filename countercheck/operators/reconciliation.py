@@ -10,9 +10,8 @@ The rules, which everything built on pairs shares:
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countercheck import rules
@@ -21,6 +20,9 @@ from countercheck.operators.frames import distinct_names, stack, with_measures
 from countercheck.operators.stand_ins import stand_in_pairs
 from countercheck.scale import skew
 
+# The status whose pairs carry the dates of the table with this fact column.
+_DATES_FOR = {"fact1": rules.CRITICAL, "fact2": rules.OPTIONAL}
+
 
 class Reconciliation:
     """Compares `baseline` (kpi_date, kpi, fact1) with `candidate` (kpi_date, kpi, fact2).
@@ -28,8 +30,9 @@ class Reconciliation:
     `report_kpis` (kpi) lists the critical KPIs. `scope` names non-null columns of all three tables,
     such as a feed id, whose values are independent comparisons; results start with them.
 
-    A fact table is shuffled and sorted once, by name and salt. De-duplicating, classifying and
-    matching all happen in that order, and no table has to fit into memory.
+    Creating it runs one counting pass that finds hot KPIs. For a result, a fact table is then
+    shuffled and sorted once, by name and salt. De-duplicating, classifying and matching all happen
+    in that order, and no table has to fit into memory.
     """
 
     def __init__(
@@ -40,26 +43,32 @@ class Reconciliation:
         scope: Sequence[str] = (),
     ):
         self.scope = list(scope)
-        self._baseline = baseline.select(*scope, "kpi_date", "kpi", "fact1")
-        self._candidate = candidate.select(*scope, "kpi_date", "kpi", "fact2")
+        name = [*scope, "kpi"]
+        baseline = baseline.select(*scope, "kpi_date", "kpi", "fact1")
+        candidate = candidate.select(*scope, "kpi_date", "kpi", "fact2")
+        old_names, new_names, old_facts, new_facts = skew.measure_all(
+            (baseline, name),
+            (candidate, name),
+            (baseline, [*name, "fact1"]),
+            (candidate, [*name, "fact2"]),
+            many_to_many=True,
+        )
+        self._grid = skew.Grid(old_names, new_names)
+        self._baseline = old_facts.without_hot_copies(baseline)
+        self._candidate = new_facts.without_hot_copies(candidate)
         self._listed = distinct_names(report_kpis, "listed", scope)
 
-    @cached_property
-    def _grid(self) -> skew.Grid:
-        return skew.Grid.measure(self._baseline, self._candidate, [*self.scope, "kpi"])
-
     def classified(self, status: str | None = None) -> DataFrame:
         """The distinct baseline rows with their status, or those of one status."""
-        return _only(status, _classify(self._baseline, self._listed, self._grid.left_load))
+        rows = _old_side(self._baseline, self._listed, skew.Grid.one_sided(self._grid.left_load))
+        return _only(status, rows).select(*self._baseline.columns, "status")
 
     def pairs(self, status: str | None = None) -> DataFrame:
         """All pairs, or those of one status: the result columns, `band`, `old` and `new`.
 
-        `old` and `new` hold the two facts as numbers. Each side first loses the date that its
-        status does not keep, and its repeats, so the join yields every pair exactly once.
+        `old` and `new` hold the two facts as numbers.
         """
-        old, new = self._sides(self._baseline, self._candidate)
-        pairs = pair_up(_only(status, old), _only(status, new), self._grid.cell)
+        pairs = _pairs(self._baseline, self._candidate, self._listed, self._grid, status)
         return pairs.selectExpr(*self.scope, *rules.RESULT_COLUMNS, "band", "old", "new")
 
     def weighted_pairs(self, thresholds: Sequence[float] = ()) -> DataFrame:
@@ -69,17 +78,17 @@ class Reconciliation:
         each of `thresholds`. Most rows are real pairs of weight 1. A KPI that is hot in both tables
         has too many pairs to form, and is represented by a few stand-ins per old value.
         """
-        grid = self._grid
-        columns = [*self.scope, "kpi", "status", "deviation", "difference", "band"]
-        crowded = grid.hot_on_both_sides()
+        crowded = self._grid.hot_on_both_sides()
         is_crowded = crowded.is_hot()
-        old, new = self._sides(self._baseline.where(~is_crowded), self._candidate.where(~is_crowded))
-        real = pair_up(old, new, grid.cell).selectExpr(*columns, "1L AS weight")
+        others = self._baseline.where(~is_crowded), self._candidate.where(~is_crowded)
+        real = _pairs(*others, self._listed, self._grid.without(crowded)).selectExpr(
+            *self.scope, "kpi", "status", "deviation", "difference", "band", "1L AS weight"
+        )
         if not crowded.has_hot_keys:
             return real
         stand_ins = stand_in_pairs(
-            dated_side(self._baseline.where(is_crowded), self._listed, grid.left_load),
-            dated_side(self._candidate.where(is_crowded), self._listed, grid.right_load),
+            dated_side(self._baseline.where(is_crowded), self._listed, self._grid.left_load),
+            dated_side(self._candidate.where(is_crowded), self._listed, self._grid.right_load),
             crowded.keys,
             thresholds,
         )
@@ -91,35 +100,41 @@ class Reconciliation:
 
     def absent(self, status: str | None = None) -> DataFrame:
         """The baseline rows whose KPI the candidate lacks, as result records of text."""
-        rows = _only(status, self.with_absence().where("absent"))
+        rows = _only(status, self._baseline_entries().where("absent"))
         return with_absent_markers(rows).select(*self.scope, *rules.RESULT_COLUMNS)
 
     def details(self) -> DataFrame:
         """Present and absent records in one table of text."""
-        printed = {name: F.expr(f"string({name})") for name in ("deviation", "difference")}
-        return self.present().withColumns(printed).unionByName(self.absent())
+        printed = {
+            name: F.when(F.col("absent"), marker).otherwise(F.col(name).cast("string"))
+            for name, marker in rules.ABSENT_MARKERS.items()
+        }
+        records = self.ledger().where("paired OR absent").withColumns(printed)
+        return records.select(*self.scope, *rules.RESULT_COLUMNS)
 
-    def with_absence(self) -> DataFrame:
-        """The classified baseline rows, with `absent` telling whether the candidate lacks the KPI.
+    def ledger(self) -> DataFrame:
+        """All pairs and all distinct baseline rows in one table: result columns, `band`, and flags.
 
-        Spark would run `NOT IN` by broadcasting all candidate names. Its special cases depend only
-        on whether the candidate is empty or has a nameless row, so an ordinary join is enough.
+        A row is `paired` if it is a pair. Every distinct baseline row is `counted` in exactly one
+        row, which also tells whether it is `absent`. A flag that does not hold is false or null.
         """
-        grid = skew.Grid.one_sided(self._grid.left_load)
-        delivered = grid.everywhere(distinct_names(self._candidate, "delivered", self.scope))
-        named = _old_side(self._baseline, self._listed, grid).join(delivered, grid.cell, "left")
-        rows = stack(
-            named.selectExpr("*", "delivered IS NULL AS unmatched"),
-            _nameless(self._baseline).selectExpr("*", "false AS unmatched"),
-        )
-        absent = "candidate_rows = 0 OR (nameless_rows = 0 AND unmatched) AS absent"
-        return self._with_candidate_size(rows).selectExpr(*self._baseline.columns, "status", absent)
+        if self._grid.right_load.has_hot_keys:
+            # Baseline rows are then repeated for the join, so it cannot count them as well.
+            entries = stack(self.pairs(), self._baseline_entries())
+        else:
+            entries = self._entries_from_one_join()
+        columns = (*rules.RESULT_COLUMNS, "band", "paired", "counted", "absent")
+        return entries.withColumn("paired", F.isnotnull("band")).selectExpr(*self.scope, *columns)
+
+    def weighted_ledger(self) -> DataFrame:
+        """The `ledger` for counting only, with its pairs as in `weighted_pairs`."""
+        if self._grid.hot_on_both_sides().has_hot_keys:
+            return stack(self.weighted_pairs(), self._baseline_entries())
+        return self.ledger().withColumn("weight", F.lit(1))
 
     def create_views(self, prefix: str = "") -> None:
-        """Register the inputs and results as temporary views, for questions asked in SQL."""
+        """Register the results as temporary views, for questions asked in SQL."""
         views = {
-            "baseline": self._baseline,
-            "candidate": self._candidate,
             "listed_kpis": self._listed.drop("listed"),
             "critical_baseline": self.classified(rules.CRITICAL).drop("status"),
             "optional_baseline": self.classified(rules.OPTIONAL).drop("status"),
@@ -129,31 +144,52 @@ class Reconciliation:
         for name, rows in views.items():
             rows.createOrReplaceTempView(prefix + name)
 
-    def _sides(self, baseline: DataFrame, candidate: DataFrame) -> tuple[DataFrame, DataFrame]:
-        def dated_if(status: str, rows: DataFrame) -> DataFrame:
-            return _keep_date_of(status, rows.where(f"status = '{status}' OR first_of_fact"))
+    def _baseline_entries(self) -> DataFrame:
+        """The distinct baseline rows with status and `absent`, from the candidate's names alone."""
+        grid = skew.Grid.one_sided(self._grid.left_load)
+        delivered = grid.everywhere(distinct_names(self._candidate, "delivered", self.scope))
+        rows = _old_side(self._baseline, self._listed, grid).join(delivered, grid.cell, "left")
+        return self._with_absence(rows).withColumn("counted", F.lit(True))
+
+    def _entries_from_one_join(self) -> DataFrame:
+        """Every baseline row beside each of its partners, and counted beside the first of them."""
+        cell = self._grid.cell
+        in_cell = Window.partitionBy(*cell).orderBy("fact2", "kpi_date")
+        old = _old_side(self._baseline, self._listed, self._grid)
+        new = _new_side(self._candidate, self._listed, self._grid)
+        joined = pair_up(old, new.withColumn("partner_no", F.row_number().over(in_cell)), cell, "left")
+        flags = {
+            "counted": F.expr("NOT delivered <=> true OR partner_no = 1"),
+            "band": F.expr("if(delivered AND makes_pairs, band, NULL)"),
+        }
+        return self._with_absence(joined.withColumns(flags).where("counted OR makes_pairs"))
 
-        return (
-            dated_if(rules.CRITICAL, _old_side(baseline, self._listed, self._grid)),
-            dated_if(rules.OPTIONAL, _new_side(candidate, self._listed, self._grid)),
-        )
+    def _with_absence(self, rows: DataFrame) -> DataFrame:
+        """Add `absent` to rows that are marked `delivered` if the candidate has their name.
 
-    def _with_candidate_size(self, rows: DataFrame) -> DataFrame:
-        if not self.scope:
+        Spark would run `NOT IN` by broadcasting all candidate names. Its special cases depend only
+        on whether the candidate is empty or has a nameless row, so an ordinary join is enough.
+        """
+        if self.scope:
+            sizes = self._candidate.groupBy(*self.scope).agg(
+                F.expr("count(*) AS new_rows"), F.expr("count_if(kpi IS NULL) AS nameless_rows")
+            )
+            sized = skew.lookup(rows, sizes, skew.measure(self._baseline, self.scope))
+        else:
             load = self._grid.right_load
-            sizes = {"candidate_rows": load.rows, "nameless_rows": load.null_key_rows}
-            return rows.withColumns({name: F.lit(size) for name, size in sizes.items()})
-        sizes = self._candidate.groupBy(*self.scope).agg(
-            F.expr("count(*) AS candidate_rows"), F.expr("count_if(kpi IS NULL) AS nameless_rows")
-        )
-        sized = skew.lookup(rows, sizes, skew.measure(self._baseline, self.scope))
-        return sized.fillna(0, ["candidate_rows", "nameless_rows"])
+            sizes = {"new_rows": F.lit(load.rows), "nameless_rows": F.lit(load.null_key_rows)}
+            sized = rows.withColumns(sizes)
+        lacking = "nameless_rows = 0 AND kpi IS NOT NULL AND delivered IS NULL"
+        return sized.withColumn("absent", F.expr(f"if(new_rows > 0, {lacking}, true)"))
 
 
 def classify(baseline: DataFrame, report_kpis: DataFrame) -> DataFrame:
     """The distinct (kpi_date, kpi, fact1) with a status: Critical if reports use the KPI."""
     rows = baseline.select("kpi_date", "kpi", "fact1")
-    return _classify(rows, distinct_names(report_kpis, "listed"), skew.measure(rows, ["kpi"]))
+    by_name, by_fact = skew.measure_all((rows, ["kpi"]), (rows, ["kpi", "fact1"]))
+    listed = distinct_names(report_kpis, "listed")
+    classified = _old_side(by_fact.without_hot_copies(rows), listed, skew.Grid.one_sided(by_name))
+    return classified.select(*rows.columns, "status")
 
 
 def dated_side(rows: DataFrame, listed: DataFrame, load: skew.KeyLoad) -> DataFrame:
@@ -161,25 +197,28 @@ def dated_side(rows: DataFrame, listed: DataFrame, load: skew.KeyLoad) -> DataFr
 
     Rows whose pairs are dated by the other table lose their date. `rows` may be a stream.
     """
-    flagged = skew.lookup(rows.where("kpi IS NOT NULL"), listed, load)
-    classified = flagged.withColumn("status", facts.status("listed")).drop("listed")
-    dated_status = rules.CRITICAL if "fact1" in rows.columns else rules.OPTIONAL
-    return _keep_date_of(dated_status, classified).distinct()
+    dated_status = _DATES_FOR["fact1" if "fact1" in rows.columns else "fact2"]
+    return (
+        skew.lookup(rows.where("kpi IS NOT NULL"), listed, load)
+        .withColumn("status", facts.status("listed"))
+        .withColumn("kpi_date", F.expr(f"if(status = '{dated_status}', kpi_date, NULL)"))
+        .drop("listed")
+        .distinct()
+    )
 
 
-def pair_up(old: DataFrame, new: DataFrame, on: list[str]) -> DataFrame:
-    """Join two sides, of which only one has kept each KPI's dates, and measure every pair."""
+def pair_up(old: DataFrame, new: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join two classified sides, then date and measure every pair. Facts are parsed only once."""
     old = old.withColumn("old", facts.number("fact1"))
-    new = new.selectExpr(*on, "kpi_date AS new_date", "fact2")
-    pairs = old.join(new.withColumn("new", facts.number("fact2")), on)
-    return with_measures(pairs.withColumn("kpi_date", F.coalesce("kpi_date", "new_date")))
+    new = new.withColumnRenamed("kpi_date", "new_date").drop("status")
+    new = new.withColumns({"new": facts.number("fact2"), "delivered": F.lit(True)})
+    date = F.expr(f"if(delivered AND status = '{rules.OPTIONAL}', new_date, kpi_date)")
+    return with_measures(old.join(new, on, how).withColumn("kpi_date", date))
 
 
 def with_absent_markers(rows: DataFrame) -> DataFrame:
     """Put the fixed texts of an absent record into `fact2`, `deviation` and `difference`."""
-    unknown = F.lit(rules.NOT_DETERMINED)
-    markers = {"fact2": F.lit(rules.NOT_PRESENT), "deviation": unknown, "difference": unknown}
-    return rows.withColumns(markers)
+    return rows.withColumns({name: F.lit(text) for name, text in rules.ABSENT_MARKERS.items()})
 
 
 def _only(status: str | None, rows: DataFrame) -> DataFrame:
@@ -188,42 +227,46 @@ def _only(status: str | None, rows: DataFrame) -> DataFrame:
     return rows.where(f"status = '{status}'") if status else rows
 
 
-def _keep_date_of(status: str, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("kpi_date", F.expr(f"if(status = '{status}', kpi_date, NULL)"))
-
-
-def _classify(baseline: DataFrame, listed: DataFrame, load: skew.KeyLoad) -> DataFrame:
-    named = _old_side(baseline, listed, skew.Grid.one_sided(load))
-    return named.select(*baseline.columns, "status").unionByName(_nameless(baseline))
-
-
-def _nameless(baseline: DataFrame) -> DataFrame:
-    return baseline.where("kpi IS NULL").distinct().withColumn("status", F.lit(rules.OPTIONAL))
+def _pairs(
+    baseline: DataFrame,
+    candidate: DataFrame,
+    listed: DataFrame,
+    grid: skew.Grid,
+    status: str | None = None,
+) -> DataFrame:
+    """Each side first drops the rows that add no pair, so the join yields no pair twice."""
+    old = _old_side(baseline, listed, grid).where("makes_pairs")
+    new = _new_side(candidate, listed, grid)
+    return pair_up(_only(status, old), _only(status, new), grid.cell)
 
 
 def _old_side(baseline: DataFrame, listed: DataFrame, grid: skew.Grid) -> DataFrame:
-    named = grid.left_load.without_hot_copies(baseline.where("kpi IS NOT NULL"))
-    return _distinct_with_status(grid.left(named, by=["fact1"]), "fact1", listed, grid)
+    return _distinct_with_status(grid.left(baseline, by=["fact1"]), "fact1", listed, grid)
 
 
 def _new_side(candidate: DataFrame, listed: DataFrame, grid: skew.Grid) -> DataFrame:
-    named = grid.right_load.without_hot_copies(candidate.where("kpi IS NOT NULL"))
-    return _distinct_with_status(grid.right(named, by=["fact2"]), "fact2", listed, grid)
+    salted = grid.right(candidate.where("kpi IS NOT NULL"), by=["fact2"])
+    classified = _distinct_with_status(salted, "fact2", listed, grid)
+    return classified.where("makes_pairs").drop("makes_pairs")
 
 
 def _distinct_with_status(
     salted: DataFrame, fact: str, listed: DataFrame, grid: skew.Grid
 ) -> DataFrame:
-    """The distinct rows with their status. `first_of_fact` marks one row per name and fact.
+    """The distinct rows with their status.
 
-    One sort puts repeats next to each other, and the joins that follow reuse its order.
+    Where pairs carry the other table's dates, only one row per name and fact `makes_pairs`. One
+    sort puts repeats next to each other, and the joins that follow reuse its order.
     """
-    by_date = f"OVER (PARTITION BY {', '.join(grid.cell)}, {fact} ORDER BY kpi_date)"
-    marked = salted.repartition(*grid.cell).selectExpr(
-        "*", f"row_number() {by_date} = 1 AS first_of_fact", f"lag(kpi_date) {by_date} AS previous"
-    )
+    by_date = Window.partitionBy(*grid.cell, fact).orderBy("kpi_date")
+    neighbours = {"place": F.row_number().over(by_date), "previous": F.lag("kpi_date").over(by_date)}
     return (
-        marked.where("first_of_fact OR previous IS DISTINCT FROM kpi_date")
+        salted.repartition(*grid.cell)
+        .withColumns(neighbours)
+        .where("place = 1 OR previous IS DISTINCT FROM kpi_date")
         .join(grid.everywhere(listed), grid.cell, "left")
         .withColumn("status", facts.status("listed"))
+        .selectExpr(
+            *salted.columns, "status", f"place = 1 OR status = '{_DATES_FOR[fact]}' AS makes_pairs"
+        )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from countercheck.functions import facts
 from countercheck.operators.frames import with_measures
 from countercheck.scale import skew
-from countercheck.scale.graphs import follow_chains
+from countercheck.scale.graphs import Edges, follow_chains
 from countercheck.scale.scratch import materialize
 
 
@@ -17,11 +17,11 @@ def resolve_renames(renames: DataFrame) -> DataFrame:
     """
     steps = (
         renames.where("old_kpi <> new_kpi")
-        .groupBy(F.col("old_kpi").alias("node"))
+        .groupBy(F.col("old_kpi").alias("source"))
         .agg(F.expr("max_by(new_kpi, struct(renamed_at, rename_id)) AS target"))
     )
-    return follow_chains(materialize(steps)).selectExpr(
-        "node AS old_kpi", "target AS final_kpi", "int(hops) AS hops", "target IS NULL AS circular"
+    return follow_chains(Edges.store(steps)).selectExpr(
+        "source AS old_kpi", "target AS final_kpi", "int(hops) AS hops", "hops IS NULL AS circular"
     )
 
 
@@ -34,7 +34,7 @@ def reconcile_renamed(baseline: DataFrame, candidate: DataFrame, renames: DataFr
         .join(candidate.select("kpi").distinct(), "kpi", "left_anti")
     )
     rows = baseline.select("kpi_date", "kpi", "fact1")
-    old = materialize(skew.lookup(rows, moved, skew.measure(rows, ["kpi"]), "inner").distinct())
+    old = materialize(skew.distinct_lookup(rows, moved, ["kpi"], "inner"))
     new = candidate.selectExpr("kpi AS final_kpi", "fact2")
     pairs = skew.Grid.measure(old, new, ["final_kpi"]).join(
         old.withColumn("old", facts.number("fact1")),

@@ -92,14 +92,13 @@ def effect(baseline: DataFrame, candidate: DataFrame, log: DataFrame) -> DataFra
     Both fact tables are cut down to the corrected keys before anything else is done with them.
     """
     changes = materialize(latest_versions(changed_versions(log)).select(*DATED_KEY, "fact2"))
-    rows, loads = baseline.select(*DATED_KEY, "fact1"), loaded_versions(candidate)
-    by_row_key, by_load_key = skew.measure_all((rows, DATED_KEY), (loads, DATED_KEY))
-
-    replaced = latest_versions(skew.lookup(loads, changes, by_load_key, "left_semi"))
+    loads = skew.distinct_lookup(loaded_versions(candidate), changes, DATED_KEY, "left_semi")
+    replaced = latest_versions(loads)
     corrections = replaced.selectExpr(*DATED_KEY, "fact2 AS fact_before").join(
         changes.withColumnRenamed("fact2", "fact_after"), DATED_KEY, "right"
     )
-    affected = skew.lookup(rows, corrections, by_row_key, "inner").distinct()
+    rows = baseline.select(*DATED_KEY, "fact1")
+    affected = skew.distinct_lookup(rows, corrections, DATED_KEY, "inner")
     numbers = {"old": "fact1", "before": "fact_before", "after": "fact_after"}
     return (
         affected.withColumns({name: facts.number(text) for name, text in numbers.items()})

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from countercheck import rules
 from countercheck.functions import facts, names
+from countercheck.operators.attention import PAIR_TEXTS, on_red_list
 from countercheck.operators.frames import (
     DATED_KEY,
     both_systems,
     distinct_names,
-    stack,
     with_measures,
     with_numbers,
 )
@@ -30,22 +30,44 @@ def reconcile_by_date(
 
     `presence` is `both`, `baseline_only` or `candidate_only`.
     """
-    old = baseline.selectExpr(*DATED_KEY, "fact1", "true AS in_old")
-    new = candidate.selectExpr(*DATED_KEY, "fact2", "true AS in_new")
-    old_load, new_load, name_load = skew.measure_all(
-        (old, DATED_KEY), (new, DATED_KEY), (stack(old, new), ["kpi"])
+    old, new = baseline.select(*DATED_KEY, "fact1"), candidate.select(*DATED_KEY, "fact2")
+    old_keys, new_keys, old_rows, new_rows, old_names, new_names = skew.measure_all(
+        (old, DATED_KEY),
+        (new, DATED_KEY),
+        (old, old.columns),
+        (new, new.columns),
+        (old, ["kpi"]),
+        (new, ["kpi"]),
+        many_to_many=True,
     )
-    matched = skew.full_join(old.distinct(), new.distinct(), skew.Grid(old_load, new_load))
-    classified = skew.lookup(matched, distinct_names(report_kpis, "listed"), name_load)
+    matched = skew.Grid(old_keys, new_keys).full_join_distinct(
+        old_rows.without_hot_copies(old), new_rows.without_hot_copies(new)
+    )
+    listed = distinct_names(report_kpis, "listed")
+    classified = skew.lookup(matched, listed, skew.Grid(old_names, new_names).result_load())
     measured = with_measures(with_numbers(classified))
     return measured.withColumn("status", facts.status("listed")).selectExpr(
         *rules.RESULT_COLUMNS,
-        """CASE WHEN in_new IS NULL THEN 'baseline_only'
-                WHEN in_old IS NULL THEN 'candidate_only'
+        """CASE WHEN in_right IS NULL THEN 'baseline_only'
+                WHEN in_left IS NULL THEN 'candidate_only'
                 ELSE 'both' END AS presence""",
     )
 
 
+def critical_red_pairs(
+    baseline: DataFrame,
+    candidate: DataFrame,
+    report_kpis: DataFrame,
+    ignore: float = rules.DEFAULT_IGNORE,
+) -> DataFrame:
+    """The distinct red pairs of facts that a critical KPI has on one date, with their band."""
+    matched = reconcile_by_date(baseline, candidate, report_kpis)
+    # Asking for both facts lets Spark turn the outer join into an inner one.
+    pairs = matched.where("fact1 IS NOT NULL AND fact2 IS NOT NULL")
+    red = pairs.where((F.col("status") == rules.CRITICAL) & on_red_list(ignore))
+    return red.select(*PAIR_TEXTS, "deviation", "difference", facts.band("deviation").alias("band"))
+
+
 def unit_scale_mismatches(
     baseline: DataFrame, candidate: DataFrame, factors: Sequence[float] = UNIT_FACTORS
 ) -> DataFrame:

@@ -103,3 +103,47 @@ def change_points(values: DataFrame, min_days: int = 5) -> DataFrame:
         .where(F.col("earliest") & (F.expr("abs(mean_after - mean_before)") > rules.RED_EDGE))
         .select("kpi", "change_day", "days_before", "days_after", "mean_before", "mean_after")
     )
+
+
+def weekday_faults(values: DataFrame, min_days: int = 4, min_red_pct: int = 80) -> DataFrame:
+    """The KPIs that are red on some `weekdays`, such as `Sat,Sun`, and hardly ever on the others.
+
+    A weekday is faulty if it was matched `min_days` times and red on `min_red_pct` percent of them.
+    The other days together must be as many, and just as often not red.
+    """
+    weekdays = (
+        matched_days(values)
+        .groupBy("kpi", F.expr("weekday(kpi_day) AS place"), F.expr("dayname(kpi_day) AS name"))
+        .agg(F.expr("count(*) AS days"), F.expr("count_if(red) AS reds"))
+        .withColumn("faulty", F.expr(f"days >= {min_days} AND reds * 100 >= days * {min_red_pct}"))
+    )
+    in_order = "sort_array(collect_list(struct(place, name)) FILTER (WHERE faulty))"
+    return (
+        weekdays.groupBy("kpi")
+        .agg(
+            F.expr(f"array_join({in_order}.name, ',') AS weekdays"),
+            F.expr("sum(days) FILTER (WHERE faulty) AS matched_days"),
+            F.expr("sum(reds) FILTER (WHERE faulty) AS red_days"),
+            F.expr("sum(days) FILTER (WHERE NOT faulty) AS other_days"),
+            F.expr("sum(reds) FILTER (WHERE NOT faulty) AS other_red_days"),
+        )
+        .where(f"red_days > 0 AND other_days >= {min_days}")
+        .where(f"other_red_days * 100 <= other_days * {100 - min_red_pct}")
+    )
+
+
+def late_bookings(values: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Red days followed by a surplus of the same amount, give or take `tolerance` of it.
+
+    Nothing is lost on such a day: the new system merely closes its books at another hour.
+    """
+    following = F.lead(F.struct("kpi_day", "difference")).over(by_day())
+    return (
+        matched_days(values)
+        .withColumn("next", following)
+        .where("red AND datediff(next.kpi_day, kpi_day) = 1")
+        .selectExpr(
+            "kpi", "kpi_day", "difference AS shortfall", "-next.difference AS next_day_surplus"
+        )
+        .where(F.expr("abs(shortfall - next_day_surplus)") <= tolerance * F.col("shortfall"))
+    )

@@ -1,16 +1,17 @@
 """Counting the pairs of a KPI with very many facts in both systems, without forming them.
 
-For a fixed old value, a pair's band changes at only a few points as the new value rises. All new
-values from one such point up to the next behave like the point itself, so a single weighted pair
-can stand in for them. Sorting the points in among the new values gives the weights. That takes
-m + n rows instead of m * n, and the counts are exact.
+For a fixed old value, a pair's band changes at only a few points as the new value rises. Against
+an old value of 100, for example, all new values from 95 up to 99 are in band r2. The new values
+from one such point up to the next behave like the point itself, so a single weighted pair can stand
+in for them. Sorting the points in among the new values gives the weights. That takes m + n rows
+instead of m * n, and the counts are exact.
 """
 
 import math
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countercheck import rules
@@ -21,7 +22,9 @@ from countercheck.scale.scratch import materialize
 
 _LARGEST = sys.float_info.max
 # Where the kinds of new value begin in Spark's order: unparsable, -Infinity, finite, Infinity, NaN.
-_KINDS = f"array(NULL, double('-Infinity'), -{_LARGEST}D, double('Infinity'), double('NaN'))"
+_KINDS = (None, -math.inf, -_LARGEST, math.inf, math.nan)
+# Rounding puts a true turn within two doubles of where algebra says. This many half steps cover it.
+_HALF_STEPS = 5
 
 
 def stand_in_pairs(
@@ -33,43 +36,59 @@ def stand_in_pairs(
     Single weights may be negative: a point counts all new values from it on, and those beyond the
     next point are subtracted again.
     """
-    values = old_side.groupBy(*keys, "status", facts.number("fact1").alias("old")).count()
-    turns = _turning_points(values, thresholds).selectExpr("*", "0L AS facts")
-    new = new_side.groupBy(*keys, facts.number("fact2").alias("new"))
-    line = materialize(stack(turns, new.agg(F.expr("count(*) AS facts"))))
+    old_values = old_side.groupBy(*keys, "status", facts.number("fact1").alias("old"))
+    new_values = new_side.groupBy(*keys, facts.number("fact2").alias("new"))
+    points = _turning_points(old_values.agg(F.expr("count(*) AS old_rows")), thresholds)
+    number_line = materialize(
+        stack(
+            points.selectExpr("*", "0L AS new_rows"),
+            new_values.agg(F.expr("count(*) AS new_rows")),
+        )
+    )
 
-    downwards = [F.desc_nulls_last("new"), F.desc("facts"), "old"]
-    ranked = scan_in_pieces(line, keys, downwards, sums=["facts"])
-    signed = "stack(2, new, pairs, previous, if(is_first, 0L, -pairs)) AS (new, weight)"
-    counted = ranked.withColumn("pairs", F.expr("count * running_facts"))
-    return with_measures(counted.selectExpr(*keys, "status", "old", signed))
+    downwards = [F.desc_nulls_last("new"), F.desc("new_rows"), "old"]
+    weights = "stack(2, new, pairs, previous, if(is_first, 0L, -pairs)) AS (new, weight)"
+    return with_measures(
+        scan_in_pieces(number_line, keys, downwards, sums=["new_rows"])
+        .where("new_rows = 0")
+        .withColumn("pairs", F.expr("old_rows * running_new_rows"))
+        .selectExpr(*keys, "status", "old", weights)
+    )
 
 
 def _turning_points(values: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """For each `old`, the `new` values at which the outcome changes, and the `previous` such point.
 
-    Rounding puts each true turn within two doubles of where algebra says, so all doubles around
-    that place are tried with the ordinary formulas.
+    The suspects are judged by the ordinary formulas, so the result agrees with real pairs down to
+    the last bit.
     """
+    percent = facts.deviation_sql("old", "new")
+    exceeded = (f"old - new > {float(limit)}D" for limit in thresholds)
+    outcome = f"struct({', '.join([facts.band_sql(percent), f'{percent} = 0', *exceeded])})"
+    is_turn = "outcomes[i] IS DISTINCT FROM get(outcomes, i - 1)"
+    point = "struct(new AS new, get(turns, i - 1) AS previous, i = 0 AS is_first)"
+    return (
+        values.withColumn("suspects", _suspects(F.col("old"), thresholds))
+        .withColumn("outcomes", F.expr(f"transform(suspects, new -> {outcome})"))
+        .withColumn("turns", F.expr(f"filter(suspects, (new, i) -> {is_turn})"))
+        .selectExpr(*values.columns, f"inline_outer(transform(turns, (new, i) -> {point}))")
+    )
+
+
+def _suspects(old: Column, thresholds: Sequence[float]) -> Column:
+    """A sorted array of all new values at which the outcome against `old` might change."""
     # A shortfall beyond a hundredth of the largest double overflows into the worst band.
     places = [
-        f"old - sign(old) * least(abs(old) * {edge / 100}D, {_LARGEST / 100}D)"
+        old - F.sign(old) * F.least(F.abs(old) * (edge / 100), F.lit(_LARGEST / 100))
         for edge in rules.BAND_EDGES.values()
     ]
-    places += [f"old - {float(limit)}D - {math.ulp(limit) / 2}D" for limit in thresholds]
-    step = f"greatest(abs(place) * {math.ulp(1) / 2}D, {math.ulp(0)}D)"
-    around = f"place -> transform(sequence(-5, 5), k -> place + k * {step})"
-    tried = f"sort_array({_KINDS} || flatten(transform(array({', '.join(places)}), {around})))"
+    # A difference rounds to more than a limit from halfway to the next double on.
+    places += [old - limit - (math.nextafter(limit, math.inf) - limit) / 2 for limit in thresholds]
 
-    percent = facts.deviation_sql("old", "new")
-    exceeded = "".join(f", p.difference > {float(limit)}D" for limit in thresholds)
-    measured = f"transform(tried, new -> struct({percent} AS percent, old - new AS difference))"
-    outcomes = f"transform({measured}, p -> ({facts.band_sql('p.percent')}, p.percent = 0{exceeded}))"
-    turns = "filter(tried, (new, i) -> outcomes[i] IS DISTINCT FROM get(outcomes, i - 1))"
-    listed = "(new, i) -> struct(new AS new, get(turns, i - 1) AS previous, i = 0 AS is_first)"
-    return (
-        values.withColumn("tried", F.expr(tried))
-        .withColumn("outcomes", F.expr(outcomes))
-        .withColumn("turns", F.expr(turns))
-        .selectExpr(*values.columns, f"inline(transform(turns, {listed}))")
-    )
+    def doubles_around(place: Column) -> Column:
+        half_step = F.greatest(F.abs(place) * (math.ulp(1) / 2), F.lit(math.ulp(0)))
+        steps = F.sequence(F.lit(-_HALF_STEPS), F.lit(_HALF_STEPS))
+        return F.transform(steps, lambda step: place + step * half_step)
+
+    near_places = F.flatten(F.transform(F.array(places), doubles_around))
+    return F.sort_array(F.concat(F.lit(list(_KINDS)), near_places))

@@ -9,6 +9,7 @@ from countercheck import rules
 from countercheck.functions import facts, names
 from countercheck.operators.frames import both_systems, stack, with_every_group
 from countercheck.scale import skew
+from countercheck.scale.scratch import materialize
 
 
 def kpi_standing(
@@ -63,6 +64,23 @@ def report_readiness(standing: DataFrame, report_kpis: DataFrame) -> DataFrame:
     return counts.withColumn("ready", F.expr("lost_kpis = 0 AND red_kpis = 0"))
 
 
+def report_blockers(standing: DataFrame, report_kpis: DataFrame) -> DataFrame:
+    """Per lost or red KPI, the reports it holds back, and those that fixing it alone would free."""
+    uses = report_kpis.select("report_id", "kpi").dropna()
+    faulty = standing.where("lost OR red").select("kpi", "lost")
+    blocks = materialize(skew.distinct_lookup(uses, faulty, ["kpi"], "inner"))
+    per_report = blocks.groupBy("report_id").agg(F.min("kpi").alias("kpi"), F.expr("count(*) AS n"))
+    return (
+        stack(blocks, per_report.where("n = 1").selectExpr("kpi", "true AS frees"))
+        .groupBy("kpi")
+        .agg(
+            F.expr("if(bool_or(lost), 'lost', 'red') AS problem"),
+            F.expr("count(report_id) AS blocked_reports"),
+            F.expr("count(frees) AS freed_reports"),
+        )
+    )
+
+
 def migration_rollup(standing: DataFrame) -> DataFrame:
     """Lost and red baseline KPIs by domain, metric and market, with subtotals and a total.
 

@@ -1,6 +1,7 @@
-"""Counts and shares per status. All figures about pairs come from a single aggregation.
+"""Counts and shares per status. All figures of a result come from a single aggregation.
 
-`pairs` is `Reconciliation.weighted_pairs`, or any table of pairs with a `weight`.
+`pairs` is `Reconciliation.weighted_pairs` and `ledger` is `Reconciliation.weighted_ledger`. Plain
+pairs and ledgers will do as well, once they are given a `weight` of 1.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,39 +12,35 @@ from pyspark.sql import functions as F
 from countercheck import rules
 from countercheck.functions import facts
 from countercheck.operators.frames import stack, with_every_group
-from countercheck.operators.reconciliation import Reconciliation
 
 _POSITIVE_BANDS = (*rules.YELLOW_BANDS, *rules.RED_BANDS)
 
 
-def summarize(reconciliation: Reconciliation) -> DataFrame:
+def summarize(ledger: DataFrame) -> DataFrame:
     """The headline figures for both statuses: row counts, and each band's share of the pairs.
 
     Shares are NaN without pairs. Pairs without a deviation are in no share, so the shares may sum
     to less than 100.
     """
-    return _headline(_countable_rows(reconciliation))
-
-
-def summarize_records(classified: DataFrame, absent: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The figures of `summarize`, from absent rows and unweighted pairs that are already at hand."""
-    return _headline(
-        stack(
-            classified.selectExpr("status", "true AS in_baseline"),
-            absent.selectExpr("status", "true AS absent"),
-            pairs.selectExpr("status", "band", "1L AS weight"),
-        )
+    return _tally(with_every_group(ledger, status=rules.STATUSES)).select(
+        "status",
+        "baseline_rows",
+        "present_rows",
+        "absent_rows",
+        _share("nonpositive", ["ok"]),
+        _share("positive", _POSITIVE_BANDS),
+        *(_share(band, [band]) for band in _POSITIVE_BANDS),
     )
 
 
-def summarize_each(reconciliation: Reconciliation, comparisons: DataFrame) -> DataFrame:
+def summarize_each(ledger: DataFrame, comparisons: DataFrame) -> DataFrame:
     """Row counts with the yellow and red shares, for both statuses of the given comparisons.
 
     `comparisons` holds distinct values of the reconciliation's scope, with or without rows.
     """
-    scope = reconciliation.scope
-    wanted = comparisons.select(*scope, F.explode(F.lit(list(rules.STATUSES))).alias("status"))
-    counts = _tally(stack(_countable_rows(reconciliation), wanted), scope)
+    scope = comparisons.columns
+    wanted = comparisons.withColumn("status", F.explode(F.lit(list(rules.STATUSES))))
+    counts = _tally(stack(ledger, wanted), scope)
     return counts.join(comparisons, scope, "left_semi").select(
         *scope,
         "status",
@@ -97,29 +94,9 @@ def pairs_where(condition: str, name: str) -> Column:
     return F.expr(f"coalesce(sum(weight) FILTER (WHERE {condition}), 0) AS {name}")
 
 
-def _countable_rows(reconciliation: Reconciliation) -> DataFrame:
-    group = [*reconciliation.scope, "status"]
-    return stack(
-        reconciliation.with_absence().selectExpr(*group, "absent", "true AS in_baseline"),
-        reconciliation.weighted_pairs().select(*group, "band", "weight"),
-    )
-
-
-def _headline(rows: DataFrame) -> DataFrame:
-    return _tally(with_every_group(rows, status=rules.STATUSES)).select(
-        "status",
-        "baseline_rows",
-        "present_rows",
-        "absent_rows",
-        _share("nonpositive", ["ok"]),
-        _share("positive", _POSITIVE_BANDS),
-        *(_share(band, [band]) for band in _POSITIVE_BANDS),
-    )
-
-
-def _tally(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    return rows.groupBy(*scope, "status").agg(
-        F.expr("count(in_baseline) AS baseline_rows"),
+def _tally(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return ledger.groupBy(*scope, "status").agg(
+        F.expr("count_if(counted) AS baseline_rows"),
         F.expr("count_if(absent) AS absent_rows"),
         *_band_counts(),
     )

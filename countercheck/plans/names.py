@@ -75,3 +75,9 @@ SELECT kpi_date, kpi, final_kpi, fact1, fact2, deviation, difference FROM (
     JOIN lost_names ON o.kpi = baseline_kpi
     JOIN resolved ON o.kpi = old_kpi
     JOIN kpi_candidate n ON n.kpi = final_kpi)"""
+
+
+def lost_kpi_explanations(spark: SparkSession, tables: str) -> DataFrame:
+    """One worklist of all lost KPIs: renamed, respelled, mistyped, or still unexplained."""
+    inputs = read_tables(spark, tables, *PERIOD_END_FACTS, "kpi_renames")
+    return name_matching.explain_losses(*inputs)

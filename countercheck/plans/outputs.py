@@ -3,14 +3,18 @@
 Without an `output` path they write to a scratch folder that lasts as long as the application.
 """
 
+import uuid
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from countercheck import rules
 from countercheck.jobs import publish
-from countercheck.jobs.reconcile import write_results
+from countercheck.jobs.reconcile import Run, write_results
 from countercheck.operators.reconciliation import Reconciliation
 from countercheck.plans.inputs import period_end, period_end_tables
 from countercheck.plans.sql_terms import COMPARISON, PERIOD_END, PERIOD_END_EXPORTS, RESULT_COLUMNS
+from countercheck.rules import DEFAULT_IGNORE, EXPORT_HEADERS, RESULT_FOLDERS
 from countercheck.scale.scratch import scratch_folder
 from countercheck.sinks.result_folders import ResultFolders
 from countercheck.sources.exports import as_export
@@ -31,16 +35,16 @@ folders(folder, status, section) AS (VALUES
 
 def _exported(spark: SparkSession, tables: str) -> Reconciliation:
     """The reconciliation with empty text as null, since CSV results cannot tell the two apart."""
-    return Reconciliation(*map(as_export, period_end_tables(spark, tables), rules.EXPORT_HEADERS))
+    return Reconciliation(*map(as_export, period_end_tables(spark, tables), EXPORT_HEADERS))
 
 
 def reconcile_output_folders(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, ignore: float = DEFAULT_IGNORE
 ) -> DataFrame:
     """Write the ten CSV result folders and read all their records back."""
-    output = output or scratch_folder(spark)
-    write_results(_exported(spark, tables), output)
-    return ResultFolders(spark, output).read()
+    run = Run(output or scratch_folder(spark), ignore)
+    write_results(spark, partial(_exported, spark, tables), run)
+    return ResultFolders(spark, run.output).read()
 
 
 RECONCILE_OUTPUT_FOLDERS_SQL = f"""
@@ -56,13 +60,13 @@ def reconcile_rerun_after_stop(
     spark: SparkSession, tables: str, output: str | None = None, ignore: float = 1000.0
 ) -> DataFrame:
     """A recovery drill: rerun with another threshold, stop halfway, restart, count the records."""
-    output = output or scratch_folder(spark)
-    reconciliation = _exported(spark, tables)
-    write_results(reconciliation, output)
-    some_folders = list(rules.RESULT_FOLDERS)[::2]
-    write_results(reconciliation, output, ignore, run_id="rerun", folders=some_folders)
-    write_results(reconciliation, output, ignore, run_id="rerun")
-    return ResultFolders(spark, output).record_counts()
+    compare = partial(_exported, spark, tables)
+    first = Run(output or scratch_folder(spark), run_id=uuid.uuid4().hex)
+    second = replace(first, ignore=ignore)
+    write_results(spark, compare, first)
+    write_results(spark, compare, second, folders=list(RESULT_FOLDERS)[::2])
+    write_results(spark, compare, second)
+    return ResultFolders(spark, second.output).record_counts()
 
 
 RECONCILE_RERUN_AFTER_STOP_SQL = f"""

@@ -41,10 +41,9 @@ def daily_scorecard_backfill(
 ) -> DataFrame:
     """The daily scorecard, built as of `backfill_from` and then updated with all later loads."""
     baseline, candidate, report_kpis = read_tables(spark, tables, *DAILY_FACTS, "report_kpis")
-    early = F.coalesce(F.col("loaded_at") < backfill_from, F.lit(False))
     scorecard = Scorecard(spark, output or scratch_folder(spark))
-    scorecard.rebuild(baseline, candidate.where(early), report_kpis)
-    scorecard.update(baseline, candidate, report_kpis, arrived=candidate.where(~early))
+    scorecard.rebuild(baseline, candidate.where(F.col("loaded_at") < backfill_from), report_kpis)
+    scorecard.update(baseline, candidate, report_kpis, since=backfill_from)
     return scorecard.read()
 
 
@@ -193,3 +192,35 @@ tied AS (FROM costs QUALIFY squares <= min(squares) OVER (PARTITION BY kpi) * (1
 SELECT * EXCLUDE (squares) FROM tied
 QUALIFY change_day = min(change_day) OVER (PARTITION BY kpi)
     AND abs(mean_after - mean_before) > 0.1"""
+
+
+def weekday_faults(spark: SparkSession, tables: str) -> DataFrame:
+    """The KPIs that are red on certain days of the week only, which points to a scheduled job."""
+    return series.weekday_faults(parallel_run(spark, tables))
+
+
+WEEKDAY_FAULTS_SQL = f"""
+WITH {DAILY},
+weekdays AS (
+    SELECT kpi, isodow(kpi_day) AS place, strftime(kpi_day, '%a') AS weekday, count(*) AS days,
+           count(*) FILTER (red) AS reds, days >= 4 AND reds * 5 >= days * 4 AS faulty
+    FROM matched_days GROUP BY kpi, place, weekday)
+SELECT kpi, string_agg(weekday, ',' ORDER BY place) FILTER (faulty) AS weekdays,
+       (sum(days) FILTER (faulty))::BIGINT AS matched_days,
+       (sum(reds) FILTER (faulty))::BIGINT AS red_days,
+       (sum(days) FILTER (NOT faulty))::BIGINT AS other_days,
+       (sum(reds) FILTER (NOT faulty))::BIGINT AS other_red_days
+FROM weekdays GROUP BY kpi
+HAVING bool_or(faulty) AND other_days >= 4 AND other_red_days * 5 <= other_days"""
+
+
+def late_bookings(spark: SparkSession, tables: str) -> DataFrame:
+    """The red days whose shortfall the new system makes up on the very next day."""
+    return series.late_bookings(parallel_run(spark, tables))
+
+
+LATE_BOOKINGS_SQL = f"""
+WITH {DAILY}
+SELECT d.kpi, d.kpi_day, d.difference AS shortfall, -n.difference AS next_day_surplus
+FROM matched_days d JOIN matched_days n ON n.kpi = d.kpi AND n.kpi_day = d.kpi_day + 1
+WHERE d.red AND abs(shortfall - next_day_surplus) <= 0.01 * shortfall"""

@@ -6,10 +6,18 @@ from countercheck import rules
 from countercheck.operators import attention, coverage, summary
 from countercheck.operators.reconciliation import classify
 from countercheck.plans.inputs import period_end
-from countercheck.plans.sql_terms import PERIOD_END, RESULT_COLUMNS
+from countercheck.plans.sql_terms import PERIOD_END, RESULT_COLUMNS, SUMMARY
 from countercheck.sources.tables import read_tables
 
 
+def reconciliation_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The headline counts and deviation shares per status, without writing any result folder."""
+    return summary.summarize(period_end(spark, tables).weighted_ledger())
+
+
+RECONCILIATION_SUMMARY_SQL = f"WITH {PERIOD_END} {SUMMARY}"
+
+
 def classify_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """The old system's distinct rows: Critical if a report uses the KPI, else Optional."""
     return classify(*read_tables(spark, tables, "kpi_baseline", "report_kpis"))
@@ -72,17 +80,19 @@ UNION ALL
 SELECT kpi_date, kpi, fact1, fact2, deviation::VARCHAR, status, difference::VARCHAR FROM pairs"""
 
 
-def red_lists(spark: SparkSession, tables: str) -> DataFrame:
-    """The pairs in which the new system is short by over 0.1 percent and by more than 1."""
-    return attention.red_lists(period_end(spark, tables).pairs())
+def red_lists(spark: SparkSession, tables: str, ignore: float = rules.DEFAULT_IGNORE) -> DataFrame:
+    """The pairs in which the new system is short by over 0.1 percent and by more than `ignore`."""
+    return attention.red_lists(period_end(spark, tables).pairs(), ignore)
 
 
 RED_LISTS_SQL = f"WITH {PERIOD_END} SELECT {RESULT_COLUMNS}, band FROM pairs WHERE red"
 
 
-def red_list_preview(spark: SparkSession, tables: str) -> DataFrame:
+def red_list_preview(
+    spark: SparkSession, tables: str, ignore: float = rules.DEFAULT_IGNORE
+) -> DataFrame:
     """The worst 100,000 records of each red list, in a repeatable order."""
-    return attention.preview(red_lists(spark, tables))
+    return attention.preview(red_lists(spark, tables, ignore))
 
 
 RED_LIST_PREVIEW_SQL = f"""

@@ -24,6 +24,23 @@ LEFT JOIN standing USING (kpi)
 GROUP BY report_id"""
 
 
+def report_blockers(spark: SparkSession, tables: str) -> DataFrame:
+    """Which lost or red KPIs to fix first: the reports each holds back, alone or with others."""
+    baseline, candidate, report_kpis = period_end_tables(spark, tables)
+    return standing.report_blockers(standing.kpi_standing(baseline, candidate), report_kpis)
+
+
+REPORT_BLOCKERS_SQL = f"""
+WITH {PERIOD_END},
+blocks AS (
+    SELECT kpi, lost, count(*) OVER (PARTITION BY report_id) AS blockers
+    FROM (SELECT DISTINCT * FROM report_kpis WHERE report_id IS NOT NULL) JOIN standing USING (kpi)
+    WHERE lost OR red)
+SELECT kpi, if(lost, 'lost', 'red') AS problem, count(*) AS blocked_reports,
+       count(*) FILTER (blockers = 1) AS freed_reports
+FROM blocks GROUP BY ALL"""
+
+
 def migration_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Lost and red KPIs by domain, metric and market, with subtotals and a grand total."""
     return standing.migration_rollup(standing.kpi_standing(*period_end_tables(spark, tables)))

@@ -19,8 +19,11 @@ RED_EDGE = BAND_EDGES["y3"]
 DEFAULT_IGNORE = 1.0
 
 # What an absent row shows in place of the new fact, and of its deviation and difference.
-NOT_PRESENT = "Not Present in 2.0"
-NOT_DETERMINED = "not determined"
+ABSENT_MARKERS = {
+    "fact2": "Not Present in 2.0",
+    "deviation": "not determined",
+    "difference": "not determined",
+}
 
 # The columns of a result record, in order.
 RESULT_COLUMNS = ("kpi_date", "kpi", "fact1", "fact2", "deviation", "status", "difference")

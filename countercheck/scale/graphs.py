@@ -1,7 +1,7 @@
 """Walks over links between KPI names, of any depth.
 
-Every loop runs until nothing changes and stores its state on shared storage after each pass. The
-job that looks for hubs before the next join also tells whether any work is left.
+Every loop runs until nothing changes and stores its state on shared storage after each pass.
+Whether work is left is observed during that write, and hubs are salted in every join.
 """
 
 from functools import reduce
@@ -11,76 +11,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.scale import skew
-from countercheck.scale.scratch import materialize
+from countercheck.scale.scratch import materialize, materialize_observed
 
 
-def follow_chains(steps: DataFrame) -> DataFrame:
-    """Follow `steps` (node, target), at most one per node, until a name has no further step.
+class Edges(NamedTuple):
+    """A stored table of edges (source, target, ...), and how many there are."""
 
-    Returns (node, target, hops) with the chain's end as `target`. Both are null for a node on or
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "Edges":
+        stored, seen = materialize_observed(rows, size="count(*)")
+        return cls(stored, seen["size"])
+
+    def load(self, end: str) -> skew.KeyLoad:
+        """How the edges are spread over the nodes at one of their ends."""
+        return skew.measure(self.rows, [end], at_most=self.size)
+
+
+class FoldedGraph(NamedTuple):
+    """A directed graph in which every node with a single way in is folded into its anchor.
+
+    `members` (node, anchor, depth) places each node that an edge leads to: a junction, with
+    several ways in, is its own anchor at depth 0. `edges` (source, target, length) lead from
+    anchors to junctions.
+    """
+
+    members: DataFrame
+    edges: Edges
+
+
+def follow_chains(steps: Edges) -> DataFrame:
+    """Follow `steps`, at most one per source, until a name has no further step.
+
+    Returns (source, target, hops) with the chain's end as `target`. Target and hops are null on or
     before a circle. Each pass doubles the distance jumped, so n steps take about log2(n) passes.
-    `steps` is read several times, so it should be a stored table.
     """
-    jumps = steps.selectExpr("node", "target", "1L AS hops", "false AS arrived")
+    under_way = steps.rows.selectExpr("source", "target", "1L AS hops", "false AS arrived")
     finished: list[DataFrame] = []
-    under_way_before = None
-    while True:
-        finished.append(jumps.where("arrived"))
-        under_way = jumps.where("NOT arrived")
-        load = skew.measure(under_way, ["target"])
-        # On a chain that ends, the nearest node still under way always arrives in the next pass.
-        if load.rows in (0, under_way_before):
-            break
-        under_way_before = load.rows
+    remaining, jump, longest_finished = steps.size, 1, 0
+    # Chains shorter than a jump are finished. A longer one has a tail of every smaller length, so
+    # if the greatest such length does not occur, all that is still under way runs in circles.
+    while remaining and longest_finished == jump - 1:
         onward = reduce(DataFrame.union, finished, under_way).selectExpr(
-            "node AS target", "struct(target, hops, arrived) AS onward"
+            "source AS target", "struct(target, hops, arrived) AS onward"
         )
-        jumps = materialize(
+        load = skew.measure(under_way, ["target"], at_most=remaining)
+        jumps, seen = materialize_observed(
             skew.lookup(under_way, onward, load).selectExpr(
-                "node",
+                "source",
                 "coalesce(onward.target, target) AS target",
                 "hops + coalesce(onward.hops, 0) AS hops",
                 "coalesce(onward.arrived, true) AS arrived",
-            )
+            ),
+            remaining="count_if(NOT arrived)",
+            longest_finished="max(if(arrived, hops, 0))",
         )
+        finished.append(jumps.where("arrived"))
+        under_way = jumps.where("NOT arrived")
+        remaining, jump, longest_finished = seen["remaining"], 2 * jump, seen["longest_finished"]
     return reduce(DataFrame.union, finished, under_way).selectExpr(
-        "node", "if(arrived, target, NULL) AS target", "if(arrived, hops, NULL) AS hops"
+        "source", "if(arrived, target, NULL) AS target", "if(arrived, hops, NULL) AS hops"
     )
 
 
-class FoldedGraph(NamedTuple):
-    """A directed graph in which every node with a single way in is folded into its anchor.
-
-    `members` (node, anchor, depth) places each node that an edge leads to: a junction, with
-    several ways in, is its own anchor at depth 0. `edges` (source, target, length) lead from
-    anchors to junctions.
-    """
-
-    members: DataFrame
-    edges: DataFrame
-
-
-def fold_trees(edges: DataFrame) -> FoldedGraph:
-    """Fold the chains and trees of `edges` (source, target), which must be distinct.
+def fold_trees(edges: Edges) -> FoldedGraph:
+    """Fold the chains and trees of `edges`, which must be distinct.
 
     A search on the result visits junctions only: a long chain costs it no passes, and all that
     hangs below a hub counts as one node. Circles that nothing leads into are left out.
     """
-    entered = materialize(
-        edges.groupBy("target").agg(F.min("source").alias("source"), F.expr("count(*) AS ways"))
-    )
-    steps_back = entered.where("ways = 1").selectExpr("target AS node", "source AS target")
-    chains = follow_chains(steps_back)
+    by_target = edges.rows.groupBy("target")
+    entered = materialize(by_target.agg(F.min("source").alias("source"), F.expr("count(*) AS ways")))
+    steps_back = entered.where("ways = 1").selectExpr("target AS source", "source AS target")
+    chains = follow_chains(Edges(steps_back, edges.size))
     junctions = entered.where("ways > 1").select("target")
     members = chains.where("target IS NOT NULL").union(
-        junctions.selectExpr("target AS node", "target", "0L AS hops")
+        junctions.selectExpr("target AS source", "target", "0L AS hops")
     )
 
-    by_source, by_target = skew.measure_all((edges, ["source"]), (edges, ["target"]))
-    into_junctions = skew.lookup(edges, junctions, by_target, "left_semi")
-    above = chains.selectExpr("node AS source", "struct(target, hops) AS above")
+    into_junctions = skew.lookup(edges.rows, junctions, edges.load("target"), "left_semi")
+    above = chains.selectExpr("source", "struct(target, hops) AS above")
     folded = (
-        skew.lookup(into_junctions, above, by_source)
+        skew.lookup(into_junctions, above, edges.load("source"))
         .selectExpr(
             "if(above IS NULL, source, above.target) AS source",
             "target",
@@ -90,37 +104,35 @@ def fold_trees(edges: DataFrame) -> FoldedGraph:
         .groupBy("source", "target")
         .agg(F.min("length").alias("length"))
     )
-    return FoldedGraph(members.toDF("node", "anchor", "depth"), materialize(folded))
+    return FoldedGraph(members.toDF("node", "anchor", "depth"), Edges.store(folded))
 
 
-def shortest_paths(starts: DataFrame, edges: DataFrame, per_origin: bool) -> DataFrame:
+def shortest_paths(starts: DataFrame, edges: Edges, per_origin: bool) -> DataFrame:
     """Extend `starts` (origin, node, distance) along `edges` (source, target, length).
 
     Returns the least distance for every origin and node reached if `per_origin`, and otherwise
     for every node its nearest origin, the first by code point among equally near ones.
     """
     group = ["origin", "node"] if per_origin else ["node"]
-    exits = edges.withColumnRenamed("source", "node")
-    exit_load = skew.measure(exits, ["node"])
+    exit_load = edges.load("source")
     offers = starts.selectExpr("distance", "origin", "node", "true AS fresh")
     while True:
         # A known path sorts before an equally good fresh one, so only improvements stay fresh.
         best = offers.groupBy(*group).agg(F.min(F.struct(*offers.columns)).alias("best"))
-        known = materialize(best.select("best.*"))
-        frontier = known.where("fresh")
-        load = skew.measure(frontier, ["node"])
-        if load.rows == 0:
+        known, seen = materialize_observed(best.select("best.*"), fresh="count_if(fresh)")
+        if not seen["fresh"]:
             return known.select("origin", "node", "distance")
-        onward = skew.Grid(load, exit_load).join(frontier, exits)
+        frontier = known.where("fresh").selectExpr("distance", "origin", "node AS source")
+        grid = skew.Grid(skew.measure(frontier, ["source"], at_most=seen["fresh"]), exit_load)
         offers = known.withColumn("fresh", F.lit(False)).unionByName(
-            onward.selectExpr(
+            grid.join(frontier, edges.rows).selectExpr(
                 "distance + length AS distance", "origin", "target AS node", "true AS fresh"
             )
         )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected `edges` (source, target) with their component's least name.
+def connected_components(edges: Edges) -> DataFrame:
+    """Label the nodes of undirected `edges` with their component's least name.
 
     Returns (node, component) for all nodes but the least of each component. In a pass every node
     hooks onto its least neighbour, hooks jump one level up and the other edges move to the hooked
@@ -128,17 +140,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The number of edges never grows, and the number of passes is polylogarithmic.
     """
     ordered = ("greatest(source, target) AS high", "least(source, target) AS low")
-    links = edges.where("source <> target").selectExpr(*ordered, "true AS moved")
+    links = edges.rows.where("source <> target").selectExpr(*ordered)
     while True:
-        by_high, by_low, moved = skew.measure_all(
-            (links, ["high"]), (links, ["low"]), (links.where("moved"), ["high"])
-        )
-        if moved.rows == 0:
-            return links.selectExpr("high AS node", "low AS component")
-        hooks = links.groupBy("high").agg(F.min("low").alias("high_hook"))
-        hooked = skew.lookup(links, hooks, by_high)
-        hooked = skew.lookup(hooked, hooks.toDF("low", "low_hook"), by_low)
-        links = materialize(
+        hooks = links.dropna().groupBy("high").agg(F.min("low"))
+        hooked = links.select("high", "low")
+        for end in ("high", "low"):
+            load = skew.measure(links, [end], at_most=edges.size)
+            hooked = skew.lookup(hooked, hooks.toDF(end, f"{end}_hook"), load)
+        links, seen = materialize_observed(
             hooked.selectExpr(
                 "if(low = high_hook, high, high_hook) AS source",
                 "coalesce(low_hook, low) AS target",
@@ -147,5 +156,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("source <> target")
             .selectExpr(*ordered, "moved")
             .groupBy("high", "low")
-            .agg(F.max("moved").alias("moved"))
+            .agg(F.max("moved").alias("moved")),
+            moved="count_if(moved)",
         )
+        if not seen["moved"]:
+            return links.selectExpr("high AS node", "low AS component")

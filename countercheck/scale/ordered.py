@@ -1,5 +1,6 @@
 """Window functions over groups that may be too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,26 @@ from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_HEATS_MERGED = 16
+
+
+def first_in_order(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """The first `limit` rows of each group, with their `position` from 1.
+
+    A group is dealt into heats, of which only the first `limit` rows go on into ever fewer heats.
+    So the last task of a group sorts at most sixteen times `limit` rows, however large the group.
+    """
+    lot = F.xxhash64(*rows.columns)
+    heats = skew.shuffle_partitions(rows.sparkSession)
+    while True:
+        heat = Window.partitionBy(*group, F.pmod(lot, heats)).orderBy(*order)
+        rows = rows.withColumn("position", F.row_number().over(heat))
+        rows = rows.where(F.col("position") <= limit)
+        if heats == 1:
+            return rows
+        heats = math.ceil(heats / _HEATS_MERGED)
 
 
 def scan_in_order(

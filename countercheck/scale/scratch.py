@@ -3,8 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from countercheck import files
 
@@ -36,3 +38,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of SQL aggregates, which are taken while the rows pass by."""
+    observation = Observation()
+    named = (F.expr(figure).alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *named)), observation.get

@@ -11,6 +11,7 @@ with it. Salting never changes a result, and without hot keys it adds nothing to
 
 import json
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -18,24 +19,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key with no more rows than this is never split.
 MIN_SLICE_ROWS_SETTING = "spark.countercheck.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 40_000
 
+# In a many-to-many join each row turns into several, so its slices may be this much smaller.
+_FAN_OUT = 20
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 8192
 _BUCKETS_PER_SLICE = 16
 # A bucket that is not among the heaviest 256 holds less than 1/256 of the rows.
 _MAX_HOT_BUCKETS = 256
-_NULL_BUCKET = -1
 
+_LEFT_SALT, _RIGHT_SALT = "left_salt", "right_salt"
 
-def _commas(values: Iterable) -> str:
-    return ", ".join(map(str, values))
-
-
-def _bucket(keys: Sequence[str], buckets: int) -> str:
-    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    return f"if({has_null}, {_NULL_BUCKET}, pmod(xxhash64({_commas(keys)}), {buckets}))"
+type KeyedTable = tuple[DataFrame, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -72,7 +70,8 @@ class KeyLoad:
         """Give each row one slice of its key. Content decides, so a retried task agrees."""
         if not self.has_hot_keys:
             return rows
-        return rows.withColumn(salt, F.expr(f"int(pmod(xxhash64({_commas(by)}), {self._slice_count}))"))
+        chosen = f"int(pmod(xxhash64({_commas(by)}), {self._slice_count}))"
+        return rows.withColumn(salt, F.expr(chosen))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row of the opposite join side for every slice of its key."""
@@ -80,6 +79,10 @@ class KeyLoad:
             return rows
         return rows.withColumn(salt, F.expr(f"explode(sequence(0, {self._slice_count} - 1))"))
 
+    def in_first_slice(self, salt: str) -> Column:
+        """True for exactly one of the copies that `replicate` makes of a row."""
+        return F.col(salt) == 0 if self.has_hot_keys else F.lit(True)
+
     @property
     def _slice_count(self) -> str:
         place = f"array_position(array({_commas(self.slices)}), {_bucket(self.keys, self.buckets)})"
@@ -92,38 +95,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def measure_all(*tables: tuple[DataFrame, Sequence[str]]) -> list[KeyLoad]:
+def measure(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> KeyLoad:
+    """Measure one table. If it has `at_most` too few rows for a hot key, nothing is counted."""
+    if at_most <= _min_slice_rows(rows.sparkSession):
+        return KeyLoad(tuple(keys))
+    return measure_all((rows, keys))[0]
+
+
+def measure_all(*tables: KeyedTable, many_to_many: bool = False) -> list[KeyLoad]:
     """Measure several (table, keys) in one job that reads only the key columns.
 
-    At most 131,073 counts per table are collected, whatever the size of the data.
+    At most 131,072 counts are collected for each, whatever the size of the data.
     """
     spark = tables[0][0].sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_slice_rows = math.ceil(_min_slice_rows(spark) / (_FAN_OUT if many_to_many else 1))
     all_slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
     buckets = all_slices * _BUCKETS_PER_SLICE
 
-    tagged = [
-        rows.selectExpr(f"{place} AS place", f"{_bucket(keys, buckets)} AS bucket")
-        for place, (rows, keys) in enumerate(tables)
-    ]
-    counts: list[dict[int, int]] = [{} for _ in tables]
-    counted = reduce(DataFrame.union, tagged).groupBy("place", "bucket").count()
-    for place, bucket, count in counted.collect():
-        counts[place][bucket] = count
-
-    def load(keys: Sequence[str], sizes: dict[int, int]) -> KeyLoad:
-        total = sum(sizes.values())
-        slice_rows = max(min_slice_rows, total / all_slices)
-        hot = sorted((b for b in sizes if sizes[b] > slice_rows), key=lambda b: (-sizes[b], b))
-        slices = {b: math.ceil(sizes[b] / slice_rows) for b in hot[:_MAX_HOT_BUCKETS]}
-        return KeyLoad(tuple(keys), total, sizes.get(_NULL_BUCKET, 0), buckets, slices)
-
-    return [load(keys, sizes) for (_, keys), sizes in zip(tables, counts)]
-
+    sizes = [Counter() for _ in tables]
+    null_key_rows = Counter()
+    for place, bucket, rows, nulls in _bucket_sizes(tables, buckets).collect():
+        sizes[place][bucket] = rows
+        null_key_rows[place] += nulls
 
-def measure(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
-    """Measure one table."""
-    return measure_all((rows, keys))[0]
+    loads = []
+    for place, (_, keys) in enumerate(tables):
+        total = sizes[place].total()
+        slice_rows = max(min_slice_rows, total / all_slices)
+        heaviest = sorted(sizes[place].most_common(_MAX_HOT_BUCKETS))
+        slices = {bucket: math.ceil(n / slice_rows) for bucket, n in heaviest if n > slice_rows}
+        loads.append(KeyLoad(tuple(keys), total, null_key_rows[place], buckets, slices))
+    return loads
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,8 @@ class Grid:
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "Grid":
-        return cls(*measure_all((left, keys), (right, keys)))
+        """The grid for a many-to-many join of two tables."""
+        return cls(*measure_all((left, keys), (right, keys), many_to_many=True))
 
     @classmethod
     def one_sided(cls, left_load: KeyLoad) -> "Grid":
@@ -156,43 +159,81 @@ class Grid:
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
-    @property
-    def _salts(self) -> list[str]:
-        loads = {"left_salt": self.left_load, "right_salt": self.right_load}
-        return [salt for salt, load in loads.items() if load.has_hot_keys]
-
-    @property
-    def added(self) -> list[str]:
-        """The columns that salting adds; none if no key is hot."""
-        return ["cell_hash", *self._salts] if self._salts else []
-
     @property
     def cell(self) -> list[str]:
         """The columns to join on. A leading hash sorts faster than names with a common prefix."""
-        return [*self.added, *self.left_load.keys]
+        return [*self._added, *self.left_load.keys]
 
     def hot_on_both_sides(self) -> KeyLoad:
         """The keys whose join result is quadratic in their rows."""
         left, right = self.left_load.slices, self.right_load.slices
         return replace(self.left_load, slices={b: n for b, n in left.items() if b in right})
 
+    def result_load(self) -> KeyLoad:
+        """Salting for a further join of the result, in which the hot keys of either side are hot."""
+        slices = Counter(self.left_load.slices) | Counter(self.right_load.slices)
+        return KeyLoad(self.left_load.keys, buckets=self.left_load.buckets, slices=dict(slices))
+
+    def without(self, removed: KeyLoad) -> "Grid":
+        """The grid for the rows that are left once those of `removed`'s hot keys are taken out."""
+
+        def rest(load: KeyLoad) -> KeyLoad:
+            slices = {b: n for b, n in load.slices.items() if b not in removed.slices}
+            return replace(load, slices=slices)
+
+        return Grid(rest(self.left_load), rest(self.right_load))
+
     def left(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """Salt the left side. Rows that are equal in `by` (default: all columns) share cells."""
-        dealt = self.left_load.deal(rows, "left_salt", by or rows.columns)
-        return self._hashed(self.right_load.replicate(dealt, "right_salt"))
+        return self._into_columns(self.left_load.deal(rows, _LEFT_SALT, by or rows.columns))
 
     def right(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """Salt the right side."""
-        dealt = self.right_load.deal(rows, "right_salt", by or rows.columns)
-        return self._hashed(self.left_load.replicate(dealt, "left_salt"))
+        return self._into_rows(self.right_load.deal(rows, _RIGHT_SALT, by or rows.columns))
 
     def everywhere(self, rows: DataFrame) -> DataFrame:
         """Repeat a table with one row per key into every cell of that key."""
-        repeated = self.left_load.replicate(rows, "left_salt")
-        return self._hashed(self.right_load.replicate(repeated, "right_salt"))
+        return self._into_columns(self.left_load.replicate(rows, _LEFT_SALT))
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        return self.left(left).join(self.right(right), self.cell, how).drop(*self.added)
+        """Join on the keys. Any other kind than an inner join needs a `one_sided` grid."""
+        if how != "inner" and self.right_load.has_hot_keys:
+            raise ValueError(f"a {how} join cannot split the keys of its right side")
+        return self.left(left).join(self.right(right), self.cell, how).drop(*self._added)
+
+    def full_join_distinct(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The full outer join of both sides' distinct rows, with one shuffle for each side.
+
+        Adds `in_left` and `in_right`, true or null. A repeated row cannot tell from one cell
+        whether it has a partner in another. So every hot key puts a witness into its first slice,
+        and only a row that finds neither partner nor witness there is unmatched.
+        """
+        sides = (
+            self._into_columns(_deal_with_witness(left, self.left_load, _LEFT_SALT, "in_left")),
+            self._into_rows(_deal_with_witness(right, self.right_load, _RIGHT_SALT, "in_right")),
+        )
+        left, right = (side.repartition(*self.cell).distinct() for side in sides)
+        return (
+            left.join(right, self.cell, "full")
+            .where(F.coalesce("in_left", self.left_load.in_first_slice(_LEFT_SALT)))
+            .where(F.coalesce("in_right", self.right_load.in_first_slice(_RIGHT_SALT)))
+            .drop(*self._added)
+        )
+
+    @property
+    def _salts(self) -> list[str]:
+        loads = {_LEFT_SALT: self.left_load, _RIGHT_SALT: self.right_load}
+        return [salt for salt, load in loads.items() if load.has_hot_keys]
+
+    @property
+    def _added(self) -> list[str]:
+        return ["cell_hash", *self._salts] if self._salts else []
+
+    def _into_columns(self, rows: DataFrame) -> DataFrame:
+        return self._hashed(self.right_load.replicate(rows, _RIGHT_SALT))
+
+    def _into_rows(self, rows: DataFrame) -> DataFrame:
+        return self._hashed(self.left_load.replicate(rows, _LEFT_SALT))
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         if not self._salts:
@@ -205,21 +246,42 @@ def lookup(rows: DataFrame, table: DataFrame, load: KeyLoad, how: str = "left")
     return Grid.one_sided(load).join(rows, table, how)
 
 
-def full_join(left: DataFrame, right: DataFrame, grid: Grid) -> DataFrame:
-    """A full outer join that splits hot keys.
+def distinct_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The distinct result of a `lookup` that keeps few of `rows`, which may hold many copies."""
+    by_key, by_row = measure_all((rows, keys), (rows, rows.columns))
+    return lookup(by_row.without_hot_copies(rows), table, by_key, how).distinct()
 
-    A repeated row would come out as unmatched from every cell in which it has no partner, so for
-    hot keys the matches and the leftovers of each side are found separately.
-    """
-    keys = list(grid.left_load.keys)
-    if not grid.added:
-        return left.join(right, keys, "full")
-    hot = grid.left_load.is_hot() | grid.right_load.is_hot()
-    hot_left, hot_right = left.where(hot), right.where(hot)
-    parts = [
-        left.where(~hot).join(right.where(~hot), keys, "full"),
-        grid.join(hot_left, hot_right),
-        lookup(hot_left, hot_right.select(keys).distinct(), grid.left_load, "left_anti"),
-        lookup(hot_right, hot_left.select(keys).distinct(), grid.right_load, "left_anti"),
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+def _deal_with_witness(rows: DataFrame, load: KeyLoad, salt: str, is_real: str) -> DataFrame:
+    real = load.deal(rows, salt, rows.columns).withColumn(is_real, F.lit(True))
+    if not load.has_hot_keys:
+        return real
+    hot_keys = rows.where(load.is_hot()).select(*load.keys).distinct()
+    witnesses = hot_keys.withColumns({salt: F.lit(0), is_real: F.lit(False)})
+    return real.unionByName(witnesses, allowMissingColumns=True)
+
+
+def _bucket_sizes(tables: Sequence[KeyedTable], buckets: int) -> DataFrame:
+    """(place in `tables`, bucket, rows, rows with a null key). Each DataFrame is read once."""
+    probes = defaultdict(list)
+    for place, (rows, keys) in enumerate(tables):
+        has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+        probes[rows].append(f"{place}, {_bucket(keys, buckets)}, {has_null}")
+    tagged = (
+        rows.selectExpr(f"stack({len(fields)}, {_commas(fields)}) AS (place, bucket, has_null)")
+        for rows, fields in probes.items()
+    )
+    by_bucket = reduce(DataFrame.union, tagged).groupBy("place", "bucket")
+    return by_bucket.agg(F.count("*"), F.count_if("has_null"))
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> str:
+    return f"pmod(xxhash64({_commas(keys)}), {buckets})"
+
+
+def _commas(values: Iterable) -> str:
+    return ", ".join(map(str, values))

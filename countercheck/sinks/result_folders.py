@@ -1,6 +1,6 @@
 """The ten CSV folders that hold a reconciliation's results."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from countercheck import files, rules
 from countercheck.functions import facts
 from countercheck.operators.frames import with_every_group
-from countercheck.operators.reconciliation import with_absent_markers
 from countercheck.scale.concurrent import side_by_side
 from countercheck.sources import exports
 
@@ -37,24 +36,17 @@ class ResultFolders:
             for name in rules.RESULT_FOLDERS
         }
 
-    def write(
-        self, records: DataFrame, run: str, folders: Iterable[str], single_file: bool = False
-    ) -> None:
-        """Write those of `folders` that `run` has not finished yet, all at the same time.
-
-        `records` has the result columns and a `section`: the band of a record on a red list, else
-        present or absent. `single_file` sends each folder through one task; it is meant for results
-        that are opened in a spreadsheet.
-        """
+    def write(self, contents: Mapping[str, DataFrame], run: str, single_file: bool = False) -> None:
+        """Write, all at the same time, those of the named folders that `run` has not finished."""
 
         def write_folder(name: str) -> None:
-            rows = _content(records, *rules.RESULT_FOLDERS[name])
+            rows = contents[name]
             writer = (rows.coalesce(1) if single_file else rows).write.mode("overwrite")
             writer.options(**exports.WRITE_OPTIONS).csv(f"{self.path}/{name}")
             files.write_note(self._spark, f"{self.path}/{name}/{_RUN_NOTE}", run)
 
         finished_by = self.runs()
-        pending = [name for name in folders if finished_by[name] != run]
+        pending = [name for name in contents if finished_by[name] != run]
         side_by_side(self._spark, write_folder, pending)
 
     def read(self) -> DataFrame:
@@ -73,11 +65,3 @@ class ResultFolders:
         """The number of records in each folder, empty ones included."""
         records = with_every_group(self.read(), folder=list(rules.RESULT_FOLDERS))
         return records.groupBy("folder").agg(F.count("status").alias("record_count"))
-
-
-def _content(records: DataFrame, status: str, section: str) -> DataFrame:
-    sections = [section, *rules.RED_BANDS] if section == rules.PRESENT else [section]
-    rows = records.where((F.col("status") == status) & F.col("section").isin(sections))
-    if section == rules.ABSENT:
-        rows = with_absent_markers(rows)
-    return rows.selectExpr(*rules.RESULT_COLUMNS)

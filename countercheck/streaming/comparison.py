@@ -1,22 +1,29 @@
 """Comparing facts as they arrive.
 
-Arriving rows are de-duplicated before they are joined. That state is keyed by the whole row, so it
-spreads evenly, and distinct rows on both sides make each result exactly once. Joins are salted
-for the keys that are hot in what has arrived when a job starts.
+Arriving rows are de-duplicated before they are joined, since distinct rows on both sides make each
+result exactly once. That state is keyed by the whole row, so it spreads evenly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countercheck import files, rules
 from countercheck.functions import days, facts
-from countercheck.operators.attention import PAIR_TEXTS, on_red_list
+from countercheck.operators.attention import PAIR_TEXTS
 from countercheck.operators.frames import DATED_KEY, distinct_names, with_measures, with_numbers
-from countercheck.operators.reconciliation import classify, dated_side, pair_up
+from countercheck.operators.reconciliation import dated_side, pair_up
+from countercheck.operators.same_date import critical_red_pairs
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
+from countercheck.sinks.partitioned import PartitionedTable
 from countercheck.streaming.io import Destination, Inbox, RunningJob
 
+_ALERT_SCHEMA = (
+    "kpi_date string, kpi string, fact1 string, fact2 string, deviation double, difference double,"
+    " band string, batch bigint"
+)
+_MAX_LISTED_DATES = 1000
+
 
 def red_alerts(
     candidate: Inbox,
@@ -25,23 +32,40 @@ def red_alerts(
     destination: Destination,
     ignore: float = rules.DEFAULT_IGNORE,
 ) -> RunningJob:
-    """Append one alert for each red pair of facts that a critical KPI has on one date."""
-    critical = classify(baseline, report_kpis).where(F.col("status") == rules.CRITICAL)
-    old = materialize(critical.select(*DATED_KEY, "fact1"))
-    new = candidate.stream().select(*DATED_KEY, "fact2").dropna().distinct()
-    grid = skew.Grid.measure(old, candidate.so_far(), DATED_KEY)
-    pairs = with_measures(with_numbers(grid.join(old, new)))
-    alerts = pairs.where(on_red_list(ignore)).select(*PAIR_TEXTS, "deviation", "difference", "band")
-    return destination.append(alerts)
+    """Append one alert for each red pair of facts that a critical KPI has on one date.
+
+    The alerts so far are the only state. A batch reads just its own dates of them and of the
+    baseline, and writes a folder of its own, which it replaces if it is replayed after a stop.
+    """
+    table = PartitionedTable(candidate.spark, destination.table, _ALERT_SCHEMA, ["batch"])
+    table.create_if_missing()
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        concerned = _on_dates_of(batch)
+        alerts = critical_red_pairs(baseline.where(concerned), batch, report_kpis, ignore)
+        raised = table.read().where(concerned & (F.col("batch") != batch_id))
+        new = alerts.join(raised, list(PAIR_TEXTS), "left_anti")
+        table.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
+
+    rows = candidate.stream().select(*DATED_KEY, "fact2").dropna()
+    query = destination.start(candidate.spark, rows.writeStream.foreachBatch(raise_alerts))
+    return RunningJob(query, lambda: table.read().drop("batch"))
 
 
 def band_counts(
     candidate: Inbox, baseline: DataFrame, report_kpis: DataFrame, destination: Destination
 ) -> RunningJob:
-    """Publish the number of pairs per status and band after each batch of the period-end export."""
-    grid = skew.Grid.measure(baseline, candidate.so_far(), ["kpi"])
+    """Publish the number of pairs per status and band after each batch of the period-end export.
+
+    The join is salted for the keys that are hot in what has arrived when the job starts.
+    """
+    rows = baseline.select(*DATED_KEY, "fact1")
+    copies, *names = skew.measure_all(
+        (rows, rows.columns), (rows, ["kpi"]), (candidate.so_far(), ["kpi"]), many_to_many=True
+    )
+    grid = skew.Grid(*names)
     listed = materialize(distinct_names(report_kpis, "listed"))
-    old = materialize(dated_side(baseline.select(*DATED_KEY, "fact1"), listed, grid.left_load))
+    old = materialize(dated_side(copies.without_hot_copies(rows), listed, grid.left_load))
     new = dated_side(candidate.stream().select(*DATED_KEY, "fact2"), listed, grid.right_load)
     pairs = pair_up(grid.left(old), grid.right(new), grid.cell)
     counts = pairs.groupBy("status", "band").agg(F.expr("count(*) AS pair_count"))
@@ -65,6 +89,14 @@ def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destinat
     )
 
 
+def _on_dates_of(batch: DataFrame) -> Column:
+    """A filter that scans can prune by. If the batch has too many dates to list, it keeps all."""
+    dates = batch.select("kpi_date").distinct().take(_MAX_LISTED_DATES + 1)
+    if len(dates) > _MAX_LISTED_DATES:
+        return F.lit(True)
+    return F.col("kpi_date").isin([row.kpi_date for row in dates])
+
+
 def _lasting_grid(left: DataFrame, right: DataFrame, destination: Destination) -> skew.Grid:
     """The salting chosen at the first start. Join state is keyed by salt, so it must not change."""
     spark, path = left.sparkSession, f"{destination.checkpoint}/salting.json"
