@@ -1,8 +1,9 @@
 """Learning from analysts' verdicts which disagreements are real defects."""
 
-from pyspark.ml.classification import LogisticRegression
+import json
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,8 +85,20 @@ def score_defects(features: DataFrame, labels: DataFrame) -> DataFrame:
         inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     model = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4).fit(hasher.transform(training))
-    score = vector_to_array(F.col("probability"))[1].alias("defect_score")
-    return model.transform(hasher.transform(kpis)).select("kpi", "usage", score)
+    return hasher.transform(kpis).select("kpi", "usage", _probability(model).alias("defect_score"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's score for the sparse vector `features`, as a built-in expression.
+
+    `model.transform` would send the training summary to the executors, and with it the session,
+    which cannot be serialised once any query in it has used an `Observation`.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda at, x: F.get(weights, at) * x)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-margin))
 
 
 def _size(deviation: Column) -> Column:

@@ -37,6 +37,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> D
         return profiles.selectExpr("kpi", "day_count", "0 AS cluster_id")
     features = array_to_vector(F.col("profile"))
     points = profiles.groupBy("profile").count().withColumn("features", features)
-    model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id").fit(points)
+    # The default block solver fails if there are fewer different points than clusters.
+    model = KMeans(k=clusters, seed=seed, weightCol="count", solver="row").fit(points)
     assigned = model.transform(profiles.withColumn("features", features))
-    return assigned.select("kpi", "day_count", "cluster_id")
+    return assigned.selectExpr("kpi", "day_count", "prediction AS cluster_id")

@@ -1,9 +1,10 @@
 """Walks over links between KPI names, of any depth.
 
 Every loop runs until nothing changes and stores its state on shared storage after each pass.
-Whether work is left is observed during that write, and hubs are salted in every join.
+Hubs are looked for anew before every join, since a walk makes new ones as it goes.
 """
 
+import itertools
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,19 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.scale import skew
-from countercheck.scale.scratch import materialize, materialize_observed
+from countercheck.scale.scratch import materialize
 
 
 class Edges(NamedTuple):
-    """A stored table of edges (source, target, ...), and how many there are."""
+    """A stored table of edges (source, target, ...), and how many there are at most."""
 
     rows: DataFrame
     size: int
 
     @classmethod
     def store(cls, rows: DataFrame) -> "Edges":
-        stored, seen = materialize_observed(rows, size="count(*)")
-        return cls(stored, seen["size"])
+        stored = materialize(rows)
+        return cls(stored, stored.count())
 
     def load(self, end: str) -> skew.KeyLoad:
         """How the edges are spread over the nodes at one of their ends."""
@@ -50,27 +51,25 @@ def follow_chains(steps: Edges) -> DataFrame:
     """
     under_way = steps.rows.selectExpr("source", "target", "1L AS hops", "false AS arrived")
     finished: list[DataFrame] = []
-    remaining, jump, longest_finished = steps.size, 1, 0
-    # Chains shorter than a jump are finished. A longer one has a tail of every smaller length, so
-    # if the greatest such length does not occur, all that is still under way runs in circles.
-    while remaining and longest_finished == jump - 1:
+    for passes in itertools.count(1):
         onward = reduce(DataFrame.union, finished, under_way).selectExpr(
             "source AS target", "struct(target, hops, arrived) AS onward"
         )
-        load = skew.measure(under_way, ["target"], at_most=remaining)
-        jumps, seen = materialize_observed(
+        load = skew.measure(under_way, ["target"], at_most=steps.size)
+        jumps = materialize(
             skew.lookup(under_way, onward, load).selectExpr(
                 "source",
                 "coalesce(onward.target, target) AS target",
                 "hops + coalesce(onward.hops, 0) AS hops",
                 "coalesce(onward.arrived, true) AS arrived",
-            ),
-            remaining="count_if(NOT arrived)",
-            longest_finished="max(if(arrived, hops, 0))",
+            )
         )
         finished.append(jumps.where("arrived"))
         under_way = jumps.where("NOT arrived")
-        remaining, jump, longest_finished = seen["remaining"], 2 * jump, seen["longest_finished"]
+        # Chains of up to 2^passes - 1 steps are finished now, and any longer one ends in a chain of
+        # just that length. Without one, all that is still under way runs in circles.
+        if finished[-1].where(f"hops = {2**passes - 1}").isEmpty():
+            break
     return reduce(DataFrame.union, finished, under_way).selectExpr(
         "source", "if(arrived, target, NULL) AS target", "if(arrived, hops, NULL) AS hops"
     )
@@ -82,8 +81,8 @@ def fold_trees(edges: Edges) -> FoldedGraph:
     A search on the result visits junctions only: a long chain costs it no passes, and all that
     hangs below a hub counts as one node. Circles that nothing leads into are left out.
     """
-    by_target = edges.rows.groupBy("target")
-    entered = materialize(by_target.agg(F.min("source").alias("source"), F.expr("count(*) AS ways")))
+    ways_in = F.expr("min(source) AS source"), F.expr("count(*) AS ways")
+    entered = materialize(edges.rows.groupBy("target").agg(*ways_in))
     steps_back = entered.where("ways = 1").selectExpr("target AS source", "source AS target")
     chains = follow_chains(Edges(steps_back, edges.size))
     junctions = entered.where("ways > 1").select("target")
@@ -119,13 +118,14 @@ def shortest_paths(starts: DataFrame, edges: Edges, per_origin: bool) -> DataFra
     while True:
         # A known path sorts before an equally good fresh one, so only improvements stay fresh.
         best = offers.groupBy(*group).agg(F.min(F.struct(*offers.columns)).alias("best"))
-        known, seen = materialize_observed(best.select("best.*"), fresh="count_if(fresh)")
-        if not seen["fresh"]:
-            return known.select("origin", "node", "distance")
+        known = materialize(best.select("best.*"))
         frontier = known.where("fresh").selectExpr("distance", "origin", "node AS source")
-        grid = skew.Grid(skew.measure(frontier, ["source"], at_most=seen["fresh"]), exit_load)
+        load = skew.measure(frontier, ["source"])
+        if load.rows == 0:
+            return known.select("origin", "node", "distance")
+        onward = skew.Grid(load, exit_load).join(frontier, edges.rows)
         offers = known.withColumn("fresh", F.lit(False)).unionByName(
-            grid.join(frontier, edges.rows).selectExpr(
+            onward.selectExpr(
                 "distance + length AS distance", "origin", "target AS node", "true AS fresh"
             )
         )
@@ -142,12 +142,12 @@ def connected_components(edges: Edges) -> DataFrame:
     ordered = ("greatest(source, target) AS high", "least(source, target) AS low")
     links = edges.rows.where("source <> target").selectExpr(*ordered)
     while True:
-        hooks = links.dropna().groupBy("high").agg(F.min("low"))
+        hooks = links.groupBy("high").agg(F.min("low"))
         hooked = links.select("high", "low")
         for end in ("high", "low"):
             load = skew.measure(links, [end], at_most=edges.size)
             hooked = skew.lookup(hooked, hooks.toDF(end, f"{end}_hook"), load)
-        links, seen = materialize_observed(
+        links = materialize(
             hooked.selectExpr(
                 "if(low = high_hook, high, high_hook) AS source",
                 "coalesce(low_hook, low) AS target",
@@ -156,8 +156,7 @@ def connected_components(edges: Edges) -> DataFrame:
             .where("source <> target")
             .selectExpr(*ordered, "moved")
             .groupBy("high", "low")
-            .agg(F.max("moved").alias("moved")),
-            moved="count_if(moved)",
+            .agg(F.max("moved").alias("moved"))
         )
-        if not seen["moved"]:
+        if links.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS component")

@@ -74,7 +74,7 @@ HEADERS = {
 
 _MONTH_ENDS = ["2025-01-31", "2025-02-28", "2025-03-31"]
 # What the new system multiplies an old fact by: exact, each band and its edges, and wrong units.
-_FAULTS = [1, 1, 0.99995, 0.9999, 0.9995, 0.999, 0.995, 0.99, 0.97, 0.95, 0.5, 1.02, 100, 0.001, -1]
+_FAULTS = [1] * 6 + [0.99995, 0.9999, 0.9995, 0.999, 0.995, 0.99, 0.97, 0.95, 1.02, 100, 0.001, -1]
 # What one KPI is off by on Saturdays, and makes up on Sundays.
 _BOOKED_LATE = {0: -50, 1: 50}
 _START = datetime.datetime(2025, 2, 15, tzinfo=datetime.UTC)
@@ -88,7 +88,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         for domain in ("sales", "stock")
         for metric in ("net", "gross")
         for market in ("de", "fr")
-        for unit in range(14)
+        for unit in range(16)
     ]
     names += [GAUGE, *ODD_NAMES]
     tables = {
@@ -121,7 +121,7 @@ def _period_end(chance: random.Random, names: list) -> dict[str, list[tuple]]:
         fault = 0.4 if (name or "").startswith("stock.net") else chance.choice(_FAULTS)
         new_name = name and _mostly(chance, name, [None, name.upper(), name[1:], f"{name}xy"], 0.2)
         for date in chance.sample(_MONTH_ENDS, chance.randint(1, 3)):
-            value = chance.choice([2, 100, 10_000, 2_000_000, -500])
+            value = chance.choice([2, 100, 100, 10_000, 2_000_000, -500])
             baseline.append(row(date, name, value))
             if new_name is not None:
                 candidate.append(row(date, new_name, value * fault))
@@ -171,7 +171,7 @@ def _about_names(chance: random.Random, names: list) -> dict[str, list[tuple]]:
     return {
         "report_kpis": [*uses, ("listed.oddities", 1), (names[0], 2), (" ", 2), (None, 2)],
         "kpi_renames": [(n, name(), name(), _some_time(chance)) for n in range(170)],
-        "kpi_lineage": [(name(), name()) for _ in range(260)],
+        "kpi_lineage": [(name(), name()) for _ in range(330)],
         "review_verdicts": [
             (n, name(), chance.choice(verdicts), _some_time(chance)) for n in range(-10, 110)
         ],

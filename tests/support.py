@@ -2,13 +2,14 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from countercheck.scale.skew import MIN_SLICE_ROWS_SETTING
@@ -22,8 +23,26 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-# Makes a few rows behave like a large table: frequent keys are salted and nothing is broadcast.
-AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A new session that salts keys of a few rows, broadcasts nothing and merges no tasks."""
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def run_ahead(request: pytest.FixtureRequest, run: Callable[..., object]) -> dict[tuple, Future]:
+    """Call `run` with the parameters of every selected test that uses the requested fixture.
+
+    Tiny Spark jobs leave most cores idle, so they run side by side. Each test then takes the
+    result, or the error, that belongs to its own parameters.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = {tuple(item.callspec.params.values()) for item in users if item.module is request.module}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, *case) for case in sorted(cases)}
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -49,20 +68,9 @@ def instant(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.UTC)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def read_rows(tables: str, name: str) -> list[tuple]:
+    """A table's rows, read without Spark."""
+    return [tuple(row.values()) for row in pq.read_table(f"{tables}/{name}.parquet").to_pylist()]
 
 
 def run_sql(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
