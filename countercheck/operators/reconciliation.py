@@ -43,6 +43,7 @@ class Reconciliation:
         scope: Sequence[str] = (),
     ):
         self.scope = list(scope)
+        self._inputs = {"baseline": baseline, "candidate": candidate, "report_kpis": report_kpis}
         name = [*scope, "kpi"]
         baseline = baseline.select(*scope, "kpi_date", "kpi", "fact1")
         candidate = candidate.select(*scope, "kpi_date", "kpi", "fact2")
@@ -133,9 +134,9 @@ class Reconciliation:
         return self.ledger().withColumn("weight", F.lit(1))
 
     def create_views(self, prefix: str = "") -> None:
-        """Register the results as temporary views, for questions asked in SQL."""
+        """Register the inputs and results as temporary views, for questions asked in SQL."""
         views = {
-            "listed_kpis": self._listed.drop("listed"),
+            **self._inputs,
             "critical_baseline": self.classified(rules.CRITICAL).drop("status"),
             "optional_baseline": self.classified(rules.OPTIONAL).drop("status"),
             "present": self.present(),
@@ -147,7 +148,8 @@ class Reconciliation:
     def _baseline_entries(self) -> DataFrame:
         """The distinct baseline rows with status and `absent`, from the candidate's names alone."""
         grid = skew.Grid.one_sided(self._grid.left_load)
-        delivered = grid.everywhere(distinct_names(self._candidate, "delivered", self.scope))
+        names = distinct_names(self._inputs["candidate"], "delivered", self.scope)
+        delivered = grid.everywhere(names)
         rows = _old_side(self._baseline, self._listed, grid).join(delivered, grid.cell, "left")
         return self._with_absence(rows).withColumn("counted", F.lit(True))
 
@@ -157,9 +159,10 @@ class Reconciliation:
         in_cell = Window.partitionBy(*cell).orderBy("fact2", "kpi_date")
         old = _old_side(self._baseline, self._listed, self._grid)
         new = _new_side(self._candidate, self._listed, self._grid)
-        joined = pair_up(old, new.withColumn("partner_no", F.row_number().over(in_cell)), cell, "left")
+        numbered = new.withColumn("partner_no", F.row_number().over(in_cell))
+        joined = pair_up(old, numbered, cell, "left")
         flags = {
-            "counted": F.expr("NOT delivered <=> true OR partner_no = 1"),
+            "counted": F.expr("delivered IS NULL OR partner_no = 1"),
             "band": F.expr("if(delivered AND makes_pairs, band, NULL)"),
         }
         return self._with_absence(joined.withColumns(flags).where("counted OR makes_pairs"))
@@ -259,10 +262,10 @@ def _distinct_with_status(
     sort puts repeats next to each other, and the joins that follow reuse its order.
     """
     by_date = Window.partitionBy(*grid.cell, fact).orderBy("kpi_date")
-    neighbours = {"place": F.row_number().over(by_date), "previous": F.lag("kpi_date").over(by_date)}
+    place, previous = F.row_number().over(by_date), F.lag("kpi_date").over(by_date)
     return (
         salted.repartition(*grid.cell)
-        .withColumns(neighbours)
+        .withColumns({"place": place, "previous": previous})
         .where("place = 1 OR previous IS DISTINCT FROM kpi_date")
         .join(grid.everywhere(listed), grid.cell, "left")
         .withColumn("status", facts.status("listed"))

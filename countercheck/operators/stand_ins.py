@@ -82,7 +82,7 @@ def _suspects(old: Column, thresholds: Sequence[float]) -> Column:
         old - F.sign(old) * F.least(F.abs(old) * (edge / 100), F.lit(_LARGEST / 100))
         for edge in rules.BAND_EDGES.values()
     ]
-    # A difference rounds to more than a limit from halfway to the next double on.
+    # A computed difference exceeds a limit from halfway to the next double on.
     places += [old - limit - (math.nextafter(limit, math.inf) - limit) / 2 for limit in thresholds]
 
     def doubles_around(place: Column) -> Column:

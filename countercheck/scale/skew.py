@@ -26,8 +26,9 @@ DEFAULT_MIN_SLICE_ROWS = 40_000
 # In a many-to-many join each row turns into several, so its slices may be this much smaller.
 _FAN_OUT = 20
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 8192
+_MAX_SLICES = 32_768
 _BUCKETS_PER_SLICE = 16
+_MAX_BUCKETS = 131_072
 # A bucket that is not among the heaviest 256 holds less than 1/256 of the rows.
 _MAX_HOT_BUCKETS = 256
 
@@ -110,7 +111,7 @@ def measure_all(*tables: KeyedTable, many_to_many: bool = False) -> list[KeyLoad
     spark = tables[0][0].sparkSession
     min_slice_rows = math.ceil(_min_slice_rows(spark) / (_FAN_OUT if many_to_many else 1))
     all_slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    buckets = all_slices * _BUCKETS_PER_SLICE
+    buckets = min(all_slices * _BUCKETS_PER_SLICE, _MAX_BUCKETS)
 
     sizes = [Counter() for _ in tables]
     null_key_rows = Counter()
@@ -170,7 +171,7 @@ class Grid:
         return replace(self.left_load, slices={b: n for b, n in left.items() if b in right})
 
     def result_load(self) -> KeyLoad:
-        """Salting for a further join of the result, in which the hot keys of either side are hot."""
+        """Salting for a further join of the result, where the hot keys of both sides are hot."""
         slices = Counter(self.left_load.slices) | Counter(self.right_load.slices)
         return KeyLoad(self.left_load.keys, buckets=self.left_load.buckets, slices=dict(slices))
 

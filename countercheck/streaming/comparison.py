@@ -17,6 +17,7 @@ from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 from countercheck.sinks.partitioned import PartitionedTable
 from countercheck.streaming.io import Destination, Inbox, RunningJob
+from countercheck.streaming.repeats import first_arrivals, thin_out
 
 _ALERT_SCHEMA = (
     "kpi_date string, kpi string, fact1 string, fact2 string, deviation double, difference double,"
@@ -66,7 +67,8 @@ def band_counts(
     grid = skew.Grid(*names)
     listed = materialize(distinct_names(report_kpis, "listed"))
     old = materialize(dated_side(copies.without_hot_copies(rows), listed, grid.left_load))
-    new = dated_side(candidate.stream().select(*DATED_KEY, "fact2"), listed, grid.right_load)
+    arriving = thin_out(candidate.stream().select(*DATED_KEY, "fact2"))
+    new = dated_side(arriving, listed, grid.right_load)
     pairs = pair_up(grid.left(old), grid.right(new), grid.cell)
     counts = pairs.groupBy("status", "band").agg(F.expr("count(*) AS pair_count"))
     return destination.publish(counts)
@@ -81,7 +83,8 @@ def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destinat
 
     arrived = dated(baseline.so_far(), "fact1"), dated(candidate.so_far(), "fact2")
     matched = _lasting_grid(*arrived, destination).join(
-        dated(baseline.stream(), "fact1").distinct(), dated(candidate.stream(), "fact2").distinct()
+        first_arrivals(dated(baseline.stream(), "fact1")),
+        first_arrivals(dated(candidate.stream(), "fact2")),
     )
     differing = with_measures(with_numbers(matched).where("old <> new"))
     return destination.append(

@@ -85,6 +85,7 @@ class Destination:
         """After each batch, swap in `complete` of a streaming aggregate as the whole table.
 
         The table has a single partition, so the old content stays readable until the new is ready.
+        `complete` must read all its rows exactly once, since that is what saves the state.
         """
         spark = totals.sparkSession
 
@@ -99,10 +100,7 @@ class Destination:
             table.replace_partitions(initial)
 
         def swap_in(batch: DataFrame, _batch_id: int) -> None:
-            # State is saved only as the batch is read, and `complete` might not need all of it.
-            batch.persist().count()
             table.replace_partitions(snapshot(batch))
-            batch.unpersist()
 
         writer = totals.writeStream.outputMode("complete").foreachBatch(swap_in)
         return RunningJob(self.start(spark, writer), lambda: table.read().drop("snapshot"))

@@ -7,6 +7,7 @@ from countercheck.functions import days
 from countercheck.operators.frames import distinct_names, stack
 from countercheck.scale.scratch import materialize
 from countercheck.streaming.io import Destination, Inbox, RunningJob
+from countercheck.streaming.repeats import first_arrivals
 
 
 def delivery_tracker(
@@ -14,36 +15,45 @@ def delivery_tracker(
 ) -> RunningJob:
     """Keep a row per critical baseline KPI: is it `delivered`, for how many dates, and when.
 
-    Each date is counted when it is first seen, so a KPI's state is three values, not a set.
+    The days seen are kept as bits, 64 to a row of state, and any other date text has a row of its
+    own. So the state stays small, and a busy KPI's rows are combined before the shuffle.
     """
     listed = distinct_names(report_kpis, "listed")
-    tracked = materialize(baseline.select("kpi").distinct().join(listed, "kpi", "left_semi"))
-    rows = candidate.stream().where("kpi IS NOT NULL")
+    tracked = materialize(distinct_names(baseline, "tracked").join(listed, "kpi", "left_semi"))
     deliveries = (
-        stack(rows.select("kpi", "kpi_date").distinct(), rows.select("kpi", "loaded_at"))
-        .groupBy("kpi")
+        candidate.stream()
+        .where("kpi IS NOT NULL")
+        .withColumn("day", F.unix_date(days.valid_day("kpi_date")))
+        .withColumn("bit", F.expr("if(kpi_date IS NULL, 0L, 1L << coalesce(day & 63, 0))"))
+        .groupBy("kpi", F.expr("day >> 6 AS span"), F.expr("nvl2(day, NULL, kpi_date) AS odd_date"))
         .agg(
-            F.expr("count(kpi_date) AS date_count"),
+            F.expr("bit_or(bit) AS seen"),
             F.expr("min(loaded_at) AS first_loaded_at"),
             F.expr("max(loaded_at) AS last_loaded_at"),
         )
     )
 
-    def with_undelivered(delivered: DataFrame) -> DataFrame:
-        return tracked.join(delivered, "kpi", "left").selectExpr(
-            "kpi",
-            "date_count IS NOT NULL AS delivered",
-            "coalesce(date_count, 0) AS date_count",
-            "first_loaded_at",
-            "last_loaded_at",
+    def per_tracked_kpi(delivered: DataFrame) -> DataFrame:
+        return (
+            stack(tracked, delivered)
+            .groupBy("kpi")
+            .agg(
+                F.expr("count(seen) > 0 AS delivered"),
+                F.expr("coalesce(sum(bit_count(seen)), 0) AS date_count"),
+                F.expr("min(first_loaded_at) AS first_loaded_at"),
+                F.expr("max(last_loaded_at) AS last_loaded_at"),
+                F.expr("bool_or(tracked) AS tracked"),
+            )
+            .where("tracked")
+            .drop("tracked")
         )
 
-    return destination.publish(deliveries, with_undelivered)
+    return destination.publish(deliveries, per_tracked_kpi)
 
 
 def load_lateness(candidate: Inbox, destination: Destination, grace_days: int = 1) -> RunningJob:
     """Count distinct rows per UTC hour of loading, and those over `grace_days` after their date."""
-    rows = candidate.stream().where("loaded_at IS NOT NULL").distinct()
+    rows = first_arrivals(candidate.stream().where("loaded_at IS NOT NULL"))
     delays = rows.select(
         F.window("loaded_at", "1 hour").start.alias("hour_start"),
         F.datediff(days.utc_day("loaded_at"), days.valid_day("kpi_date")).alias("delay"),

@@ -46,8 +46,7 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     for name in ("kpi_candidate", "daily_candidate"):
         nameless[name].append(("2025-02-28", None, "1"))
     made_up = {"messy": messy_tables(), "nameless": nameless, "empty": {}}
-    return {
-        "small": f"{os.environ['TEST_DATA_DIR']}/sf0.001",
-        "medium": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
-        **{name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in made_up.items()},
+    given = os.environ["TEST_DATA_DIR"]
+    return {"small": f"{given}/sf0.001", "medium": f"{given}/sf0.01"} | {
+        name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in made_up.items()
     }

@@ -118,10 +118,11 @@ def _period_end(chance: random.Random, names: list) -> dict[str, list[tuple]]:
 
     baseline, candidate = [], []
     for name in names:
-        fault = 0.4 if (name or "").startswith("stock.net") else chance.choice(_FAULTS)
+        in_red_segment = (name or "").startswith("stock.net")
+        fault = 0.4 if in_red_segment else chance.choice(_FAULTS)
         new_name = name and _mostly(chance, name, [None, name.upper(), name[1:], f"{name}xy"], 0.2)
         for date in chance.sample(_MONTH_ENDS, chance.randint(1, 3)):
-            value = chance.choice([2, 100, 100, 10_000, 2_000_000, -500])
+            value = 500 if in_red_segment else chance.choice([2, 100, 10_000, 2_000_000, -500])
             baseline.append(row(date, name, value))
             if new_name is not None:
                 candidate.append(row(date, new_name, value * fault))

@@ -39,8 +39,9 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable[..., object]) -> dic
     Tiny Spark jobs leave most cores idle, so they run side by side. Each test then takes the
     result, or the error, that belongs to its own parameters.
     """
-    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    cases = {tuple(item.callspec.params.values()) for item in users if item.module is request.module}
+    selected = (item for item in request.session.items if item.module is request.module)
+    users = (item for item in selected if request.fixturename in item.fixturenames)
+    cases = {tuple(item.callspec.params.values()) for item in users}
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {case: pool.submit(run, *case) for case in sorted(cases)}
 

@@ -17,7 +17,8 @@ def read(spark, tmp_path):
 
 
 def test_values_stay_unchanged_text_and_ragged_lines_are_kept(read):
-    rows = read('date,kpi,1dotFact\r\n01/02," a, \\"b\\" ",007.50\r\n\r\nshort\r\n,k,"",surplus\r\n')
+    lines = ["date,kpi,1dotFact", '01/02," a, \\"b\\" ",007.50', "", "short", ',k,"",surplus']
+    rows = read("\r\n".join(lines))
     assert_rows(rows, [("01/02", ' a, "b" ', "007.50"), ("short", None, None), (None, "k", None)])
 
 

@@ -17,8 +17,9 @@ from tests.support import assert_rows, frame, instant, run_sql
 
 def test_held_out_defects_outscore_accepted_kpis(spark, folders):
     latest = """SELECT kpi, verdict, review_id % 5 = 0 FROM review_verdicts
-                WHERE verdict IN ('defect', 'accepted') QUALIFY
-                row_number() OVER (PARTITION BY kpi ORDER BY reviewed_at DESC, review_id DESC) = 1"""
+                WHERE verdict IN ('defect', 'accepted')
+                QUALIFY row_number() OVER (
+                    PARTITION BY kpi ORDER BY reviewed_at DESC, review_id DESC) = 1"""
     labels = {kpi: (verdict, out) for kpi, verdict, out in run_sql(latest, folders["medium"])[1]}
     held_out = {"defect": [], "accepted": []}
     for kpi, usage, score in fitted.defect_classifier(spark, folders["medium"]).collect():

@@ -52,11 +52,11 @@ def test_errors_count_anywhere_in_a_very_long_name(spark):
 def test_each_lost_kpi_gets_its_best_explanation(spark):
     old = ["margin", "net_sales", "refunds", "visits", "kept", None]
     new = ["profit", "margins", "Net Sales", "refnds", "rfnds", "kept", None]
-    renames = [(1, "margin", "gain"), (2, "gain", "profit"), (3, "visits", "x"), (4, "kept", "rfnds")]
+    renames = {"margin": "gain", "gain": "profit", "visits": "dropped", "kept": "rfnds"}
     explained = name_matching.explain_losses(
         frame(spark, "kpi_baseline", [("d", name) for name in old]),
         frame(spark, "kpi_candidate", [("d", name) for name in new]),
-        frame(spark, "kpi_renames", renames),
+        frame(spark, "kpi_renames", [(n, *names) for n, names in enumerate(renames.items())]),
     )
     assert_rows(
         explained,

@@ -67,8 +67,9 @@ def test_a_restart_repeats_only_what_is_unfinished(spark, tmp_path):
 
     write_results(spark, not_again, second)
     assert set((tmp_path / "critical_present").iterdir()) == finished
-    filled = ["critical_absent", "critical_present", "critical_dev_greaterthan_5", "optional_present"]
-    counts = dict.fromkeys(rules.RESULT_FOLDERS, 0) | dict.fromkeys(filled, 1)
+    counts = dict.fromkeys(rules.RESULT_FOLDERS, 0)
+    counts |= {"critical_absent": 1, "critical_present": 1, "optional_present": 1}
+    counts |= {"critical_dev_greaterthan_5": 1}
     assert_rows(results.record_counts(), counts.items())
 
 

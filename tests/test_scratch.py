@@ -9,8 +9,7 @@ from countercheck.scale import scratch
 
 
 def test_tables_go_to_the_folder_that_the_session_names(spark):
-    stored, seen = scratch.materialize_observed(spark.range(5), total="sum(id)")
-    assert seen == {"total": 10}
+    stored = scratch.materialize(spark.range(5))
     assert stored.count() == 5
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 

@@ -83,7 +83,8 @@ def test_hot_copies_are_thinned_out_before_they_are_salted(spark):
 
 def test_the_whole_comparison_shuffles_each_fact_table_once(large, capsys):
     def table(name: str, fact: str):
-        return large.range(9000).selectExpr("'d' AS kpi_date", f"{name} AS kpi", f"string(id) {fact}")
+        columns = "'d' AS kpi_date", f"{name} AS kpi", f"string(id) AS {fact}"
+        return large.range(9000).selectExpr(*columns)
 
     baseline = table("if(id % 3 = 0, '0', string(id))", "fact1")
     candidate = table("string(id)", "fact2")
