@@ -42,8 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _reconcile(options: argparse.Namespace) -> None:
     """Compare three CSV exports, write the ten result folders, show summary and red lists."""
-    run = reconcile.Run(options.output, options.ignore, options.single_file, options.run_id)
-    outcome = reconcile.reconcile_exports(get_session(), _exports(options), run)
+    spark, exports = get_session(), _exports(options)
+    run_id = exports.fingerprint(spark) if options.restartable else None
+    run = reconcile.Run(options.output, options.ignore, options.single_file, run_id)
+    outcome = reconcile.reconcile_exports(spark, exports, run)
     _show("Summary", outcome.summary.orderBy("status"))
     worst = materialize(attention.preview(outcome.red_lists, options.show))
     for folder, (status, section) in rules.RESULT_FOLDERS.items():
@@ -135,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     add("output", help="folder for the ten result folders")
     add("--ignore", type=float, default=rules.DEFAULT_IGNORE, help="largest shortfall not listed")
     add("--single-file", action="store_true", help="write one CSV file per folder")
-    add("--run-id", help="a name for this state of the inputs, which makes the run restartable")
+    add("--restartable", action="store_true", help="keep and reuse work on unchanged inputs")
     add("--show", type=int, default=attention.PREVIEW_ROWS, help="rows shown per red list")
 
     add = command("absent-check", _absent_check)

@@ -13,16 +13,19 @@ _log = logging.getLogger(__name__)
 def validate_feeds(export_lines: DataFrame, output: str) -> DataFrame:
     """Return a verdict per file. Short, long and nameless lines go to `output/quarantine`."""
     files = FeedFiles(export_lines)
-    feeds.flawed_lines(files).write.mode("overwrite").parquet(f"{output}/quarantine")
-    return feeds.validate(files)
+    return feeds.validate(files, _set_aside(feeds.flawed_lines(files), f"{output}/quarantine"))
 
 
 def reconcile_feeds(export_lines: DataFrame, output: str) -> DataFrame:
     """Return each complete feed's summary. What stops the others goes to `output/skipped_feeds`."""
     files = FeedFiles(export_lines)
     skipped = f"{output}/skipped_feeds"
-    unusable = feeds.unusable_files(files)
-    unusable.write.mode("overwrite").parquet(skipped)
-    if not export_lines.sparkSession.read.schema(unusable.schema).parquet(skipped).isEmpty():
+    if not _set_aside(feeds.unusable_files(files), skipped).isEmpty():
         _log.warning("Some feeds lack a file or a needed column; they are listed in %s", skipped)
     return feeds.reconcile_feeds(files)
+
+
+def _set_aside(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with `rows`, and read it back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -38,6 +38,13 @@ class Exports:
 
         return Reconciliation(*side_by_side(spark, read, ("baseline", "candidate", "reports")))
 
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A `run_id` that changes with the name, size or time of any file. No content is read."""
+        digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+        paths = self.baseline, self.candidate, self.reports
+        listings = (spark.read.format("binaryFile").load(path) for path in paths)
+        return "-".join(listing.selectExpr(digest).first()[0] or "" for listing in listings)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -95,6 +102,7 @@ def write_results(
 def absent_check(reconciliation: Reconciliation, limit: int = ABSENT_CHECK_ROWS) -> DataFrame:
     """The first critical rows whose KPI is absent, each with the number of all `critical_rows`."""
     row = ["kpi_date", "kpi", "fact1"]
-    critical = reconciliation.classified(rules.CRITICAL)
+    # No critical row is nameless. Saying so lets the count share its shuffle with the absent rows.
+    critical = reconciliation.classified(rules.CRITICAL).where("kpi IS NOT NULL")
     first = reconciliation.absent(rules.CRITICAL).select(row).orderBy(row).limit(limit)
     return first.withColumn("critical_rows", critical.selectExpr("count(*)").scalar())

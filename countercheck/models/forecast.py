@@ -5,11 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countercheck.operators.daily import by_day
+from countercheck.operators.daily import by_day, daily_values
 
 
 def forecast_baseline(
-    values: DataFrame,
+    baseline: DataFrame,
+    candidate: DataFrame,
     cutover: datetime.date,
     horizon_days: int = 7,
     min_days: int = 28,
@@ -20,10 +21,12 @@ def forecast_baseline(
     A KPI's model is a level per weekday plus one linear trend, fitted by least squares to the old
     values before `cutover`. A value's weight halves with every `half_life` values that follow it.
     The fit has a closed form in sums per weekday, so all KPIs are fitted by ordinary aggregation.
-    A weekday without history takes the mean level. `values` is `daily.daily_values`.
+    A weekday without history takes the mean level.
     """
-    timed = values.withColumn("t", F.datediff("kpi_day", F.lit(cutover)))
-    models = _fit(timed.where("t < 0 AND old IS NOT NULL"), half_life)
+    since_cutover = F.datediff("kpi_day", F.lit(cutover))
+    old_values = daily_values(baseline, candidate.limit(0)).withColumn("t", since_cutover)
+    new_values = daily_values(baseline.limit(0), candidate)
+    models = _fit(old_values.where("t < 0 AND old IS NOT NULL"), half_life)
     ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))
     expected = "unit * (coalesce(try_element_at(levels, t % 7), mean_level) + slope * t)"
     forecasts = (
@@ -32,7 +35,7 @@ def forecast_baseline(
         .withColumn("kpi_day", F.date_add(F.lit(cutover), "t"))
         .selectExpr("kpi", "kpi_day", f"{expected} AS expected")
     )
-    delivered = timed.where(F.col("t").between(0, horizon_days - 1))
+    delivered = new_values.where(since_cutover.between(0, horizon_days - 1))
     return forecasts.join(
         delivered.selectExpr("kpi", "kpi_day", "new AS candidate_value"), ["kpi", "kpi_day"], "left"
     )

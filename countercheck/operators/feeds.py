@@ -18,20 +18,19 @@ def _expected_files(files: FeedFiles) -> DataFrame:
     return files.feed_ids.select("feed_id", kinds)
 
 
-def validate(files: FeedFiles) -> DataFrame:
+def validate(files: FeedFiles, flawed: DataFrame) -> DataFrame:
     """A verdict and line counts for each of the three files that every feed should have.
 
-    Nameless lines weigh more than ragged ones: a single one in a candidate hides all absent KPIs.
+    `flawed` holds their `flawed_lines`. Nameless lines weigh more than ragged ones: a single one in
+    a candidate hides all absent KPIs.
     """
-    flags = (f"{test} AS is_{flaw}" for flaw, test in _FLAWS.items())
-    lines = files.lines.selectExpr(*FILE, *flags)
     counts = (
-        stack(lines, files.headers.select(*FILE, "usable"), _expected_files(files))
+        stack(flawed, files.headers, _expected_files(files))
         .groupBy(*FILE)
         .agg(
-            F.max("usable").alias("usable"),
-            F.expr("count(is_nameless) AS data_lines"),
-            *(F.expr(f"count_if(is_{flaw}) AS {flaw}_lines") for flaw in _FLAWS),
+            F.expr("max(usable) AS usable"),
+            F.expr("coalesce(max(data_lines), 0) AS data_lines"),
+            *(F.expr(f"count_if(reason = '{flaw}') AS {flaw}_lines") for flaw in _FLAWS),
         )
     )
     verdict = """CASE WHEN usable IS NULL THEN 'missing'

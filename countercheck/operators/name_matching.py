@@ -59,8 +59,9 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     Texts travel as hashes. A collision only adds a suspect, which the final check turns away.
     """
     unmatched = materialize(unmatched.withColumn("name_id", F.xxhash64("kpi")))
-    forked = materialize(unmatched.join(_forks(unmatched), "name_id"))
-    remainders = _remainders(_spread(forked, "name_id"))
+    forked = unmatched.join(_forks(unmatched), "name_id")
+    # Unless they are stored, Spark takes the remainders to be as few as the names, and broadcasts.
+    remainders = materialize(_remainders(_spread(forked, "name_id")))
     lost = remainders.where("lost").selectExpr("remainder", "name_id AS lost_id")
     new = remainders.where("NOT lost").selectExpr("remainder", "name_id AS new_id")
     suspects = skew.Grid.measure(lost, new, ["remainder"]).join(lost, new)

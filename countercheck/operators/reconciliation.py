@@ -9,6 +9,7 @@ The rules, which everything built on pairs shares:
 * Absence is SQL's `NOT IN`: a nameless candidate row could be any KPI, so then nothing is absent.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,8 @@ from countercheck.operators.frames import distinct_names, stack, with_measures
 from countercheck.operators.stand_ins import stand_in_pairs
 from countercheck.scale import skew
 
+_log = logging.getLogger(__name__)
+
 # The status whose pairs carry the dates of the table with this fact column.
 _DATES_FOR = {"fact1": rules.CRITICAL, "fact2": rules.OPTIONAL}
 
@@ -180,6 +183,8 @@ class Reconciliation:
             sized = skew.lookup(rows, sizes, skew.measure(self._baseline, self.scope))
         else:
             load = self._grid.right_load
+            if load.null_key_rows:
+                _log.warning("%d nameless candidate rows hide all absent KPIs", load.null_key_rows)
             sizes = {"new_rows": F.lit(load.rows), "nameless_rows": F.lit(load.null_key_rows)}
             sized = rows.withColumns(sizes)
         lacking = "nameless_rows = 0 AND kpi IS NOT NULL AND delivered IS NULL"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countercheck.models import bridging, defects, forecast, patterns
 from countercheck.plans.inputs import parallel_run, period_end_tables
 from countercheck.plans.sql_terms import DAILY
-from countercheck.sources.tables import read_table
+from countercheck.sources.tables import DAILY_FACTS, read_table, read_tables
 
 CUTOVER = datetime.date(2025, 3, 25)
 
@@ -44,4 +44,4 @@ def post_cutover_forecast(
     spark: SparkSession, tables: str, cutover: datetime.date = CUTOVER
 ) -> DataFrame:
     """What the old system would have reported in the week after its switch-off."""
-    return forecast.forecast_baseline(parallel_run(spark, tables), cutover)
+    return forecast.forecast_baseline(*read_tables(spark, tables, *DAILY_FACTS), cutover)

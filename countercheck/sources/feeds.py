@@ -36,18 +36,20 @@ def _title(column: str) -> Column:
 class FeedFiles:
     """The files in `export_lines` (feed_id, export_kind, line_no, line_text).
 
-    `headers` has a row per file, with its `width` in fields and whether it is `usable`, that is,
-    has all columns that its kind needs. `lines` has a row per line after a header, with these two
-    columns, its own `field_count`, and its `kpi_date`, `kpi` and `fact` as text.
+    `headers` has a row per file, with its `width` in fields, its number of `data_lines`, and
+    whether it is `usable`, that is, has all columns that its kind needs. `lines` has a row per line
+    after a header, with `width`, `usable`, its own `field_count`, and its `kpi_date`, `kpi` and
+    `fact` as text.
     """
 
     def __init__(self, export_lines: DataFrame):
-        self.feed_ids = export_lines.select("feed_id").distinct()
-        known = export_lines.where(F.col("export_kind").isin(list(rules.EXPORT_HEADERS)))
-        filled = known.where("trim(line_text) <> ''")
-        self.headers = materialize(_headers(filled))
+        readable = F.col("export_kind").isin(*rules.EXPORT_HEADERS) & (F.trim("line_text") != "")
+        files = materialize(_headers(export_lines, readable))
+        self.feed_ids = files.select("feed_id").distinct()
+        self.headers = files.where("header_no IS NOT NULL")
+        load = skew.measure(export_lines, FILE)
         self.lines = (
-            skew.lookup(filled, self.headers, skew.measure(known, FILE), "inner")
+            skew.lookup(export_lines.where(readable), self.headers, load, "inner")
             .where("line_no > header_no")
             .withColumn("fields", split_fields("line_text"))
             .select(
@@ -70,9 +72,13 @@ def rows_of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("export_kind") == kind).select("feed_id", *columns)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    first = lines.groupBy(*FILE).agg(
-        F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS header")
+def _headers(lines: DataFrame, readable: Column) -> DataFrame:
+    """A row for every file; its `header_no` is null if none of its lines is `readable`."""
+    numbered = lines.withColumn("line_no", F.when(readable, F.col("line_no")))
+    first = numbered.groupBy(*FILE).agg(
+        F.expr("min(line_no) AS header_no"),
+        F.expr("min_by(line_text, line_no) AS header"),
+        F.expr("count(line_no) - 1 AS data_lines"),
     )
     lowered = first.withColumn("header", ascii_lower("header"))
     titled = lowered.withColumn("titles", split_fields("header"))
@@ -81,6 +87,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     return titled.withColumns(positions).selectExpr(
         *FILE,
         "header_no",
+        "data_lines",
         "size(titles) AS width",
         f"least({', '.join(positions)}) > 0 AS usable",
         *(f"int(nullif({name}, 0)) AS {name}" for name in positions),

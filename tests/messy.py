@@ -73,6 +73,7 @@ HEADERS = {
 }
 
 _MONTH_ENDS = ["2025-01-31", "2025-02-28", "2025-03-31"]
+_VALUES = [2, 100, 10_000, 2_000_000, -500]
 # What the new system multiplies an old fact by: exact, each band and its edges, and wrong units.
 _FAULTS = [1] * 6 + [0.99995, 0.9999, 0.9995, 0.999, 0.995, 0.99, 0.97, 0.95, 1.02, 100, 0.001, -1]
 # What one KPI is off by on Saturdays, and makes up on Sundays.
@@ -120,9 +121,10 @@ def _period_end(chance: random.Random, names: list) -> dict[str, list[tuple]]:
     for name in names:
         in_red_segment = (name or "").startswith("stock.net")
         fault = 0.4 if in_red_segment else chance.choice(_FAULTS)
+        usual_value = 500 if in_red_segment else chance.choice(_VALUES)
         new_name = name and _mostly(chance, name, [None, name.upper(), name[1:], f"{name}xy"], 0.2)
         for date in chance.sample(_MONTH_ENDS, chance.randint(1, 3)):
-            value = 500 if in_red_segment else chance.choice([2, 100, 10_000, 2_000_000, -500])
+            value = _mostly(chance, usual_value, _VALUES, 0.2)
             baseline.append(row(date, name, value))
             if new_name is not None:
                 candidate.append(row(date, new_name, value * fault))

@@ -35,6 +35,17 @@ def test_reconcile_writes_the_folders_and_shows_summary_and_red_lists(exports, t
     assert "small" not in shown
 
 
+def test_a_restartable_run_notices_changed_inputs(exports, tmp_path, capsys):
+    def stored_files() -> set:
+        assert main(["reconcile", *exports, str(tmp_path / "out"), "--restartable"]) == 0
+        return set(tmp_path.glob("out/**/part-*"))
+
+    assert stored_files() == stored_files()
+    (tmp_path / "new.txt").write_text("date,kpi,2dotFact\nd,big,1\n")
+    stored_files()
+    assert "d\tbig\t1000\t1\t99.9" in capsys.readouterr().out
+
+
 def test_the_absent_check_shows_whole_values_and_writes_nothing(exports, tmp_path, capsys):
     assert main(["absent-check", *exports]) == 0
     assert f"d\t{LONG_NAME}\t1\t3" in capsys.readouterr().out

@@ -9,7 +9,6 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from countercheck.models import defects, forecast, patterns
-from countercheck.operators.daily import daily_values
 from countercheck.plans import fitted
 from countercheck.plans.sql_terms import DAILY
 from tests.support import assert_rows, frame, instant, run_sql
@@ -112,9 +111,10 @@ def test_a_forecast_continues_trend_and_week_and_ignores_later_values(spark):
     history = [(str(day(n)), "long", str(value(n))) for n in range(-40, 0) if n % 11]
     history += [(str(day(n)), "short", "1") for n in range(-27, 7)]
     history += [(str(day(n)), "long", "1e9") for n in range(7)]
-    values = daily_values(
+    forecasts = forecast.forecast_baseline(
         frame(spark, "daily_baseline", history),
         frame(spark, "daily_candidate", [(str(day(2)), "long", "7")]),
+        fitted.CUTOVER,
     )
     expected = [("long", day(n), value(n), 7.0 if n == 2 else None) for n in range(7)]
-    assert_rows(forecast.forecast_baseline(values, fitted.CUTOVER), expected)
+    assert_rows(forecasts, expected)

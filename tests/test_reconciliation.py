@@ -90,10 +90,11 @@ def test_summary_counts_rows_and_leaves_undetermined_pairs_out_of_every_share(re
     )
 
 
-def test_a_nameless_candidate_row_hides_all_absence(spark):
+def test_a_nameless_candidate_row_hides_all_absence_with_a_warning(spark, caplog):
     hidden = reconcile(spark, candidate=[*CANDIDATE, ("01-01", None, "1")])
     assert hidden.absent().isEmpty()
     assert hidden.ledger().where("absent").isEmpty()
+    assert "1 nameless candidate rows" in caplog.text
 
 
 def test_with_an_empty_candidate_even_nameless_rows_are_absent_and_shares_are_nan(spark):
