@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countercheck.functions import days
 from countercheck.operators import daily
-from countercheck.scale.skew import shuffle_partitions
+from countercheck.scale import skew
 from countercheck.sinks.partitioned import PartitionedTable
 
 _COUNTS = daily.SCORECARD_COUNTS
@@ -53,4 +53,4 @@ class Scorecard:
 def _count(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame) -> DataFrame:
     """The rows are few but the folders many, so they are spread for writing by day, not by size."""
     counts = daily.scorecard(daily.daily_values(baseline, candidate), report_kpis)
-    return counts.repartition(shuffle_partitions(counts.sparkSession), "kpi_day")
+    return skew.spread(counts, "kpi_day")

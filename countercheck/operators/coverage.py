@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from countercheck.functions import facts
 from countercheck.operators.frames import both_systems, stack
+from countercheck.scale import skew
 
 _COPIES_PER_BLOCK = 4096
 _MAX_SHARES = 8192
@@ -74,8 +75,8 @@ def listed_in_baseline(baseline: DataFrame, report_kpis: DataFrame) -> DataFrame
         .where("copies > 0")
     )
     blocks_needed = f"(copies - 1) DIV {_COPIES_PER_BLOCK} + 1"
-    shares = _divide(totals, f"least({blocks_needed}, {_MAX_SHARES})").repartition("kpi", "part")
-    blocks = _divide(shares, blocks_needed)
+    shares = _divide(totals, f"least({blocks_needed}, {_MAX_SHARES})")
+    blocks = _divide(skew.spread(shares, "kpi", "part"), blocks_needed)
     return blocks.selectExpr("explode(array_repeat(kpi, int(copies))) AS kpi")
 
 

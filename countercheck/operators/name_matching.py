@@ -61,7 +61,7 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     unmatched = materialize(unmatched.withColumn("name_id", F.xxhash64("kpi")))
     forked = unmatched.join(_forks(unmatched), "name_id")
     # Unless they are stored, Spark takes the remainders to be as few as the names, and broadcasts.
-    remainders = materialize(_remainders(_spread(forked, "name_id")))
+    remainders = materialize(_remainders(skew.spread(forked, "name_id")))
     lost = remainders.where("lost").selectExpr("remainder", "name_id AS lost_id")
     new = remainders.where("NOT lost").selectExpr("remainder", "name_id AS new_id")
     suspects = skew.Grid.measure(lost, new, ["remainder"]).join(lost, new)
@@ -110,11 +110,6 @@ def explain_losses(baseline: DataFrame, candidate: DataFrame, renames: DataFrame
     )
 
 
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Rows that are about to grow into many go to all tasks, however few bytes they take now."""
-    return rows.repartition(skew.shuffle_partitions(rows.sparkSession), *by)
-
-
 def _stems(unmatched: DataFrame) -> DataFrame:
     """Every prefix (`is_head`) and suffix of every name: its `size`, hash and `next` character."""
     blocks = (
@@ -126,7 +121,7 @@ def _stems(unmatched: DataFrame) -> DataFrame:
     )
     offsets = f"explode(sequence(0, least(length(block), {_BLOCK_CHARS - 1}))) AS offset"
     return (
-        _spread(blocks, "name_id", "start")
+        skew.spread(blocks, "name_id", "start")
         .selectExpr("*", offsets)
         .selectExpr(
             "name_id",

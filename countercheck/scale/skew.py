@@ -25,10 +25,10 @@ DEFAULT_MIN_SLICE_ROWS = 40_000
 
 # In a many-to-many join each row turns into several, so its slices may be this much smaller.
 _FAN_OUT = 20
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 32_768
-_BUCKETS_PER_SLICE = 16
+_BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 131_072
+# A bucket is hot beyond this many times its even share of the rows, and cut into slices that large.
+_SHARES_PER_SLICE = 4
 # A bucket that is not among the heaviest 256 holds less than 1/256 of the rows.
 _MAX_HOT_BUCKETS = 256
 
@@ -96,6 +96,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all tasks, for work that is much larger than their bytes suggest."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
+
 def measure(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> KeyLoad:
     """Measure one table. If it has `at_most` too few rows for a hot key, nothing is counted."""
     if at_most <= _min_slice_rows(rows.sparkSession):
@@ -110,8 +115,7 @@ def measure_all(*tables: KeyedTable, many_to_many: bool = False) -> list[KeyLoad
     """
     spark = tables[0][0].sparkSession
     min_slice_rows = math.ceil(_min_slice_rows(spark) / (_FAN_OUT if many_to_many else 1))
-    all_slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    buckets = min(all_slices * _BUCKETS_PER_SLICE, _MAX_BUCKETS)
+    buckets = min(shuffle_partitions(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
 
     sizes = [Counter() for _ in tables]
     null_key_rows = Counter()
@@ -122,7 +126,7 @@ def measure_all(*tables: KeyedTable, many_to_many: bool = False) -> list[KeyLoad
     loads = []
     for place, (_, keys) in enumerate(tables):
         total = sizes[place].total()
-        slice_rows = max(min_slice_rows, total / all_slices)
+        slice_rows = max(min_slice_rows, total / buckets * _SHARES_PER_SLICE)
         heaviest = sorted(sizes[place].most_common(_MAX_HOT_BUCKETS))
         slices = {bucket: math.ceil(n / slice_rows) for bucket, n in heaviest if n > slice_rows}
         loads.append(KeyLoad(tuple(keys), total, null_key_rows[place], buckets, slices))
