@@ -96,7 +96,9 @@ def _stream(options: argparse.Namespace) -> None:
     job = STREAM_JOBS[options.job]
     if job.standing and not options.tables:
         raise UsageError(f"{options.job} needs --tables with {' and '.join(job.standing)}")
-    destination = Destination(options.output, options.checkpoint, options.interval)
+    destination = Destination(
+        options.output, options.checkpoint, options.interval, options.state_partitions
+    )
     job.start(get_session(), options.inbox, options.tables, destination).finish()
 
 
@@ -168,4 +170,5 @@ def _parser() -> argparse.ArgumentParser:
     add("checkpoint", help="folder of the job's progress and state")
     add("--tables", help=_TABLES_HELP)
     add("--interval", help='keep running, with a batch every interval such as "5 minutes"')
+    add("--state-partitions", type=int, help="number of state stores, fixed at the first start")
     return parser

@@ -4,7 +4,8 @@ Every sink here pairs Spark's checkpoint with a write that can be repeated, so a
 stopped at any point resumes without losing or repeating a row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +68,15 @@ class Destination:
 
     With an `interval` such as "5 minutes" the job keeps running. Without one it takes in what has
     arrived and stops, to be started again by a scheduler.
+
+    `state_partitions` is the number of stores that hold the job's state, by default one per shuffle
+    partition. Spark fixes it at the first start, so choose it for the state's final size.
     """
 
     table: str
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame) -> RunningJob:
         """Append each row exactly once to a Parquet table."""
@@ -108,11 +113,24 @@ class Destination:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer. State settings that the session has not chosen apply to this job only."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        try:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings when it starts.
+        with _temporarily(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for key in unset:
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -93,6 +93,26 @@ def tables_seen(request, spark, tmp_path_factory):
     return run_ahead(request, run)
 
 
+def test_a_running_job_publishes_after_each_batch_and_leaves_the_session_alone(spark, tmp_path):
+    tables = write_tables(tmp_path, {"daily_baseline": BASELINE, "report_kpis": [("listed",)]})
+    inbox = tmp_path / "daily_candidate"
+    inbox.mkdir()
+    destination = Destination(f"{tables}/table", f"{tables}/checkpoint", "1 second", 1)
+    settings = spark.conf.getAll
+    job = STREAM_JOBS["absent_tracker"].start(spark, tables, tables, destination)
+    try:
+        assert spark.conf.getAll == settings
+        assert_rows(job.read().select("delivered", "date_count"), [(False, 0)])
+        for dates, rows in {1: FIRST, 3: SECOND}.items():
+            pq.write_table(arrow_table("daily_candidate", rows), inbox / "_incomplete")
+            (inbox / "_incomplete").rename(inbox / f"{dates}.parquet")
+            job.query.processAllAvailable()
+            assert_rows(job.read().select("delivered", "date_count"), [(True, dates)])
+        assert job.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 1
+    finally:
+        job.query.stop()
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_replayed_batch_changes_nothing(tables_seen, name):
     first, replayed, _ = tables_seen[name,].result()
