@@ -1,8 +1,9 @@
 """Reading facts as numbers, and judging how far two of them are apart.
 
-Arguments are column names or SQL expressions. Nothing here raises on dirty data, whatever
-`spark.sql.ansi.enabled` says: what cannot be computed is null. NaN follows Spark's ordering and
-exceeds every number, so it lands in the worst band instead of going unnoticed.
+Arguments are column names or SQL expressions written in code, never values from the data. Nothing
+here raises on dirty data, whatever `spark.sql.ansi.enabled` says: what cannot be computed is null.
+NaN follows Spark's ordering and exceeds every number, so it lands in the worst band instead of
+going unnoticed.
 """
 
 from pyspark.sql import Column

@@ -8,33 +8,23 @@ from pyspark.sql import functions as F
 DIMENSIONS = ("kpi_domain", "metric", "market", "channel")
 OTHER = "(other)"
 
-_PIECES = len(DIMENSIONS) + 1
-
-
-def _pieces(name: str) -> str:
-    return rf"split({name}, r'\.', {_PIECES})"
-
-
-def _if_regular(name: str, part: str) -> Column:
-    return F.expr(f"if(size({_pieces(name)}) = {_PIECES}, {part}, '{OTHER}')")
-
 
 def is_regular(name: str) -> Column:
     """Whether the name has at least five dot-separated pieces."""
-    return F.expr(f"size({_pieces(name)}) = {_PIECES}")
+    return _first_pieces(name, len(DIMENSIONS)) != F.col(name)
 
 
 def dimensions(name: str) -> dict[str, Column]:
     """Domain, metric, market and channel by column name; all `(other)` for an ad hoc name."""
     return {
-        dimension: _if_regular(name, f"get({_pieces(name)}, {place})")
-        for place, dimension in enumerate(DIMENSIONS)
+        dimension: _if_regular(name, F.substring_index(_first_pieces(name, place), ".", -1))
+        for place, dimension in enumerate(DIMENSIONS, 1)
     }
 
 
 def family(name: str) -> Column:
     """`domain.metric`, within which amounts share a unit; `(other)` for an ad hoc name."""
-    return _if_regular(name, f"substring_index({name}, '.', 2)")
+    return _if_regular(name, _first_pieces(name, 2))
 
 
 def ascii_lower(text: str, without: str = "") -> Column:
@@ -45,3 +35,11 @@ def ascii_lower(text: str, without: str = "") -> Column:
 def plain_name(name: str) -> Column:
     """The name with A to Z lowered and without spaces, hyphens and underscores."""
     return ascii_lower(name, without=" -_")
+
+
+def _first_pieces(name: str, count: int) -> Column:
+    return F.substring_index(name, ".", count)
+
+
+def _if_regular(name: str, part: Column) -> Column:
+    return F.when(is_regular(name), part).otherwise(OTHER)

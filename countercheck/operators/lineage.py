@@ -58,7 +58,7 @@ def red_root_causes(standing: DataFrame, lineage: DataFrame) -> DataFrame:
 
     Listing every root with every descendant would be quadratic where many roots feed one hub.
     Instead each tree is summed once at its anchor, and all roots whose only way on is the same
-    junction share one search from there.
+    junction share one search from there. `graphs.FoldedGraph` explains these terms.
     """
     red = materialize(standing.where("red").selectExpr("kpi AS node", "listed"))
     links = _red_links(red, lineage)

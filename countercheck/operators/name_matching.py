@@ -51,6 +51,7 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     Two such names become equal once each has dropped at most the character at which they first
     differ and the one at which they last differ. Names are therefore joined on what remains of
     them, and only names that are nearly equal ever meet, however long a prefix others share.
+    This is known as a deletion-neighbourhood join.
 
     Trying all positions would take a number of remainders quadratic in a name's length. But names
     can first differ only at a fork, where a lost and a new name with the same prefix continue

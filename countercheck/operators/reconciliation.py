@@ -7,6 +7,9 @@ The rules, which everything built on pairs shares:
 * A pair is a distinct (kpi_date, kpi, fact1, fact2). A critical pair carries the baseline's date,
   an optional pair the candidate's.
 * Absence is SQL's `NOT IN`: a nameless candidate row could be any KPI, so then nothing is absent.
+
+Throughout the package, `fact1` and `fact2` are the two systems' facts as text, and `old` and `new`
+the same facts as numbers.
 """
 
 import logging
@@ -68,10 +71,7 @@ class Reconciliation:
         return _only(status, rows).select(*self._baseline.columns, "status")
 
     def pairs(self, status: str | None = None) -> DataFrame:
-        """All pairs, or those of one status: the result columns, `band`, `old` and `new`.
-
-        `old` and `new` hold the two facts as numbers.
-        """
+        """All pairs, or those of one status: the result columns, `band`, `old` and `new`."""
         pairs = _pairs(self._baseline, self._candidate, self._listed, self._grid, status)
         return pairs.selectExpr(*self.scope, *rules.RESULT_COLUMNS, "band", "old", "new")
 

@@ -47,7 +47,8 @@ def follow_chains(steps: Edges) -> DataFrame:
     """Follow `steps`, at most one per source, until a name has no further step.
 
     Returns (source, target, hops) with the chain's end as `target`. Target and hops are null on or
-    before a circle. Each pass doubles the distance jumped, so n steps take about log2(n) passes.
+    before a circle. Pointer jumping doubles the distance in each pass, so n steps take about
+    log2(n) passes.
     """
     under_way = steps.rows.selectExpr("source", "target", "1L AS hops", "false AS arrived")
     finished: list[DataFrame] = []

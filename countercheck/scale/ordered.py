@@ -18,8 +18,9 @@ def first_in_order(
 ) -> DataFrame:
     """The first `limit` rows of each group, with their `position` from 1.
 
-    A group is dealt into heats, of which only the first `limit` rows go on into ever fewer heats.
-    So the last task of a group sorts at most sixteen times `limit` rows, however large the group.
+    This is a tournament: a group is hashed into as many heats as there are shuffle partitions, and
+    only the first `limit` rows of each go on into ever fewer heats. So the last task of a group
+    sorts at most sixteen times `limit` rows, however large the group is.
     """
     lot = F.xxhash64(*rows.columns)
     heats = skew.shuffle_partitions(rows.sparkSession)
@@ -63,7 +64,7 @@ def scan_in_pieces(
     """`scan_in_order` for groups that are known to be large.
 
     They are cut into consecutive pieces, which are scanned in parallel and then corrected with one
-    summary row per piece.
+    summary row per piece: a two-phase prefix sum.
     """
     piece = [*group, "piece"]
     cut = rows.repartitionByRange(*group, *order).withColumns(

@@ -138,7 +138,7 @@ class Grid:
     """Salting for a join in which a key may be hot on either side, or on both.
 
     A hot key's left rows are dealt into grid rows and its right rows into grid columns. Each left
-    row then meets each right row of its key in exactly one cell.
+    row then meets each right row of its key in exactly one cell: a fragment-and-replicate join.
     """
 
     left_load: KeyLoad
@@ -209,13 +209,13 @@ class Grid:
     def full_join_distinct(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The full outer join of both sides' distinct rows, with one shuffle for each side.
 
-        Adds `in_left` and `in_right`, true or null. A repeated row cannot tell from one cell
-        whether it has a partner in another. So every hot key puts a witness into its first slice,
-        and only a row that finds neither partner nor witness there is unmatched.
+        Adds `in_left` and `in_right`, true or null. A replicated row cannot tell from one cell
+        whether it has a partner in another. So every hot key puts a marker row into its first
+        slice, and only a row that finds neither partner nor marker there is unmatched.
         """
         sides = (
-            self._into_columns(_deal_with_witness(left, self.left_load, _LEFT_SALT, "in_left")),
-            self._into_rows(_deal_with_witness(right, self.right_load, _RIGHT_SALT, "in_right")),
+            self._into_columns(_deal_with_markers(left, self.left_load, _LEFT_SALT, "in_left")),
+            self._into_rows(_deal_with_markers(right, self.right_load, _RIGHT_SALT, "in_right")),
         )
         left, right = (side.repartition(*self.cell).distinct() for side in sides)
         return (
@@ -257,13 +257,13 @@ def distinct_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return lookup(by_row.without_hot_copies(rows), table, by_key, how).distinct()
 
 
-def _deal_with_witness(rows: DataFrame, load: KeyLoad, salt: str, is_real: str) -> DataFrame:
+def _deal_with_markers(rows: DataFrame, load: KeyLoad, salt: str, is_real: str) -> DataFrame:
     real = load.deal(rows, salt, rows.columns).withColumn(is_real, F.lit(True))
     if not load.has_hot_keys:
         return real
     hot_keys = rows.where(load.is_hot()).select(*load.keys).distinct()
-    witnesses = hot_keys.withColumns({salt: F.lit(0), is_real: F.lit(False)})
-    return real.unionByName(witnesses, allowMissingColumns=True)
+    markers = hot_keys.withColumns({salt: F.lit(0), is_real: F.lit(False)})
+    return real.unionByName(markers, allowMissingColumns=True)
 
 
 def _bucket_sizes(tables: Sequence[KeyedTable], buckets: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading facts, days, names and CSV lines."""
 
 import datetime
+import itertools
 import math
 
 import pytest
@@ -55,6 +56,13 @@ def test_a_family_needs_five_pieces(spark):
     assert_maps(spark, "string", names.family("x"), expected)
 
 
+def test_dimensions_are_the_first_four_pieces_even_if_empty(spark):
+    texts = ["".join(text) for size in range(9) for text in itertools.product(".é", repeat=size)]
+    rows = frame(spark, "x string", [(text,) for text in texts])
+    expected = [(x, *(x.split(".")[:4] if x.count(".") > 3 else ["(other)"] * 4)) for x in texts]
+    assert_rows(rows.withColumns(names.dimensions("x")), expected)
+
+
 def test_a_plain_name_changes_ascii_only(spark):
     assert_maps(spark, "string", names.plain_name("x"), {"Net_Sales - ÉU.x\t": "netsalesÉu.x\t"})
 
