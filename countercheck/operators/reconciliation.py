@@ -14,6 +14,7 @@ the same facts as numbers.
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,10 +80,10 @@ class Reconciliation:
         """Pairs for counting only: kpi, status, deviation, difference, band and `weight`.
 
         The weights give exact counts per KPI, by band, by zero deviation and by difference above
-        each of `thresholds`. Most rows are real pairs of weight 1. A KPI that is hot in both tables
-        has too many pairs to form, and is represented by a few stand-ins per old value.
+        each of `thresholds`. Most rows are real pairs of weight 1. A KPI with thousands of rows in
+        both tables has too many pairs to form, and is represented by a few stand-ins per old value.
         """
-        crowded = self._grid.hot_on_both_sides()
+        crowded = self._crowded
         is_crowded = crowded.is_hot()
         others = self._baseline.where(~is_crowded), self._candidate.where(~is_crowded)
         real = _pairs(*others, self._listed, self._grid.without(crowded)).selectExpr(
@@ -132,7 +133,7 @@ class Reconciliation:
 
     def weighted_ledger(self) -> DataFrame:
         """The `ledger` for counting only, with its pairs as in `weighted_pairs`."""
-        if self._grid.hot_on_both_sides().has_hot_keys:
+        if self._crowded.has_hot_keys:
             return stack(self.weighted_pairs(), self._baseline_entries())
         return self.ledger().withColumn("weight", F.lit(1))
 
@@ -148,6 +149,10 @@ class Reconciliation:
         for name, rows in views.items():
             rows.createOrReplaceTempView(prefix + name)
 
+    @cached_property
+    def _crowded(self) -> skew.KeyLoad:
+        return self._grid.crowded_keys(self._inputs["baseline"], self._inputs["candidate"])
+
     def _baseline_entries(self) -> DataFrame:
         """The distinct baseline rows with status and `absent`, from the candidate's names alone."""
         grid = skew.Grid.one_sided(self._grid.left_load)
@@ -163,7 +168,7 @@ class Reconciliation:
         old = _old_side(self._baseline, self._listed, self._grid)
         new = _new_side(self._candidate, self._listed, self._grid)
         numbered = new.withColumn("partner_no", F.row_number().over(in_cell))
-        joined = pair_up(old, numbered, cell, "left")
+        joined = _pair_up(old, numbered, cell, "left")
         flags = {
             "counted": F.expr("delivered IS NULL OR partner_no = 1"),
             "band": F.expr("if(delivered AND makes_pairs, band, NULL)"),
@@ -215,15 +220,6 @@ def dated_side(rows: DataFrame, listed: DataFrame, load: skew.KeyLoad) -> DataFr
     )
 
 
-def pair_up(old: DataFrame, new: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join two classified sides, then date and measure every pair. Facts are parsed only once."""
-    old = old.withColumn("old", facts.number("fact1"))
-    new = new.withColumnRenamed("kpi_date", "new_date").drop("status")
-    new = new.withColumns({"new": facts.number("fact2"), "delivered": F.lit(True)})
-    date = F.expr(f"if(delivered AND status = '{rules.OPTIONAL}', new_date, kpi_date)")
-    return with_measures(old.join(new, on, how).withColumn("kpi_date", date))
-
-
 def with_absent_markers(rows: DataFrame) -> DataFrame:
     """Put the fixed texts of an absent record into `fact2`, `deviation` and `difference`."""
     return rows.withColumns({name: F.lit(text) for name, text in rules.ABSENT_MARKERS.items()})
@@ -245,7 +241,16 @@ def _pairs(
     """Each side first drops the rows that add no pair, so the join yields no pair twice."""
     old = _old_side(baseline, listed, grid).where("makes_pairs")
     new = _new_side(candidate, listed, grid)
-    return pair_up(_only(status, old), _only(status, new), grid.cell)
+    return _pair_up(_only(status, old), _only(status, new), grid.cell)
+
+
+def _pair_up(old: DataFrame, new: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join two classified sides, then date and measure every pair. Facts are parsed only once."""
+    old = old.withColumn("old", facts.number("fact1"))
+    new = new.withColumnRenamed("kpi_date", "new_date").drop("status")
+    new = new.withColumns({"new": facts.number("fact2"), "delivered": F.lit(True)})
+    date = F.expr(f"if(delivered AND status = '{rules.OPTIONAL}', new_date, kpi_date)")
+    return with_measures(old.join(new, on, how).withColumn("kpi_date", date))
 
 
 def _old_side(baseline: DataFrame, listed: DataFrame, grid: skew.Grid) -> DataFrame:

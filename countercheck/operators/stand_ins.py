@@ -11,7 +11,7 @@ import math
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countercheck import rules
@@ -33,8 +33,6 @@ def stand_in_pairs(
     """Measured pairs whose `weight` adds up, per KPI, like the real pairs of the two sides.
 
     That holds for every band, for zero deviations, and for differences above each of `thresholds`.
-    Single weights may be negative: a point counts all new values from it on, and those beyond the
-    next point are subtracted again.
     """
     old_values = old_side.groupBy(*keys, "status", facts.number("fact1").alias("old"))
     new_values = new_side.groupBy(*keys, facts.number("fact2").alias("new"))
@@ -46,18 +44,19 @@ def stand_in_pairs(
         )
     )
 
+    # Summing downwards counts the rows from a point on; those from the next point on are taken off.
     downwards = [F.desc_nulls_last("new"), F.desc("new_rows"), "old"]
-    weights = "stack(2, new, pairs, previous, if(is_first, 0L, -pairs)) AS (new, weight)"
+    upwards = Window.partitionBy(*keys, "old").orderBy("new")
     return with_measures(
         scan_in_pieces(number_line, keys, downwards, sums=["new_rows"])
         .where("new_rows = 0")
-        .withColumn("pairs", F.expr("old_rows * running_new_rows"))
-        .selectExpr(*keys, "status", "old", weights)
+        .withColumn("beyond", F.lead("running_new_rows", default=0).over(upwards))
+        .withColumn("weight", F.expr("old_rows * (running_new_rows - beyond)"))
     )
 
 
 def _turning_points(values: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """For each `old`, the `new` values at which the outcome changes, and the `previous` such point.
+    """A row for each `old` and each `new` value at which the outcome against it changes.
 
     The suspects are judged by the ordinary formulas, so the result agrees with real pairs down to
     the last bit.
@@ -66,12 +65,11 @@ def _turning_points(values: DataFrame, thresholds: Sequence[float]) -> DataFrame
     exceeded = (f"old - new > {float(limit)}D" for limit in thresholds)
     outcome = f"struct({', '.join([facts.band_sql(percent), f'{percent} = 0', *exceeded])})"
     is_turn = "outcomes[i] IS DISTINCT FROM get(outcomes, i - 1)"
-    point = "struct(new AS new, get(turns, i - 1) AS previous, i = 0 AS is_first)"
     return (
         values.withColumn("suspects", _suspects(F.col("old"), thresholds))
         .withColumn("outcomes", F.expr(f"transform(suspects, new -> {outcome})"))
-        .withColumn("turns", F.expr(f"filter(suspects, (new, i) -> {is_turn})"))
-        .selectExpr(*values.columns, f"inline_outer(transform(turns, (new, i) -> {point}))")
+        .withColumn("new", F.expr(f"explode(filter(suspects, (suspect, i) -> {is_turn}))"))
+        .drop("suspects", "outcomes")
     )
 
 

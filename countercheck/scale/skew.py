@@ -31,10 +31,12 @@ _MAX_BUCKETS = 131_072
 _SHARES_PER_SLICE = 4
 # A bucket that is not among the heaviest 256 holds less than 1/256 of the rows.
 _MAX_HOT_BUCKETS = 256
+# How often a key must turn up in a sample to be taken for a frequent one.
+_SAMPLE_HITS = 20
 
 _LEFT_SALT, _RIGHT_SALT = "left_salt", "right_salt"
 
-type KeyedTable = tuple[DataFrame, Sequence[str]]
+KeyedTable = tuple[DataFrame, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def measure_all(*tables: KeyedTable, many_to_many: bool = False) -> list[KeyLoad
     At most 131,072 counts are collected for each, whatever the size of the data.
     """
     spark = tables[0][0].sparkSession
-    min_slice_rows = math.ceil(_min_slice_rows(spark) / (_FAN_OUT if many_to_many else 1))
+    min_slice_rows = _min_slice_rows(spark, many_to_many)
     buckets = min(shuffle_partitions(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
 
     sizes = [Counter() for _ in tables]
@@ -169,10 +171,12 @@ class Grid:
         """The columns to join on. A leading hash sorts faster than names with a common prefix."""
         return [*self._added, *self.left_load.keys]
 
-    def hot_on_both_sides(self) -> KeyLoad:
-        """The keys whose join result is quadratic in their rows."""
-        left, right = self.left_load.slices, self.right_load.slices
-        return replace(self.left_load, slices={b: n for b, n in left.items() if b in right})
+    def crowded_keys(self, left: DataFrame, right: DataFrame) -> KeyLoad:
+        """The keys with thousands of rows on both sides, whose join result is quadratic."""
+        buckets = _frequent_buckets(right, self.right_load)
+        if buckets:
+            buckets &= _frequent_buckets(left, self.left_load)
+        return replace(self.left_load, slices=dict.fromkeys(sorted(buckets), 1))
 
     def result_load(self) -> KeyLoad:
         """Salting for a further join of the result, where the hot keys of both sides are hot."""
@@ -280,8 +284,25 @@ def _bucket_sizes(tables: Sequence[KeyedTable], buckets: int) -> DataFrame:
     return by_bucket.agg(F.count("*"), F.count_if("has_null"))
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def _frequent_buckets(rows: DataFrame, load: KeyLoad) -> set[int]:
+    """The buckets of keys with more rows than the smallest slice of a many-to-many join.
+
+    In a small table those are the hot ones. In a large one such a key is lost among the others of
+    its bucket, so a sample is counted by key. A wrong guess costs time but changes no result.
+    """
+    frequent = _min_slice_rows(rows.sparkSession, many_to_many=True)
+    if load.rows / load.buckets * _SHARES_PER_SLICE <= frequent:
+        return set(load.slices)
+    hits = min(frequent, _SAMPLE_HITS)
+    sample = rows.select(*load.keys).dropna().sample(hits / frequent, seed=0)
+    keys = sample.groupBy(*load.keys).count().where(F.col("count") > hits)
+    buckets = keys.selectExpr(_bucket(load.keys, load.buckets)).distinct()
+    return {bucket for (bucket,) in buckets.collect()}
+
+
+def _min_slice_rows(spark: SparkSession, many_to_many: bool = False) -> int:
+    rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    return math.ceil(rows / _FAN_OUT) if many_to_many else rows
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> str:

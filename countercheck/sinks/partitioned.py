@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countercheck import files
@@ -39,3 +40,21 @@ class PartitionedTable:
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", mode).parquet(self.path)
+
+
+class Snapshot:
+    """A table that is replaced as a whole, and is empty until then.
+
+    It has a single partition, so the old content stays readable until the new one is ready.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        with_partition = StructType(list(schema)).add("snapshot", "string")
+        self._table = PartitionedTable(spark, path, with_partition, ["snapshot"])
+        self._table.create_if_missing()
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("snapshot")
+
+    def replace(self, rows: DataFrame) -> None:
+        self._table.replace_partitions(rows.withColumn("snapshot", F.lit("current")))

@@ -6,16 +6,16 @@ result exactly once. That state is keyed by the whole row, so it spreads evenly.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countercheck import files, rules
 from countercheck.functions import days, facts
 from countercheck.operators.attention import PAIR_TEXTS
 from countercheck.operators.frames import DATED_KEY, distinct_names, with_measures, with_numbers
-from countercheck.operators.reconciliation import dated_side, pair_up
+from countercheck.operators.reconciliation import Reconciliation, dated_side
 from countercheck.operators.same_date import critical_red_pairs
 from countercheck.scale import skew
-from countercheck.scale.scratch import materialize
-from countercheck.sinks.partitioned import PartitionedTable
+from countercheck.sinks.partitioned import PartitionedTable, Snapshot
 from countercheck.streaming.io import Destination, Inbox, RunningJob
 from countercheck.streaming.repeats import first_arrivals, thin_out
 
@@ -23,6 +23,7 @@ _ALERT_SCHEMA = (
     "kpi_date string, kpi string, fact1 string, fact2 string, deviation double, difference double,"
     " band string, batch bigint"
 )
+_COUNT_SCHEMA = "status string, band string, pair_count bigint"
 _MAX_LISTED_DATES = 1000
 
 
@@ -58,20 +59,33 @@ def band_counts(
 ) -> RunningJob:
     """Publish the number of pairs per status and band after each batch of the period-end export.
 
-    The join is salted for the keys that are hot in what has arrived when the job starts.
+    A batch holds only rows that make new pairs, so the counts of all batches add up. Each batch
+    keeps its counts in a folder of its own, which it replaces if it is replayed after a stop.
     """
-    rows = baseline.select(*DATED_KEY, "fact1")
-    copies, *names = skew.measure_all(
-        (rows, rows.columns), (rows, ["kpi"]), (candidate.so_far(), ["kpi"]), many_to_many=True
+    spark = candidate.spark
+    by_batch = PartitionedTable(
+        spark, f"{destination.checkpoint}/counts", f"{_COUNT_SCHEMA}, batch bigint", ["batch"]
     )
-    grid = skew.Grid(*names)
-    listed = materialize(distinct_names(report_kpis, "listed"))
-    old = materialize(dated_side(copies.without_hot_copies(rows), listed, grid.left_load))
+    by_batch.create_if_missing()
+    table = Snapshot(spark, destination.table, StructType.fromDDL(_COUNT_SCHEMA))
+
+    def total(rows: DataFrame, pairs: str) -> DataFrame:
+        counts = rows.groupBy("status", "band").agg(F.sum(pairs).alias("pair_count"))
+        return counts.where("pair_count > 0")
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        try:
+            pairs = Reconciliation(baseline, batch.persist(), report_kpis).weighted_pairs()
+            by_batch.replace_partitions(total(pairs, "weight").withColumn("batch", F.lit(batch_id)))
+        finally:
+            batch.unpersist()
+        table.replace(total(by_batch.read(), "pair_count"))
+
     arriving = thin_out(candidate.stream().select(*DATED_KEY, "fact2"))
-    new = dated_side(arriving, listed, grid.right_load)
-    pairs = pair_up(grid.left(old), grid.right(new), grid.cell)
-    counts = pairs.groupBy("status", "band").agg(F.expr("count(*) AS pair_count"))
-    return destination.publish(counts)
+    load = skew.measure(candidate.so_far(), ["kpi"])
+    new = dated_side(arriving, distinct_names(report_kpis, "listed"), load)
+    query = destination.start(spark, new.writeStream.foreachBatch(add_counts))
+    return RunningJob(query, table.read)
 
 
 def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destination) -> RunningJob:

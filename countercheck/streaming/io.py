@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from countercheck.sinks.partitioned import PartitionedTable
+from countercheck.sinks.partitioned import Snapshot
 from countercheck.sources.tables import SCHEMAS
 
 # No row may be dropped for being late, so there are no watermarks and state only grows. RocksDB
@@ -89,26 +89,19 @@ class Destination:
     ) -> RunningJob:
         """After each batch, swap in `complete` of a streaming aggregate as the whole table.
 
-        The table has a single partition, so the old content stays readable until the new is ready.
         `complete` must read all its rows exactly once, since that is what saves the state.
         """
         spark = totals.sparkSession
-
-        def snapshot(rows: DataFrame) -> DataFrame:
-            return complete(rows).withColumn("snapshot", F.lit("current"))
-
         no_totals = spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(totals.schema))))
-        initial = snapshot(no_totals)
-        table = PartitionedTable(spark, self.table, initial.schema, ["snapshot"])
-        table.create_if_missing()
+        initial = complete(no_totals)
+        table = Snapshot(spark, self.table, initial.schema)
         if not table.read().inputFiles():
-            table.replace_partitions(initial)
-
-        def swap_in(batch: DataFrame, _batch_id: int) -> None:
-            table.replace_partitions(snapshot(batch))
+            table.replace(initial)
 
-        writer = totals.writeStream.outputMode("complete").foreachBatch(swap_in)
-        return RunningJob(self.start(spark, writer), lambda: table.read().drop("snapshot"))
+        writer = totals.writeStream.outputMode("complete").foreachBatch(
+            lambda batch, _: table.replace(complete(batch))
+        )
+        return RunningJob(self.start(spark, writer), table.read)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer. State settings that the session has not chosen apply to this job only."""

@@ -31,12 +31,14 @@ def grid(left, right):
     return skew.Grid.measure(left, right, ["kpi"])
 
 
-def test_hot_keys_are_found_on_each_side(left, grid):
+def test_hot_keys_are_found_on_each_side(left, right, grid):
     hot = {row.kpi for row in left.where(grid.left_load.is_hot()).collect()}
     assert {"both", "left", "left only", None} <= hot
     assert len(hot) < 8
     assert (grid.left_load.rows, grid.left_load.null_key_rows) == (138, 24)
-    assert len(grid.hot_on_both_sides().slices) == 2
+    assert len(grid.left_load.slices.keys() & grid.right_load.slices.keys()) == 2
+    crowded = {row.kpi for row in left.where(grid.crowded_keys(left, right).is_hot()).collect()}
+    assert crowded & {"both", "left", "left only", "right", None} == {"both"}
 
 
 def test_an_inner_join_is_unchanged(left, right, grid):
@@ -71,6 +73,15 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_cells(spark):
     assert largest < 600_000 / skew.shuffle_partitions(spark) / 3
 
 
+def test_a_crowded_key_is_found_even_if_its_share_of_the_rows_is_tiny(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 500 = 0, -1, id) AS kpi")
+    grid = skew.Grid.measure(rows, rows, ["kpi"])
+    crowded = grid.crowded_keys(rows, rows)
+    assert not grid.left_load.has_hot_keys
+    assert len(crowded.slices) == 1
+    assert rows.where(crowded.is_hot()).where("kpi = -1").count() == 6000
+
+
 def test_evenly_spread_keys_are_not_salted(spark):
     rows = spark.range(600_000).toDF("kpi")
     assert skew.Grid.measure(rows, rows, ["kpi"]).cell == ["kpi"]

@@ -13,7 +13,11 @@ THRESHOLDS = (-2, 0, 1, 1000)
 
 
 def neighbours(value: float) -> list[float]:
-    return [math.nextafter(value, way, steps=n) for way in (-math.inf, math.inf) for n in range(4)]
+    """The value and the three doubles on either side of it."""
+    around = [value]
+    for _ in range(3):
+        around += [math.nextafter(min(around), -math.inf), math.nextafter(max(around), math.inf)]
+    return around
 
 
 def test_weights_count_like_real_pairs_at_every_edge(large):
