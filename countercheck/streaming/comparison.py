@@ -1,7 +1,7 @@
 """Comparing facts as they arrive.
 
 Arriving rows are de-duplicated before they are joined, since distinct rows on both sides make each
-result exactly once. That state is keyed by the whole row, so it spreads evenly.
+result exactly once. Where that takes state, it is keyed by the whole row and so spreads evenly.
 """
 
 from pyspark.sql import Column, DataFrame
