@@ -87,7 +87,7 @@ def history(log: DataFrame) -> DataFrame:
 
 
 def effect(baseline: DataFrame, candidate: DataFrame, log: DataFrame) -> DataFrame:
-    """Judge each baseline row of a corrected key against the loaded and the corrected fact.
+    """Compare each baseline row of a corrected key with the loaded and the corrected fact.
 
     Both fact tables are cut down to the corrected keys before anything else is done with them.
     """

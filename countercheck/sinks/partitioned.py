@@ -57,4 +57,5 @@ class Snapshot:
         return self._table.read().drop("snapshot")
 
     def replace(self, rows: DataFrame) -> None:
+        """Swap in `rows`. Without any, the table stays as it is."""
         self._table.replace_partitions(rows.withColumn("snapshot", F.lit("current")))
