@@ -8,6 +8,7 @@ import pytest
 
 from countercheck.streaming.catalog import STREAM_JOBS
 from countercheck.streaming.io import Destination
+from countercheck.streaming.repeats import thin_out
 from tests.support import arrow_table, as_if_large, assert_rows, instant, run_ahead, write_tables
 
 JANUARY, MARCH = "2025-01-01", "2025-03-31"
@@ -123,3 +124,21 @@ def test_a_replayed_batch_changes_nothing(tables_seen, name):
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_late_rows_count_and_repeated_rows_do_not(tables_seen, name):
     assert_rows(tables_seen[name,].result()[-1], EXPECTED[name])
+
+
+def test_a_batch_with_too_many_dates_to_list_still_raises_every_alert(spark, tmp_path):
+    dates = [f"period {n}" for n in range(1500)]
+    standing = {"daily_baseline": [(date, "k", "100") for date in dates], "report_kpis": [("k",)]}
+    tables = write_tables(tmp_path, standing)
+    (tmp_path / "daily_candidate").mkdir()
+    arrived = arrow_table("daily_candidate", [(date, "k", "90") for date in dates])
+    pq.write_table(arrived, tmp_path / "daily_candidate" / "all.parquet")
+    destination = Destination(f"{tables}/table", f"{tables}/checkpoint")
+    alerts = STREAM_JOBS["red_alerts"].start(spark, tables, tables, destination).finish()
+    assert_rows(alerts.select("kpi_date"), [(date,) for date in dates])
+
+
+def test_copies_are_thinned_out_within_each_task(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS fact")
+    others = [(n,) for n in range(6000) if n % 3]
+    assert_rows(thin_out(rows), [(None,), (None,), *others])
