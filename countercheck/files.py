@@ -23,6 +23,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `make_temporary_folder` made in this application. Refuses any other."""
+    file_system, location = _locate(spark, path)
+    if not file_system.cancelDeleteOnExit(location):
+        raise PermissionError(f"{path} is not a temporary folder of this application")
+    file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, such as the marker of a finished step."""
     file_system, location = _locate(spark, path)

@@ -1,22 +1,15 @@
 """Intermediate tables on shared storage, so that losing an executor loses no finished work."""
 
-import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countercheck import files
+from countercheck.session import shared_folder
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -27,12 +20,21 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into a Parquet table that lasts as long as the application.
+    """Compute `rows` once into a Parquet table that lasts until released, or the application ends.
 
     This cuts lineage like a checkpoint. Unlike a checkpoint it lets later steps prune columns and
     partitions, and gives the planner the table's true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and nothing will read again. Ignores any others."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            files.remove_temporary_folder(table.sparkSession, folder)

@@ -1,5 +1,6 @@
-"""A Spark session for the command line. Library functions work on any session they are given."""
+"""Session set-up. Library functions work on any session they are given."""
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,3 +19,18 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master and resources come from `spark-submit` or from `settings`."""
     builder = SparkSession.builder.appName("countercheck")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names.
+
+    A cluster has to name one. A session whose executors all run in this process is given one.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not named:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.gettempdir())
+        named = context.getCheckpointDir()
+    return named.rstrip("/")

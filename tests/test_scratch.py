@@ -1,11 +1,14 @@
 """Intermediate tables must lie on storage that outlives an executor."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from countercheck import files
 from countercheck.scale import scratch
+from countercheck.session import shared_folder
 
 
 def test_tables_go_to_the_folder_that_the_session_names(spark):
@@ -18,7 +21,7 @@ def test_tables_go_to_the_folder_that_the_session_names(spark):
 def test_a_cluster_gets_no_local_fallback(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
@@ -26,6 +29,20 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         files.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_releasing_frees_stored_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(given := str(tmp_path / "given"))
+    stored = scratch.materialize(spark.read.parquet(given))
+    paths = [Path(urlparse(path).path) for path in stored.inputFiles()]
+    scratch.release(stored, spark.read.parquet(given))
+    assert not any(path.exists() for path in paths)
+    assert spark.read.parquet(given).count() == 3
+
+
+def test_a_folder_that_was_not_made_here_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        files.remove_temporary_folder(spark, str(tmp_path))
+
+
 def test_notes_read_back(spark, tmp_path):
     path = str(tmp_path / "note")
     assert files.read_note(spark, path) is None
