@@ -1,4 +1,3 @@
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -6,7 +5,14 @@ from pyspark.sql import SparkSession
 
 from countercheck.session import get_session
 from tests.messy import messy_tables
-from tests.support import as_if_large, write_tables
+from tests.support import as_if_large, given_tables, write_tables
+
+
+class Folders(dict):
+    """Looks for the given tables only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        return given_tables({"small": "sf0.001", "medium": "sf0.01"}[name])
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +52,6 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     for name in ("kpi_candidate", "daily_candidate"):
         nameless[name].append(("2025-02-28", None, "1"))
     made_up = {"messy": messy_tables(), "nameless": nameless, "empty": {}}
-    given = os.environ["TEST_DATA_DIR"]
-    return {"small": f"{given}/sf0.001", "medium": f"{given}/sf0.01"} | {
-        name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in made_up.items()
-    }
+    return Folders(
+        (name, write_tables(tmp_path_factory.mktemp(name), rows)) for name, rows in made_up.items()
+    )

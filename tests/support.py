@@ -1,9 +1,12 @@
 """Building small tables, running SQL statements, and comparing results."""
 
 import datetime
+import itertools
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,6 +27,13 @@ _ARROW_TYPES = {
 }
 
 
+def given_tables(scale: str) -> str:
+    """The folder of the given tables at a scale. Tests that need it are skipped without it."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR does not name the folder of the given tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def as_if_large(spark: SparkSession) -> SparkSession:
     """A new session that salts keys of a few rows, broadcasts nothing and merges no tasks."""
     session = spark.newSession()
@@ -46,6 +56,25 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable[..., object]) -> dic
         return {case: pool.submit(run, *case) for case in sorted(cases)}
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Afterwards holds the rows that the block's stages have `read` from files and `shuffled`."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def stages_newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        stages = context.statusStore().stageList([], False, False, no_quantiles, []).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    work, last = {"read": 0, "shuffled": 0}, next(stages_newest_first()).stageId()
+    yield work
+    for stage in itertools.takewhile(lambda stage: stage.stageId() > last, stages_newest_first()):
+        work["read"] += stage.inputRecords()
+        work["shuffled"] += stage.shuffleWriteRecords()
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows under a schema given as `name type, ...` or as the name of a known table."""
     fields = [field.split() for field in SCHEMAS.get(schema, schema).split(",")]
