@@ -50,7 +50,7 @@ def presence_vectors(texts: pa.Array) -> Iterator[np.ndarray]:
         # Each text stands between spaces, so that no n-gram reaches into its neighbour.
         spaced = sizes + _LONGEST_GRAM
         symbols = np.full(spaced.sum() + _LONGEST_GRAM, ord(" "), np.uint32)
-        symbols[expand_ranges(np.cumsum(spaced) - spaced + 1, sizes)] = _FOLDED.take(block.data)
+        symbols[expand_ranges(np.cumsum(spaced) - sizes - 1, sizes)] = _FOLDED.take(block.data)
         row_starts = np.repeat(np.arange(len(sizes)) << _HASH_BITS, spaced)
 
         present, grams = np.zeros(len(sizes) << _HASH_BITS, bool), np.uint32(0)

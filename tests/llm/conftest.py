@@ -1,11 +1,15 @@
-import os
-
 import pytest
 
+from tests.support import given_tables
+
 
 @pytest.fixture(scope="session")
 def corpus() -> str:
     """The folder of the given corpus of a thousand documents."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the folder of the given tables")
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_corpus() -> str:
+    """The folder of ten thousand documents, enough to measure a classifier on held-out ones."""
+    return given_tables("sf0.1")
