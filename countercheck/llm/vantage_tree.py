@@ -77,25 +77,29 @@ class Search:
         self.query_units, self.point_units = _unit(self.queries), _unit(self.points)
         self.ids, self.scores = np.full((len(ids), k), _NO_ID), np.full((len(ids), k), -np.inf)
         self.comparisons = 0
-        # Each query first searches its own leaf, which gives it a distance to prune the others by.
-        for own_leaves in (True, False):
-            self._visit(0, 0, len(tree.points), np.arange(len(ids)), np.zeros(len(ids)), own_leaves)
-
-    def _visit(
-        self, node: int, low: int, high: int, queries: np.ndarray, bounds: np.ndarray, own: bool
-    ) -> None:
-        """`bounds` are least distances to the node's points, and 0 on the way to an own leaf."""
-        reach = 0 if own else _chord(self.scores[queries, -1]) / self.relaxation + _DISTANCE_SLACK
-        queries, bounds = queries[bounds <= reach], bounds[bounds <= reach]
-        if len(queries) == 0:
-            return
-        if node >= len(self.tree.radii):
-            self._scan(low, high, queries if own else queries[bounds > 0])
-            return
-        distances = _chord(np.einsum("ij,j->i", self.query_units[queries], self.tree.vantages[node]))
-        beyond, middle = distances - self.tree.radii[node], (low + high) // 2
-        self._visit(2 * node + 1, low, middle, queries, np.maximum(bounds, beyond), own)
-        self._visit(2 * node + 2, middle, high, queries, np.maximum(bounds, -beyond), own)
+        # Near leaves go first, as they shorten the distance by which the others are pruned.
+        self._passed = np.full(len(ids), -1.0)
+        self._sweep(np.zeros(len(ids)))
+        self._sweep(_chord(self.scores[:, -1]) / (4 * relaxation))
+        self._sweep(np.full(len(ids), np.inf))
+
+    def _sweep(self, limits: np.ndarray) -> None:
+        """Search the leaves whose bounds lie between each query's last limit and this one."""
+        everyone = np.arange(len(limits))
+        waiting = [(0, 0, len(self.points), everyone, np.zeros(len(limits)))]
+        while waiting:
+            node, low, high, queries, bounds = waiting.pop()
+            reach = _chord(self.scores[queries, -1]) / self.relaxation + _DISTANCE_SLACK
+            within = bounds <= np.minimum(reach, limits[queries])
+            queries, bounds = queries[within], bounds[within]
+            if node >= len(self.tree.radii):
+                self._scan(low, high, queries[bounds > self._passed[queries]])
+            elif len(queries):
+                cosines = np.einsum("ij,j->i", self.query_units[queries], self.tree.vantages[node])
+                beyond, middle = _chord(cosines) - self.tree.radii[node], (low + high) // 2
+                waiting.append((2 * node + 1, low, middle, queries, np.maximum(bounds, beyond)))
+                waiting.append((2 * node + 2, middle, high, queries, np.maximum(bounds, -beyond)))
+        self._passed = limits
 
     def _scan(self, low: int, high: int, queries: np.ndarray) -> None:
         """Pick a leaf's contenders by one matrix product, and score those one by one.
