@@ -27,7 +27,7 @@ from countercheck.scale.scratch import materialize, release
 # A neighbour's vote weighs its similarity to this power, against this weight for the prior.
 _SHARPNESS, _PRIOR_WEIGHT = 3, 0.5
 # A term is telling only if it multiplies the odds of being toxic by at least this.
-_LEAST_ODDS_RATIO = 5
+_LEAST_ODDS_RATIO = 20
 _EVIDENCE = "array<struct<doc_id: bigint, similarity: double, toxic: int>>"
 
 
@@ -94,7 +94,7 @@ def fit(
     neighbours: int = 15,
     max_examples: int = 50_000,
     max_terms: int = 4096,
-    chance_terms: float = 0.5,
+    chance_terms: float = 2.0,
 ) -> ToxicityModel:
     """Index at most `max_examples` of the documents in `labels` (doc_id, toxic).
 
