@@ -47,7 +47,7 @@ def assign_positions(
     texts have size 0 and no draws. Repeated rows are separate documents. Ids may be null, and columns
     named like the four results are replaced.
     """
-    sized = _sized(docs)
+    n_knots, sized = _checked_length(schedules), _sized(docs)
     in_order = Window.partitionBy("origin").orderBy("cell")
     cells = materialize(
         sized.groupBy("origin", "cell")
@@ -55,7 +55,11 @@ def assign_positions(
         .withColumn("cell_offset", F.sum("cell_size").over(in_order) - F.col("cell_size"))
     )
     sizes = cells.groupBy("origin").agg(F.sum("cell_size").alias("source_size"))
-    sources = materialize(_demands(sizes, schedules, budget, max_epochs))
+    given = schedules.selectExpr("struct(source) AS origin", "schedule").distinct()
+    scheduled = sizes.join(given, "origin", "left").withColumn(
+        "schedule", F.coalesce("schedule", F.lit([0.0] * n_knots))
+    )
+    sources = materialize(_demands(materialize(scheduled), budget, max_epochs))
     knots = sources.selectExpr("posexplode(rates)").groupBy("pos").agg(_exact_sum("col"))
     total_rates = [float(rate) for _, rate in sorted(knots.collect())] or [0.0, 0.0]
 
@@ -94,20 +98,14 @@ def _sized(docs: DataFrame) -> DataFrame:
     ).withColumn("cell", F.shiftright("lot", 64 - bits))
 
 
-def _demands(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+def _demands(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Each source's `target`, and its demand as `rates` in words per step at the schedule's knots.
 
     Sources reach their caps in the order of cap over weight. Supposing that all before one source
     are full gives a number of words per unit of weight, and the largest of those is the true one.
     """
-    n_knots = _checked_length(schedules)
-    given = schedules.selectExpr("struct(source) AS origin", "schedule").distinct()
-    weighed = (
-        sizes.join(given, "origin", "left")
-        .withColumn("schedule", F.coalesce("schedule", F.lit([0.0] * n_knots)))
-        .withColumn("weight", _demand_at(F.col("schedule"), F.lit(n_knots - 1.0)))
-        .withColumn("cap", F.col("source_size") * float(max_epochs))
-    )
+    weight = _demand_at(F.col("schedule"), F.size("schedule") - 1.0)
+    weighed = sources.withColumns({"weight": weight, "cap": F.col("source_size") * float(max_epochs)})
     ranked = scan_in_pieces(
         weighed.withColumn("exact_weight", F.col("weight").cast("decimal(18, 9)")),
         [],
