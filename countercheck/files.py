@@ -51,3 +51,23 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode() or None
     finally:
         stream.close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """Up to `length` first bytes of a file, unpacked if its name ends like a compressed one's."""
+    file_system, location = _locate(spark, path)
+    compression = spark._jvm.org.apache.hadoop.io.compress
+    codec = compression.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        if codec:
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()

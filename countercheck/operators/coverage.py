@@ -8,7 +8,7 @@ from countercheck.operators.frames import both_systems, stack
 from countercheck.scale import skew
 
 _COPIES_PER_BLOCK = 4096
-_MAX_SHARES = 8192
+_SHARES_PER_TASK = 16
 
 
 def coverage_gaps(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame) -> DataFrame:
@@ -75,7 +75,8 @@ def listed_in_baseline(baseline: DataFrame, report_kpis: DataFrame) -> DataFrame
         .where("copies > 0")
     )
     blocks_needed = f"(copies - 1) DIV {_COPIES_PER_BLOCK} + 1"
-    shares = _divide(totals, f"least({blocks_needed}, {_MAX_SHARES})")
+    enough = _SHARES_PER_TASK * skew.shuffle_partitions(baseline.sparkSession)
+    shares = _divide(totals, f"least({blocks_needed}, {enough})")
     blocks = _divide(skew.spread(shares, "kpi", "part"), blocks_needed)
     return blocks.selectExpr("explode(array_repeat(kpi, int(copies))) AS kpi")
 

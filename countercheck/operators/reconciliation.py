@@ -15,6 +15,7 @@ the same facts as numbers.
 import logging
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,15 +32,23 @@ _log = logging.getLogger(__name__)
 _DATES_FOR = {"fact1": rules.CRITICAL, "fact2": rules.OPTIONAL}
 
 
+class _Sides(NamedTuple):
+    """Both fact tables without hot copies, and the salting of their names."""
+
+    baseline: DataFrame
+    candidate: DataFrame
+    grid: skew.Grid
+
+
 class Reconciliation:
     """Compares `baseline` (kpi_date, kpi, fact1) with `candidate` (kpi_date, kpi, fact2).
 
     `report_kpis` (kpi) lists the critical KPIs. `scope` names non-null columns of all three tables,
     such as a feed id, whose values are independent comparisons; results start with them.
 
-    Creating it runs one counting pass that finds hot KPIs. For a result, a fact table is then
-    shuffled and sorted once, by name and salt. De-duplicating, classifying and matching all happen
-    in that order, and no table has to fit into memory.
+    The first result runs one counting pass over the columns it needs, to find hot KPIs. A fact
+    table is then shuffled and sorted once, by name and salt. De-duplicating, classifying and
+    matching all happen in that order, and no table has to fit into memory.
     """
 
     def __init__(
@@ -50,30 +59,20 @@ class Reconciliation:
         scope: Sequence[str] = (),
     ):
         self.scope = list(scope)
-        self._inputs = {"baseline": baseline, "candidate": candidate, "report_kpis": report_kpis}
-        name = [*scope, "kpi"]
-        baseline = baseline.select(*scope, "kpi_date", "kpi", "fact1")
-        candidate = candidate.select(*scope, "kpi_date", "kpi", "fact2")
-        old_names, new_names, old_facts, new_facts = skew.measure_all(
-            (baseline, name),
-            (candidate, name),
-            (baseline, [*name, "fact1"]),
-            (candidate, [*name, "fact2"]),
-            many_to_many=True,
-        )
-        self._grid = skew.Grid(old_names, new_names)
-        self._baseline = old_facts.without_hot_copies(baseline)
-        self._candidate = new_facts.without_hot_copies(candidate)
+        self._name = [*scope, "kpi"]
+        self._baseline = baseline.select(*scope, "kpi_date", "kpi", "fact1")
+        self._candidate = candidate.select(*scope, "kpi_date", "kpi", "fact2")
         self._listed = distinct_names(report_kpis, "listed", scope)
 
     def classified(self, status: str | None = None) -> DataFrame:
         """The distinct baseline rows with their status, or those of one status."""
-        rows = _old_side(self._baseline, self._listed, skew.Grid.one_sided(self._grid.left_load))
+        baseline, _, grid = self._for_names
+        rows = _old_side(baseline, self._listed, skew.Grid.one_sided(grid.left_load))
         return _only(status, rows).select(*self._baseline.columns, "status")
 
     def pairs(self, status: str | None = None) -> DataFrame:
         """All pairs, or those of one status: the result columns, `band`, `old` and `new`."""
-        pairs = _pairs(self._baseline, self._candidate, self._listed, self._grid, status)
+        pairs = _pairs(self._for_pairs, self._listed, status)
         return pairs.selectExpr(*self.scope, *rules.RESULT_COLUMNS, "band", "old", "new")
 
     def weighted_pairs(self, thresholds: Sequence[float] = ()) -> DataFrame:
@@ -83,17 +82,18 @@ class Reconciliation:
         each of `thresholds`. Most rows are real pairs of weight 1. A KPI with thousands of rows in
         both tables has too many pairs to form, and is represented by a few stand-ins per old value.
         """
-        crowded = self._crowded
+        baseline, candidate, grid = self._for_pairs
+        crowded = grid.crowded_keys()
         is_crowded = crowded.is_hot()
-        others = self._baseline.where(~is_crowded), self._candidate.where(~is_crowded)
-        real = _pairs(*others, self._listed, self._grid.without(crowded)).selectExpr(
+        others = baseline.where(~is_crowded), candidate.where(~is_crowded)
+        real = _pairs(_Sides(*others, grid.without(crowded)), self._listed).selectExpr(
             *self.scope, "kpi", "status", "deviation", "difference", "band", "1L AS weight"
         )
         if not crowded.has_hot_keys:
             return real
         stand_ins = stand_in_pairs(
-            dated_side(self._baseline.where(is_crowded), self._listed, self._grid.left_load),
-            dated_side(self._candidate.where(is_crowded), self._listed, self._grid.right_load),
+            dated_side(baseline.where(is_crowded), self._listed, grid.left_load),
+            dated_side(candidate.where(is_crowded), self._listed, grid.right_load),
             crowded.keys,
             thresholds,
         )
@@ -105,7 +105,7 @@ class Reconciliation:
 
     def absent(self, status: str | None = None) -> DataFrame:
         """The baseline rows whose KPI the candidate lacks, as result records of text."""
-        rows = _only(status, self._baseline_entries().where("absent"))
+        rows = _only(status, self._baseline_entries(self._for_names).where("absent"))
         return with_absent_markers(rows).select(*self.scope, *rules.RESULT_COLUMNS)
 
     def details(self) -> DataFrame:
@@ -123,9 +123,9 @@ class Reconciliation:
         A row is `paired` if it is a pair. Every distinct baseline row is `counted` in exactly one
         row, which also tells whether it is `absent`. A flag that does not hold is false or null.
         """
-        if self._grid.right_load.has_hot_keys:
+        if self._for_pairs.grid.right_load.has_hot_keys:
             # Baseline rows are then repeated for the join, so it cannot count them as well.
-            entries = stack(self.pairs(), self._baseline_entries())
+            entries = stack(self.pairs(), self._baseline_entries(self._for_pairs))
         else:
             entries = self._entries_from_one_join()
         columns = (*rules.RESULT_COLUMNS, "band", "paired", "counted", "absent")
@@ -133,49 +133,49 @@ class Reconciliation:
 
     def weighted_ledger(self) -> DataFrame:
         """The `ledger` for counting only, with its pairs as in `weighted_pairs`."""
-        if self._crowded.has_hot_keys:
-            return stack(self.weighted_pairs(), self._baseline_entries())
+        if self._for_pairs.grid.crowded_keys().has_hot_keys:
+            return stack(self.weighted_pairs(), self._baseline_entries(self._for_pairs))
         return self.ledger().withColumn("weight", F.lit(1))
 
-    def create_views(self, prefix: str = "") -> None:
-        """Register the inputs and results as temporary views, for questions asked in SQL."""
-        views = {
-            **self._inputs,
-            "critical_baseline": self.classified(rules.CRITICAL).drop("status"),
-            "optional_baseline": self.classified(rules.OPTIONAL).drop("status"),
-            "present": self.present(),
-            "absent": self.absent(),
-        }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(prefix + name)
+    @cached_property
+    def _for_pairs(self) -> _Sides:
+        old, new, name = self._baseline, self._candidate, self._name
+        probes = (old, name), (new, name), (old, [*name, "fact1"]), (new, [*name, "fact2"])
+        *names, old_facts, new_facts = skew.measure_all(*probes, many_to_many=True)
+        thinned = old_facts.without_hot_copies(old), new_facts.without_hot_copies(new)
+        return _Sides(*thinned, skew.Grid(*names))
 
     @cached_property
-    def _crowded(self) -> skew.KeyLoad:
-        return self._grid.crowded_keys(self._inputs["baseline"], self._inputs["candidate"])
+    def _for_names(self) -> _Sides:
+        """The sides for results without pairs, which need only the candidate's names."""
+        old, new, name = self._baseline, self._candidate.select(self._name), self._name
+        *names, old_facts = skew.measure_all((old, name), (new, name), (old, [*name, "fact1"]))
+        return _Sides(old_facts.without_hot_copies(old), new, skew.Grid(*names))
 
-    def _baseline_entries(self) -> DataFrame:
+    def _baseline_entries(self, sides: _Sides) -> DataFrame:
         """The distinct baseline rows with status and `absent`, from the candidate's names alone."""
-        grid = skew.Grid.one_sided(self._grid.left_load)
-        names = distinct_names(self._inputs["candidate"], "delivered", self.scope)
-        delivered = grid.everywhere(names)
-        rows = _old_side(self._baseline, self._listed, grid).join(delivered, grid.cell, "left")
-        return self._with_absence(rows).withColumn("counted", F.lit(True))
+        grid = skew.Grid.one_sided(sides.grid.left_load)
+        delivered = grid.everywhere(distinct_names(self._candidate, "delivered", self.scope))
+        rows = _old_side(sides.baseline, self._listed, grid).join(delivered, grid.cell, "left")
+        return self._with_absence(rows, sides).withColumn("counted", F.lit(True))
 
     def _entries_from_one_join(self) -> DataFrame:
         """Every baseline row beside each of its partners, and counted beside the first of them."""
-        cell = self._grid.cell
+        baseline, candidate, grid = self._for_pairs
+        cell = grid.cell
         in_cell = Window.partitionBy(*cell).orderBy("fact2", "kpi_date")
-        old = _old_side(self._baseline, self._listed, self._grid)
-        new = _new_side(self._candidate, self._listed, self._grid)
+        old = _old_side(baseline, self._listed, grid)
+        new = _new_side(candidate, self._listed, grid)
         numbered = new.withColumn("partner_no", F.row_number().over(in_cell))
         joined = _pair_up(old, numbered, cell, "left")
         flags = {
             "counted": F.expr("delivered IS NULL OR partner_no = 1"),
             "band": F.expr("if(delivered AND makes_pairs, band, NULL)"),
         }
-        return self._with_absence(joined.withColumns(flags).where("counted OR makes_pairs"))
+        entries = joined.withColumns(flags).where("counted OR makes_pairs")
+        return self._with_absence(entries, self._for_pairs)
 
-    def _with_absence(self, rows: DataFrame) -> DataFrame:
+    def _with_absence(self, rows: DataFrame, sides: _Sides) -> DataFrame:
         """Add `absent` to rows that are marked `delivered` if the candidate has their name.
 
         Spark would run `NOT IN` by broadcasting all candidate names. Its special cases depend only
@@ -187,7 +187,7 @@ class Reconciliation:
             )
             sized = skew.lookup(rows, sizes, skew.measure(self._baseline, self.scope))
         else:
-            load = self._grid.right_load
+            load = sides.grid.right_load
             if load.null_key_rows:
                 _log.warning("%d nameless candidate rows hide all absent KPIs", load.null_key_rows)
             sizes = {"new_rows": F.lit(load.rows), "nameless_rows": F.lit(load.null_key_rows)}
@@ -208,7 +208,7 @@ def classify(baseline: DataFrame, report_kpis: DataFrame) -> DataFrame:
 def dated_side(rows: DataFrame, listed: DataFrame, load: skew.KeyLoad) -> DataFrame:
     """What one fact table contributes to pairs: its distinct named rows, with their status.
 
-    Rows whose pairs are dated by the other table lose their date. `rows` may be a stream.
+    Rows whose pairs are dated by the other table lose their date.
     """
     dated_status = _DATES_FOR["fact1" if "fact1" in rows.columns else "fact2"]
     return (
@@ -231,14 +231,9 @@ def _only(status: str | None, rows: DataFrame) -> DataFrame:
     return rows.where(f"status = '{status}'") if status else rows
 
 
-def _pairs(
-    baseline: DataFrame,
-    candidate: DataFrame,
-    listed: DataFrame,
-    grid: skew.Grid,
-    status: str | None = None,
-) -> DataFrame:
+def _pairs(sides: _Sides, listed: DataFrame, status: str | None = None) -> DataFrame:
     """Each side first drops the rows that add no pair, so the join yields no pair twice."""
+    baseline, candidate, grid = sides
     old = _old_side(baseline, listed, grid).where("makes_pairs")
     new = _new_side(candidate, listed, grid)
     return _pair_up(_only(status, old), _only(status, new), grid.cell)

@@ -40,13 +40,14 @@ def reconcile_by_date(
         (new, ["kpi"]),
         many_to_many=True,
     )
+    # Each side is classified on its own, so that pairs are never shuffled once they are formed.
+    listed = distinct_names(report_kpis, "listed")
     matched = skew.Grid(old_keys, new_keys).full_join_distinct(
-        old_rows.without_hot_copies(old), new_rows.without_hot_copies(new)
+        skew.lookup(old_rows.without_hot_copies(old), listed.toDF("kpi", "old_listed"), old_names),
+        skew.lookup(new_rows.without_hot_copies(new), listed.toDF("kpi", "new_listed"), new_names),
     )
-    listed = distinct_names(report_kpis, "listed")
-    classified = skew.lookup(matched, listed, skew.Grid(old_names, new_names).result_load())
-    measured = with_measures(with_numbers(classified))
-    return measured.withColumn("status", facts.status("listed")).selectExpr(
+    measured = with_measures(with_numbers(matched))
+    return measured.withColumn("status", facts.status("old_listed OR new_listed")).selectExpr(
         *rules.RESULT_COLUMNS,
         """CASE WHEN in_right IS NULL THEN 'baseline_only'
                 WHEN in_left IS NULL THEN 'candidate_only'
@@ -54,18 +55,13 @@ def reconcile_by_date(
     )
 
 
-def critical_red_pairs(
-    baseline: DataFrame,
-    candidate: DataFrame,
-    report_kpis: DataFrame,
-    ignore: float = rules.DEFAULT_IGNORE,
+def red_pairs(
+    baseline: DataFrame, candidate: DataFrame, ignore: float = rules.DEFAULT_IGNORE
 ) -> DataFrame:
-    """The distinct red pairs of facts that a critical KPI has on one date, with their band."""
-    matched = reconcile_by_date(baseline, candidate, report_kpis)
-    # Asking for both facts lets Spark turn the outer join into an inner one.
-    pairs = matched.where("fact1 IS NOT NULL AND fact2 IS NOT NULL")
-    red = pairs.where((F.col("status") == rules.CRITICAL) & on_red_list(ignore))
-    return red.select(*PAIR_TEXTS, "deviation", "difference", facts.band("deviation").alias("band"))
+    """The red pairs of facts that a KPI has on one date, with their band. Rows must be distinct."""
+    matched = skew.Grid.measure(baseline, candidate, DATED_KEY).join(baseline, candidate)
+    red = with_measures(with_numbers(matched)).where(on_red_list(ignore))
+    return red.select(*PAIR_TEXTS, "deviation", "difference", "band")
 
 
 def unit_scale_mismatches(

@@ -1,7 +1,9 @@
 """Intermediate tables on shared storage, so that losing an executor loses no finished work."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from countercheck import files
 from countercheck.session import shared_folder
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE_IN_BLOCK: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -30,6 +33,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _FOLDERS[stored] = folder
+    _MADE_IN_BLOCK.get([]).append(stored)
     return stored
 
 
@@ -38,3 +42,15 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _FOLDERS.pop(table, None):
             files.remove_temporary_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release, at the end of the block, all that this thread materializes within it."""
+    made: list[DataFrame] = []
+    outer = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(outer)
+        release(*made)

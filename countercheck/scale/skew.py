@@ -6,17 +6,18 @@ de-duplicated. Hot keys are therefore found by one counting pass and salted expl
 
 The pass counts rows per hash bucket of the key instead of per key. Its result has a fixed size
 however many keys there are, and a quiet key that shares a hot key's bucket is merely salted along
-with it. Salting never changes a result, and without hot keys it adds nothing to the plan.
+with it. For a many-to-many join the same pass also counts the pairs of every key, since a key with
+few of the rows can still make most of the result. Salting never changes a result, and without hot
+keys it adds nothing to the plan.
 """
 
-import json
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # A key with no more rows than this is never split.
@@ -29,10 +30,10 @@ _BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 131_072
 # A bucket is hot beyond this many times its even share of the rows, and cut into slices that large.
 _SHARES_PER_SLICE = 4
-# A bucket that is not among the heaviest 256 holds less than 1/256 of the rows.
-_MAX_HOT_BUCKETS = 256
-# How often a key must turn up in a sample to be taken for a frequent one.
-_SAMPLE_HITS = 20
+# A cell of a join may make this many pairs per row of the smallest slice: 240,000 by default.
+_PAIRS_PER_SLICE_ROW = 6
+# This many cells for each task spread a key evenly. More would only repeat its rows more often.
+_CELLS_PER_TASK = 4
 
 _LEFT_SALT, _RIGHT_SALT = "left_salt", "right_salt"
 
@@ -43,7 +44,8 @@ KeyedTable = tuple[DataFrame, Sequence[str]]
 class KeyLoad:
     """How a table's rows are spread over its keys. The default has no hot keys.
 
-    `slices` gives, for each hot bucket, the number of slices that its rows are dealt into.
+    `slices` gives, for each hot bucket, the number of slices that its rows are dealt into. `crowded`
+    are the buckets with a key that has thousands of rows on both sides of a many-to-many join.
     """
 
     keys: Sequence[str]
@@ -51,6 +53,7 @@ class KeyLoad:
     null_key_rows: int = 0
     buckets: int = 1
     slices: Mapping[int, int] = field(default_factory=dict)
+    crowded: frozenset[int] = frozenset()
 
     @property
     def has_hot_keys(self) -> bool:
@@ -60,7 +63,7 @@ class KeyLoad:
         """Whether a row's key is in a hot bucket."""
         if not self.has_hot_keys:
             return F.lit(False)
-        return F.expr(f"{_bucket(self.keys, self.buckets)} IN ({_commas(self.slices)})")
+        return F.expr(f"{self._slice_count} > 1")
 
     def without_hot_copies(self, rows: DataFrame) -> DataFrame:
         """De-duplicate the rows of hot keys: equal rows get equal salt and would stay together."""
@@ -88,8 +91,9 @@ class KeyLoad:
 
     @property
     def _slice_count(self) -> str:
-        place = f"array_position(array({_commas(self.slices)}), {_bucket(self.keys, self.buckets)})"
-        return f"coalesce(get(array({_commas(self.slices.values())}), int({place}) - 1), 1)"
+        """A look-up in a constant array with an entry per bucket, however many are hot."""
+        counts = " ".join(str(self.slices.get(bucket, 1)) for bucket in range(self.buckets))
+        return f"CAST(split('{counts}', ' ') AS array<int>)[{_bucket(self.keys, self.buckets)}]"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -103,35 +107,39 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
-def measure(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> KeyLoad:
+def measure(
+    rows: DataFrame, keys: Sequence[str], at_most: float = math.inf, min_slice_rows: int = 0
+) -> KeyLoad:
     """Measure one table. If it has `at_most` too few rows for a hot key, nothing is counted."""
-    if at_most <= _min_slice_rows(rows.sparkSession):
+    if at_most <= (min_slice_rows or _min_slice_rows(rows.sparkSession)):
         return KeyLoad(tuple(keys))
-    return measure_all((rows, keys))[0]
+    return measure_all((rows, keys), min_slice_rows=min_slice_rows)[0]
 
 
-def measure_all(*tables: KeyedTable, many_to_many: bool = False) -> list[KeyLoad]:
+def measure_all(
+    *tables: KeyedTable, many_to_many: bool = False, weight: str = "1L", min_slice_rows: int = 0
+) -> list[KeyLoad]:
     """Measure several (table, keys) in one job that reads only the key columns.
 
-    At most 131,072 counts are collected for each, whatever the size of the data.
+    With `many_to_many`, the first two are the sides of such a join, and are also cut by the pairs
+    that their keys make. `weight` names a column that says how many rows a row stands for, and
+    `min_slice_rows` overrides the session's setting. At most 131,072 rows are collected, whatever
+    the size of the data.
     """
     spark = tables[0][0].sparkSession
-    min_slice_rows = _min_slice_rows(spark, many_to_many)
+    min_slice_rows = min_slice_rows or _min_slice_rows(spark, many_to_many)
     buckets = min(shuffle_partitions(spark) * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
-
-    sizes = [Counter() for _ in tables]
-    null_key_rows = Counter()
-    for place, bucket, rows, nulls in _bucket_sizes(tables, buckets).collect():
-        sizes[place][bucket] = rows
-        null_key_rows[place] += nulls
+    counted = _bucket_sizes(tables, buckets, many_to_many, weight).collect()
 
     loads = []
     for place, (_, keys) in enumerate(tables):
-        total = sizes[place].total()
+        sizes = {row.bucket: row.rows[place] for row in counted}
+        total, null_key_rows = sum(sizes.values()), sum(row.nulls[place] for row in counted)
         slice_rows = max(min_slice_rows, total / buckets * _SHARES_PER_SLICE)
-        heaviest = sorted(sizes[place].most_common(_MAX_HOT_BUCKETS))
-        slices = {bucket: math.ceil(n / slice_rows) for bucket, n in heaviest if n > slice_rows}
-        loads.append(KeyLoad(tuple(keys), total, null_key_rows[place], buckets, slices))
+        slices = {b: math.ceil(n / slice_rows) for b, n in sizes.items() if n > slice_rows}
+        loads.append(KeyLoad(tuple(keys), total, null_key_rows, buckets, slices))
+    if many_to_many:
+        loads[:2] = _cut_by_pairs(spark, loads[:2], [row for row in counted if row.pairs])
     return loads
 
 
@@ -156,32 +164,14 @@ class Grid:
         """A grid of one column. It repeats no left row, so outer and anti joins stay right."""
         return cls(left_load, KeyLoad(left_load.keys))
 
-    @classmethod
-    def from_json(cls, text: str) -> "Grid":
-        def load(slices: dict[str, int], **fields) -> KeyLoad:
-            return KeyLoad(slices={int(bucket): n for bucket, n in slices.items()}, **fields)
-
-        return cls(**{side: load(**fields) for side, fields in json.loads(text).items()})
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
     @property
     def cell(self) -> list[str]:
         """The columns to join on. A leading hash sorts faster than names with a common prefix."""
         return [*self._added, *self.left_load.keys]
 
-    def crowded_keys(self, left: DataFrame, right: DataFrame) -> KeyLoad:
+    def crowded_keys(self) -> KeyLoad:
         """The keys with thousands of rows on both sides, whose join result is quadratic."""
-        buckets = _frequent_buckets(right, self.right_load)
-        if buckets:
-            buckets &= _frequent_buckets(left, self.left_load)
-        return replace(self.left_load, slices=dict.fromkeys(sorted(buckets), 1))
-
-    def result_load(self) -> KeyLoad:
-        """Salting for a further join of the result, where the hot keys of both sides are hot."""
-        slices = Counter(self.left_load.slices) | Counter(self.right_load.slices)
-        return KeyLoad(self.left_load.keys, buckets=self.left_load.buckets, slices=dict(slices))
+        return replace(self.left_load, slices=dict.fromkeys(self.left_load.crowded, 2))
 
     def without(self, removed: KeyLoad) -> "Grid":
         """The grid for the rows that are left once those of `removed`'s hot keys are taken out."""
@@ -270,34 +260,59 @@ def _deal_with_markers(rows: DataFrame, load: KeyLoad, salt: str, is_real: str)
     return real.unionByName(markers, allowMissingColumns=True)
 
 
-def _bucket_sizes(tables: Sequence[KeyedTable], buckets: int) -> DataFrame:
-    """(place in `tables`, bucket, rows, rows with a null key). Each DataFrame is read once."""
+def _bucket_sizes(
+    tables: Sequence[KeyedTable], buckets: int, many_to_many: bool, weight: str
+) -> DataFrame:
+    """Per `bucket`, each table's `rows` and those with `nulls` in the key. Each is read once.
+
+    Among a bucket's keys with too many pairs for one cell, `pairs` is the most that one makes and
+    `heaviest` the most rows that one has on either side. Only hashes of keys are shuffled for that.
+    """
+    sides = 2 if many_to_many else 0
     probes = defaultdict(list)
     for place, (rows, keys) in enumerate(tables):
         has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-        probes[rows].append(f"{place}, {_bucket(keys, buckets)}, {has_null}")
+        lot = f"xxhash64({_commas(keys)})" if place < sides else _bucket(keys, buckets)
+        probes[rows].append(f"{place}, {lot}, {has_null}")
     tagged = (
-        rows.selectExpr(f"stack({len(fields)}, {_commas(fields)}) AS (place, bucket, has_null)")
+        rows.selectExpr(
+            f"stack({len(fields)}, {_commas(fields)}) AS (place, lot, has_null)", f"{weight} AS n"
+        )
         for rows, fields in probes.items()
     )
-    by_bucket = reduce(DataFrame.union, tagged).groupBy("place", "bucket")
-    return by_bucket.agg(F.count("*"), F.count_if("has_null"))
-
-
-def _frequent_buckets(rows: DataFrame, load: KeyLoad) -> set[int]:
-    """The buckets of keys with more rows than the smallest slice of a many-to-many join.
-
-    In a small table those are the hot ones. In a large one such a key is lost among the others of
-    its bucket, so a sample is counted by key. A wrong guess costs time but changes no result.
-    """
-    frequent = _min_slice_rows(rows.sparkSession, many_to_many=True)
-    if load.rows / load.buckets * _SHARES_PER_SLICE <= frequent:
-        return set(load.slices)
-    hits = min(frequent, _SAMPLE_HITS)
-    sample = rows.select(*load.keys).dropna().sample(hits / frequent, seed=0)
-    keys = sample.groupBy(*load.keys).count().where(F.col("count") > hits)
-    buckets = keys.selectExpr(_bucket(load.keys, load.buckets)).distinct()
-    return {bucket for (bucket,) in buckets.collect()}
+    counts = [f"n{place}" for place in range(len(tables))]
+    lots = reduce(DataFrame.union, tagged).selectExpr(
+        "lot", "has_null", *(f"if(place = {place}, n, 0) AS {n}" for place, n in enumerate(counts))
+    )
+    measures = [
+        f"array({_commas(f'sum({n})' for n in counts)}) AS rows",
+        f"array({_commas(f'sum(if(has_null, {n}, 0))' for n in counts)}) AS nulls",
+    ]
+    if many_to_many:
+        lots = lots.groupBy("lot", "has_null").agg(*(F.sum(n).alias(n) for n in counts))
+        heavy = f"FILTER (WHERE NOT has_null AND 1D * n0 * n1 > {_cell_pairs(lots.sparkSession)})"
+        measures.append(f"max(1D * n0 * n1) {heavy} AS pairs")
+        measures.append(f"array(max(n0) {heavy}, max(n1) {heavy}) AS heaviest")
+    return lots.groupBy(F.expr(f"pmod(lot, {buckets}) AS bucket")).agg(*map(F.expr, measures))
+
+
+def _cut_by_pairs(spark: SparkSession, sides: list[KeyLoad], heavy: list[Row]) -> list[KeyLoad]:
+    """Cut the `heavy` buckets into about square cells, which repeat the fewest rows."""
+    most_cells, cell_pairs = _CELLS_PER_TASK * shuffle_partitions(spark), _cell_pairs(spark)
+    frequent = _min_slice_rows(spark, many_to_many=True)
+    crowded = frozenset(row.bucket for row in heavy if min(row.heaviest) > frequent)
+    slices = [dict(side.slices) for side in sides]
+    for row in heavy:
+        cells = min(math.ceil(row.pairs / cell_pairs), most_cells)
+        grid_rows = min(math.ceil(math.sqrt(cells * row.heaviest[0] / row.heaviest[1])), cells)
+        for own, count in zip(slices, (grid_rows, math.ceil(cells / grid_rows))):
+            if count > own.get(row.bucket, 1):
+                own[row.bucket] = count
+    return [replace(side, slices=own, crowded=crowded) for side, own in zip(sides, slices)]
+
+
+def _cell_pairs(spark: SparkSession) -> int:
+    return _PAIRS_PER_SLICE_ROW * _min_slice_rows(spark)
 
 
 def _min_slice_rows(spark: SparkSession, many_to_many: bool = False) -> int:

@@ -3,62 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countercheck import files
 from countercheck.functions import days
 from countercheck.operators.restatements import VERSION_SCHEMA, latest_versions
-from countercheck.sinks.partitioned import PartitionedTable
+from countercheck.sinks.upserts import UpsertTable
 
-_SCHEMA = f"{VERSION_SCHEMA}, week string"
 
+class FactTable(UpsertTable):
+    """The winning version of every key, in folders by week.
 
-class FactTable:
-    """The winning version of every key, in `path/rows` by week. It takes one writer at a time.
-
-    A merge rewrites only the weeks that it touches. Their new content goes to `path/journal` first,
-    so a merge that stops while it swaps folders is completed by the next one and loses nothing.
     Deleted keys stay as markers, which keep an older change from reviving them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._rows = PartitionedTable(spark, f"{path}/rows", _SCHEMA, ["week"])
-        self._journal = f"{path}/journal"
-        self._journal_state = f"{path}/_JOURNAL_STATE"
-        self._rows.create_if_missing()
-
-    def versions(self) -> DataFrame:
-        """The winning version of every key, deletions included."""
-        return self._rows.read().drop("week")
+        monday = F.trunc(days.valid_day("kpi_date"), "week").cast("string")
+        week = F.coalesce(monday, F.lit("undated"))
+        super().__init__(spark, path, VERSION_SCHEMA, latest_versions, "week", week)
 
     def current(self) -> DataFrame:
         """The facts that hold now, with the `change_id` that set them; null for a loaded fact."""
-        return self.versions().where("NOT deleted").select("kpi", "kpi_date", "fact2", "change_id")
-
-    def merge(self, versions: DataFrame) -> None:
-        """Take in versions, in any order and any number of times."""
-        self._apply_journal()
-        stored = self._rows.read()
-        if stored.isEmpty():
-            self._replace_weeks(_with_week(latest_versions(versions)))
-            return
-        # The calendar bounds this list, and as a literal it prunes the table's folders.
-        weeks = [row.week for row in _with_week(versions).select("week").distinct().collect()]
-        touched = stored.where(F.col("week").isin(weeks)).drop("week")
-        merged = _with_week(latest_versions(touched.unionByName(versions)))
-        merged.write.mode("overwrite").parquet(self._journal)
-        files.write_note(self._spark, self._journal_state, "pending")
-        self._apply_journal()
-
-    def _apply_journal(self) -> None:
-        if files.read_note(self._spark, self._journal_state) == "pending":
-            self._replace_weeks(self._spark.read.schema(_SCHEMA).parquet(self._journal))
-            files.write_note(self._spark, self._journal_state, "applied")
-
-    def _replace_weeks(self, rows: DataFrame) -> None:
-        """Rebalancing gives a small week one file and spreads a large one over many tasks."""
-        self._rows.replace_partitions(rows.hint("rebalance", "week"))
-
-
-def _with_week(versions: DataFrame) -> DataFrame:
-    monday = F.trunc(days.valid_day("kpi_date"), "week").cast("string")
-    return versions.withColumn("week", F.coalesce(monday, F.lit("undated")))
+        return self.read().where("NOT deleted").select("kpi", "kpi_date", "fact2", "change_id")

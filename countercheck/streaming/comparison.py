@@ -1,30 +1,37 @@
 """Comparing facts as they arrive.
 
-Arriving rows are de-duplicated before they are joined, since distinct rows on both sides make each
-result exactly once. Where that takes state, it is keyed by the whole row and so spreads evenly.
+What a job has to remember lies in keyed tables in its checkpoint folder. A batch reads only its own
+keys of them and is salted by its own hot keys, so its cost follows its size and nothing depends on
+what arrived first. Tables that stand still are classified and stored at the first start; a new
+baseline needs a new checkpoint.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countercheck import files, rules
+from countercheck import rules
 from countercheck.functions import days, facts
 from countercheck.operators.attention import PAIR_TEXTS
 from countercheck.operators.frames import DATED_KEY, distinct_names, with_measures, with_numbers
-from countercheck.operators.reconciliation import Reconciliation, dated_side
-from countercheck.operators.same_date import critical_red_pairs
+from countercheck.operators.reconciliation import Reconciliation, classify, dated_side
+from countercheck.operators.same_date import red_pairs
 from countercheck.scale import skew
+from countercheck.scale.scratch import materialize
 from countercheck.sinks.partitioned import PartitionedTable, Snapshot
 from countercheck.streaming.io import Destination, Inbox, RunningJob
-from countercheck.streaming.repeats import first_arrivals, thin_out
+from countercheck.streaming.state import BatchKeys, KeyedTable
 
-_ALERT_SCHEMA = (
-    "kpi_date string, kpi string, fact1 string, fact2 string, deviation double, difference double,"
-    " band string, batch bigint"
-)
+_OLD_SCHEMA = "kpi_date string, kpi string, fact1 string"
+_NEW_SCHEMA = "kpi_date string, kpi string, fact2 string"
+_ALERT_SCHEMA = f"{_OLD_SCHEMA}, fact2 string, deviation double, difference double, band string"
 _COUNT_SCHEMA = "status string, band string, pair_count bigint"
-_MAX_LISTED_DATES = 1000
+_DAILY_SCHEMA = "kpi string, kpi_day date, fact string, is_old boolean"
+_DISAGREEMENT_SCHEMA = (
+    "kpi string, kpi_day date, fact1 string, fact2 string, difference double, deviation double"
+)
+_DAILY_KEY = ["kpi", "kpi_day"]
+_IS_CRITICAL = f"status = '{rules.CRITICAL}'"
 
 
 def red_alerts(
@@ -34,24 +41,20 @@ def red_alerts(
     destination: Destination,
     ignore: float = rules.DEFAULT_IGNORE,
 ) -> RunningJob:
-    """Append one alert for each red pair of facts that a critical KPI has on one date.
-
-    The alerts so far are the only state. A batch reads just its own dates of them and of the
-    baseline, and writes a folder of its own, which it replaces if it is replayed after a stop.
-    """
-    table = PartitionedTable(candidate.spark, destination.table, _ALERT_SCHEMA, ["batch"])
-    table.create_if_missing()
+    """Append one alert for each red pair of facts that a critical KPI has on one date."""
+    spark = candidate.spark
+    critical = KeyedTable(spark, f"{destination.checkpoint}/baseline", _OLD_SCHEMA, DATED_KEY)
+    critical.fill_once(lambda: classify(baseline, report_kpis).where(_IS_CRITICAL))
+    alerts = KeyedTable(spark, destination.table, _ALERT_SCHEMA, DATED_KEY)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        concerned = _on_dates_of(batch)
-        alerts = critical_red_pairs(baseline.where(concerned), batch, report_kpis, ignore)
-        raised = table.read().where(concerned & (F.col("batch") != batch_id))
-        new = alerts.join(raised, list(PAIR_TEXTS), "left_anti")
-        table.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
+        keys = BatchKeys(batch, DATED_KEY)
+        red = red_pairs(critical.read(keys), batch, ignore)
+        raised = alerts.read(keys, before=batch_id)
+        alerts.write(red.join(raised, list(PAIR_TEXTS), "left_anti"), batch_id)
 
     rows = candidate.stream().select(*DATED_KEY, "fact2").dropna()
-    query = destination.start(candidate.spark, rows.writeStream.foreachBatch(raise_alerts))
-    return RunningJob(query, lambda: table.read().drop("batch"))
+    return RunningJob(destination.for_each_batch(rows, raise_alerts), alerts.read)
 
 
 def band_counts(
@@ -59,67 +62,64 @@ def band_counts(
 ) -> RunningJob:
     """Publish the number of pairs per status and band after each batch of the period-end export.
 
-    A batch holds only rows that make new pairs, so the counts of all batches add up. Each batch
-    keeps its counts in a folder of its own, which it replaces if it is replayed after a stop.
+    A batch counts only its rows that make new pairs, so the counts of all batches add up.
     """
-    spark = candidate.spark
-    by_batch = PartitionedTable(
-        spark, f"{destination.checkpoint}/counts", f"{_COUNT_SCHEMA}, batch bigint", ["batch"]
-    )
-    by_batch.create_if_missing()
+    spark, folder = candidate.spark, destination.checkpoint
+    standing = KeyedTable(spark, f"{folder}/baseline", f"{_OLD_SCHEMA}, status string", ["kpi"])
+    standing.fill_once(lambda: classify(baseline.where("kpi IS NOT NULL"), report_kpis))
+    seen = KeyedTable(spark, f"{folder}/seen", _NEW_SCHEMA, ["kpi"])
+    counts = PartitionedTable(spark, f"{folder}/counts", f"{_COUNT_SCHEMA}, batch long", ["batch"])
+    counts.create_if_missing()
     table = Snapshot(spark, destination.table, StructType.fromDDL(_COUNT_SCHEMA))
 
     def total(rows: DataFrame, pairs: str) -> DataFrame:
-        counts = rows.groupBy("status", "band").agg(F.sum(pairs).alias("pair_count"))
-        return counts.where("pair_count > 0")
+        sums = rows.groupBy("status", "band").agg(F.sum(pairs).alias("pair_count"))
+        return sums.where("pair_count > 0")
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
-        try:
-            pairs = Reconciliation(baseline, batch.persist(), report_kpis).weighted_pairs()
-            by_batch.replace_partitions(total(pairs, "weight").withColumn("batch", F.lit(batch_id)))
-        finally:
-            batch.unpersist()
-        table.replace(total(by_batch.read(), "pair_count"))
+        keys = BatchKeys(batch, ["kpi"])
+        old = materialize(standing.read(keys))
+        listed = distinct_names(old.where(_IS_CRITICAL), "listed")
+        arrived = dated_side(batch, listed, skew.measure(batch, ["kpi"])).select(batch.columns)
+        new = materialize(arrived.subtract(seen.read(keys, before=batch_id)))
+        seen.write(new, batch_id)
+        pairs = Reconciliation(old, new, listed).weighted_pairs()
+        counts.replace_partitions(total(pairs, "weight").withColumn("batch", F.lit(batch_id)))
+        table.replace(total(counts.read(), "pair_count"))
 
-    arriving = thin_out(candidate.stream().select(*DATED_KEY, "fact2"))
-    load = skew.measure(candidate.so_far(), ["kpi"])
-    new = dated_side(arriving, distinct_names(report_kpis, "listed"), load)
-    query = destination.start(spark, new.writeStream.foreachBatch(add_counts))
-    return RunningJob(query, table.read)
+    rows = candidate.stream().select("kpi_date", "kpi", "fact2")
+    return RunningJob(destination.for_each_batch(rows, add_counts), table.read)
 
 
 def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destination) -> RunningJob:
-    """Append each pair of finite facts of one KPI and day that differ, whichever arrives first."""
-
-    def dated(rows: DataFrame, fact: str) -> DataFrame:
-        finite = rows.withColumn("value", facts.number(fact)).where(facts.is_finite("value"))
-        return finite.select("kpi", days.valid_day("kpi_date").alias("kpi_day"), fact).dropna()
-
-    arrived = dated(baseline.so_far(), "fact1"), dated(candidate.so_far(), "fact2")
-    matched = _lasting_grid(*arrived, destination).join(
-        first_arrivals(dated(baseline.stream(), "fact1")),
-        first_arrivals(dated(candidate.stream(), "fact2")),
-    )
-    differing = with_measures(with_numbers(matched).where("old <> new"))
-    return destination.append(
-        differing.select("kpi", "kpi_day", "fact1", "fact2", "difference", "deviation")
-    )
-
-
-def _on_dates_of(batch: DataFrame) -> Column:
-    """A filter that scans can prune by. If the batch has too many dates to list, it keeps all."""
-    dates = batch.select("kpi_date").distinct().take(_MAX_LISTED_DATES + 1)
-    if len(dates) > _MAX_LISTED_DATES:
-        return F.lit(True)
-    return F.col("kpi_date").isin([row.kpi_date for row in dates])
-
-
-def _lasting_grid(left: DataFrame, right: DataFrame, destination: Destination) -> skew.Grid:
-    """The salting chosen at the first start. Join state is keyed by salt, so it must not change."""
-    spark, path = left.sparkSession, f"{destination.checkpoint}/salting.json"
-    saved = files.read_note(spark, path)
-    if saved is None:
-        grid = skew.Grid.measure(left, right, ["kpi", "kpi_day"])
-        files.write_note(spark, path, grid.to_json())
-        return grid
-    return skew.Grid.from_json(saved)
+    """Append each pair of finite facts of one KPI and day that differ, whichever arrives first.
+
+    A pair is formed in the batch that brings the later of its two rows for the first time.
+    """
+    spark = baseline.spark
+    seen = KeyedTable(spark, f"{destination.checkpoint}/seen", _DAILY_SCHEMA, _DAILY_KEY)
+    table = KeyedTable(spark, destination.table, _DISAGREEMENT_SCHEMA, _DAILY_KEY)
+
+    def dated(inbox: Inbox, fact: str) -> DataFrame:
+        numbers = inbox.stream().withColumn("value", facts.number(fact))
+        return numbers.where(facts.is_finite("value")).select(
+            "kpi",
+            days.valid_day("kpi_date").alias("kpi_day"),
+            F.col(fact).alias("fact"),
+            F.lit(inbox is baseline).alias("is_old"),
+        )
+
+    def match(olds: DataFrame, news: DataFrame) -> DataFrame:
+        old = olds.where("is_old").selectExpr(*_DAILY_KEY, "fact AS fact1")
+        new = news.where("NOT is_old").selectExpr(*_DAILY_KEY, "fact AS fact2")
+        return skew.Grid.measure(old, new, _DAILY_KEY).join(old, new)
+
+    def add_disagreements(batch: DataFrame, batch_id: int) -> None:
+        known = seen.read(BatchKeys(batch, _DAILY_KEY), before=batch_id)
+        fresh = materialize(batch.join(known, batch.columns, "left_anti"))
+        seen.write(fresh, batch_id)
+        matched = match(fresh, fresh.union(known)).unionByName(match(known, fresh))
+        table.write(with_measures(with_numbers(matched).where("old <> new")), batch_id)
+
+    rows = dated(baseline, "fact1").union(dated(candidate, "fact2")).dropna()
+    return RunningJob(destination.for_each_batch(rows, add_disagreements), table.read)

@@ -8,12 +8,12 @@ from countercheck.streaming.io import Destination, Inbox, RunningJob
 def latest_corrections(restatements: Inbox, destination: Destination) -> RunningJob:
     """Upsert each batch into a table with the last change of every KPI and date.
 
-    The table itself is the state. A batch that is replayed after a stop merges to the same rows.
+    The table itself is the state. A batch that is replayed after a stop folds to the same rows.
     """
     table = FactTable(restatements.spark, destination.table)
     writer = changed_versions(restatements.stream()).writeStream.foreachBatch(
-        lambda changes, _: table.merge(changes)
+        lambda changes, _: table.append(changes)
     )
     columns = ["kpi", "kpi_date", "fact2", "deleted", "change_id", "changed_at"]
     query = destination.start(restatements.spark, writer)
-    return RunningJob(query, lambda: table.versions().select(columns))
+    return RunningJob(query, lambda: table.read().select(columns))

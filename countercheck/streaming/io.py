@@ -9,10 +9,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import ArrayType
 
+from countercheck import files
+from countercheck.scale.scratch import materialize, temporary_tables
 from countercheck.sinks.partitioned import Snapshot
 from countercheck.sources.tables import SCHEMAS
 
@@ -41,13 +41,11 @@ class Inbox:
     max_bytes_per_batch: int = 64 * 2**30
 
     def stream(self) -> DataFrame:
+        """The arriving rows. The folder is made if nothing has been delivered yet."""
+        files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(self.path)
 
-    def so_far(self) -> DataFrame:
-        """The rows that have arrived by now, as a batch table."""
-        return self.spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
-
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -69,8 +67,8 @@ class Destination:
     With an `interval` such as "5 minutes" the job keeps running. Without one it takes in what has
     arrived and stops, to be started again by a scheduler.
 
-    `state_partitions` is the number of stores that hold the job's state, by default one per shuffle
-    partition. Spark fixes it at the first start, so choose it for the state's final size.
+    `state_partitions` is the number of stores of a job that keeps its state in Spark, by default
+    one per shuffle partition. Spark fixes it at the first start, so choose it for the final size.
     """
 
     table: str
@@ -78,30 +76,26 @@ class Destination:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def append(self, rows: DataFrame) -> RunningJob:
-        """Append each row exactly once to a Parquet table."""
-        spark = rows.sparkSession
-        query = self.start(spark, rows.writeStream.format("parquet").option("path", self.table))
-        return RunningJob(query, lambda: spark.read.schema(rows.schema).parquet(self.table))
-
-    def publish(
-        self, totals: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> RunningJob:
-        """After each batch, swap in `complete` of a streaming aggregate as the whole table.
+    def for_each_batch(
+        self, rows: DataFrame, take_in: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Call `take_in` with each batch's distinct rows and its number.
 
-        `complete` must read all its rows exactly once, since that is what saves the state.
+        Whatever a batch stores on the way is released when it is done.
         """
-        spark = totals.sparkSession
-        no_totals = spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(totals.schema))))
-        initial = complete(no_totals)
-        table = Snapshot(spark, self.table, initial.schema)
-        if not table.read().inputFiles():
-            table.replace(initial)
-
-        writer = totals.writeStream.outputMode("complete").foreachBatch(
-            lambda batch, _: table.replace(complete(batch))
-        )
-        return RunningJob(self.start(spark, writer), table.read)
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables():
+                take_in(materialize(batch.distinct()), batch_id)
+
+        return self.start(rows.sparkSession, rows.writeStream.foreachBatch(run_batch))
+
+    def publish(self, totals: DataFrame) -> RunningJob:
+        """After each batch, swap in a small streaming aggregate as the whole table."""
+        table = Snapshot(totals.sparkSession, self.table, totals.schema)
+        writer = totals.writeStream.outputMode("complete")
+        writer = writer.foreachBatch(lambda batch, _: table.replace(batch))
+        return RunningJob(self.start(totals.sparkSession, writer), table.read)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer. State settings that the session has not chosen apply to this job only."""

@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countercheck.functions import days
-from countercheck.operators.frames import distinct_names, stack
-from countercheck.scale.scratch import materialize
+from countercheck.operators.frames import distinct_names
+from countercheck.scale import skew
+from countercheck.sinks.upserts import UpsertTable
 from countercheck.streaming.io import Destination, Inbox, RunningJob
 from countercheck.streaming.repeats import first_arrivals
+from countercheck.streaming.state import BatchKeys, KeyedTable
+
+_LOAD_TIMES = "first_loaded_at timestamp, last_loaded_at timestamp"
+_TRACKER_SCHEMA = f"kpi string, delivered boolean, date_count bigint, {_LOAD_TIMES}"
+_TIME_SPAN = ("min(first_loaded_at) AS first_loaded_at", "max(last_loaded_at) AS last_loaded_at")
 
 
 def delivery_tracker(
@@ -15,40 +22,39 @@ def delivery_tracker(
 ) -> RunningJob:
     """Keep a row per critical baseline KPI: is it `delivered`, for how many dates, and when.
 
-    The days seen are kept as bits, 64 to a row of state, and any other date text has a row of its
-    own. So the state stays small, and a busy KPI's rows are combined before the shuffle.
+    Only the dates of tracked KPIs are remembered, and a batch writes only the rows of its own KPIs.
     """
-    listed = distinct_names(report_kpis, "listed")
-    tracked = materialize(distinct_names(baseline, "tracked").join(listed, "kpi", "left_semi"))
-    deliveries = (
-        candidate.stream()
-        .where("kpi IS NOT NULL")
-        .withColumn("day", F.unix_date(days.valid_day("kpi_date")))
-        .withColumn("bit", F.expr("if(kpi_date IS NULL, 0L, 1L << coalesce(day & 63, 0))"))
-        .groupBy("kpi", F.expr("day >> 6 AS span"), F.expr("nvl2(day, NULL, kpi_date) AS odd_date"))
-        .agg(
-            F.expr("bit_or(bit) AS seen"),
-            F.expr("min(loaded_at) AS first_loaded_at"),
-            F.expr("max(loaded_at) AS last_loaded_at"),
-        )
-    )
+    spark, folder = candidate.spark, destination.checkpoint
+    tracked = KeyedTable(spark, f"{folder}/tracked", "kpi string", ["kpi"])
+    seen = KeyedTable(spark, f"{folder}/seen", f"kpi string, kpi_date string, {_LOAD_TIMES}", ["kpi"])
+    table = UpsertTable(spark, destination.table, _TRACKER_SCHEMA, _furthest, "part", F.lit("all"))
 
-    def per_tracked_kpi(delivered: DataFrame) -> DataFrame:
-        return (
-            stack(tracked, delivered)
-            .groupBy("kpi")
-            .agg(
-                F.expr("count(seen) > 0 AS delivered"),
-                F.expr("coalesce(sum(bit_count(seen)), 0) AS date_count"),
-                F.expr("min(first_loaded_at) AS first_loaded_at"),
-                F.expr("max(last_loaded_at) AS last_loaded_at"),
-                F.expr("bool_or(tracked) AS tracked"),
-            )
-            .where("tracked")
-            .drop("tracked")
+    def enter_critical_names() -> DataFrame:
+        listed = distinct_names(report_kpis, "listed")
+        names = distinct_names(baseline, "tracked").join(listed, "kpi", "left_semi")
+        undelivered = names.selectExpr("kpi", "false AS delivered", "0L AS date_count")
+        table.merge(undelivered.to(StructType.fromDDL(_TRACKER_SCHEMA)))
+        return names
+
+    def track(batch: DataFrame, batch_id: int) -> None:
+        keys = BatchKeys(batch, ["kpi"])
+        dates = batch.groupBy("kpi", "kpi_date").agg(
+            F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")
         )
+        load = skew.measure(batch, ["kpi"])
+        seen.write(skew.lookup(dates, tracked.read(keys), load, "left_semi"), batch_id)
+        figures = "true AS delivered", "count(DISTINCT kpi_date) AS date_count", *_TIME_SPAN
+        table.append(seen.read(keys).groupBy("kpi").agg(*map(F.expr, figures)))
+
+    tracked.fill_once(enter_critical_names)
+    rows = candidate.stream().where("kpi IS NOT NULL").select("kpi", "kpi_date", "loaded_at")
+    return RunningJob(destination.for_each_batch(rows, track), table.read)
+
 
-    return destination.publish(deliveries, per_tracked_kpi)
+def _furthest(versions: DataFrame) -> DataFrame:
+    """A KPI's figures only ever move one way, so their extremes are the current ones."""
+    figures = "max(delivered) AS delivered", "max(date_count) AS date_count", *_TIME_SPAN
+    return versions.groupBy("kpi").agg(*map(F.expr, figures))
 
 
 def load_lateness(candidate: Inbox, destination: Destination, grace_days: int = 1) -> RunningJob:

@@ -126,10 +126,12 @@ def test_the_absent_check_shows_the_first_rows_and_counts_all_critical_ones(spar
     assert rows.collect() == [(None, "zero", "1", 7), ("01-01", "garbled", "xyz", 7)]
 
 
-def test_results_can_be_queried_as_views(spark, reconciliation):
-    reconciliation.create_views(prefix="close_")
-    without_pairs = "SELECT kpi FROM close_critical_baseline EXCEPT SELECT kpi FROM close_present"
-    assert_rows(spark.sql(without_pairs), [("lost critical",)])
+def test_absent_rows_are_found_without_reading_the_new_facts(spark):
+    candidate = spark.range(3).selectExpr("'d' AS kpi_date", "string(id) AS kpi")
+    unreadable = candidate.selectExpr("*", "string(raise_error('fact2 was read')) AS fact2")
+    baseline = frame(spark, "kpi_baseline", [("d", "1", "5"), ("d", "lost", "5")])
+    absent = Reconciliation(baseline, unreadable, baseline).absent()
+    assert_rows(absent.select("kpi"), [("lost",)])
 
 
 def test_an_unknown_status_is_refused(reconciliation):

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from countercheck.operators.reconciliation import Reconciliation
+from countercheck.operators.renames import reconcile_renamed
+from countercheck.operators.same_date import reconcile_by_date
 from countercheck.scale import skew
 from tests.support import assert_rows, frame
 
@@ -37,7 +39,7 @@ def test_hot_keys_are_found_on_each_side(left, right, grid):
     assert len(hot) < 8
     assert (grid.left_load.rows, grid.left_load.null_key_rows) == (138, 24)
     assert len(grid.left_load.slices.keys() & grid.right_load.slices.keys()) == 2
-    crowded = {row.kpi for row in left.where(grid.crowded_keys(left, right).is_hot()).collect()}
+    crowded = {row.kpi for row in left.where(grid.crowded_keys().is_hot()).collect()}
     assert crowded & {"both", "left", "left only", "right", None} == {"both"}
 
 
@@ -62,10 +64,6 @@ def test_an_outer_join_that_would_repeat_rows_is_refused(left, right, grid):
         grid.join(left, right, "left_anti")
 
 
-def test_a_saved_grid_salts_the_same_way(left, grid):
-    assert_rows(skew.Grid.from_json(grid.to_json()).left(left), grid.left(left).collect())
-
-
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_cells(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id) AS kpi", "id")
     grid = skew.Grid.measure(rows, spark.range(1).toDF("kpi"), ["kpi"])
@@ -75,13 +73,42 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_cells(spark):
 
 def test_a_crowded_key_is_found_even_if_its_share_of_the_rows_is_tiny(spark):
     rows = spark.range(3_000_000).selectExpr("if(id % 500 = 0, -1, id) AS kpi")
-    grid = skew.Grid.measure(rows, rows, ["kpi"])
-    crowded = grid.crowded_keys(rows, rows)
-    assert not grid.left_load.has_hot_keys
+    crowded = skew.Grid.measure(rows, rows, ["kpi"]).crowded_keys()
+    assert not skew.measure(rows, ["kpi"]).has_hot_keys
     assert len(crowded.slices) == 1
     assert rows.where(crowded.is_hot()).where("kpi = -1").count() == 6000
 
 
+def test_any_number_of_hot_keys_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    load = skew.measure(session.range(300 * 50_000).selectExpr("id % 300 AS kpi"), ["kpi"])
+    assert session.range(300).toDF("kpi").where(load.is_hot()).count() == 300
+
+
+@pytest.mark.parametrize("result", ["pairs", "ledger", "by date", "renamed"])
+def test_the_pairs_of_one_kpi_among_a_million_rows_are_made_by_many_tasks(spark, result):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+
+    def table(fact: str, busy: str = "busy"):
+        name = f"if(id < 4000, '{busy}', string(id)) AS kpi"
+        return session.range(1_000_000).selectExpr("'d' AS kpi_date", name, f"string(id) AS {fact}")
+
+    tables = table("fact1"), table("fact2"), frame(session, "report_kpis", [("busy",)])
+    renames = frame(session, "kpi_renames", [(1, "former", "busy")])
+    rows = {
+        "pairs": lambda: Reconciliation(*tables).pairs(),
+        "ledger": lambda: Reconciliation(*tables).ledger().where("paired"),
+        "by date": lambda: reconcile_by_date(*tables),
+        "renamed": lambda: reconcile_renamed(table("fact1", "former"), tables[1], renames),
+    }[result]()
+    made = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("kpi").isin("busy", "former")))
+    by_task = [pairs for _, pairs in made.collect()]
+    assert sum(by_task) == 4000 * 4000
+    assert max(by_task) < 0.3 * sum(by_task)
+
+
 def test_evenly_spread_keys_are_not_salted(spark):
     rows = spark.range(600_000).toDF("kpi")
     assert skew.Grid.measure(rows, rows, ["kpi"]).cell == ["kpi"]

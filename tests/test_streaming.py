@@ -6,10 +6,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from countercheck.scale import skew
 from countercheck.streaming.catalog import STREAM_JOBS
 from countercheck.streaming.io import Destination
 from countercheck.streaming.repeats import thin_out
-from tests.support import arrow_table, as_if_large, assert_rows, instant, run_ahead, write_tables
+from tests.support import (
+    arrow_table,
+    as_if_large,
+    assert_rows,
+    instant,
+    run_ahead,
+    work_done,
+    write_tables,
+)
 
 JANUARY, MARCH = "2025-01-01", "2025-03-31"
 EARLY, LATE = instant("2025-01-02 03:00"), instant("2025-04-01 23:00")
@@ -109,11 +118,19 @@ def test_a_running_job_publishes_after_each_batch_and_leaves_the_session_alone(s
             (inbox / "_incomplete").rename(inbox / f"{dates}.parquet")
             job.query.processAllAvailable()
             assert_rows(job.read().select("delivered", "date_count"), [(True, dates)])
-        assert job.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 1
     finally:
         job.query.stop()
 
 
+def test_a_job_with_state_in_spark_gets_the_stores_it_asks_for(spark, tmp_path):
+    (tmp_path / "daily_candidate").mkdir()
+    pq.write_table(arrow_table("daily_candidate", FIRST), tmp_path / "daily_candidate/1.parquet")
+    destination = Destination(f"{tmp_path}/table", f"{tmp_path}/checkpoint", state_partitions=1)
+    job = STREAM_JOBS["load_lateness"].start(spark, str(tmp_path), str(tmp_path), destination)
+    job.finish()
+    assert job.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 1
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_replayed_batch_changes_nothing(tables_seen, name):
     first, replayed, _ = tables_seen[name,].result()
@@ -126,7 +143,7 @@ def test_late_rows_count_and_repeated_rows_do_not(tables_seen, name):
     assert_rows(tables_seen[name,].result()[-1], EXPECTED[name])
 
 
-def test_a_batch_with_too_many_dates_to_list_still_raises_every_alert(spark, tmp_path):
+def test_a_batch_with_many_odd_dates_raises_every_alert(spark, tmp_path):
     dates = [f"period {n}" for n in range(1500)]
     standing = {"daily_baseline": [(date, "k", "100") for date in dates], "report_kpis": [("k",)]}
     tables = write_tables(tmp_path, standing)
@@ -138,6 +155,40 @@ def test_a_batch_with_too_many_dates_to_list_still_raises_every_alert(spark, tmp
     assert_rows(alerts.select("kpi_date"), [(date,) for date in dates])
 
 
+def deliver_and_run(spark, folder: Path, job: str, table: str, rows: list[tuple]):
+    """Put one more file into the inbox, and run the job until it has caught up."""
+    inbox = folder / "inbox" / table
+    inbox.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    destination = Destination(f"{folder}/table", f"{folder}/checkpoint")
+    return STREAM_JOBS[job].start(spark, f"{folder}/inbox", str(folder), destination).finish()
+
+
+def test_either_daily_feed_may_come_first_and_a_late_gauge_is_still_split(spark, tmp_path, monkeypatch):
+    join, grids = skew.Grid.join, []
+    monkeypatch.setattr(skew.Grid, "join", lambda grid, *sides: grids.append(grid) or join(grid, *sides))
+    readings = [(MARCH, "gauge", str(n)) for n in range(1000)]
+    assert deliver_and_run(spark, tmp_path, "daily_match", "daily_candidate", readings).isEmpty()
+    differing = deliver_and_run(spark, tmp_path, "daily_match", "daily_baseline", readings)
+    assert differing.count() == 1000 * 999
+    assert any(grid.left_load.has_hot_keys and grid.right_load.has_hot_keys for grid in grids)
+
+
+@pytest.mark.parametrize("job", ["red_alerts", "band_counts", "absent_tracker"])
+def test_a_batch_of_one_row_neither_reads_nor_shuffles_the_standing_tables(spark, tmp_path, job):
+    size, (arriving,), (standing, _) = 300_000, STREAM_JOBS[job].arriving, STREAM_JOBS[job].standing
+    baseline = [(MARCH, f"kpi {n}", "100") for n in range(size)]
+    write_tables(tmp_path, {standing: baseline, "report_kpis": [row[1:2] for row in baseline]})
+    before = deliver_and_run(spark, tmp_path, job, arriving, [(MARCH, "kpi 1", "90")]).collect()
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = set(scratch.iterdir())
+    with work_done(spark) as work:
+        after = deliver_and_run(spark, tmp_path, job, arriving, [(MARCH, "kpi 2", "90")])
+    assert work["shuffled"] < 200 and 0 < work["read"] < size / 2
+    assert set(scratch.iterdir()) == kept
+    assert len(set(after.collect()) - set(before)) == 1
+
+
 def test_copies_are_thinned_out_within_each_task(spark):
     rows = spark.range(6000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS fact")
     others = [(n,) for n in range(6000) if n % 3]
