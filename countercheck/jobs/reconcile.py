@@ -30,20 +30,25 @@ class Exports:
     reports: str
     multiline: bool = False
 
-    def open(self, spark: SparkSession) -> Reconciliation:
-        """Check all three headers and set up the comparison."""
+    def read(self, spark: SparkSession) -> list[DataFrame]:
+        """Check all headers, and return the baseline, the candidate and the report KPIs."""
 
-        def read(kind: str) -> DataFrame:
+        def read_one(kind: str) -> DataFrame:
             return read_export(spark, getattr(self, kind), kind, self.multiline)
 
-        return Reconciliation(*side_by_side(spark, read, ("baseline", "candidate", "reports")))
+        return side_by_side(spark, read_one, ("baseline", "candidate", "reports"))
+
+    def open(self, spark: SparkSession) -> Reconciliation:
+        """Check all headers and set up the comparison."""
+        return Reconciliation(*self.read(spark))
 
     def fingerprint(self, spark: SparkSession) -> str:
-        """A `run_id` that changes with the name, size or time of any file. No content is read."""
+        """A `run_id` that changes with the way of reading, and any file's name, size or time."""
         digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
         paths = self.baseline, self.candidate, self.reports
         listings = (spark.read.format("binaryFile").load(path) for path in paths)
-        return "-".join(listing.selectExpr(digest).first()[0] or "" for listing in listings)
+        digests = (listing.selectExpr(digest).first()[0] or "" for listing in listings)
+        return "-".join(["multiline" if self.multiline else "lines", *digests])
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,8 @@ from countercheck.scale.concurrent import side_by_side
 from countercheck.sources import exports
 
 _RUN_NOTE = "_RUN"
+# Values may hold line breaks, so a file is read by one task. This keeps it to some 100 MB.
+_RECORDS_PER_FILE = 1_000_000
 
 
 class UnfinishedRunError(RuntimeError):
@@ -42,6 +44,7 @@ class ResultFolders:
         def write_folder(name: str) -> None:
             rows = contents[name]
             writer = (rows.coalesce(1) if single_file else rows).write.mode("overwrite")
+            writer = writer.option("maxRecordsPerFile", 0 if single_file else _RECORDS_PER_FILE)
             writer.options(**exports.WRITE_OPTIONS).csv(f"{self.path}/{name}")
             files.write_note(self._spark, f"{self.path}/{name}/{_RUN_NOTE}", run)
 

@@ -1,9 +1,17 @@
 """The systems' CSV exports, read as unchanged text."""
 
+import csv
+import re
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countercheck import rules
+from countercheck import files, rules
+from countercheck.scale.concurrent import side_by_side
 
 # Spark trims values when it writes CSV unless it is told not to.
 WRITE_OPTIONS = {
@@ -14,43 +22,68 @@ WRITE_OPTIONS = {
 # Without a fixed record separator the reader would rewrite line breaks inside quoted values.
 MULTILINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
+_HEADER_BYTES = 1 << 16
+# The first record that is not blank, and its line end. Quoted titles may hold line breaks.
+_HEADER = re.compile(r'(?:[ \t]*[\r\n])*+((?:"(?:\\.|[^"\\])*+"|[^\r\n])*+)(\r\n|\r|\n)?')
+
 
 class MissingColumnError(ValueError):
     """An export's header lacks a column that the reconciliation needs."""
 
 
+class _Layout(NamedTuple):
+    """Where a file has the needed columns, how many it has in all, and how its records end."""
+
+    places: tuple[int, ...]
+    width: int
+    line_end: str
+
+
 def read_export(spark: SparkSession, path: str, kind: str, multiline: bool = False) -> DataFrame:
     """Read the `baseline`, `candidate` or `reports` export in a CSV file or folder of files.
 
-    Columns are found by header name in any case and position; of repeated names the first counts,
-    and other columns are ignored. Empty and missing fields are null. Files of one folder must
-    agree on where the needed columns are, or reading fails.
+    Every file is read by its own header. Columns are found by name in any case and position; of
+    repeated names the first counts, and other columns are ignored. A file that lacks a needed
+    column fails the whole export, unless it is blank. Empty and missing fields are null.
 
-    `multiline` allows line breaks inside quoted values, in files whose records end with a line
-    feed. Such a file cannot be split between tasks, so large exports should come in many files.
+    `multiline` allows line breaks inside quoted values, in files whose records all end as their
+    header does. Such a file cannot be split between tasks, so large exports should come in many.
     """
-    reader = spark.read.options(header=True, **(MULTILINE_OPTIONS if multiline else {}))
-    header = reader.csv(path).schema
+    paths = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+    layouts = side_by_side(spark, lambda file: _layout(spark, file, kind), paths)
+    alike = defaultdict(list)
+    for file, layout in zip(paths, layouts):
+        if layout:
+            alike[layout].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file))
     wanted = rules.EXPORT_HEADERS[kind]
-    found = {column: _find(title, header.names) for column, title in wanted.items()}
-    missing = [wanted[column] for column, name in found.items() if name is None]
-    if missing:
-        raise MissingColumnError(f"the {kind} export {path} has no column {', '.join(missing)}")
-
-    # Spark can check each file's header only against names that it did not have to renumber.
-    renumbered = any(name.lower() != wanted[column].lower() for column, name in found.items())
-    rows = reader.schema(header).csv(path, enforceSchema=renumbered)
-    return rows.select(*(F.col(f"`{name}`").alias(column) for column, name in found.items()))
-
-
-def _find(title: str, names: list[str]) -> str | None:
-    """The first column with this title. Spark appends the position to a title that repeats."""
-    title = title.lower()
-    exact = [name for name in names if name.lower() == title]
-    repeated = [name for place, name in enumerate(names) if name.lower() == f"{title}{place}"]
-    if exact:
-        return exact[0]
-    return repeated[0] if len(repeated) > 1 else None
+    if not alike:
+        raise _missing(kind, path, list(wanted.values()))
+
+    def read(layout: _Layout) -> DataFrame:
+        titles = dict(zip(layout.places, wanted.values()))
+        schema = ", ".join(f"`{titles.get(n, f'other {n}')}` string" for n in range(layout.width))
+        options = {"multiLine": True, "lineSep": layout.line_end} if multiline else {}
+        source = path if len(alike) == 1 else alike[layout]
+        rows = spark.read.csv(source, schema, header=True, **options)
+        return rows.select(*(F.col(title).alias(column) for column, title in wanted.items()))
+
+    return reduce(DataFrame.union, map(read, alike))
+
+
+def _layout(spark: SparkSession, file: str, kind: str) -> _Layout | None:
+    start = files.read_start(spark, file, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    header, line_end = _HEADER.match(start).groups("\n")
+    if not header.strip():
+        return None
+    titles = [title.lower() for title in next(csv.reader(header.splitlines(), escapechar="\\"))]
+    wanted = rules.EXPORT_HEADERS[kind].values()
+    if missing := [title for title in wanted if title.lower() not in titles]:
+        raise _missing(kind, file, missing)
+    return _Layout(tuple(titles.index(title.lower()) for title in wanted), len(titles), line_end)
+
+
+def _missing(kind: str, path: str, titles: list[str]) -> MissingColumnError:
+    return MissingColumnError(f"the {kind} export {path} has no column {', '.join(titles)}")
 
 
 def as_export(rows: DataFrame, kind: str) -> DataFrame:

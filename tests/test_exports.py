@@ -1,5 +1,7 @@
 """Reading the systems' CSV exports."""
 
+import gzip
+
 import pytest
 
 from countercheck.sources.exports import MissingColumnError, read_export
@@ -42,8 +44,24 @@ def test_a_missing_column_is_named(read, text):
         read(text)
 
 
-def test_files_that_disagree_on_the_columns_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("date,kpi,1dotFact\nd,k,1\n")
-    (tmp_path / "b.csv").write_text("kpi,date,1dotFact\nk,d,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_export(spark, str(tmp_path), "baseline").collect()
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    "header", ["date,kpi,1dotFact,", "date,kpi,1dotFact,x,x", "date,kpi,1dotFact,KPI", "\ufeffDATE,kpi,1dotFact"]
+)
+def test_other_columns_and_the_line_end_do_not_matter(read, header, line_end, multiline):
+    rows = read(line_end.join([header, "d,k,1,2,3", "d,k,1", ""]), multiline=multiline)
+    assert_rows(rows, [("d", "k", "1")] * 2)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, multiline):
+    (tmp_path / "a [1] 5%.csv").write_text("date,kpi,1dotFact,KPI\nd,k,1,x\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"\r\nkpi,date,1dotFact\r\nk,d,2\r\n"))
+    (tmp_path / "blank.csv").write_text("\n")
+    rows = read_export(spark, str(tmp_path), "baseline", multiline)
+    assert_rows(rows, [("d", "k", "1"), ("d", "k", "2")])
+
+    (tmp_path / "c.csv").write_text("kpi,date,other\nk,d,3\n")
+    with pytest.raises(MissingColumnError, match="c.csv has no column 1dotFact"):
+        read_export(spark, str(tmp_path), "baseline", multiline)
