@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import facts
@@ -57,3 +57,10 @@ def with_every_group(rows: DataFrame, **labels: Sequence[str]) -> DataFrame:
 def distinct_names(rows: DataFrame, flag: str, scope: Sequence[str] = ()) -> DataFrame:
     """One row per non-null `kpi`, with the column `flag` true to mark matches in an outer join."""
     return rows.where("kpi IS NOT NULL").selectExpr(*scope, "kpi", f"true AS {flag}").distinct()
+
+
+def set_digest(*columns: str) -> Column:
+    """An aggregate that names a set of distinct rows by 128 bits. It skips rows with a null."""
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    hashes = (F.when(complete, F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2))
+    return F.array(*map(F.bit_xor, hashes))

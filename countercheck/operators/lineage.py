@@ -6,7 +6,7 @@ A `lineage` row (kpi, input_kpi) says that `kpi` is computed from `input_kpi`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countercheck.operators.frames import stack
+from countercheck.operators.frames import set_digest, stack
 from countercheck.scale import graphs, skew
 from countercheck.scale.scratch import materialize
 
@@ -57,8 +57,8 @@ def red_root_causes(standing: DataFrame, lineage: DataFrame) -> DataFrame:
     """The red KPIs without a red input, each with the red KPIs downstream that it may explain.
 
     Listing every root with every descendant would be quadratic where many roots feed one hub.
-    Instead each tree is summed once at its anchor, and all roots whose only way on is the same
-    junction share one search from there. `graphs.FoldedGraph` explains these terms.
+    Instead each tree is summed once at its anchor, and all roots with the same ways on to
+    junctions share one search from there. `graphs.FoldedGraph` explains these terms.
     """
     red = materialize(standing.where("red").selectExpr("kpi AS node", "listed"))
     links = _red_links(red, lineage)
@@ -103,22 +103,26 @@ def _red_links(red: DataFrame, lineage: DataFrame) -> graphs.Edges:
 
 
 def _beyond_own_tree(roots: DataFrame, edges: graphs.Edges, trees: DataFrame) -> DataFrame:
-    """Per root, the totals (kpis, critical, depth) of the trees at all junctions it reaches."""
-    exits = edges.rows.groupBy(F.col("source").alias("root_kpi")).agg(
-        F.expr("if(count(*) = 1, min(target), NULL) AS only_exit"),
-        F.expr("if(count(*) = 1, min(length), 0) AS lead_in"),
+    """Per root, the totals (kpis, critical, depth) of the trees at all junctions it reaches.
+
+    A search's `origin` is a 128-bit digest of a root's exits, with their lengths beyond the least.
+    """
+    by_source = edges.load("source")
+    nearest = edges.rows.groupBy("source").agg(F.min("length").alias("lead_in"))
+    of_roots = nearest.join(roots.toDF("source"), "source")
+    exits = skew.lookup(edges.rows, of_roots, by_source, "inner").selectExpr(
+        "source", "lead_in", "target AS node", "length - lead_in AS distance"
     )
     searches = materialize(
-        exits.join(roots, "root_kpi").withColumn("origin", F.coalesce("only_exit", "root_kpi"))
+        exits.groupBy("source", "lead_in").agg(set_digest("node", "distance").alias("origin"))
     )
-    starts = searches.selectExpr("origin", "origin AS node", "0L AS distance")
+    starts = skew.lookup(exits, searches.select("source", "origin"), by_source, "inner")
     reached = graphs.shortest_paths(starts, edges, per_origin=True)
     reached = reached.withColumnRenamed("node", "anchor")
 
     by_anchor, by_origin = skew.measure_all((reached, ["anchor"]), (searches, ["origin"]))
-    junction_trees = trees.join(roots.toDF("anchor"), "anchor", "left_anti")
     totals = (
-        skew.lookup(reached, junction_trees, by_anchor, "inner")
+        skew.lookup(reached, trees, by_anchor, "inner")
         .groupBy("origin")
         .agg(
             F.expr("sum(kpis) AS kpis"),
@@ -127,5 +131,5 @@ def _beyond_own_tree(roots: DataFrame, edges: graphs.Edges, trees: DataFrame) ->
         )
     )
     return skew.lookup(searches, totals, by_origin, "inner").selectExpr(
-        "root_kpi", "kpis", "critical", "lead_in + depth AS depth"
+        "source AS root_kpi", "kpis", "critical", "lead_in + depth AS depth"
     )

@@ -1,7 +1,8 @@
 """Walks over links between KPI names, of any depth.
 
-Every loop runs until nothing changes and stores its state on shared storage after each pass.
-Hubs are looked for anew before every join, since a walk makes new ones as it goes.
+Every loop runs until nothing changes and stores its state on shared storage after each pass,
+releasing what that replaces. Hubs are looked for anew before every join, since a walk makes new ones
+as it goes.
 """
 
 import itertools
@@ -12,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.scale import skew
-from countercheck.scale.scratch import materialize
+from countercheck.scale.scratch import materialize, release
+
+# A search merges the tables of its passes when it has this many, to keep its plans short.
+_MOST_PASS_TABLES = 8
 
 
 class Edges(NamedTuple):
@@ -114,25 +118,33 @@ def shortest_paths(starts: DataFrame, edges: Edges, per_origin: bool) -> DataFra
     for every node its nearest origin, the first by code point among equally near ones.
     """
     group = ["origin", "node"] if per_origin else ["node"]
-    exit_load = edges.load("source")
-    offers = starts.selectExpr("distance", "origin", "node", "true AS fresh")
+    columns = ["distance", "origin", "node", "fresh"]
+
+    def best_of(*tables: DataFrame) -> DataFrame:
+        """A known path sorts before an equally good fresh one, so only improvements stay fresh."""
+        paths = reduce(DataFrame.union, tables).groupBy(*group)
+        return paths.agg(F.min(F.struct(*columns)).alias("best")).select("best.*")
+
+    known: list[DataFrame] = []
+    offers = starts.withColumn("fresh", F.lit(True)).select(columns)
     while True:
-        # A known path sorts before an equally good fresh one, so only improvements stay fresh.
-        best = offers.groupBy(*group).agg(F.min(F.struct(*offers.columns)).alias("best"))
-        known = materialize(best.select("best.*"))
-        frontier = known.where("fresh").selectExpr("distance", "origin", "node AS source")
-        load = skew.measure(frontier, ["source"])
-        if load.rows == 0:
-            return known.select("origin", "node", "distance")
-        onward = skew.Grid(load, exit_load).join(frontier, edges.rows)
-        offers = known.withColumn("fresh", F.lit(False)).unionByName(
-            onward.selectExpr(
-                "distance + length AS distance", "origin", "target AS node", "true AS fresh"
-            )
+        improved = best_of(offers, *known).where("fresh").withColumn("fresh", F.lit(False))
+        improved = materialize(improved)
+        if len(known) == _MOST_PASS_TABLES:
+            merged = materialize(best_of(*known))
+            release(*known)
+            known = [merged]
+        known.append(improved)
+        frontier = improved.selectExpr("distance", "origin", "node AS source")
+        grid = skew.Grid.measure(frontier, edges.rows, ["source"])
+        if grid.left_load.rows == 0:
+            return best_of(*known).select("origin", "node", "distance")
+        offers = grid.join(frontier, edges.rows).selectExpr(
+            "distance + length AS distance", "origin", "target AS node", "true AS fresh"
         )
 
 
-def connected_components(edges: Edges) -> DataFrame:
+def connected_components(edges: Edges, min_slice_rows: int = 0) -> DataFrame:
     """Label the nodes of undirected `edges` with their component's least name.
 
     Returns (node, component) for all nodes but the least of each component. In a pass every node
@@ -146,8 +158,9 @@ def connected_components(edges: Edges) -> DataFrame:
         hooks = links.groupBy("high").agg(F.min("low"))
         hooked = links.select("high", "low")
         for end in ("high", "low"):
-            load = skew.measure(links, [end], at_most=edges.size)
+            load = skew.measure(links, [end], edges.size, min_slice_rows)
             hooked = skew.lookup(hooked, hooks.toDF(end, f"{end}_hook"), load)
+        previous = links
         links = materialize(
             hooked.selectExpr(
                 "if(low = high_hook, high, high_hook) AS source",
@@ -159,5 +172,6 @@ def connected_components(edges: Edges) -> DataFrame:
             .groupBy("high", "low")
             .agg(F.max("moved").alias("moved"))
         )
+        release(previous)
         if links.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS component")

@@ -7,6 +7,7 @@ import pytest
 
 from countercheck.operators import lineage
 from countercheck.scale import graphs
+from countercheck.scale.scratch import materialize
 from tests.support import assert_rows, frame
 
 
@@ -67,3 +68,29 @@ def test_many_roots_of_one_hub_are_not_paired_with_all_that_it_feeds(spark):
     standing = names.selectExpr("kpi", "true AS red", "kpi = 'leaf0' AS listed")
     causes = lineage.red_root_causes(standing, formulas).drop("root_kpi")
     assert_rows(causes.groupBy(causes.columns).count(), [(size + 1, 1, 2, size)])
+
+
+def test_roots_that_feed_the_same_hubs_store_rows_in_proportion_to_the_links(spark, monkeypatch):
+    size, stored = 1000, []
+    hubs = spark.range(size).selectExpr("id", "explode(array('hub', 'other hub')) AS hub")
+    into_hubs = hubs.selectExpr("hub AS kpi", "'root' || id AS input_kpi")
+    formulas = into_hubs.union(hubs.selectExpr("'leaf' || id", "hub"))
+    names = formulas.selectExpr("explode(array(kpi, input_kpi)) AS kpi").distinct()
+
+    def counting(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    causes = lineage.red_root_causes(names.selectExpr("kpi", "true AS red", "false AS listed"), formulas)
+    assert_rows(causes.groupBy(causes.columns[1:]).count(), [(size + 2, 0, 2, size)])
+    assert sum(stored) < 3 * formulas.count()
+
+
+def test_a_search_of_many_passes_finds_shorter_paths_late(spark):
+    steps = [(*step, 1) for step in path("n", 11)] + [("n0", f"n{n}", 2 * n) for n in (5, 10)]
+    edges = graphs.Edges.store(frame(spark, "source string, target string, length bigint", steps))
+    starts = frame(spark, "origin string, node string, distance bigint", [("n0", "n0", 0)])
+    paths = graphs.shortest_paths(starts, edges, per_origin=True)
+    assert_rows(paths, [("n0", f"n{n}", n) for n in range(12)])
