@@ -30,7 +30,9 @@ def red_lists(pairs: DataFrame, ignore: float = rules.DEFAULT_IGNORE) -> DataFra
 def preview(red: DataFrame, rows_per_list: int = PREVIEW_ROWS) -> DataFrame:
     """The worst records of each red list, numbered by `list_rank` in a repeatable order."""
     worst_first = [F.desc("deviation"), *PAIR_TEXTS]
-    ranked = first_in_order(red, ["status", "band"], worst_first, rows_per_list)
+    # Tiers are steps of one percent in the deviation. Infinity and NaN share the first.
+    tier = F.expr("-floor(100 * ln(least(deviation, 1e308)))")
+    ranked = first_in_order(red, ["status", "band"], worst_first, rows_per_list, tier)
     return ranked.withColumnRenamed("position", "list_rank")
 
 

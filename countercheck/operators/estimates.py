@@ -1,7 +1,8 @@
 """Sketches and samples: quick looks before a full comparison, and rows to check by hand."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,21 +86,29 @@ def sampled_red_share(
 def review_sample(pairs: DataFrame, per_stratum: int = 50, seed: int = 0) -> DataFrame:
     """A uniform sample of pairs from every status and band that does not depend on row order.
 
-    Each pair's hash is its lot, and the lowest lots are drawn. A stratum's size tells below which
-    value they lie, so only about a thousand pairs per stratum are sorted, however large it is.
+    Each pair's hash is its lot, and the lowest lots are drawn. Pairs are formed once: the task that
+    forms them counts them and passes on only its own lowest lots of each stratum.
     """
     stratum = ["status", "band"]
-    sizes = pairs.groupBy(*stratum).agg(F.expr("count(*) AS stratum_pairs"))
     # A hash skips nulls, so the flags keep pairs apart that differ only in where the null is.
     lot = _lot(seed, *PAIR_TEXTS, *(F.isnull(name) for name in PAIR_TEXTS))
-    # With this many lots expected below the limit, the chance of too few is under 1e-100.
-    contenders = 2 * per_stratum + 1000
-    draw = F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, *PAIR_TEXTS))
+    lots = pairs.select(*PAIR_TEXTS, *stratum, lot.alias("lot"), F.expr("1L AS pairs"))
+
+    def lowest_lots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = []
+        for batch in batches:
+            rows = pd.concat([*kept, batch]).sort_values("lot", ignore_index=True)
+            strata = rows.groupby(stratum)
+            place = strata.cumcount()
+            rows["pairs"] = strata["pairs"].transform("sum").where(place == 0, 0)
+            kept = [rows[place < per_stratum]]
+        yield from kept
+
+    whole = Window.partitionBy(*stratum)
     return (
-        # Two statuses and eight bands make at most sixteen rows to broadcast.
-        pairs.join(F.broadcast(sizes), stratum)
-        .where(lot * F.col("stratum_pairs") <= contenders)
-        .withColumn("draw", draw)
+        lots.mapInPandas(lowest_lots, lots.schema)
+        .withColumn("stratum_pairs", F.sum("pairs").over(whole))
+        .withColumn("draw", F.row_number().over(whole.orderBy("lot", *PAIR_TEXTS)))
         .where(F.col("draw") <= per_stratum)
         .select(*PAIR_TEXTS, *stratum, "stratum_pairs")
     )

@@ -1,6 +1,5 @@
 """Window functions over groups that may be too large for one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,27 +9,33 @@ from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
-_HEATS_MERGED = 16
+# One task ranks a group's contenders if they are at most this many times the rows asked for.
+_SURPLUS = 16
 
 
 def first_in_order(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, tier: Column
 ) -> DataFrame:
-    """The first `limit` rows of each group, with their `position` from 1.
+    """The first `limit` rows of each of a few groups, with their `position` from 1.
 
-    This is a tournament: a group is hashed into as many heats as there are shuffle partitions, and
-    only the first `limit` rows of each go on into ever fewer heats. So the last task of a group
-    sorts at most sixteen times `limit` rows, however large the group is.
+    `tier` is a number with a bounded range that never falls along `order`. Counting the rows per
+    tier shows which tiers hold the first rows, and only those are shuffled and ranked, once.
     """
-    lot = F.xxhash64(*rows.columns)
-    heats = skew.shuffle_partitions(rows.sparkSession)
-    while True:
-        heat = Window.partitionBy(*group, F.pmod(lot, heats)).orderBy(*order)
-        rows = rows.withColumn("position", F.row_number().over(heat))
-        rows = rows.where(F.col("position") <= limit)
-        if heats == 1:
-            return rows
-        heats = math.ceil(heats / _HEATS_MERGED)
+    tiered = materialize(rows.withColumn("tier", tier))
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("tier"))
+    counted = tiered.groupBy(*group, "tier").count().withColumn("so_far", so_far)
+    needed = counted.where(F.col("so_far") - F.col("count") < limit)
+    cut_offs = needed.groupBy(*group).agg(F.max("tier"), F.max("so_far")).collect()
+
+    contending = F.lit(False)
+    for *values, last_tier, _ in cut_offs:
+        in_group = F.struct(*group) == F.struct(*map(F.lit, values))
+        contending |= in_group & (F.col("tier") <= last_tier)
+    many_ties = any(contenders > _SURPLUS * limit for *_, contenders in cut_offs)
+    scan = scan_in_pieces if many_ties else _scan
+    ranked = scan(tiered.where(contending).drop("tier"), list(group), order, (), ())
+    first = ranked.where(F.col("position") <= limit)
+    return first.withColumn("position", F.col("position").cast("int"))
 
 
 def scan_in_order(

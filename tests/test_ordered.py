@@ -2,6 +2,7 @@
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from countercheck.scale import ordered, skew
@@ -26,10 +27,10 @@ def test_a_scan_continues_across_the_pieces_of_hot_groups(large):
     assert_rows(ordered.scan_in_order(rows, load, ["amount"], ["amount"], ["amount"]), expected)
 
 
-def test_the_first_rows_survive_all_heats(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "40")
-    first = ordered.first_in_order(frame(session, SCHEMA, ROWS), ["family"], [F.desc("amount")], 5)
+@pytest.mark.parametrize("tier", ["-amount", "-floor(amount / 7)", "0"])
+def test_the_first_rows_are_found_however_many_share_a_tier(spark, tier):
+    rows = frame(spark, SCHEMA, ROWS)
+    first = ordered.first_in_order(rows, ["family"], [F.desc("amount")], 5, F.expr(tier))
     expected = [
         (family, amount, position)
         for family, amounts in GROUPS.items()
