@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from countercheck.functions import days
 from countercheck.operators import daily
 from countercheck.scale import skew
+from countercheck.scale.scratch import materialize, release
 from countercheck.sinks.partitioned import PartitionedTable
 
 _COUNTS = daily.SCORECARD_COUNTS
@@ -41,13 +42,16 @@ class Scorecard:
         # The calendar bounds this list, and as a literal it is pushed down into both scans.
         dates = [row.kpi_date for row in dated.select("kpi_date").distinct().collect()]
         touched = F.col("kpi_date").isin(dates)
-        counts = _count(baseline.where(touched), candidate.where(touched), report_kpis)
+        counts = materialize(_count(baseline.where(touched), candidate.where(touched), report_kpis))
         self._table.replace_partitions(counts)
+        counted = {day for (day,) in counts.select(F.col("kpi_day").cast("string")).collect()}
+        for day_without_values in set(dates) - counted:
+            self._table.replace_partition(counts.limit(0), day_without_values)
+        release(counts)
 
     def read(self) -> DataFrame:
-        """The days and statuses with any value. Rows of zeros only blank a day that lost all."""
-        rows = self._table.read().where(F.greatest(*_COUNTS) > 0)
-        return rows.select("kpi_day", "status", *_COUNTS)
+        """The days and statuses with any value."""
+        return self._table.read().select("kpi_day", "status", *_COUNTS)
 
 
 def _count(baseline: DataFrame, candidate: DataFrame, report_kpis: DataFrame) -> DataFrame:

@@ -51,10 +51,11 @@ def matched_days(values: DataFrame, ignore: float = rules.DEFAULT_IGNORE) -> Dat
 def scorecard(values: DataFrame, report_kpis: DataFrame) -> DataFrame:
     """Per day and status, the KPIs with both values, with only one, and with a red shortfall.
 
-    A day whose rows hold no usable value gets a row of zeros.
+    A day and status without any usable value gets no row.
     """
     return (
-        values.join(distinct_names(report_kpis, "listed"), "kpi", "left")
+        values.where("old IS NOT NULL OR new IS NOT NULL")
+        .join(distinct_names(report_kpis, "listed"), "kpi", "left")
         .groupBy("kpi_day", facts.status("listed").alias("status"))
         .agg(
             F.expr("count_if(old IS NOT NULL AND new IS NOT NULL) AS matched_kpis"),

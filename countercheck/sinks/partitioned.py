@@ -37,6 +37,12 @@ class PartitionedTable:
         """
         self._overwrite(rows, "dynamic")
 
+    def replace_partition(self, rows: DataFrame, *values: object) -> None:
+        """Make `rows`, even none, the content of the partition with these numbers or days."""
+        folders = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
+        writer = rows.drop(*self.partition_by).write.mode("overwrite")
+        writer.parquet("/".join([self.path, *folders]))
+
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", mode).parquet(self.path)
