@@ -6,13 +6,14 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck import rules
 from countercheck.jobs import reconcile
 from countercheck.jobs.scorecard import Scorecard
-from countercheck.operators import attention
+from countercheck.operators import attention, views
 from countercheck.plans.catalog import REPORTS
 from countercheck.scale.scratch import materialize
 from countercheck.session import get_session
@@ -22,7 +23,7 @@ from countercheck.streaming.catalog import STREAM_JOBS
 from countercheck.streaming.io import Destination
 
 _TABLES_HELP = "folder that holds the migration's tables as <name>.parquet"
-_REPORT_OPTIONS = ("output", "ignore", "cutover")
+_REPORT_OPTIONS = ("output", "ignore", "cutover", "statement")
 
 
 class UsageError(ValueError):
@@ -60,6 +61,16 @@ def _absent_check(options: argparse.Namespace) -> None:
     _show("Critical rows absent from the new system", rows)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL statement over the five views of three CSV exports."""
+    inputs = _exports(options).read(get_session())
+    try:
+        rows = views.query_views(*inputs, options.statement)
+    except AnalysisException as error:
+        raise UsageError(f"{error.getMessage()}\nThe views are {', '.join(rules.VIEWS)}.") from error
+    _show_or_save("Result", rows, options)
+
+
 def _list_reports(_options: argparse.Namespace) -> None:
     """List the ready-made reports."""
     for name, report in REPORTS.items():
@@ -70,13 +81,12 @@ def _report(options: argparse.Namespace) -> None:
     """Run a ready-made report on a folder of tables."""
     report = REPORTS[options.name]
     given = {name: vars(options)[name] for name in _REPORT_OPTIONS if name in options}
-    if unknown := given.keys() - inspect.signature(report).parameters:
+    parameters = inspect.signature(report).parameters
+    if unknown := given.keys() - parameters:
         raise UsageError(f"{options.name} takes no --{min(unknown)}")
-    rows = report(get_session(), options.tables, **given)
-    if options.save:
-        rows.write.parquet(options.save)
-    else:
-        _show(options.name, rows.limit(options.show))
+    if "output" in parameters and not given.get("output"):
+        raise UsageError(f"{options.name} writes tables of its own and needs --output")
+    _show_or_save(options.name, report(get_session(), options.tables, **given), options)
 
 
 def _scorecard(options: argparse.Namespace) -> None:
@@ -112,6 +122,13 @@ def _instant(text: str) -> datetime.datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=datetime.UTC)
 
 
+def _show_or_save(title: str, rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        _show(title, rows.limit(options.show))
+
+
 def _show(title: str, rows: DataFrame) -> None:
     """Print whole values between tabs. A padded table would widen every row to the longest name."""
     print(f"\n== {title} ==")
@@ -134,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
             add(kind, help=f"CSV file or folder with the header {','.join(header.values())}")
         add("--multiline", action="store_true", help="allow line breaks inside quoted values")
 
+    def add_result(add: Callable[..., object], shown: int) -> None:
+        add("--save", help="write all rows to this new Parquet folder instead of showing some")
+        add("--show", type=int, default=shown, help="rows shown")
+
     add = command("reconcile", _reconcile)
     add_exports(add)
     add("output", help="folder for the ten result folders")
@@ -146,17 +167,22 @@ def _parser() -> argparse.ArgumentParser:
     add_exports(add)
     add("--show", type=int, default=reconcile.ABSENT_CHECK_ROWS, help="rows shown")
 
+    add = command("sql", _sql)
+    add_exports(add)
+    add("statement", help=f"Spark SQL over {', '.join(rules.VIEWS)}")
+    add_result(add, shown=attention.PREVIEW_ROWS)
+
     command("reports", _list_reports)
 
     add = command("report", _report)
     add("name", choices=REPORTS, metavar="name", help="see the reports command")
     add("tables", help=_TABLES_HELP)
-    add("--save", help="write all rows to this new Parquet folder instead of showing some")
-    add("--show", type=int, default=20, help="rows shown")
+    add_result(add, shown=20)
     if_given = {"default": argparse.SUPPRESS}
     add("--output", help="folder for a report that writes tables of its own", **if_given)
     add("--ignore", type=float, help="largest shortfall that is not red", **if_given)
-    add("--cutover", type=datetime.date.fromisoformat, help="first day to forecast", **if_given)
+    add("--cutover", type=datetime.date.fromisoformat, help="first day after the switch", **if_given)
+    add("--statement", help="Spark SQL over the views", **if_given)
 
     add = command("scorecard", _scorecard)
     add("tables", help=_TABLES_HELP)

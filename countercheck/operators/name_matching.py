@@ -1,10 +1,10 @@
-"""Finding lost KPIs again under names that were respelled or mistyped."""
+"""Finding lost KPIs again under names that were respelled, mistyped or changed outright."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import names
-from countercheck.operators.frames import stack
+from countercheck.operators.frames import both_systems, set_digest, stack
 from countercheck.operators.renames import resolve_renames
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
@@ -60,9 +60,9 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     Texts travel as hashes. A collision only adds a suspect, which the final check turns away.
     """
     unmatched = materialize(unmatched.withColumn("name_id", F.xxhash64("kpi")))
-    forked = unmatched.join(_forks(unmatched), "name_id")
-    # Unless they are stored, Spark takes the remainders to be as few as the names, and broadcasts.
-    remainders = materialize(_remainders(skew.spread(forked, "name_id")))
+    forked = materialize(unmatched.join(_forks(unmatched), "name_id"))
+    remainders = _on_both_sides(_remainders(skew.spread(forked, "name_id")), "remainder")
+    remainders = materialize(remainders.distinct())
     lost = remainders.where("lost").selectExpr("remainder", "name_id AS lost_id")
     new = remainders.where("NOT lost").selectExpr("remainder", "name_id AS new_id")
     suspects = skew.Grid.measure(lost, new, ["remainder"]).join(lost, new)
@@ -80,6 +80,40 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     )
 
 
+def same_value_successors(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
+    """The lost KPIs whose whole series reappears under a new name, the first by code point.
+
+    A series is a name's set of dates and finite, non-zero numbers. `lost_names` and `new_names`
+    count the names that have it, so a match is certain if both are 1. Series meet as digests, and
+    the names that share one are counted, never paired.
+    """
+    values = (
+        both_systems(baseline, candidate, finite=True)
+        .selectExpr("kpi", "is_old", "kpi_date", "nullif(coalesce(old, new), 0) AS number")
+        .selectExpr("kpi", "is_old", "nvl2(kpi_date, number, NULL) AS number", "kpi_date")
+        .distinct()
+    )
+    series = materialize(
+        values.groupBy("kpi")
+        .agg(
+            F.expr("if(min(is_old) = max(is_old), min(is_old), NULL) AS lost"),
+            F.count("number").alias("value_count"),
+            set_digest("kpi_date", "number").alias("series"),
+        )
+        .where("lost IS NOT NULL AND value_count > 0")
+    )
+    holders = series.groupBy("series").agg(
+        F.expr("min(kpi) FILTER (WHERE NOT lost) AS candidate_kpi"),
+        F.expr("count_if(lost) AS lost_names"),
+        F.expr("count_if(NOT lost) AS new_names"),
+    )
+    lost = series.where("lost")
+    found = skew.lookup(lost, holders.where("new_names > 0"), skew.measure(lost, ["series"]), "inner")
+    return found.selectExpr(
+        "kpi AS baseline_kpi", "candidate_kpi", "value_count", "lost_names", "new_names"
+    )
+
+
 def explain_losses(baseline: DataFrame, candidate: DataFrame, renames: DataFrame) -> DataFrame:
     """Each lost KPI with the `candidate_kpi` that it most likely became, and the `cause`.
 
@@ -137,19 +171,27 @@ def _stems(unmatched: DataFrame) -> DataFrame:
 
 def _forks(unmatched: DataFrame) -> DataFrame:
     """Per `name_id`, the lengths of its prefixes (`heads`) and suffixes (`tails`) that fork."""
-    stems = materialize(_stems(unmatched))
-    forks = (
-        stems.groupBy("stem")
-        .agg(F.expr("min(next) <> max(next) AND min(lost) <> max(lost) AS forks"))
-        .where("forks")
-    )
-    at_forks = skew.lookup(stems, forks, skew.measure(stems, ["stem"]), "left_semi")
+    at_forks = _on_both_sides(_stems(unmatched), "stem", having="min(next) <> max(next)")
     return at_forks.groupBy("name_id").agg(
         F.expr("collect_set(size) FILTER (WHERE is_head) AS heads"),
         F.expr("collect_set(size) FILTER (WHERE NOT is_head) AS tails"),
     )
 
 
+def _on_both_sides(rows: DataFrame, key: str, having: str = "true") -> DataFrame:
+    """The rows whose `key` a lost and a new name share, and whose group passes `having`.
+
+    The rows are many and cheap to compute, so only those keys are stored.
+    """
+    shared = materialize(
+        rows.groupBy(key)
+        .agg(F.count("*").alias("rows"), F.expr(f"min(lost) <> max(lost) AND {having} AS kept"))
+        .where("kept")
+    )
+    load = skew.measure_all((shared, [key]), weight="rows")[0]
+    return skew.lookup(rows, shared.select(key), load, "left_semi")
+
+
 def _remainders(forked: DataFrame) -> DataFrame:
     """A hash of each name for every way to drop up to two characters at its forks.
 

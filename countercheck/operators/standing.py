@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countercheck import rules
@@ -11,6 +11,9 @@ from countercheck.operators.frames import both_systems, stack, with_every_group
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 
+OLD_EXTREMES = ("min(nullif(old, 0)) AS min_old", "max(nullif(old, 0)) AS max_old")
+NEW_EXTREMES = ("min(new) AS min_new", "max(new) AS max_new")
+
 
 def kpi_standing(
     baseline: DataFrame,
@@ -32,19 +35,20 @@ def kpi_standing(
 
     extremes = rows.groupBy("kpi").agg(
         *(F.expr(f"bool_or({test}) IS TRUE AS {flag}") for flag, test in flags.items()),
-        F.expr("min(nullif(old, 0)) AS min_old"),
-        F.expr("max(nullif(old, 0)) AS max_old"),
-        F.expr("min(new) AS min_new"),
-        F.expr("max(new) AS max_new"),
+        *map(F.expr, OLD_EXTREMES + NEW_EXTREMES),
     )
-    red = (
+    lost = F.expr("in_baseline AND NOT in_candidate AS lost")
+    return extremes.select("kpi", *flags, lost, red_by_extremes(ignore).alias("red"))
+
+
+def red_by_extremes(ignore: float = rules.DEFAULT_IGNORE) -> Column:
+    """Whether any old and new value between the `OLD_EXTREMES` and `NEW_EXTREMES` are red."""
+    return (
         facts.is_red("max_old", "min_new", ignore)
         # NaN is red too. It comes from a NaN fact, which is a maximum, or from two -Infinity.
         | facts.is_red("max_old", "max_new", ignore)
         | facts.is_red("min_old", "min_new", ignore)
     )
-    lost = F.expr("in_baseline AND NOT in_candidate AS lost")
-    return extremes.select("kpi", *flags, lost, red.alias("red"))
 
 
 def report_readiness(standing: DataFrame, report_kpis: DataFrame) -> DataFrame:

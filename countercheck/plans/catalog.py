@@ -17,11 +17,14 @@ from countercheck.plans import (
     period_end,
     progress,
     quick_looks,
+    releases,
+    views,
 )
 
 _TOPICS = (
     period_end,
     outputs,
+    views,
     feeds,
     diagnostics,
     progress,
@@ -29,6 +32,7 @@ _TOPICS = (
     formulas,
     parallel_run,
     corrections,
+    releases,
     quick_looks,
     fitted,
 )

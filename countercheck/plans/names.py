@@ -51,6 +51,28 @@ def mistyped_name_matches(spark: SparkSession, tables: str) -> DataFrame:
     return name_matching.mistyped_matches(_unmatched(spark, tables))
 
 
+def same_value_successors(spark: SparkSession, tables: str) -> DataFrame:
+    """Lost KPIs whose dated values all reappear under a new name, however it is spelled."""
+    return name_matching.same_value_successors(*read_tables(spark, tables, *PERIOD_END_FACTS))
+
+
+SAME_VALUE_SUCCESSORS_SQL = f"""
+WITH {_UNMATCHED},
+facts AS (
+    SELECT kpi, kpi_date, fact1 AS fact, true AS lost
+    FROM kpi_baseline JOIN lost_names ON kpi = baseline_kpi
+    UNION ALL
+    SELECT kpi, kpi_date, fact2, false FROM kpi_candidate JOIN new_names ON kpi = candidate_kpi),
+named AS (
+    SELECT kpi, lost, list((kpi_date, number) ORDER BY kpi_date, number) AS series
+    FROM (SELECT DISTINCT kpi, lost, kpi_date, TRY_CAST(fact AS DOUBLE) AS number FROM facts)
+    WHERE kpi_date IS NOT NULL AND isfinite(number) AND number <> 0 GROUP BY kpi, lost)
+SELECT o.kpi AS baseline_kpi, min(n.kpi) FILTER (NOT n.lost) AS candidate_kpi,
+       len(series) AS value_count, count(*) FILTER (n.lost) AS lost_names,
+       count(*) FILTER (NOT n.lost) AS new_names
+FROM named o JOIN named n USING (series) WHERE o.lost GROUP BY ALL HAVING new_names > 0"""
+
+
 def rename_resolution(spark: SparkSession, tables: str) -> DataFrame:
     """Each renamed KPI's current name, or a flag if its renames run in a circle."""
     return renames.resolve_renames(read_table(spark, tables, "kpi_renames"))

@@ -35,6 +35,15 @@ EXPORT_HEADERS = {
     "reports": {"kpi": "kpi"},
 }
 
+# The views that analysts' SQL relies on, with the export and the status of the rows that each shows.
+VIEWS = {
+    "firsttable": ("baseline", None),
+    "secondtable": ("candidate", None),
+    "reportskpitable": ("reports", None),
+    "reportkpi": ("baseline", CRITICAL),
+    "optionalkpifor1dot0": ("baseline", OPTIONAL),
+}
+
 # The ten result folders, with the status and section that each holds. Consumers rely on these
 # exact names, including the missing underscore in the last one.
 PRESENT = "present"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "kpi_baseline": "kpi_date string, kpi string, fact1 string",
     "kpi_candidate": "kpi_date string, kpi string, fact2 string",
+    "candidate_builds": "kpi_date string, kpi string, fact2 string, build_no bigint",
     "report_kpis": "kpi string, report_id bigint",
     "daily_baseline": "kpi_date string, kpi string, fact1 string",
     "daily_candidate": "kpi_date string, kpi string, fact2 string, loaded_at timestamp",

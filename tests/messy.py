@@ -102,6 +102,14 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         if name not in ("export_lines", "kpi_renames", "review_verdicts"):
             rows += chance.sample(rows, len(rows) // 10)
         chance.shuffle(rows)
+    tables["kpi_baseline"].append((_MONTH_ENDS[0], "renamed without a trace", "12.5"))
+    tables["kpi_candidate"].append((_MONTH_ENDS[0], "known by its value", "12.5000"))
+    tables["candidate_builds"] = [
+        (date, name, _mostly(chance, fact, ODD_FACTS), build_no)
+        for build_no in (2, 5)
+        for date, name, fact in tables["kpi_candidate"]
+        if chance.random() < 0.9
+    ]
     return tables
 
 

@@ -46,6 +46,25 @@ def test_a_restartable_run_notices_changed_inputs(exports, tmp_path, capsys):
     assert "d\tbig\t1000\t1\t99.9" in capsys.readouterr().out
 
 
+def test_a_restartable_run_notices_another_way_of_reading(exports, tmp_path, capsys):
+    def shown(output: str, *options: str) -> str:
+        assert main(["reconcile", *exports, str(tmp_path / output), "--restartable", *options]) == 0
+        return capsys.readouterr().out
+
+    (tmp_path / "new.txt").write_text('date,kpi,2dotFact\n"two\nlines",big,1\n')
+    assert shown("out") != shown("out", "--multiline") == shown("fresh", "--multiline")
+
+
+def test_sql_runs_over_the_five_views(exports, capsys):
+    statement = """SELECT kpi, 1dotFact, 2dotFact, (SELECT count(*) FROM optionalkpifor1dot0) AS n
+        FROM reportkpi JOIN secondtable USING (date, kpi) SEMI JOIN reportskpitable USING (kpi)
+        WHERE kpi IN (SELECT kpi FROM firsttable) ORDER BY kpi DESC"""
+    assert main(["sql", *exports, statement]) == 0
+    assert capsys.readouterr().out.endswith("small\t100\t97\t0\nbig\t1000\t970\t0\n")
+    assert main(["sql", *exports, "SELECT * FROM thirdtable"]) == 2
+    assert "The views are firsttable" in capsys.readouterr().err
+
+
 def test_the_absent_check_shows_whole_values_and_writes_nothing(exports, tmp_path, capsys):
     assert main(["absent-check", *exports]) == 0
     assert f"d\t{LONG_NAME}\t1\t3" in capsys.readouterr().out
@@ -73,9 +92,11 @@ def test_reports_are_listed_shown_and_saved(folders, tmp_path, capsys):
 def test_options_that_do_not_fit_are_refused(capsys):
     assert main(["report", "band_shares", "tables", "--ignore", "5"]) == 2
     assert main(["stream", "red_alerts", "inbox", "output", "checkpoint"]) == 2
+    assert main(["report", "export_validation", "tables"]) == 2
     errors = capsys.readouterr().err
     assert "takes no --ignore" in errors
     assert "needs --tables" in errors
+    assert "needs --output" in errors
 
 
 def test_the_scorecard_is_built_and_then_updated(tmp_path, capsys):

@@ -5,8 +5,11 @@ import datetime
 import pytest
 
 from countercheck.jobs import feeds
+from countercheck.jobs.build_log import BuildLog
+from countercheck.jobs.cutover import publish_history
 from countercheck.jobs.restate import apply_restatements
 from countercheck.jobs.scorecard import Scorecard
+from countercheck.operators.reconciliation import Reconciliation
 from countercheck.operators.restatements import changed_versions, loaded_versions
 from countercheck.sinks.fact_table import FactTable
 from countercheck.sinks.partitioned import PartitionedTable
@@ -100,6 +103,8 @@ def test_the_scorecard_rewrites_only_the_days_that_late_rows_touch(spark, tmp_pa
     for _ in range(2):
         scorecard.update(baseline, candidate, reports, since=LATE)
         assert_rows(scorecard.read(), expected)
+    plain = spark.read.parquet(str(tmp_path / "scorecard"))
+    assert_rows(plain.select(scorecard.read().columns), expected)
     assert untouched
     assert set(tmp_path.glob("scorecard/kpi_day=2025-01-01/*")) == untouched
 
@@ -118,3 +123,54 @@ def test_an_incomplete_feed_is_reported_and_does_not_stop_the_others(spark, tmp_
     assert_rows(figures, [(1, "Critical", 3, 3, 0), (1, "Optional", 1, 0, 0)])
     skipped = spark.read.parquet(str(tmp_path / "skipped_feeds"))
     assert_rows(skipped, [(2, "baseline", "bad_header"), (2, "candidate", "missing")])
+
+
+def test_a_few_changes_wait_beside_the_table_until_they_are_worth_a_rewrite(spark, tmp_path):
+    def versions(count: int, fact: str):
+        columns = "'2025-01-06' AS kpi_date", "md5(string(id)) AS kpi", f"'{fact}' AS fact2"
+        return loaded_versions(spark.range(count).selectExpr(*columns, "timestamp(0) AS loaded_at"))
+
+    table = FactTable(spark, str(tmp_path))
+    table.append(versions(5000, "1"))
+    week = set(tmp_path.glob("rows/*/*.parquet"))
+    table.append(versions(1, "3"))
+    assert set(tmp_path.glob("rows/*/*.parquet")) == week
+    assert_rows(table.current().groupBy("fact2").count(), [("1", 4999), ("3", 1)])
+
+    table.append(versions(3000, "2"))
+    merged = spark.read.parquet(str(tmp_path / "rows"))
+    assert_rows(merged.groupBy("fact2").count(), [("1", 2000), ("2", 2999), ("3", 1)])
+    assert spark.read.parquet(str(tmp_path / "waiting")).isEmpty()
+
+
+def test_the_build_log_equals_a_full_reconciliation_after_stops_and_repeats(spark, tmp_path, monkeypatch):
+    baseline = frame(spark, "kpi_baseline", [("d", name, "100") for name in ("a", "b", "c", None)])
+    reports = frame(spark, "report_kpis", [("a",)])
+    first = [("d", "a", "90"), (None, "b", None), ("d", "c", "NaN")]
+    builds = first, [("d", "a", "100"), *first[1:]], [], [*first[:2], ("d", None, "1")]
+    exports = [frame(spark, "kpi_candidate", rows) for rows in builds]
+    log = BuildLog(baseline, reports, str(tmp_path))
+    log.start(exports[0])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(BuildLog, "_figures", lambda *_: 1 / 0)
+        log.advance(1, exports[1], exports[0])
+
+    for build_no in (1, 2, 3, 3):
+        log.advance(build_no, exports[build_no], exports[build_no - 1])
+        whole = Reconciliation(baseline, exports[build_no], reports)
+        assert_rows(log.present(build_no), whole.present().collect())
+        assert_rows(log.absent(build_no), whole.absent().collect())
+    assert log.history().count() == 6
+    changes = spark.read.parquet(str(tmp_path / "pair_changes" / "build_no=1"))
+    assert_rows(changes.select("kpi", "fact2", "change"), [("a", "90", -1), ("a", "100", 1)])
+
+
+def test_a_new_cutover_replaces_history_and_quarantine(spark, tmp_path):
+    old = frame(spark, "daily_baseline", [("2025-03-02", "k", fact) for fact in ("1", "1.0", "2")])
+    new = frame(spark, "daily_candidate", [("2025-03-02", "k", "3")])
+    inputs = old, new, frame(spark, "restatements", []), frame(spark, "kpi_renames", [])
+    day, quarantine = datetime.date(2025, 3, 2), str(tmp_path / "quarantine")
+    assert_rows(publish_history(*inputs, datetime.date(2025, 3, 3), str(tmp_path)), [])
+    assert_rows(spark.read.parquet(quarantine), [("k", day, n, "baseline") for n in (1.0, 2.0)])
+    assert_rows(publish_history(*inputs, day, str(tmp_path)), [("k", day, 3.0, "candidate")])
+    assert spark.read.parquet(quarantine).isEmpty()
