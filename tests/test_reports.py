@@ -1,10 +1,11 @@
 """Every report against the plain SQL that states its result, and the shape of its plan."""
 
 import inspect
+import threading
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 from countercheck import rules
 from countercheck.plans.catalog import REPORTS
@@ -15,24 +16,40 @@ STATEMENTS = {
     for name, report in REPORTS.items()
     if (sql := getattr(inspect.getmodule(report), f"{name.upper()}_SQL", None))
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_STEPS = ("CartesianProduct", "Broadcast", "BatchEvalPython")
 
 
 class Result(NamedTuple):
     frame: DataFrame
     rows: list[Row]
+    plans: list[str]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The messy tables are run as if they were large, so that all salted paths are taken."""
+    """The messy tables are run as if they were large, so that all salted paths are taken.
+
+    The plans are those of the result and of every table that is stored on the way to it.
+    """
+    running, start_writing = threading.local(), DataFrameWriter.__init__
+
+    def note_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        if hasattr(running, "plans"):
+            running.plans.append(plan_of(rows))
+        start_writing(writer, rows)
 
     def run(name: str, tables: str) -> Result:
-        session = as_if_large(spark) if tables == "messy" else spark
+        session, running.plans = as_if_large(spark) if tables == "messy" else spark, []
         frame = REPORTS[name](session, folders[tables])
-        return Result(frame, frame.collect())
+        return Result(frame, frame.collect(), [*running.plans, plan_of(frame)])
 
-    return run_ahead(request, run)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_plan)
+        return run_ahead(request, run)
 
 
 def with_numbers_parsed(record: tuple) -> tuple:
@@ -46,7 +63,7 @@ def with_numbers_parsed(record: tuple) -> tuple:
 @pytest.mark.parametrize("tables", ["small", "messy", "nameless", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report_equals_its_statement(results, folders, name, tables):
-    frame, rows = results[name, tables].result()
+    frame, rows, _ = results[name, tables].result()
     columns, expected = run_sql(STATEMENTS[name], folders[tables])
     if name == "detail_report":
         rows, expected = map(with_numbers_parsed, rows), map(with_numbers_parsed, expected)
@@ -56,13 +73,10 @@ def test_report_equals_its_statement(results, folders, name, tables):
 
 @pytest.mark.parametrize("tables", ["messy"])
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_finds_something_with_a_plan_that_scales(results, capsys, name, tables):
-    frame, rows = results[name, tables].result()
-    frame.explain()
-    plan = capsys.readouterr().out
+def test_report_finds_something_with_a_plan_that_scales(results, name, tables):
+    _, rows, plans = results[name, tables].result()
     assert rows
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-    assert ("BroadcastExchange" in plan) == (name == "review_sample")
+    assert [step for step in UNSCALABLE_STEPS if step in "".join(plans)] == []
 
 
 @pytest.mark.parametrize("tables", ["empty"])
