@@ -100,10 +100,10 @@ class Decontaminator:
 
     def remove_spans(self, docs: DataFrame) -> DataFrame:
         """All documents, with each hit word and the separators behind it cut from `text`."""
-        kept = f"""regexp_extract(row.text, r'^[{_SEPARATORS}]*', 0) || array_join(
-            filter(regexp_extract_all(row.text, r'{_WORD}[{_SEPARATORS}]*', 0),
-                (word, place) -> NOT exists(spans, span -> span.start <= place AND place < span.end)),
-            '')"""
+        leading = f"regexp_extract(row.text, r'^[{_SEPARATORS}]*', 0)"
+        words = f"regexp_extract_all(row.text, r'{_WORD}[{_SEPARATORS}]*', 0)"
+        is_hit = "exists(spans, span -> span.start <= place AND place < span.end)"
+        kept = f"{leading} || array_join(filter({words}, (word, place) -> NOT {is_hit}), '')"
         cut = F.col("row").withField("text", F.expr(f"if(size(spans) = 0, row.text, {kept})"))
         return self._with_spans(docs).select(cut.alias("row")).select("row.*")
 

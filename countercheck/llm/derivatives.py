@@ -8,6 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from countercheck.llm.rows import unwrapped
 from countercheck.llm.warc import VERSION, Message, digest, digest_agrees, parse_record
@@ -31,6 +32,9 @@ class Derivative(NamedTuple):
     record: bytes | None = None
 
 
+_IN_ARROW = pa.struct(dict.fromkeys(Derivative._fields, pa.string()) | {"record": pa.binary()})
+
+
 def derive(records: DataFrame, max_payload_bytes: int = 256 << 20) -> DataFrame:
     """Turn each response in the column `record` into `Derivative` rows, without a shuffle.
 
@@ -46,19 +50,18 @@ def derive(records: DataFrame, max_payload_bytes: int = 256 << 20) -> DataFrame:
     """
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = dict.fromkeys(Derivative._fields, pa.string()) | {"record": pa.binary()}
         for batch in batches:
             for first in range(0, len(batch), _RESPONSES_PER_BATCH):
                 some = batch.slice(first, _RESPONSES_PER_BATCH)
-                made = [derivatives_of(raw, max_payload_bytes) for raw in some["record"].to_pylist()]
+                raws = some["record"].to_pylist()
+                made = [derivatives_of(raw, max_payload_bytes) for raw in raws]
                 origins = pa.array([n for n, own in enumerate(made) for _ in own], pa.int32())
-                flat = pa.array([each for own in made for each in own], pa.struct(types))
+                flat = pa.array([each for own in made for each in own], _IN_ARROW)
                 yield pa.record_batch({"row": some["row"].take(origins), "made": flat})
 
-    others = F.struct("*").withField("record", F.lit(False))
-    paired = records.select(others.alias("row"), "record")
-    made = F.struct(*(F.lit(None).cast("string").alias(name) for name in Derivative._fields))
-    shape = paired.select("row", made.withField("record", F.lit(None).cast("binary")).alias("made"))
+    # The other columns travel as a struct, in which a flag stands in for the large record.
+    paired = records.select(F.struct("*").withField("record", F.lit(True)).alias("row"), "record")
+    shape = paired.select("row", F.lit(None).cast(from_arrow_type(_IN_ARROW)).alias("made"))
     derived = paired.mapInArrow(convert, shape.schema)
     return unwrapped(derived.select("row", "made.*"), *Derivative._fields)
 

@@ -186,12 +186,9 @@ def _candidates(texts: DataFrame, sets: DataFrame, width: int, share: Fraction)
         .applyInArrow(count, f"{posted}, ranks binary")
     )
     described = sets.selectExpr(f"pmod(digest, {buckets}L) AS bucket", "digest", "size", "copies")
-    return (
-        shared.groupBy("bucket")
-        .cogroup(described.groupBy("bucket"))
-        .applyInArrow(
-            assemble, "digest long, size long, copies long, home long, prefix array<long>, rest binary"
-        )
+    by_set = shared.groupBy("bucket").cogroup(described.groupBy("bucket"))
+    return by_set.applyInArrow(
+        assemble, "digest long, size long, copies long, home long, prefix array<long>, rest binary"
     )
 
 
@@ -230,11 +227,12 @@ def _assemble(
     ordered = shingles[kept[np.lexsort((shingles[kept], ranks[kept], owners[kept]))]]
     bounds = bounds_of(lengths[able])
     cuts = list(zip(bounds, bounds[:-1] + prefix_lengths[able], bounds[1:]))
+    prefixes = [ordered[start:cut] for start, cut, _ in cuts]
     return pa.table(
         {
             **{name: sets[name].to_numpy()[able] for name in ("digest", "size", "copies")},
             "home": pa.array([ordered[cut - 1 : end].min() for _, cut, end in cuts], pa.int64()),
-            "prefix": pa.array([ordered[start:cut] for start, cut, _ in cuts], pa.list_(pa.int64())),
+            "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "rest": pa.array([ordered[cut:end].tobytes() for _, cut, end in cuts], pa.binary()),
         }
     )
@@ -310,7 +308,8 @@ def _join_cells(cells: DataFrame, share: Fraction) -> DataFrame:
             joined = np.zeros(len(rows), bool)
             joined[roots[partners]] = joined[roots[probe]] = True
             roots[joined[roots]] = joined.argmax()
-        return pa.table({"digest": digests, "links": links, "root": digests[roots]}).filter(links > 0)
+        forest = pa.table({"digest": digests, "links": links, "root": digests[roots]})
+        return forest.filter(links > 0)
 
     by_cell = cells.groupBy("host", "indexed_lot", "probing_lot")
     return by_cell.applyInArrow(join, "digest long, links long, root long")

@@ -44,7 +44,7 @@ class LanguageModel(NamedTuple):
 
 
 def presence_vectors(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Matrices with a unit row per text, whose dot products are the kernel. Empty texts are zero."""
+    """Matrices with a unit row per non-empty text. Their dot products are the kernel."""
     for block in TextBlock.of(texts).parts(_TEXTS_PER_PRODUCT):
         sizes = np.diff(block.bounds)
         # Each text stands between spaces, so that no n-gram reaches into its neighbour.

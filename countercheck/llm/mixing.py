@@ -40,12 +40,12 @@ def assign_positions(
     The sources share `budget` times the corpus's words by their mean weights in `schedules`
     (source, schedule). No `target` exceeds `max_epochs` times its source's size: the excess goes to
     the others. A draw (position, progress, epoch, words) is one reading of the document, centred
-    `position` words into the mix, at `progress` from 0 to 1. Draws take whole documents, except that
-    a source's last one stops at the target. The result does not depend on partitioning.
+    `position` words into the mix, at `progress` from 0 to 1. Draws take whole documents, except
+    that a source's last one stops at the target. The result does not depend on partitioning.
 
-    A null source is a source like any other, and one without a schedule gets nothing. Null and empty
-    texts have size 0 and no draws. Repeated rows are separate documents. Ids may be null, and columns
-    named like the four results are replaced.
+    A null source is a source like any other, and one without a schedule gets nothing. Null and
+    empty texts have size 0 and no draws. Repeated rows are separate documents. Ids may be null, and
+    columns named like the four results are replaced.
     """
     n_knots, sized = _checked_length(schedules), _sized(docs)
     in_order = Window.partitionBy("origin").orderBy("cell")
@@ -105,14 +105,17 @@ def _demands(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     are full gives a number of words per unit of weight, and the largest of those is the true one.
     """
     weight = _demand_at(F.col("schedule"), F.size("schedule") - 1.0)
-    weighed = sources.withColumns({"weight": weight, "cap": F.col("source_size") * float(max_epochs)})
+    weighed = sources.withColumns(
+        {"weight": weight, "cap": F.col("source_size") * float(max_epochs)}
+    )
     ranked = scan_in_pieces(
         weighed.withColumn("exact_weight", F.col("weight").cast("decimal(18, 9)")),
         [],
         [F.try_divide("cap", "weight").asc_nulls_last(), "origin"],
         ["source_size", "exact_weight"],
     )
-    words_left = f"{budget} * total_source_size - {max_epochs} * (running_source_size - source_size)"
+    in_full_sources = f"{max_epochs} * (running_source_size - source_size)"
+    words_left = f"{budget} * total_source_size - {in_full_sources}"
     weight_left = "total_exact_weight - running_exact_weight + exact_weight"
     level = ranked.selectExpr(f"max(try_divide(double({words_left}), double({weight_left})))")
     per_weight = F.try_divide("target", "weight")

@@ -48,9 +48,9 @@ def search(
     """(query_id, rank, vec_id, score) of each query's `k` nearest other rows, or all if fewer.
 
     `score` is the cosine in double precision, and ties go to the smaller id. A `relaxation` of 1
-    searches exactly. A larger one prunes more, and finds for each rank a neighbour at most that many
-    times as far as the true one. Each task searches one shard for one block of about `block_rows`
-    queries. Either table may be empty.
+    searches exactly. A larger one prunes more, and finds for each rank a neighbour at most that
+    many times as far as the true one. Each task searches one shard for one block of about
+    `block_rows` queries. Either table may be empty.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
@@ -72,7 +72,9 @@ def search(
         "shard", F.expr(f"explode(sequence(0L, {last_shard}))")
     )
     trees, asked = (skew.spread(side, *cell).groupBy(*cell) for side in (trees, asked))
-    found = trees.cogroup(asked).applyInArrow(search_cell, "query_id long, vec_id long, score double")
+    found = trees.cogroup(asked).applyInArrow(
+        search_cell, "query_id long, vec_id long, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 

@@ -1,8 +1,8 @@
 """Each corpus operator applied to a folder of Parquet tables, as a function of (spark, folder).
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
-`embeddings` (vec_id, embedding) and `benchmark` (item_id, text). The classifiers leave a fold of the
-documents out of their training, so that their accuracy can be read off the result.
+`embeddings` (vec_id, embedding) and `benchmark` (item_id, text). The classifiers leave a fold of
+the documents out of their training, so that their accuracy can be read off the result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

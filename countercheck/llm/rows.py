@@ -36,8 +36,8 @@ def unwrapped(paired: DataFrame, *added: str) -> DataFrame:
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Append the fields of the struct `result` to `docs`, replacing columns of the same names."""
-    paired = docs.select(F.struct("*").alias("row"), result.alias("result")).select("row", "result.*")
-    return unwrapped(paired, *paired.columns[1:])
+    paired = docs.select(F.struct("*").alias("row"), result.alias("result"))
+    return unwrapped(paired.select("row", "result.*"), *paired.schema["result"].dataType.names)
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

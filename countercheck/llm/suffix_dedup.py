@@ -214,7 +214,9 @@ def _merge_step(rules: Anchoring, next_stride: int | None):
                 [left for run in runs for left in run.lefts],
                 np.concatenate([run.places for run in runs]),
             )
-            order, shared = merge_runs(together.suffixes, np.concatenate(shared), lengths_of(shared))
+            order, shared = merge_runs(
+                together.suffixes, np.concatenate(shared), lengths_of(shared)
+            )
             if next_stride:
                 batches.append(_run_rows(together.take(order.tolist()), next_stride))
             else:

@@ -111,7 +111,7 @@ def fit(
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, the probability that the text is toxic, and the examples that are its `evidence`.
+    """Add `score`, the probability that the text is toxic, and its nearest examples as `evidence`.
 
     Only the text counts, and all of it, so repeated rows score alike. Null and empty texts have no
     evidence and get the score of texts without a telling term. Equally near examples are taken in

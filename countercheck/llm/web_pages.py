@@ -89,8 +89,8 @@ def read_page(markup: str) -> Page:
             title = _tidy(text)
         elif tag == "meta":
             metas.append(_attributes(attributes))
-        elif tag in _LINK_ATTRIBUTES and (url := _attributes(attributes).get(_LINK_ATTRIBUTES[tag])):
-            links.append({"path": f"{tag.upper()}@/{_LINK_ATTRIBUTES[tag]}", "url": url})
+        elif (name := _LINK_ATTRIBUTES.get(tag)) and (url := _attributes(attributes).get(name)):
+            links.append({"path": f"{tag.upper()}@/{name}", "url": url})
     tidied = (_tidy(line) for line in map("".join, lines) if line)
     return Page("\n".join(filter(None, tidied)), title, metas, links)
 

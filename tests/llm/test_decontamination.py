@@ -99,9 +99,16 @@ def test_no_step_runs_python(items, docs, monkeypatch):
 
 
 def test_the_given_corpus(spark, corpus):
-    rows, items = (column_by_id(corpus, name, "text").items() for name in ("documents", "benchmark"))
+    rows, items = (
+        column_by_id(corpus, name, "text").items() for name in ("documents", "benchmark")
+    )
     expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bad)
+        (
+            *counts,
+            len(ids),
+            hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(),
+            bad,
+        )
         for *counts, ids, bad in brute_force(rows, items)
     ]
     assert any(bad for *_, bad in expected)

@@ -39,12 +39,15 @@ def test_odd_rows_and_caps_that_bind_in_turn(spark):
         (44, prose(2, 9000), None, None),
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    placed = mixing.assign_positions(docs, mixing.schedules_in_turn(docs, queries.CURRICULUM)).collect()
+    in_turn = mixing.schedules_in_turn(docs, queries.CURRICULUM)
+    placed = mixing.assign_positions(docs, in_turn).collect()
     sizes, taken = {"hot": 2000, "é": 100_000, "B": 6, "a": 0, None: 9000}, Counter()
     targets = reshared(sizes)
     assert len(placed) == len(rows) and targets[None] == 27_000
     for row in placed:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert len(row.draws) <= 3 and all(0 < draw.words <= row.size for draw in row.draws)
         taken[row.source] += sum(draw.words for draw in row.draws)
     assert taken == {source: round(target) for source, target in targets.items()}
@@ -74,7 +77,9 @@ def test_an_empty_table(spark):
 @pytest.mark.parametrize("schedule", [[1.0], [1.0, 1.0, 1.0], [1.0, -1.0], [1.0, None], None])
 def test_unusable_schedules_are_refused(spark, schedule):
     with pytest.raises(ValueError, match="schedule"):
-        mixing.assign_positions(documents(spark, []), schedules(spark, {"a": [1.0, 1.0], "b": schedule}))
+        mixing.assign_positions(
+            documents(spark, []), schedules(spark, {"a": [1.0, 1.0], "b": schedule})
+        )
 
 
 def test_the_given_corpus(spark, corpus):

@@ -14,7 +14,9 @@ from tests.support import assert_rows
 
 def table(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+    )
 
 
 def brute_force(vectors, query_ids, k=5):
@@ -31,8 +33,10 @@ def brute_force(vectors, query_ids, k=5):
 def searches():
     points = np.random.default_rng(0).normal(size=(6000, 6))
     tree = VantageTree.from_bytes(VantageTree.build(np.arange(6000), points, 16).to_bytes())
-    exact = np.array(list(brute_force(dict(enumerate(points.tolist())), range(50)))).reshape(50, 5, 4)
-    return exact, {factor: Search(tree, np.arange(50), points[:50], 5, factor) for factor in (1, 1.5, 4)}
+    exact = np.reshape(list(brute_force(dict(enumerate(points.tolist())), range(50))), (50, 5, 4))
+    return exact, {
+        factor: Search(tree, np.arange(50), points[:50], 5, factor) for factor in (1, 1.5, 4)
+    }
 
 
 def test_a_relaxation_of_one_is_exact_and_still_prunes(searches):
@@ -63,7 +67,9 @@ def test_shards_and_blocks_with_a_vector_that_a_third_of_the_rows_share(spark):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 1e300]), (3, [-1e-300, 0.0]), (4, [1.0])]
-    rows = with_clashing_columns(table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 5)]))
+    rows = with_clashing_columns(
+        table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 5)])
+    )
     expected = [(1, 1, 2, 0.0), (1, 2, 3, -1.0), (2, 1, 1, 0.0), (2, 2, 3, 0.0)]
     index = neighbours.build_index(rows)
     assert_rows(neighbours.search(index, rows), [*expected, (3, 1, 2, 0.0), (3, 2, 1, -1.0)])

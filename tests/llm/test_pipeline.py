@@ -13,7 +13,8 @@ TOXIC = [(n, f"grobble {prose(n, 80, 400)} snarf", "xx", "source 0", 1) for n in
 COPIES = [CLEAN[0], (300, CLEAN[1][1].upper()), (301, CLEAN[2][1] + " and more")]
 CONTAMINATED = [(400, f"{prose(400, 80, 400)} {prose(999, 15)}")]
 ODD = [(None, prose(500, 50_000, 400), None, None, None), (501, None, None, None, None)]
-LEAKING, REDACTED = (600, "a password=made-up b", "xx", None, 20), (600, "a password=[REDACTED] b", "xx", None, 23)
+LEAKING = (600, "a password=made-up b", "xx", None, 20)
+REDACTED = (600, "a password=[REDACTED] b", "xx", None, 23)
 ROWS = [*CLEAN, *TOXIC, *COPIES, *CONTAMINATED, *ODD, LEAKING]
 
 
@@ -35,7 +36,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     for (_, stage), removed in zip(cleaning, (TOXIC, COPIES, CONTAMINATED, []), strict=True):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        assert_rows(docs.select("doc_id").exceptAll(kept.select("doc_id")), [row[:1] for row in removed])
+        assert_rows(
+            docs.select("doc_id").exceptAll(kept.select("doc_id")), [row[:1] for row in removed]
+        )
         docs = kept
     assert_rows(docs.select(docs.columns[:5]), [*CLEAN, *ODD, REDACTED])
 

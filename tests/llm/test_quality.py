@@ -83,4 +83,5 @@ def test_empty_tables_and_a_plan_without_shuffles(spark):
 def test_held_out_accuracy_on_the_given_corpus(spark, larger_corpus):
     labels = column_by_id(larger_corpus, "labels", "quality")
     rows = queries.quality_scores(spark, larger_corpus).where("held_out").collect()
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.doc_id in labels]) > 0.98
+    right = [row.predicted == labels[row.doc_id] for row in rows if row.doc_id in labels]
+    assert np.mean(right) > 0.98

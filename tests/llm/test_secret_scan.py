@@ -14,7 +14,7 @@ from countercheck.llm.randomness import chi_squared_tail, run_battery
 from tests.llm.support import column_by_id, documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 ALPHABETS = {
     "hex": "0123456789ABCDEF",
@@ -48,7 +48,9 @@ def key(seed, size=24):
     return base64.b64encode(random.Random(seed).randbytes(size)).decode()
 
 
-@pytest.mark.parametrize(("statistic", "degrees"), [(3.841, 1), (5.991, 2), (24.996, 15), (82.529, 63)])
+@pytest.mark.parametrize(
+    ("statistic", "degrees"), [(3.841, 1), (5.991, 2), (24.996, 15), (82.529, 63)]
+)
 def test_chi_squared_tails_at_their_five_percent_points(statistic, degrees):
     assert chi_squared_tail(statistic, degrees) == pytest.approx(0.05, abs=1e-4)
 
@@ -56,7 +58,9 @@ def test_chi_squared_tails_at_their_five_percent_points(statistic, degrees):
 @pytest.mark.parametrize("encoding", ALPHABETS)
 def test_random_tokens_pass_the_battery_as_often_as_they_should(encoding):
     generator = random.Random(0)
-    trials = [run_battery("".join(generator.choices(ALPHABETS[encoding], k=32))) for _ in range(2000)]
+    trials = [
+        run_battery("".join(generator.choices(ALPHABETS[encoding], k=32))) for _ in range(2000)
+    ]
     assert np.mean([trial.encoding == encoding for trial in trials]) > 0.99
     assert np.mean([trial.combined < 0.01 for trial in trials]) < 0.025
 
@@ -68,7 +72,19 @@ def test_each_test_sees_its_own_kind_of_order():
 
 
 def test_patterns_on_a_jumble_of_near_misses(spark):
-    pieces = ["Token", "api_KEY", "paſſword", "=", ": '", " ", "\n", "𝄞", "AKIA", "ABCD1234", "0123abcdef12"]
+    pieces = [
+        "Token",
+        "api_KEY",
+        "paſſword",
+        "=",
+        ": '",
+        " ",
+        "\n",
+        "𝄞",
+        "AKIA",
+        "ABCD1234",
+        "0123abcdef12",
+    ]
     generator = random.Random(1)
     rows = [(n, "".join(generator.choices(pieces, k=40))) for n in range(400)]
     scanned = secret_scan.scan(documents(spark, rows), {}).collect()
@@ -90,13 +106,22 @@ def test_cutoffs_follow_the_step_up_rule_and_ignore_copies(spark):
     counts[[0, 25, 40]] = 97, 2, 1
     assert secret_scan._step_up(counts, 0.02) == 37 and secret_scan._step_up(counts, 0.2) == 23
     once = [(1, token) for token in (*ORDINARY, *map(key, range(50)))]
-    fitted = (secret_scan.fit_cutoffs(documents(spark, rows)) for rows in (once, once + once[:3] * 99))
+    fitted = (
+        secret_scan.fit_cutoffs(documents(spark, rows)) for rows in (once, once + once[:3] * 99)
+    )
     assert next(fitted) == next(fitted)
 
 
 def test_redacting_odd_rows(spark):
     long, twice = prose(1, 200_000), f"token = '{'0a' * 20}' AKIA{'Z' * 16}."
-    rows = [(1, None), (2, ""), (None, twice), (None, twice), (3, f"{long} {key(1)}"), (4, "token=short")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, twice),
+        (None, twice),
+        (3, f"{long} {key(1)}"),
+        (4, "token=short"),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     redacted = secret_scan.redact(docs, secret_scan.fit_cutoffs(docs), "#")
     assert redacted.columns == docs.columns

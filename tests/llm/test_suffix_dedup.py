@@ -81,7 +81,9 @@ def test_known_prefixes_are_not_compared_again(monkeypatch):
 def test_a_repeat_needs_a_whole_window(spark):
     passage = prose(0, 60)
     texts = [f"<{passage[:200]}>", f"[{passage[:200]}]", "a" + passage[::-1][:199], passage[::-1]]
-    kept = {row.doc_id: row.kept for row in remove_repeats(documents(spark, enumerate(texts))).collect()}
+    kept = {
+        row.doc_id: row.kept for row in remove_repeats(documents(spark, enumerate(texts))).collect()
+    }
     assert kept == {0: b"<>", 1: b"[]", 2: texts[2].encode(), 3: texts[3].encode()}
 
 
@@ -96,7 +98,9 @@ def test_patchworks_of_shared_pieces(spark, window, fan_out):
         return source[start : start + generator.randrange(3 * window // 2)] + fresh
 
     rows = [(n, "".join(piece() for _ in range(generator.randrange(5)))) for n in range(60)]
-    assert_like_brute_force(documents(spark, rows), window, bucket_bytes=10 * window, fan_out=fan_out)
+    assert_like_brute_force(
+        documents(spark, rows), window, bucket_bytes=10 * window, fan_out=fan_out
+    )
 
 
 def test_odd_rows(spark):
@@ -131,7 +135,9 @@ def test_a_line_in_every_document_crowds_no_bucket(spark, line_words):
     sample = [text.encode()[n % (len(text) - 199) :][:200] for n, text in enumerate(texts)]
     rules = Anchoring.fit(sample, 200, ranges=20, slots=1)
     block = TextBlock(np.frombuffer(whole, np.uint8), np.cumsum([0, *map(len, texts)]))
-    placed = (each for part in rules.stretches(block, 0, len(whole)) for each in rules.place(whole, part))
+    placed = (
+        each for part in rules.stretches(block, 0, len(whole)) for each in rules.place(whole, part)
+    )
     loads = Counter(rules.bucket(core) for core, _ in placed if core)
     assert max(loads.values()) < 0.2 * loads.total()
 

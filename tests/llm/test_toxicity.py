@@ -35,7 +35,8 @@ def sparse(matrix):
 @pytest.fixture(scope="module")
 def texts():
     def text(n):
-        return f"{prose(n, 60, 300)} " + " ".join(random.Random(n).choices(INSULTS, k=3 * (n % 4 == 0)))
+        insults = random.Random(n).choices(INSULTS, k=3 if n % 4 == 0 else 0)
+        return " ".join([prose(n, 60, 300), *insults])
 
     return {n: text(n) for n in range(240)}
 
@@ -72,7 +73,9 @@ def test_the_index_finds_what_scoring_everything_finds_ties_included(k):
 def test_blocks_with_low_bounds_are_never_read(monkeypatch):
     index, read = BlockMaxIndex(sparse(np.linspace(0.1, 1, 3200)[:, None]), 1), []
     score = index._score
-    monkeypatch.setattr(index, "_score", lambda blocks, *rest: read.extend(blocks) or score(blocks, *rest))
+    monkeypatch.setattr(
+        index, "_score", lambda blocks, *rest: read.extend(blocks) or score(blocks, *rest)
+    )
     assert index.nearest(np.array([0]), np.array([1.0]), 3)[0].tolist() == [3199, 3198, 3197]
     assert len(read) <= 4
 
@@ -80,10 +83,11 @@ def test_blocks_with_low_bounds_are_never_read(monkeypatch):
 def test_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(spark, texts, model):
     vocabulary = model.vocabulary.terms.to_pylist()
     users = Counter(term for text in texts.values() for term in terms_of(text))
+    idf = {term: 1 + math.log((len(texts) + 2) / (1 + users[term])) for term in vocabulary}
 
     def vector(text):
-        counts, idf = terms_of(text), lambda term: 1 + math.log((len(texts) + 2) / (1 + users[term]))
-        weights = np.array([counts[t] and (1 + math.log(counts[t])) * idf(t) for t in vocabulary])
+        counts = terms_of(text)
+        weights = np.array([counts[t] and (1 + math.log(counts[t])) * idf[t] for t in vocabulary])
         return weights / (np.linalg.norm(weights) or 1)
 
     examples = np.array([vector(texts[n]) for n in range(200)])

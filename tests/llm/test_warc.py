@@ -46,7 +46,9 @@ def derive(raw):
 
 
 def test_both_derivatives_link_back_and_keep_headers_and_digests():
-    raw = response(PAGE.encode(), "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b,\r\n c")
+    raw = response(
+        PAGE.encode(), "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b,\r\n c"
+    )
     source, made = warc.parse_record(raw), derive(raw)
     assert [each.warc_type for each in made] == ["metadata", "conversion"]
     assert len({source.by_name()["warc-record-id"], *(each.record_id for each in made)}) == 3
@@ -61,7 +63,9 @@ def test_both_derivatives_link_back_and_keep_headers_and_digests():
 
     envelope = json.loads(made[0].content)["Envelope"]
     assert list(map(tuple, envelope["WARC-Header-Metadata"])) == source.fields
-    assert envelope["Payload-Metadata"]["Headers"][1:] == [["Set-Cookie", "a"], ["Set-Cookie", "b, c"]]
+    assert envelope["Payload-Metadata"]["Headers"][1:] == [
+        ["Set-Cookie", "a"], ["Set-Cookie", "b, c"]
+    ]
     assert envelope["Payload-Metadata"]["HTML-Metadata"] == {
         "Title": "Café",
         "Metas": [{"name": "robots", "content": "a>b"}],
@@ -113,7 +117,9 @@ def test_a_value_cannot_start_a_field_of_its_own():
     assert warc.Message.parse(raw).fields == [("WARC-Target-URI", "a%0D%0AWARC-Type: x")]
 
 
-@pytest.mark.parametrize("markup", ["<a ", "<!--", "<script>", '<a b="', "<", "<a b='>", "</script "])
+@pytest.mark.parametrize(
+    "markup", ["<a ", "<!--", "<script>", '<a b="', "<", "<a b='>", "</script "]
+)
 def test_broken_markup_takes_no_quadratic_time(markup):
     began = time.process_time()
     read_page(markup * 200_000)
@@ -122,15 +128,23 @@ def test_broken_markup_takes_no_quadratic_time(markup):
 
 def test_from_archives_to_archives(spark, tmp_path):
     long = response(b"<p>word" * 300_000)
-    raws = [response(PAGE.encode()), response(bytes(range(256)) + b"\r\n\r\n", "Content-Type: a/b"), long]
+    raws = [
+        response(PAGE.encode()),
+        response(bytes(range(256)) + b"\r\n\r\n", "Content-Type: a/b"),
+        long,
+    ]
     (tmp_path / "in").mkdir()
     members = [gzip.compress(raw + b"\r\n\r\n") for raw in raws]
     (tmp_path / "in/cut.warc.gz").write_bytes(b"".join(members) + members[2][:100])
     (tmp_path / "in/plain.warc").write_bytes(b"junk\r\nmore junk\r\n" + raws[0] + b"\r\n\r\n")
     records = warc.read_archives(spark, str(tmp_path / "in"))
-    assert sorted(row.record or b"" for row in records.collect()) == sorted([b"", b"", raws[0], *raws])
+    assert sorted(row.record or b"" for row in records.collect()) == sorted(
+        [b"", b"", raws[0], *raws]
+    )
 
-    made = derivatives.derive(with_clashing_columns(records.drop("offset")).withColumn("Content", F.lit(1)))
+    made = derivatives.derive(
+        with_clashing_columns(records.drop("offset")).withColumn("Content", F.lit(1))
+    )
     assert "Exchange" not in plan_of(made)
     texts = sorted(row.content for row in made.where("warc_type = 'conversion'").collect())
     assert texts == [TEXT, TEXT, "\n".join(["word"] * 300_000)]
