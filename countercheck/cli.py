@@ -67,7 +67,8 @@ def _sql(options: argparse.Namespace) -> None:
     try:
         rows = views.query_views(*inputs, options.statement)
     except AnalysisException as error:
-        raise UsageError(f"{error.getMessage()}\nThe views are {', '.join(rules.VIEWS)}.") from error
+        hint = f"The views are {', '.join(rules.VIEWS)}."
+        raise UsageError(f"{error.getMessage()}\n{hint}") from error
     _show_or_save("Result", rows, options)
 
 
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     if_given = {"default": argparse.SUPPRESS}
     add("--output", help="folder for a report that writes tables of its own", **if_given)
     add("--ignore", type=float, help="largest shortfall that is not red", **if_given)
-    add("--cutover", type=datetime.date.fromisoformat, help="first day after the switch", **if_given)
+    add("--cutover", type=datetime.date.fromisoformat, help="day of the switch", **if_given)
     add("--statement", help="Spark SQL over the views", **if_given)
 
     add = command("scorecard", _scorecard)

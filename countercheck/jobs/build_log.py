@@ -10,7 +10,6 @@ from countercheck.operators.builds import changed_names
 from countercheck.operators.frames import distinct_names, stack, with_every_group
 from countercheck.operators.reconciliation import Reconciliation
 from countercheck.scale import skew
-from countercheck.scale.concurrent import side_by_side
 from countercheck.scale.scratch import materialize, temporary_tables
 from countercheck.sinks.partitioned import PartitionedTable
 
@@ -28,8 +27,9 @@ class BuildLog:
     """Three tables under `output`, each in folders by build.
 
     `pair_changes` holds the pairs that a build adds (`change` 1) and removes (-1), `absent` its
-    absent rows, and `history` its figures. A run reads only earlier builds' folders and replaces its
-    own, so repeating or restarting it gives the same tables. Builds must come in ascending order.
+    absent rows, and `history` its figures. A run reads only earlier builds' folders and replaces
+    its own, so repeating or restarting it gives the same tables. Builds must come in ascending
+    order.
     """
 
     def __init__(self, baseline: DataFrame, report_kpis: DataFrame, output: str):
@@ -41,7 +41,8 @@ class BuildLog:
     def start(self, export: DataFrame) -> None:
         """Reconcile the first export in full."""
         whole = Reconciliation(self._baseline, export, self._reports)
-        self._changes.replace_partition(whole.present().withColumn("change", F.lit(1)), FIRST_EXPORT)
+        added = whole.present().withColumn("change", F.lit(1))
+        self._changes.replace_partition(added, FIRST_EXPORT)
         self._absent.replace_partition(whole.absent(), FIRST_EXPORT)
 
     @temporary_tables()
@@ -51,11 +52,9 @@ class BuildLog:
         One nameless row hides all absent ones, so those are found anew, from the names alone.
         """
         changed = materialize(changed_names(previous, export))
-        steps = {
-            self._changes: lambda: self._pair_changes(build_no, export, changed),
-            self._absent: Reconciliation(self._baseline, export, self._reports).absent,
-        }
-        side_by_side(self._spark, lambda table: table.replace_partition(steps[table](), build_no), steps)
+        self._changes.replace_partition(self._pair_changes(build_no, export, changed), build_no)
+        absent = Reconciliation(self._baseline, export, self._reports).absent()
+        self._absent.replace_partition(absent, build_no)
         self._history.replace_partition(self._figures(build_no, changed), build_no)
 
     def present(self, build_no: int) -> DataFrame:
@@ -64,7 +63,8 @@ class BuildLog:
 
     def absent(self, build_no: int) -> DataFrame:
         """The absent rows of a build."""
-        return self._absent.read().where(F.col("build_no") == build_no).select(*rules.RESULT_COLUMNS)
+        rows = self._absent.read().where(F.col("build_no") == build_no)
+        return rows.select(*rules.RESULT_COLUMNS)
 
     def history(self) -> DataFrame:
         """Per finished build and status: what changed, and the totals after it."""

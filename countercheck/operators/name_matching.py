@@ -108,8 +108,8 @@ def same_value_successors(baseline: DataFrame, candidate: DataFrame) -> DataFram
         F.expr("count_if(NOT lost) AS new_names"),
     )
     lost = series.where("lost")
-    found = skew.lookup(lost, holders.where("new_names > 0"), skew.measure(lost, ["series"]), "inner")
-    return found.selectExpr(
+    found = skew.lookup(lost, holders, skew.measure(lost, ["series"]), "inner")
+    return found.where("new_names > 0").selectExpr(
         "kpi AS baseline_kpi", "candidate_kpi", "value_count", "lost_names", "new_names"
     )
 

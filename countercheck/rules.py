@@ -35,7 +35,7 @@ EXPORT_HEADERS = {
     "reports": {"kpi": "kpi"},
 }
 
-# The views that analysts' SQL relies on, with the export and the status of the rows that each shows.
+# The views that analysts' SQL relies on, each with the export and the status of its rows.
 VIEWS = {
     "firsttable": ("baseline", None),
     "secondtable": ("candidate", None),

@@ -1,8 +1,8 @@
 """Walks over links between KPI names, of any depth.
 
 Every loop runs until nothing changes and stores its state on shared storage after each pass,
-releasing what that replaces. Hubs are looked for anew before every join, since a walk makes new ones
-as it goes.
+releasing what that replaces. Hubs are looked for anew before every join, since a walk makes new
+ones as it goes.
 """
 
 import itertools

@@ -44,8 +44,9 @@ KeyedTable = tuple[DataFrame, Sequence[str]]
 class KeyLoad:
     """How a table's rows are spread over its keys. The default has no hot keys.
 
-    `slices` gives, for each hot bucket, the number of slices that its rows are dealt into. `crowded`
-    are the buckets with a key that has thousands of rows on both sides of a many-to-many join.
+    `slices` gives, for each hot bucket, the number of slices that its rows are dealt into.
+    `crowded` are the buckets with a key that has thousands of rows on both sides of a many-to-many
+    join.
     """
 
     keys: Sequence[str]

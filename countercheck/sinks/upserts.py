@@ -19,9 +19,9 @@ class UpsertTable:
     is a text that follows from the key, stored under the name `part_name`.
 
     `merge` rewrites the folders that its versions touch. Their new content goes to `path/journal`
-    first, so a merge that stops while it swaps folders is completed by the next one. `append` leaves
-    a few versions waiting in `path/waiting`, where `read` takes them into account. A stream of
-    small batches thus writes a few times its own size, however large the table is.
+    first, so a merge that stops while it swaps folders is completed by the next one. `append`
+    leaves a few versions waiting in `path/waiting`, where `read` takes them into account. A stream
+    of small batches thus writes a few times its own size, however large the table is.
     """
 
     def __init__(

@@ -26,7 +26,9 @@ def delivery_tracker(
     """
     spark, folder = candidate.spark, destination.checkpoint
     tracked = KeyedTable(spark, f"{folder}/tracked", "kpi string", ["kpi"])
-    seen = KeyedTable(spark, f"{folder}/seen", f"kpi string, kpi_date string, {_LOAD_TIMES}", ["kpi"])
+    seen = KeyedTable(
+        spark, f"{folder}/seen", f"kpi string, kpi_date string, {_LOAD_TIMES}", ["kpi"]
+    )
     table = UpsertTable(spark, destination.table, _TRACKER_SCHEMA, _furthest, "part", F.lit("all"))
 
     def enter_critical_names() -> DataFrame:

@@ -59,7 +59,7 @@ class KeyedTable:
         self._table.replace_partitions(labelled.sortWithinPartitions("batch", "slot"))
 
     def read(self, wanted: BatchKeys | None = None, before: int | None = None) -> DataFrame:
-        """All rows or those that `wanted` selects, if need be only from the batches `before` one."""
+        """All rows or those that `wanted` selects, if need be only of batches `before` one."""
         rows = self._table.read()
         if before is not None:
             rows = rows.where(F.col("batch") < before)

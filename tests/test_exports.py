@@ -47,7 +47,13 @@ def test_a_missing_column_is_named(read, text):
 @pytest.mark.parametrize("multiline", [False, True])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize(
-    "header", ["date,kpi,1dotFact,", "date,kpi,1dotFact,x,x", "date,kpi,1dotFact,KPI", "\ufeffDATE,kpi,1dotFact"]
+    "header",
+    [
+        "date,kpi,1dotFact,",
+        "date,kpi,1dotFact,x,x",
+        "date,kpi,1dotFact,KPI",
+        "\ufeffDATE,kpi,1dotFact",
+    ],
 )
 def test_other_columns_and_the_line_end_do_not_matter(read, header, line_end, multiline):
     rows = read(line_end.join([header, "d,k,1,2,3", "d,k,1", ""]), multiline=multiline)

@@ -83,7 +83,9 @@ def test_roots_that_feed_the_same_hubs_store_rows_in_proportion_to_the_links(spa
         return table
 
     monkeypatch.setattr(graphs, "materialize", counting)
-    causes = lineage.red_root_causes(names.selectExpr("kpi", "true AS red", "false AS listed"), formulas)
+    causes = lineage.red_root_causes(
+        names.selectExpr("kpi", "true AS red", "false AS listed"), formulas
+    )
     assert_rows(causes.groupBy(causes.columns[1:]).count(), [(size + 2, 0, 2, size)])
     assert sum(stored) < 3 * formulas.count()
 

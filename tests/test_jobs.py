@@ -143,7 +143,9 @@ def test_a_few_changes_wait_beside_the_table_until_they_are_worth_a_rewrite(spar
     assert spark.read.parquet(str(tmp_path / "waiting")).isEmpty()
 
 
-def test_the_build_log_equals_a_full_reconciliation_after_stops_and_repeats(spark, tmp_path, monkeypatch):
+def test_the_build_log_equals_a_full_reconciliation_after_stops_and_repeats(
+    spark, tmp_path, monkeypatch
+):
     baseline = frame(spark, "kpi_baseline", [("d", name, "100") for name in ("a", "b", "c", None)])
     reports = frame(spark, "report_kpis", [("a",)])
     first = [("d", "a", "90"), (None, "b", None), ("d", "c", "NaN")]

@@ -164,9 +164,13 @@ def deliver_and_run(spark, folder: Path, job: str, table: str, rows: list[tuple]
     return STREAM_JOBS[job].start(spark, f"{folder}/inbox", str(folder), destination).finish()
 
 
-def test_either_daily_feed_may_come_first_and_a_late_gauge_is_still_split(spark, tmp_path, monkeypatch):
+def test_either_daily_feed_may_come_first_and_a_late_gauge_is_still_split(
+    spark, tmp_path, monkeypatch
+):
     join, grids = skew.Grid.join, []
-    monkeypatch.setattr(skew.Grid, "join", lambda grid, *sides: grids.append(grid) or join(grid, *sides))
+    monkeypatch.setattr(
+        skew.Grid, "join", lambda grid, *sides: grids.append(grid) or join(grid, *sides)
+    )
     readings = [(MARCH, "gauge", str(n)) for n in range(1000)]
     assert deliver_and_run(spark, tmp_path, "daily_match", "daily_candidate", readings).isEmpty()
     differing = deliver_and_run(spark, tmp_path, "daily_match", "daily_baseline", readings)

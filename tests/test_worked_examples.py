@@ -30,7 +30,9 @@ PERIOD_END = {
         ("d2", "Crit", "5"),
         ("d2", "fresh", "1"),
     ],
-    "report_kpis": [*[("crit", 1)] * 2, ("crit", 2), ("lost", 2), ("lost",), ("none", 3), (None, 3)],
+    "report_kpis": [
+        *[("crit", 1)] * 2, ("crit", 2), ("lost", 2), ("lost",), ("none", 3), (None, 3)
+    ],
 }
 
 
@@ -137,14 +139,20 @@ CASES["undetermined_deviations"] = compared(
 ]
 
 CASES["overlooked_deviations"] = compared(
-    {"a": ("100", "101", "102", "90", "Infinity"), "b": ("-100", "-110", "-90"), "c": ("2000", "2002")}
+    {
+        "a": ("100", "101", "102", "90", "Infinity"),
+        "b": ("-100", "-110", "-90"),
+        "c": ("2000", "2002"),
+    }
 ), [
     ("d", "a", "100", "102", -2.0, OPT, -2.0, "overstated"),
     ("d", "b", "-100", "-110", -10.0, OPT, 10.0, "negative_baseline"),
     ("d", "b", "-100", "-90", 10.0, OPT, -10.0, "overstated"),
 ]
 
-SWEPT = {(OPT, "r1", 0): (1, 1), (OPT, "r3", 0): (2, 1), (OPT, "r3", 1): (2, 1), (OPT, "r3", 10): (1, 1)}
+SWEPT = {
+    (OPT, "r1", 0): (1, 1), (OPT, "r3", 0): (2, 1), (OPT, "r3", 1): (2, 1), (OPT, "r3", 10): (1, 1)
+}
 CASES["threshold_sweep"] = compared({"k": ("100", "99", "90", "0")}), [
     (*cell, *SWEPT.get(cell, (0, 0)))
     for cell in itertools.product((CRIT, OPT), ("r1", "r2", "r3"), (0, 1, 10, 100, 1000))
@@ -152,7 +160,9 @@ CASES["threshold_sweep"] = compared({"k": ("100", "99", "90", "0")}), [
 
 CASES["name_variant_matches"] = {
     "kpi_baseline": [("d", name) for name in ("net_sales", "a.B", "Ä", "_", "kept")],
-    "kpi_candidate": [("d", name) for name in ("Net Sales", "net-sales", "A.b", "ä", "-", "kept", "KEPT")],
+    "kpi_candidate": [
+        ("d", name) for name in ("Net Sales", "net-sales", "A.b", "ä", "-", "kept", "KEPT")
+    ],
 }, [
     ("net_sales", "Net Sales", "netsales", True),
     ("net_sales", "net-sales", "netsales", True),
@@ -176,7 +186,9 @@ CASES["same_value_successors"] = {
 }, [("lost", "B", 2, 1, 2)]
 
 CASES["migration_rollup"] = {
-    **compared({"s.m.de.web.eur": ("100", "90"), "s.m.fr.web.eur": ("1",), "s.m.de.web": ("9", "1")}),
+    **compared(
+        {"s.m.de.web.eur": ("100", "90"), "s.m.fr.web.eur": ("1",), "s.m.de.web": ("9", "1")}
+    ),
     "report_kpis": [("s.m.de.web.eur",)],
 }, [
     (0, None, None, None, 3, 1, 2, 1),
@@ -196,7 +208,10 @@ CASES["red_segments"] = compared(
         for domain, size, red in [("a", 20, 10), ("b", 21, 10), ("c", 19, 19), ("d", 57, 0)]
         for n in range(size)
     }
-), [("a", *fixed, 20, 10, 1.5) for fixed in itertools.product(("m", None), ("de", None), ("web", None))]
+), [
+    ("a", *fixed, 20, 10, 1.5)
+    for fixed in itertools.product(("m", None), ("de", None), ("web", None))
+]
 
 CASES["shortfall_pareto"] = compared(
     {
@@ -216,10 +231,15 @@ CASES["shortfall_pareto"] = compared(
 
 CASES["reconcile_renamed_kpis"] = {
     "kpi_baseline": [*[("d", "old", "100")] * 2, ("d", "still", "1"), ("d", "loop", "1")],
-    "kpi_candidate": [("e", "new", "90"), ("f", "new", "90"), ("d", "mid", "1"), ("d", "still", "1")],
+    "kpi_candidate": [
+        ("e", "new", "90"), ("f", "new", "90"), ("d", "mid", "1"), ("d", "still", "1")
+    ],
     "kpi_renames": [
-        (number, *names, EARLY)
-        for number, names in enumerate(map(str.split, ["old mid", "mid new", "still new", "loop x", "x loop"]))
+        (1, "old", "mid", EARLY),
+        (2, "mid", "new", EARLY),
+        (3, "still", "new", EARLY),
+        (4, "loop", "x", EARLY),
+        (5, "x", "loop", EARLY),
     ],
 }, [("d", "old", "new", "100", "90", 10.0, 10.0)]
 
@@ -238,7 +258,7 @@ CASES["daily_reconcile"] = {
 CASES["band_transitions"] = {
     "daily_baseline": in_march(*((n, "k", "100") for n in (1, 2, 3, 9)), (10, "k", "0")),
     "daily_candidate": in_march(
-        (1, "k", "99"), (2, "k", "99.5"), (3, "k", "1"), (3, "k", "2"), (9, "k", "95"), (10, "k", "1")
+        *zip([1, 2, 3, 3, 9, 10], itertools.repeat("k"), ["99", "99.5", "1", "2", "95", "1"])
     ),
 }, [(day(2), "r1", "r1", 1), (day(9), "r1", "r2", 1), (day(10), "r2", "none", 1)]
 
@@ -271,7 +291,10 @@ CASES["restatement_effect"] = CORRECTED, [
 BUILDS = {
     **compared({"a": ("100", "90"), "b": ("100", "100"), "c": ("100", "50"), "d": ("100",)}),
     "candidate_builds": [
-        *(("d", *row, 2) for row in [("a", "100"), ("b", "N/A"), ("c", "50"), ("c", "50"), ("e", "1")]),
+        *(
+            ("d", *row, 2)
+            for row in [("a", "100"), ("b", "N/A"), ("c", "50"), ("c", "50"), ("e", "1")]
+        ),
         *(("d", *row, 7) for row in [("a", "100"), ("c", "50.0"), (None, "1")]),
     ],
     "report_kpis": [("a",)],
