@@ -15,20 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countercheck.llm.arrays import expand_ranges
 from countercheck.llm.rows import with_fields
-from countercheck.llm.texts import TextBlock
 from countercheck.scale.scratch import materialize, release
 
 UNDETERMINED = "und"
 
-_LONGEST_GRAM = 4
 _HASH_BITS = 16
-_TEXTS_PER_PRODUCT = 64
-# One odd multiplier for each length of n-gram, whose product's top bits are the n-gram's column.
-_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+_TEXTS_PER_PRODUCT = 32
+_SLAB_BYTES = 1 << 16
+# For each length of n-gram: the mask that cuts it from four bytes, and an odd multiplier whose
+# product with it has the n-gram's column in its top bits.
+_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
+_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np.uint32)
 # Letters go to lower case, and the ASCII characters that are no letters become spaces.
-_FOLDED = np.array(list(re.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)).lower())), np.uint32)
+_FOLDED = re.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _HAS_LETTER = r"text RLIKE r'\p{L}'"
 
 
@@ -43,23 +43,24 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
-def presence_vectors(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Matrices with a unit row per non-empty text. Their dot products are the kernel."""
-    for block in TextBlock.of(texts).parts(_TEXTS_PER_PRODUCT):
-        sizes = np.diff(block.bounds)
-        # Each text stands between spaces, so that no n-gram reaches into its neighbour.
-        spaced = sizes + _LONGEST_GRAM
-        symbols = np.full(spaced.sum() + _LONGEST_GRAM, ord(" "), np.uint32)
-        symbols[expand_ranges(np.cumsum(spaced) - sizes - 1, sizes)] = _FOLDED.take(block.data)
-        row_starts = np.repeat(np.arange(len(sizes)) << _HASH_BITS, spaced)
+def presence(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Matrices with a row per text, true for the hashed n-grams that it has between spaces."""
+    for first in range(0, len(texts), _TEXTS_PER_PRODUCT):
+        some = texts.slice(first, _TEXTS_PER_PRODUCT).cast(pa.large_binary()).to_pylist()
+        present = np.zeros((len(some), 1 << _HASH_BITS), bool)
+        for row, text in zip(present, some):
+            padded = b" " + (text or b"").translate(_FOLDED) + b"    "
+            quads = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,))
+            for start in range(0, len(quads), _SLAB_BYTES):
+                grams = quads[start : start + _SLAB_BYTES] & _MASKS
+                row[(grams * _MULTIPLIERS >> 32 - _HASH_BITS).astype(np.intp)] = True
+        yield present
 
-        present, grams = np.zeros(len(sizes) << _HASH_BITS, bool), np.uint32(0)
-        for length, multiplier in enumerate(_MULTIPLIERS):
-            grams = grams << 8 | symbols[length : length + len(row_starts)]
-            present[row_starts + (grams * multiplier >> 32 - _HASH_BITS)] = True
-        present = present.reshape(len(sizes), -1)
-        norms = np.sqrt([np.count_nonzero(row) for row in present])
-        yield present * ((sizes > 0) / norms).astype(np.float32)[:, None]
+
+def unit_vectors(present: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """These columns of the rows at length 1. Dot products of whole such rows are the kernel."""
+    norms = np.sqrt([np.count_nonzero(row) for row in present], dtype=np.float32)
+    return present.take(columns, axis=1) / norms[:, None]
 
 
 def fit(
@@ -79,8 +80,8 @@ def fit(
         used, landmarks = _unpack(packed)
         sums = np.zeros((len(packed), len(packed) + len(languages)))
         for batch in batches:
-            blocks = presence_vectors(batch["text"])
-            kernels = np.vstack([block.take(used, axis=1) @ landmarks.T for block in blocks])
+            blocks = presence(batch["text"])
+            kernels = np.vstack([unit_vectors(block, used) @ landmarks.T for block in blocks])
             targets = np.array(batch["lang"].to_pylist())[:, None] == np.array(languages)
             sums += kernels.T.astype(np.float64) @ np.hstack([kernels, targets])
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
@@ -93,7 +94,9 @@ def fit(
     penalty = ridge * (landmarks @ landmarks.T + 1e-2 * np.eye(len(packed)))
     weights = np.zeros((1 << _HASH_BITS, len(languages)), np.float32)
     weights[used] = landmarks.T @ np.linalg.solve(gram + penalty, moments).astype(np.float32)
-    return LanguageModel(languages, weights)
+    # On this grid every sum of weights is exact, so a text scores the same in any batch.
+    grid = np.float32(2.0 ** (np.frexp(np.abs(weights).sum(axis=0).max())[1] - 23))
+    return LanguageModel(languages, np.round(weights / grid) * grid)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,12 +110,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        outputs = np.vstack([block @ model.weights for block in presence_vectors(texts)])
-        support = np.maximum(outputs, 0, dtype=np.float64)
+        outputs = np.vstack([block @ model.weights for block in presence(texts)])
+        lettered = np.array(texts.is_valid())
+        support = np.maximum(outputs, 0, dtype=np.float64) * lettered[:, None]
         scores = support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-12)
-        winners = np.where(texts.is_valid(), outputs.argmax(axis=1), len(model.languages))
+        winners = np.where(lettered, outputs.argmax(axis=1), len(model.languages))
         names = pa.array([*model.languages, UNDETERMINED]).take(winners)
-        return pa.StructArray.from_arrays([names, scores.round(4)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
     return with_fields(docs, predict(F.expr(f"if({_HAS_LETTER}, text, NULL)")))
 
@@ -139,7 +143,7 @@ def _landmarks(examples: DataFrame, count: int) -> np.ndarray:
 
     @F.arrow_udf("binary")
     def bits(texts: pa.Array) -> pa.Array:
-        rows = (row for block in presence_vectors(texts) for row in np.packbits(block > 0, axis=1))
+        rows = (row for block in presence(texts) for row in np.packbits(block, axis=1))
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
     hashed = examples.withColumn("lot", F.xxhash64("lang", "text"))
@@ -153,4 +157,4 @@ def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The columns that any landmark uses, and the landmarks' unit vectors in those columns."""
     present = np.unpackbits(packed, axis=1)
     used = np.flatnonzero(present.any(axis=0))
-    return used, present[:, used] / np.sqrt(present.sum(axis=1, keepdims=True), dtype=np.float32)
+    return used, unit_vectors(present, used)

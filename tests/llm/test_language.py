@@ -20,18 +20,18 @@ def speech(lang, seed, count=30):
 
 
 def vectors(texts):
-    return np.vstack(list(language.presence_vectors(pa.array(texts)))).astype(float)
+    present = np.vstack(list(language.presence(pa.array(texts))))
+    return language.unit_vectors(present, np.arange(present.shape[1])).astype(float)
 
 
 def test_the_kernel_is_the_cosine_of_the_sets_of_n_grams():
     def grams(text):
-        padded = f"   {text}    ".encode()
+        padded = f" {text}    ".encode()
         return {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}
 
     left, right = grams("banana né"), grams("bandana")
-    first, second, empty = vectors(["BANana,né", "bandana", ""])
+    first, second = vectors(["BANana,né", "bandana"])
     assert first @ second == pytest.approx(len(left & right) / (len(left) * len(right)) ** 0.5)
-    assert not empty.any()
 
 
 def test_with_every_example_a_landmark_the_model_is_full_kernel_ridge_regression(spark):
