@@ -36,6 +36,9 @@ _SET_WEIGHT = 256
 # A shingle in so many of one sampled document in 256 is in about 16,000 documents.
 _SAMPLED_ONE_IN, _COMMON_IN_SAMPLE = 256, 64
 _MAX_COMMON = 1_000_000
+# Hot homes and groups are split from this size on, as one row of theirs may stand for much work.
+_MIN_SLICE_ROWS = 100
+_LONGEST_RUN = 255
 
 
 def similar_groups(
@@ -82,9 +85,10 @@ def _grouped(
     )
 
     candidates = materialize(_candidates(texts.select("key", "text"), sets, width, share))
-    found = materialize(_join_cells(_cells(candidates, share, lot_weight), share))
+    visits = materialize(_visits(candidates, share))
+    found = materialize(_join_cells(_cells(candidates, visits, lot_weight), share))
     tree = found.where("digest <> root").selectExpr("digest AS source", "root AS target")
-    components = graphs.connected_components(graphs.Edges(tree, found.count()))
+    components = graphs.connected_components(graphs.Edges(tree, found.count()), _MIN_SLICE_ROWS)
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
     placed = materialize(
         sets.join(links, "digest", "left")
@@ -96,11 +100,11 @@ def _grouped(
             "copies - 1 + coalesce(links, 0) AS n_links",
         )
     )
-    release(candidates, found)
+    release(candidates, visits, found)
 
     keepers = placed.groupBy("component").agg(F.min("first").alias("keeper"))
-    named = skew.lookup(placed, keepers, skew.measure(placed, ["component"]))
-    grouped = skew.lookup(worded, named, skew.measure(worded, ["digest"]))
+    named = _lookup(placed, keepers, "component")
+    grouped = _lookup(worded, named, "digest")
     alone = members.where("size = 0").withColumns({"keeper": F.col("key"), "n_links": F.lit(0)})
     return grouped.unionByName(alone, allowMissingColumns=True).selectExpr(
         "doc_id",
@@ -168,17 +172,17 @@ def _candidates(texts: DataFrame, sets: DataFrame, width: int, share: Fraction)
                 shingles = some.shingles[np.repeat(first_copy, some.sizes)]
                 digests = np.repeat(some.digests, some.sizes * first_copy)
                 lots = np.where(np.isin(shingles, common), shingles ^ digests, shingles)
-                yield _pack(lots % buckets, shingles=shingles, digests=digests)
+                yield _pack(lots % buckets, digests, shingles=shingles)
 
     def count(rows: pa.Table) -> pa.Table:
-        shingles, digests, ranks = _shared_shingles(*_unpack(rows, "shingles", "digests"), common)
-        packed = _pack(digests % buckets, shingles=shingles, digests=digests, ranks=ranks)
+        digests, shingles, ranks = _shared_shingles(*_unpack(rows, "shingles"), common)
+        packed = _pack(digests % buckets, digests, shingles=shingles, ranks=ranks)
         return pa.Table.from_batches([packed])
 
     def assemble(rows: pa.Table, described: pa.Table) -> pa.Table:
-        return _assemble(*_unpack(rows, "shingles", "digests", "ranks"), described, share)
+        return _assemble(*_unpack(rows, "shingles", "ranks"), described, share)
 
-    posted = "bucket long, shingles binary, digests binary"
+    posted = "bucket long, digests binary, runs binary, shingles binary"
     shared = (
         texts.select("text")
         .mapInArrow(post, posted)
@@ -193,7 +197,7 @@ def _candidates(texts: DataFrame, sets: DataFrame, width: int, share: Fraction)
 
 
 def _shared_shingles(
-    shingles: np.ndarray, digests: np.ndarray, common: np.ndarray
+    digests: np.ndarray, shingles: np.ndarray, common: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The postings of shingles that several sets hold, by set, with ranks that rise with use."""
     order = np.argsort(shingles)
@@ -207,16 +211,16 @@ def _shared_shingles(
     _, spread, commonness = np.intersect1d(distinct, common, True, return_indices=True)
     ranks[spread] = (1 << 62) + commonness
     shared = ranks[number] > 1
-    return shingles[shared], digests[shared], ranks[number][shared]
+    return digests[shared], shingles[shared], ranks[number][shared]
 
 
 def _assemble(
-    shingles: np.ndarray, digests: np.ndarray, ranks: np.ndarray, sets: pa.Table, share: Fraction
+    digests: np.ndarray, shingles: np.ndarray, ranks: np.ndarray, sets: pa.Table, share: Fraction
 ) -> pa.Table:
     """Put each set's shared shingles in order, and part them into its prefix and the rest.
 
-    Similar sets have a prefix shingle in common. A set's home is the least hash from the prefix's
-    end on, where the few shingles that tell near copies apart have no say.
+    Similar sets have a prefix shingle in common. A set's home is the largest hash from the
+    prefix's end on, where the few shingles that tell near copies apart have no say.
     """
     sets = sets.sort_by("digest")
     owners = np.searchsorted(sets["digest"].to_numpy(), digests)
@@ -231,7 +235,7 @@ def _assemble(
     return pa.table(
         {
             **{name: sets[name].to_numpy()[able] for name in ("digest", "size", "copies")},
-            "home": pa.array([ordered[cut - 1 : end].min() for _, cut, end in cuts], pa.int64()),
+            "home": pa.array([ordered[cut - 1 : end].max() for _, cut, end in cuts], pa.int64()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "rest": pa.array([ordered[cut:end].tobytes() for _, cut, end in cuts], pa.binary()),
         }
@@ -239,7 +243,7 @@ def _assemble(
 
 
 def _visits(candidates: DataFrame, share: Fraction) -> DataFrame:
-    """(digest, host, resident, weight): each set's own home, and the lower ones it has to visit."""
+    """(digest, host, resident, weight): each set's own home, and the higher ones it must visit."""
     weighed = candidates.withColumn("weight", F.col("size") + _SET_WEIGHT)
     postings = weighed.selectExpr("digest", "size", "weight", "home", "explode(prefix) AS shingle")
     hosts = postings.groupBy("shingle", F.col("home").alias("host")).agg(
@@ -249,7 +253,7 @@ def _visits(candidates: DataFrame, share: Fraction) -> DataFrame:
     part, whole = share.numerator, share.denominator
     guests = (
         grid.join(postings, hosts)
-        .where("host < home")
+        .where("host > home")
         .where(f"{whole} * largest >= {part} * size AND {whole} * size >= {part} * smallest")
         .selectExpr("digest", "host", "false AS resident", "weight")
         .distinct()
@@ -257,13 +261,12 @@ def _visits(candidates: DataFrame, share: Fraction) -> DataFrame:
     return guests.union(weighed.selectExpr("digest", "home", "true", "weight"))
 
 
-def _cells(candidates: DataFrame, share: Fraction, lot_weight: int) -> DataFrame:
+def _cells(candidates: DataFrame, visits: DataFrame, lot_weight: int) -> DataFrame:
     """Deal each host's sets into lots, residents first, and send each set to its cells.
 
     In cell (i, j) the sets of lot j probe the residents of lot i <= j. The first guests share the
     last lot of residents, so an ordinary host is a single cell.
     """
-    visits = materialize(_visits(candidates, share))
     lots = visits.groupBy("host").agg(
         F.expr(f"ceil(sum(if(resident, weight, 0)) / {lot_weight}) AS resident_lots"),
         F.expr(f"greatest(ceil(sum(if(resident, 0, weight)) / {lot_weight}), 1) AS guest_lots"),
@@ -272,7 +275,7 @@ def _cells(candidates: DataFrame, share: Fraction, lot_weight: int) -> DataFrame
         resident_lots - 1 + pmod(xxhash64(digest), guest_lots))"""
     met = "sequence(0, resident_lots - 1 + if(resident, guest_lots - 1, 0))"
     seats = (
-        skew.lookup(visits, lots, skew.measure(visits, ["host"]))
+        _lookup(visits, lots, "host")
         .selectExpr("digest", "host", "resident", f"{lot} AS lot", f"explode({met}) AS other")
         .selectExpr(
             "digest",
@@ -315,19 +318,35 @@ def _join_cells(cells: DataFrame, share: Fraction) -> DataFrame:
     return by_cell.applyInArrow(join, "digest long, links long, root long")
 
 
-def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, holding that bucket's 64-bit values of each column as bytes."""
+def _lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return skew.lookup(rows, table, skew.measure(rows, [key], min_slice_rows=_MIN_SLICE_ROWS))
+
+
+def _pack(buckets: np.ndarray, digests: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its 64-bit values of each column as bytes, and `digests` as runs."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    bounds = run_bounds(buckets[order])
-    offsets = pa.py_buffer((8 * bounds).astype(np.int32))
-    packed = {
-        name: pa.Array.from_buffers(
-            pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values[order])]
-        )
-        for name, values in columns.items()
-    }
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]], **packed})
+    buckets, digests = buckets[order], digests[order]
+    rows = run_bounds(buckets)
+    runs = run_bounds(buckets, digests, np.arange(len(order)) // _LONGEST_RUN)
+
+    def as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        buffers = map(pa.py_buffer, [(values.itemsize * bounds).astype(np.int32), values])
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+    return pa.record_batch(
+        {
+            "bucket": buckets[rows[:-1]],
+            "digests": as_bytes(digests[runs[:-1]], np.searchsorted(runs, rows)),
+            "runs": as_bytes(np.diff(runs).astype(np.uint8), np.searchsorted(runs, rows)),
+            **{name: as_bytes(values[order], rows) for name, values in columns.items()},
+        }
+    )
 
 
 def _unpack(rows: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(rows[name].to_pylist()), np.int64) for name in names]
+    """The digests and the named columns of packed rows."""
+
+    def values(name: str, kind: type = np.int64) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+    return [np.repeat(values("digests"), values("runs", np.uint8)), *map(values, names)]
