@@ -1,7 +1,7 @@
 """Building small tables, running SQL statements, and comparing results."""
 
 import datetime
-import itertools
+import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -57,22 +57,32 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable[..., object]) -> dic
 
 
 @contextmanager
-def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """Afterwards holds the rows that the block's stages have `read` from files and `shuffled`."""
-    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+def work_done(spark: SparkSession, folder: Path) -> Iterator[dict[str, int]]:
+    """Afterwards holds the rows that the block's tasks have `read` from files and `shuffled`.
 
-    def stages_newest_first() -> Iterator:
+    The counts come from an event log of the block, which is written into the new `folder`.
+    """
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        plain.set(f"spark.eventLog.{feature}", "false")
+    folder.mkdir()
+    target = "work", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    scheduler = jvm.org.apache.spark.scheduler
+    log = scheduler.EventLoggingListener(*target, plain, context.hadoopConfiguration())
+    log.start()
+    context.addSparkListener(log)
+    work = {"read": 0, "shuffled": 0}
+    try:
+        yield work
         context.listenerBus().waitUntilEmpty()
-        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
-        stages = context.statusStore().stageList([], False, False, no_quantiles, []).iterator()
-        while stages.hasNext():
-            yield stages.next()
-
-    work, last = {"read": 0, "shuffled": 0}, next(stages_newest_first()).stageId()
-    yield work
-    for stage in itertools.takewhile(lambda stage: stage.stageId() > last, stages_newest_first()):
-        work["read"] += stage.inputRecords()
-        work["shuffled"] += stage.shuffleWriteRecords()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "work").read_text().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            work["read"] += metrics["Input Metrics"]["Records Read"]
+            work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:

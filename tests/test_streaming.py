@@ -186,7 +186,7 @@ def test_a_batch_of_one_row_neither_reads_nor_shuffles_the_standing_tables(spark
     before = deliver_and_run(spark, tmp_path, job, arriving, [(MARCH, "kpi 1", "90")]).collect()
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = set(scratch.iterdir())
-    with work_done(spark) as work:
+    with work_done(spark, tmp_path / "events") as work:
         after = deliver_and_run(spark, tmp_path, job, arriving, [(MARCH, "kpi 2", "90")])
     assert work["shuffled"] < 200 and 0 < work["read"] < size / 2
     assert set(scratch.iterdir()) == kept
