@@ -44,6 +44,14 @@ def release(*tables: DataFrame) -> None:
             files.remove_temporary_folder(table.sparkSession, folder)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, before a large step adds its own.
+
+    It does so once their plans are garbage, which it otherwise looks for only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Release, at the end of the block, all that this thread materializes within it."""
