@@ -15,6 +15,8 @@ from countercheck.llm.warc import VERSION, Message, digest, digest_agrees, parse
 from countercheck.llm.web_pages import decode, entity_body, read_page
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
+# The HTTP statuses of success that come with content.
+_DELIVERED = ("200", "201", "202", "203", "206")
 _RESPONSES_PER_BATCH = 512
 
 
@@ -121,7 +123,7 @@ def _examine(source: Message, max_payload_bytes: int) -> tuple[dict, str | None,
             described["HTML-Metadata"] = {"Title": title, "Metas": metas, "Links": links}
     except ValueError as error:
         return described, None, [*problems, str(error)]
-    return described, text if status.startswith("2") else None, problems
+    return described, text if status in _DELIVERED else None, problems
 
 
 def _derived(link: Derivative, date: str, kind: str, content_type: str, content: str) -> Derivative:

@@ -95,6 +95,7 @@ def test_codings_and_character_sets(payload, headers):
     [
         (response(b"\x89PNG", "Content-Type: image/png"), ["metadata"], None),
         (response(b"gone", status="404 Not Found"), ["metadata"], None),
+        (response(b"", status="204 No Content"), ["metadata"], None),
         (response(b""), ["metadata", "conversion"], None),
         (response(b"same")[:-4] + b"lame", ["metadata", "conversion"], "wrong WARC-Block-Digest"),
         (response(b"\x1f\x8bjunk", "Content-Encoding: gzip"), ["metadata"], "damaged"),
