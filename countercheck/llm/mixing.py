@@ -33,9 +33,13 @@ def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
 
 
 def assign_positions(
-    docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: float = 3
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget: float = 1.0,
+    max_epochs: float = 3,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Add `size`, `source_size`, `target` and `draws` to every document.
+    """Add `size`, `source_size`, `target` and `draws` to these `columns` of every document.
 
     The sources share `budget` times the corpus's words by their mean weights in `schedules`
     (source, schedule). No `target` exceeds `max_epochs` times its source's size: the excess goes to
@@ -47,7 +51,7 @@ def assign_positions(
     empty texts have size 0 and no draws. Repeated rows are separate documents. Ids may be null, and
     columns named like the four results are replaced.
     """
-    n_knots, sized = _checked_length(schedules), _sized(docs)
+    n_knots, sized = _checked_length(schedules), _sized(docs, columns)
     in_order = Window.partitionBy("origin").orderBy("cell")
     cells = materialize(
         sized.groupBy("origin", "cell")
@@ -83,18 +87,18 @@ def training_order(placed: DataFrame) -> DataFrame:
     return rows.orderBy("position", "doc_id", "epoch")
 
 
-def _sized(docs: DataFrame) -> DataFrame:
+def _sized(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each document with its size, its `lot` in the shuffle and the `cell` that holds that lot.
 
     Cells are consecutive ranges of lots, so even the largest source is summed up in small pieces.
     """
     tasks = skew.shuffle_partitions(docs.sparkSession)
     bits = max(docs.count() // _DOCUMENTS_PER_CELL, tasks * _CELLS_PER_TASK).bit_length()
-    return docs.selectExpr(
-        "struct(*) AS row",
-        "struct(source) AS origin",
-        f"{_WORD_COUNT} AS size",
-        "xxhash64(doc_id, text) AS lot",
+    return docs.select(
+        F.struct(*columns).alias("row"),
+        F.struct("source").alias("origin"),
+        F.expr(_WORD_COUNT).alias("size"),
+        F.xxhash64("doc_id", "text").alias("lot"),
     ).withColumn("cell", F.shiftright("lot", 64 - bits))
 
 

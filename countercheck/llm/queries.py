@@ -72,7 +72,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document and where, in the order of first reading."""
     docs = read(spark, folder, "documents")
-    placed = mixing.assign_positions(docs, mixing.schedules_in_turn(docs, CURRICULUM))
+    schedules = mixing.schedules_in_turn(docs, CURRICULUM)
+    placed = mixing.assign_positions(docs, schedules, columns=["doc_id"])
     return placed.selectExpr(
         "doc_id",
         "size",
