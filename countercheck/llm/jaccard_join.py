@@ -27,7 +27,7 @@ from countercheck.llm.set_relations import Cell, least_overlap
 from countercheck.llm.shingles import ShingleSets, shingle_sets
 from countercheck.llm.texts import TextBlock
 from countercheck.scale import graphs, skew
-from countercheck.scale.scratch import materialize, release
+from countercheck.scale.scratch import free_shuffles, materialize, release
 
 _SHINGLES_PER_BUCKET = 1_500_000
 _BLOCKS_PER_DEAL = 16
@@ -86,6 +86,7 @@ def _grouped(
 
     candidates = materialize(_candidates(texts.select("key", "text"), sets, width, share))
     visits = materialize(_visits(candidates, share))
+    free_shuffles(docs.sparkSession)
     found = materialize(_join_cells(_cells(candidates, visits, lot_weight), share))
     tree = found.where("digest <> root").selectExpr("digest AS source", "root AS target")
     components = graphs.connected_components(graphs.Edges(tree, found.count()), _MIN_SLICE_ROWS)

@@ -9,11 +9,15 @@ NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
 
 
 def document_key() -> Column:
-    """Identifies a document even if its id is null or shared. Rows alike in it are repeats."""
+    """Identifies a document even if its id is null or shared. Rows alike in it are repeats.
+
+    Its type is the one that it has after being stored, so that a join on it needs no cast and later
+    steps can reuse the join's partitioning.
+    """
     return F.struct(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id"),
         F.xxhash64("text").alias("text_hash"),
-    )
+    ).cast("struct<id: bigint, text_hash: bigint>")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, defaults: Mapping[str, str]) -> DataFrame:

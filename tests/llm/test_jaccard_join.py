@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from countercheck.llm import jaccard_join, queries
 from countercheck.llm.set_relations import Cell
-from tests.llm.support import column_by_id, documents, prose, with_clashing_columns, words
+from tests.llm.support import column_by_id, documents, plan_of, prose, with_clashing_columns, words
 from tests.support import assert_rows
 
 
@@ -113,10 +113,11 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     assert_rows(jaccard_join.similar_groups(docs), expected)
 
 
-def test_one_document_of_each_group_stays(spark):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+def test_one_document_of_each_group_stays_and_texts_are_shuffled_once(large):
+    docs = with_clashing_columns(documents(large, ODD_ROWS))
     kept = jaccard_join.drop_near_copies(docs)
     assert kept.columns == docs.columns
+    assert "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
     survivors = [ODD_ROWS[n] for n in (0, 1, 2, 3, 5, 6, 7, 8, 10, 11, 13, 15, 17)]
     assert_rows(kept.select("doc_id", "text"), survivors)
 
