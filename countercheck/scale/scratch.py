@@ -1,5 +1,6 @@
 """Intermediate tables on shared storage, so that losing an executor loses no finished work."""
 
+import gc
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -49,6 +50,9 @@ def free_shuffles(spark: SparkSession) -> None:
 
     It does so once their plans are garbage, which it otherwise looks for only every half hour.
     """
+    # Listeners hold on to the latest query until they are told of another.
+    spark.range(0).collect()
+    gc.collect()
     spark._jvm.System.gc()
 
 

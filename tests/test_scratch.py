@@ -1,5 +1,6 @@
 """Intermediate tables must lie on storage that outlives an executor."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -38,6 +39,18 @@ def test_releasing_frees_stored_tables_and_no_others(spark, tmp_path):
     assert spark.read.parquet(given).count() == 3
 
 
+def test_the_shuffle_behind_a_stored_table_can_be_freed(spark):
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffle_id = spark.sparkContext._jsc.sc().newShuffleId() + 1
+    stored = scratch.materialize(spark.range(100).repartition(2))
+    deadline = time.monotonic() + 60
+    while shuffles.containsShuffle(shuffle_id) and time.monotonic() < deadline:
+        scratch.free_shuffles(spark)
+        time.sleep(0.5)
+    assert not shuffles.containsShuffle(shuffle_id)
+    assert stored.count() == 100
+
+
 def test_a_folder_that_was_not_made_here_is_never_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         files.remove_temporary_folder(spark, str(tmp_path))
