@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.llm.rows import with_fields
@@ -122,35 +122,38 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _balanced_sample(docs: DataFrame, max_examples: int) -> DataFrame:
-    """A stored table (lang, text) of about equally many texts per language, or all of a rare one.
+    """A stored table (lang, text, lot) of distinct texts to learn from.
 
     Texts are drawn by their hashes, so only the drawn ones are ever shuffled.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("lang", "text", "xxhash64(text) AS lot")
     lots = materialize(labelled.where(_HAS_LETTER).select("lang", "lot").distinct())
-    sizes = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
-    # A text's hash, as a share of the range, times its language's size estimates its rank there.
-    rank = F.expr("(lot / pow(2, 64) + 0.5) * count")
-    drawn = lots.join(F.broadcast(sizes), "lang").orderBy(rank, "lang").limit(max_examples)
-    chosen = labelled.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
-    examples = materialize(chosen.select("lang", "text").distinct())
+    chosen = labelled.join(_drawn(lots, max_examples), ["lang", "lot"], "left_semi")
+    examples = materialize(chosen.distinct())
     release(lots)
     return examples
 
 
+def _drawn(lots: DataFrame, count: int) -> DataFrame:
+    """Up to `count` lots to broadcast: about equally many per language, or all of a rare one."""
+    sizes = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(count)
+    # A text's hash, as a share of the range, times its language's size estimates its rank there.
+    rank = F.expr("(lot / pow(2, 64) + 0.5) * count")
+    ranked = lots.select("lang", "lot").join(F.broadcast(sizes), "lang").orderBy(rank, "lang")
+    return F.broadcast(ranked.limit(count))
+
+
 def _landmarks(examples: DataFrame, count: int) -> np.ndarray:
-    """The presence bits of `count` examples, taken from each language in turn."""
+    """The presence bits of `count` examples, spread over the languages."""
 
     @F.arrow_udf("binary")
     def bits(texts: pa.Array) -> pa.Array:
         rows = (row for block in presence(texts) for row in np.packbits(block, axis=1))
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
-    hashed = examples.withColumn("lot", F.xxhash64("lang", "text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    drawn = hashed.select("lot", turn.alias("turn")).orderBy("turn", "lot").limit(count)
-    chosen = hashed.join(F.broadcast(drawn), "lot").select("lot", bits("text")).collect()
-    return np.array([np.frombuffer(row, np.uint8) for _, row in sorted(chosen)])
+    chosen = examples.join(_drawn(examples, count), ["lang", "lot"], "left_semi")
+    rows = sorted(chosen.select(bits("text")).collect())
+    return np.array([np.frombuffer(row, np.uint8) for (row,) in rows])
 
 
 def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
