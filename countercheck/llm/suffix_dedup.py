@@ -30,6 +30,7 @@ from countercheck.llm.sorted_runs import (
 from countercheck.llm.suffix_anchors import Anchoring
 from countercheck.llm.texts import TextBlock
 from countercheck.scale import skew
+from countercheck.scale.scratch import free_shuffles, materialize
 
 _SAMPLES_PER_RANGE = 64
 _MAX_RANGES = 4096
@@ -58,7 +59,8 @@ def remove_repeats(
     """
     if not 2 <= window < 1 << 15 or fan_out < 2:
         raise ValueError("window must be 2 to 32767 bytes, and fan_out at least 2")
-    spans = merged_spans(_repeated_spans(docs, window, bucket_bytes, fan_out))
+    spans = materialize(merged_spans(_repeated_spans(docs, window, bucket_bytes, fan_out)))
+    free_shuffles(docs.sparkSession)
     found = with_findings(docs.select("doc_id", "text"), spans, {"spans": NO_SPANS}).selectExpr(
         "row.doc_id", "CAST(coalesce(row.text, '') AS binary) AS bytes", "spans"
     )
