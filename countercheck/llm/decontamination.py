@@ -14,8 +14,9 @@ from countercheck.llm.rows import NO_SPANS, document_key, merged_spans, with_fin
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
 
-# The ASCII characters that are neither digits nor letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters that are neither digits nor letters. Listed singly instead of as ranges, they
+# compile to one table look-up.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 _WORDS = f"regexp_extract_all(translate(text, '{_ALPHABET.upper()}', '{_ALPHABET}'), r'{_WORD}', 0)"
