@@ -5,8 +5,9 @@
    nothing and leaves. The others keep their shared shingles, rarest first.
 3. Each set gets a home, which near copies tend to have in common, and visits those other homes
    where a set shares a shingle of its prefix. So any two similar sets meet exactly once.
-4. Homes are cut into cells of bounded size, each joined in one task (see `set_relations`). A cell
-   returns link counts and a spanning forest, never pairs.
+4. At a crowded home, the links among all close copies of one pivot are derived (see `cliques`).
+5. What is left is cut into cells of bounded size, each joined in one task (see `set_relations`). A
+   cell returns link counts and a spanning forest, never pairs.
 
 Shingles and sets are compared by 64-bit hashes. Nothing else is approximate.
 """
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countercheck.llm import cliques
 from countercheck.llm.arrays import bounds_of, run_bounds
 from countercheck.llm.rows import document_key, with_findings
 from countercheck.llm.set_relations import Cell, least_overlap
@@ -87,7 +89,7 @@ def _grouped(
     candidates = materialize(_candidates(texts.select("key", "text"), sets, width, share))
     visits = materialize(_visits(candidates, share))
     free_shuffles(docs.sparkSession)
-    found = materialize(_join_cells(_cells(candidates, visits, lot_weight), share))
+    found = _links(candidates, visits, lot_weight, share)
     tree = found.where("digest <> root").selectExpr("digest AS source", "root AS target")
     components = graphs.connected_components(graphs.Edges(tree, found.count()), _MIN_SLICE_ROWS)
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -244,7 +246,7 @@ def _assemble(
 
 
 def _visits(candidates: DataFrame, share: Fraction) -> DataFrame:
-    """(digest, host, resident, weight): each set's own home, and the higher ones it must visit."""
+    """(digest, host, at_home, weight): each set's own home, and the higher ones it must visit."""
     weighed = candidates.withColumn("weight", F.col("size") + _SET_WEIGHT)
     postings = weighed.selectExpr("digest", "size", "weight", "home", "explode(prefix) AS shingle")
     hosts = postings.groupBy("shingle", F.col("home").alias("host")).agg(
@@ -256,13 +258,25 @@ def _visits(candidates: DataFrame, share: Fraction) -> DataFrame:
         grid.join(postings, hosts)
         .where("host > home")
         .where(f"{whole} * largest >= {part} * size AND {whole} * size >= {part} * smallest")
-        .selectExpr("digest", "host", "false AS resident", "weight")
+        .selectExpr("digest", "host", "false AS at_home", "weight")
         .distinct()
     )
     return guests.union(weighed.selectExpr("digest", "home", "true", "weight"))
 
 
-def _cells(candidates: DataFrame, visits: DataFrame, lot_weight: int) -> DataFrame:
+def _links(candidates: DataFrame, visits: DataFrame, lot_weight: int, share: Fraction) -> DataFrame:
+    """A stored table (digest, links, root), with a row for each clique or cell that links a set."""
+    load = skew.measure(visits, ["host"], min_slice_rows=_MIN_SLICE_ROWS)
+    settled, seated = cliques.settle(candidates, visits, load, lot_weight, share)
+    compared = _join_cells(_cells(candidates, seated, load, lot_weight), share)
+    found = materialize(compared.union(settled))
+    release(settled, seated)
+    return found
+
+
+def _cells(
+    candidates: DataFrame, visits: DataFrame, load: skew.KeyLoad, lot_weight: int
+) -> DataFrame:
     """Deal each host's sets into lots, residents first, and send each set to its cells.
 
     In cell (i, j) the sets of lot j probe the residents of lot i <= j. The first guests share the
@@ -276,11 +290,12 @@ def _cells(candidates: DataFrame, visits: DataFrame, lot_weight: int) -> DataFra
         resident_lots - 1 + pmod(xxhash64(digest), guest_lots))"""
     met = "sequence(0, resident_lots - 1 + if(resident, guest_lots - 1, 0))"
     seats = (
-        _lookup(visits, lots, "host")
-        .selectExpr("digest", "host", "resident", f"{lot} AS lot", f"explode({met}) AS other")
+        skew.lookup(visits, lots.where("resident_lots > 0"), load, "inner")
+        .selectExpr("*", f"{lot} AS lot", f"explode({met}) AS other")
         .selectExpr(
             "digest",
             "host",
+            "at_home",
             "least(lot, other) AS indexed_lot",
             "greatest(lot, other) AS probing_lot",
             "resident AND lot <= other AS indexed",
@@ -291,22 +306,25 @@ def _cells(candidates: DataFrame, visits: DataFrame, lot_weight: int) -> DataFra
 
 
 def _join_cells(cells: DataFrame, share: Fraction) -> DataFrame:
-    """(digest, links, root) for the linked sets of each cell: `root` is one it is connected to."""
+    """(digest, links, root) for the linked sets of each cell: `root` is one it is connected to.
+
+    A link between two sets that are both away from home is left to the higher of their homes.
+    """
 
     def join(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("digest")
-        digests, sizes, copies, indexed, probing = (
-            rows[name].to_numpy() for name in ("digest", "size", "copies", "indexed", "probing")
+        digests, sizes, copies, at_home, indexed, probing = (
+            rows[name].to_numpy()
+            for name in ("digest", "size", "copies", "at_home", "indexed", "probing")
         )
-        sets = [
-            np.append(prefix, np.frombuffer(rest, np.int64))
-            for prefix, rest in zip(rows["prefix"].to_numpy(), rows["rest"].to_pylist())
-        ]
+        sets = cliques.shingles_of(rows["prefix"], rows["rest"])
         lengths = np.array([len(elements) for elements in sets])
         cell = Cell(np.concatenate(sets), lengths, sizes, indexed, share)
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for probe, answer in cell.answers(probing):
             partners = answer[answer < probe] if indexed[probe] else answer
+            if not at_home[probe]:
+                partners = partners[at_home[partners]]
             links[probe] += copies[partners].sum()
             links[partners] += copies[probe]
             joined = np.zeros(len(rows), bool)

@@ -84,6 +84,43 @@ def test_chains_of_near_copies_in_small_cells(large, monkeypatch, width, percent
     assert_rows(groups, brute_force(rows, width, percent))
 
 
+def edited_copies(count, most_edits):
+    """Copies of one text of 200 words, each with a few replaced from a small stock of others."""
+    generator = random.Random(most_edits)
+    for doc_id in range(count):
+        text = words(0, 200)
+        for _ in range(generator.randint(1, most_edits)):
+            text[generator.randrange(200)] = f"edit{generator.randrange(50)}"
+        yield doc_id, " ".join(text)
+
+
+@pytest.fixture
+def seats(monkeypatch):
+    """How many sets each join sent to cells."""
+    counts, join_cells = [], jaccard_join._join_cells
+
+    def counting(cells, share):
+        counts.append(cells.count())
+        return join_cells(cells, share)
+
+    monkeypatch.setattr(jaccard_join, "_join_cells", counting)
+    return counts
+
+
+def test_links_in_and_around_a_clique_are_counted_once(large):
+    rows = list(edited_copies(300, most_edits=5))
+    rows += [(1000 + doc_id, text) for doc_id, text in rows[:40]]
+    groups = jaccard_join.similar_groups(documents(large, rows), 4, 0.85, lot_weight=10_000)
+    assert_rows(groups, brute_force(rows, 4, 85))
+
+
+def test_a_large_clique_is_not_compared_pair_by_pair(spark, seats):
+    docs = documents(spark, edited_copies(3000, most_edits=1))
+    groups = jaccard_join.similar_groups(docs, lot_weight=10_000)
+    assert_rows(groups.groupBy("component_id", "n_links").count(), [(0, 2999, 3000)])
+    assert seats[0] < 3000
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
