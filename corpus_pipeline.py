@@ -5,6 +5,9 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the ta
 were given, whatever their names. Every stage accepts nulls in any column and an empty table.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from countercheck.llm import jaccard_join, mixing, secret_scan, toxicity
 from countercheck.llm.decontamination import Decontaminator
 from countercheck.llm.queries import CURRICULUM, in_fold, read
 from countercheck.scale.scratch import materialize, release
+from countercheck.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +60,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         given, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(given)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training order of a folder of tables as Parquet files whose names follow it."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the training order")
+    options = parser.parse_args(arguments)
+    spark = get_session()
+    *cleaning, (_, mix) = STAGES
+    clean = _apply(spark, cleaning, options.tables)
+    mix(spark, clean, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
