@@ -47,5 +47,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum(row.words for row in order) == pytest.approx(120 * 80 + 50_003, abs=3)
 
 
+def test_the_command_writes_files_in_training_order(spark, tmp_path):
+    corpus_pipeline.main([write_corpus(tmp_path, [*CLEAN, *TOXIC]), str(tmp_path / "mix")])
+    parts = sorted((tmp_path / "mix").glob("part-*"))
+    rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    assert [row["position"] for row in rows] == sorted(row["position"] for row in rows)
+    assert sum(row["words"] for row in rows) == pytest.approx(120 * 80, abs=2)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
