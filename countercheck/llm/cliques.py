@@ -19,7 +19,7 @@ from countercheck.scale.scratch import materialize, release
 _CROWDED_LOTS = 2
 
 
-def settle(
+def settle_cliques(
     candidates: DataFrame, visits: DataFrame, load: skew.KeyLoad, lot_weight: int, share: Fraction
 ) -> tuple[DataFrame, DataFrame]:
     """The (digest, links, root) within cliques, and the `visits` with a column `resident`.

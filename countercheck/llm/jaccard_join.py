@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countercheck.llm import cliques
 from countercheck.llm.arrays import bounds_of, run_bounds
+from countercheck.llm.cliques import settle_cliques, shingles_of
 from countercheck.llm.rows import document_key, with_findings
 from countercheck.llm.set_relations import Cell, least_overlap
 from countercheck.llm.shingles import ShingleSets, shingle_sets
@@ -267,7 +267,7 @@ def _visits(candidates: DataFrame, share: Fraction) -> DataFrame:
 def _links(candidates: DataFrame, visits: DataFrame, lot_weight: int, share: Fraction) -> DataFrame:
     """A stored table (digest, links, root), with a row for each clique or cell that links a set."""
     load = skew.measure(visits, ["host"], min_slice_rows=_MIN_SLICE_ROWS)
-    settled, seated = cliques.settle(candidates, visits, load, lot_weight, share)
+    settled, seated = settle_cliques(candidates, visits, load, lot_weight, share)
     compared = _join_cells(_cells(candidates, seated, load, lot_weight), share)
     found = materialize(compared.union(settled))
     release(settled, seated)
@@ -317,7 +317,7 @@ def _join_cells(cells: DataFrame, share: Fraction) -> DataFrame:
             rows[name].to_numpy()
             for name in ("digest", "size", "copies", "at_home", "indexed", "probing")
         )
-        sets = cliques.shingles_of(rows["prefix"], rows["rest"])
+        sets = shingles_of(rows["prefix"], rows["rest"])
         lengths = np.array([len(elements) for elements in sets])
         cell = Cell(np.concatenate(sets), lengths, sizes, indexed, share)
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))

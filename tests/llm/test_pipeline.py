@@ -1,5 +1,9 @@
 """The corpus pipeline on planted cases. The insults and the password are made up for the test."""
 
+import os
+import subprocess
+import sys
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,8 +51,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum(row.words for row in order) == pytest.approx(120 * 80 + 50_003, abs=3)
 
 
-def test_the_command_writes_files_in_training_order(spark, tmp_path):
-    corpus_pipeline.main([write_corpus(tmp_path, [*CLEAN, *TOXIC]), str(tmp_path / "mix")])
+def test_the_command_writes_in_training_order_on_executors_without_the_library(tmp_path):
+    folder = write_corpus(tmp_path, [*CLEAN, *TOXIC, *COPIES])
+    settings = f"--conf spark.sql.shuffle.partitions=2 --conf spark.checkpoint.dir={folder}/shared"
+    environment = os.environ | {
+        "PYTHONPATH": "",
+        "PYSPARK_SUBMIT_ARGS": f"--master local[2] {settings} pyspark-shell",
+    }
+    command = [sys.executable, corpus_pipeline.__file__, folder, f"{folder}/mix"]
+    subprocess.run(command, cwd=folder, env=environment, check=True, timeout=600)
     parts = sorted((tmp_path / "mix").glob("part-*"))
     rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
     assert [row["position"] for row in rows] == sorted(row["position"] for row in rows)
