@@ -36,7 +36,7 @@ ORDINARY = [
 
 def pattern_spans(text):
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -93,6 +93,20 @@ def test_patterns_on_a_jumble_of_near_misses(spark):
         assert [span for span in row.secrets if span.kind != "random"] == pattern_spans(row.text)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    rows = [(1, f"𝄞 Token = '{'0a' * 12}'"), (2, f"secret=12345 apikey:AKIA{'Z' * 16}"), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {
+        (1, 1, 0, 1): "assign:2:35,hex:11:35",
+        (2, 1, 1, 0): "assign:13:40,access:20:40",
+        (3, 0, 0, 0): "",
+    }
+    assert_rows(
+        queries.leaked_secrets(spark, str(tmp_path)),
+        [(*row, hashlib.sha256(text.encode()).hexdigest(), text) for row, text in expected.items()],
+    )
+
+
 def test_bare_keys_are_found_and_long_words_are_not(spark):
     keys = [key(n, 16 + n % 40) for n in range(300)]
     docs = documents(spark, [(1, f"é {token}, so") for token in keys + ORDINARY])
