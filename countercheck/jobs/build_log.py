@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from countercheck import rules
 from countercheck.functions import facts
 from countercheck.operators.attention import PAIR_TEXTS, on_red_list
-from countercheck.operators.builds import changed_names
-from countercheck.operators.frames import distinct_names, stack, with_every_group
-from countercheck.operators.reconciliation import Reconciliation
-from countercheck.scale import skew
-from countercheck.scale.scratch import materialize, temporary_tables
+from countercheck.operators.builds import changed_names, name_key, suspect_keys
+from countercheck.operators.frames import (
+    distinct_names,
+    stack,
+    with_every_group,
+    with_measures,
+    with_numbers,
+)
+from countercheck.operators.reconciliation import Reconciliation, with_absent_markers
+from countercheck.scale.scratch import COMPACT, materialize, temporary_tables
+from countercheck.scale.sieve import Sieve
 from countercheck.sinks.partitioned import PartitionedTable
 
 # The number under which the export before all builds is stored.
@@ -38,24 +44,41 @@ class BuildLog:
         self._absent = self._table(f"{output}/absent", _ABSENT_SCHEMA)
         self._history = self._table(f"{output}/history", _HISTORY_SCHEMA)
 
+    @temporary_tables()
     def start(self, export: DataFrame) -> None:
-        """Reconcile the first export in full."""
-        whole = Reconciliation(self._baseline, export, self._reports)
-        added = whole.present().withColumn("change", F.lit(1))
-        self._changes.replace_partition(added, FIRST_EXPORT)
-        self._absent.replace_partition(whole.absent(), FIRST_EXPORT)
+        """Reconcile the first export in full. One join yields both pairs and absent rows."""
+        ledger = Reconciliation(self._baseline, export, self._reports).ledger()
+        records = ledger.where("paired OR absent").select(*PAIR_TEXTS, "status", "paired")
+        records = materialize(records, compression=COMPACT)
+        pairs = with_measures(with_numbers(records.where("paired"))).select(*rules.RESULT_COLUMNS)
+        absent = with_absent_markers(records.where("NOT paired")).select(*rules.RESULT_COLUMNS)
+        self._changes.replace_partition(pairs.withColumn("change", F.lit(1)), FIRST_EXPORT)
+        self._absent.replace_partition(absent, FIRST_EXPORT)
 
     @temporary_tables()
     def advance(self, build_no: int, export: DataFrame, previous: DataFrame) -> None:
         """Take in a build's export. Only KPIs whose rows differ from `previous` are paired anew.
 
-        One nameless row hides all absent ones, so those are found anew, from the names alone.
+        `previous` is the export that was taken in before. The rows of nearly all unchanged KPIs
+        are dropped as they are read, and their absent rows are carried over. A nameless row or an
+        empty export bears on every KPI's absence, so then all absent rows are found anew.
         """
-        changed = materialize(changed_names(previous, export))
-        self._changes.replace_partition(self._pair_changes(build_no, export, changed), build_no)
-        absent = Reconciliation(self._baseline, export, self._reports).absent()
-        self._absent.replace_partition(absent, build_no)
-        self._history.replace_partition(self._figures(build_no, changed), build_no)
+        with Sieve(suspect_keys(previous, export)) as suspects:
+            suspect = suspects.passes(name_key())
+            old, before, after, reports = (
+                materialize(rows.where("kpi IS NOT NULL").where(suspect), compression=COMPACT)
+                for rows in (self._baseline, previous, export, self._reports.select("kpi"))
+            )
+            compared = Reconciliation(old, after, reports)
+            self._changes.replace_partition(compared.changes_since(before), build_no)
+            if _has_only_named_rows(previous) and _has_only_named_rows(export):
+                kept = self.absent(self._build_before(build_no)).where(~suspect)
+                absent = kept.unionByName(compared.absent())
+            else:
+                absent = Reconciliation(self._baseline, export, self._reports).absent()
+            self._absent.replace_partition(absent, build_no)
+        figures = self._figures(build_no, changed_names(before, after), reports)
+        self._history.replace_partition(figures, build_no)
 
     def present(self, build_no: int) -> DataFrame:
         """The pairs of a build, as a full reconciliation would give them."""
@@ -71,24 +94,18 @@ class BuildLog:
         return self._history.read().select("build_no", "status", *_FIGURES)
 
     def _table(self, path: str, schema: str) -> PartitionedTable:
-        table = PartitionedTable(self._spark, path, schema, ("build_no",))
+        table = PartitionedTable(self._spark, path, schema, ("build_no",), COMPACT)
         table.create_if_missing()
         return table
 
-    def _pair_changes(self, build_no: int, export: DataFrame, changed: DataFrame) -> DataFrame:
-        tables = self._baseline, export, self._changes.read().where(F.col("build_no") < build_no)
-        loads = skew.measure_all(*((rows, ["kpi"]) for rows in tables))
-        old, new, stored = (
-            skew.lookup(load.without_hot_copies(rows), changed, load, "left_semi")
-            for rows, load in zip(tables, loads)
-        )
-        pairs = Reconciliation(old, new, self._reports).present().withColumn("change", F.lit(1))
-        return _net(stack(pairs, stored.withColumn("change", -F.col("change"))))
+    def _build_before(self, build_no: int) -> int:
+        earlier = self.history().where(F.col("build_no") < build_no)
+        return earlier.agg(F.coalesce(F.max("build_no"), F.lit(FIRST_EXPORT))).first()[0]
 
-    def _figures(self, build_no: int, changed: DataFrame) -> DataFrame:
+    def _figures(self, build_no: int, changed: DataFrame, reports: DataFrame) -> DataFrame:
         is_own, change = F.col("build_no") == build_no, F.col("change")
         so_far = self._changes.read().where(F.col("build_no") <= build_no)
-        listed = distinct_names(self._reports, "listed")
+        listed = distinct_names(reports, "listed")
         terms = stack(
             changed.join(listed, "kpi", "left").select(
                 facts.status("listed").alias("status"), F.lit(1).alias("changed_kpis")
@@ -106,6 +123,11 @@ class BuildLog:
         return by_status.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FIGURES))
 
 
+def _has_only_named_rows(export: DataFrame) -> bool:
+    """Whether an export has rows, and a name in each."""
+    return bool(export.agg(F.bool_and(F.isnotnull("kpi"))).first()[0])
+
+
 def _net(changes: DataFrame) -> DataFrame:
     """Each pair whose changes do not cancel out. Its measures follow from its texts."""
     summed = changes.groupBy(*PAIR_TEXTS, "status").agg(

@@ -3,7 +3,7 @@
 `builds` holds a whole period-end export for each `build_no`. The `first` export came before all.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countercheck import rules
@@ -17,6 +17,25 @@ def build_numbers(builds: DataFrame) -> list[int]:
     return sorted(row.build_no for row in builds.select("build_no").dropna().distinct().collect())
 
 
+def name_key() -> Column:
+    """The hash by which `suspect_keys` knows a row's KPI. A few names share theirs."""
+    return F.xxhash64(F.hash("kpi"))
+
+
+def suspect_keys(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `name_key` of all changed KPIs and of a few others, found without shuffling any text.
+
+    Hashes of 56 bits are added for the rows of one export and subtracted for those of the other.
+    A key is suspect unless they cancel out, so also if only repeats differ or the sum overflows.
+    """
+    # Hashing skips nulls, so it has to be told where they are.
+    term = "xxhash64(kpi, isnull(kpi_date), kpi_date, isnull(fact2), fact2) >> 8"
+    rows = stack(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1)))
+    by_name = rows.where("kpi IS NOT NULL").groupBy(F.hash("kpi").alias("name"))
+    sums = by_name.agg(F.expr(f"try_sum(sign * ({term})) AS balance"))
+    return sums.where("balance IS DISTINCT FROM 0").select(F.xxhash64("name"))
+
+
 def changed_names(before: DataFrame, after: DataFrame) -> DataFrame:
     """The KPIs whose set of dates and facts differs between two exports, as exact text."""
     rows = stack(before.withColumn("later", F.lit(False)), after.withColumn("later", F.lit(True)))

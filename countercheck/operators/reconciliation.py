@@ -103,6 +103,30 @@ class Reconciliation:
         """The pairs as result records."""
         return self.pairs(status).drop("band", "old", "new")
 
+    def changes_since(self, previous: DataFrame) -> DataFrame:
+        """The `present` records that only this candidate (`change` 1) or only `previous` (-1) has.
+
+        A pair stems from one entry on each side. So the entries that both candidates have cancel
+        out before the join, and no pair is formed that stays as it was.
+        """
+        both = stack(
+            self._candidate.withColumn("change", F.lit(1)),
+            previous.select(self._candidate.columns).withColumn("change", F.lit(-1)),
+        )
+        baseline, both, grid = self._sides(both.where("kpi IS NOT NULL"))
+        differing = (
+            grid.right(both, by=["fact2"])
+            .repartition(*grid.cell)
+            .join(grid.everywhere(self._listed), grid.cell, "left")
+            .withColumn("kpi_date", F.expr("if(listed, NULL, kpi_date)"))
+            .groupBy(*grid.cell, "fact2", "kpi_date")
+            .agg(F.expr("int((min(change) + max(change)) / 2) AS change"))
+            .where("change <> 0")
+        )
+        old = _old_side(baseline, self._listed, grid).where("makes_pairs")
+        pairs = _pair_up(old, differing, grid.cell)
+        return pairs.select(*self.scope, *rules.RESULT_COLUMNS, "change")
+
     def absent(self, status: str | None = None) -> DataFrame:
         """The baseline rows whose KPI the candidate lacks, as result records of text."""
         rows = _only(status, self._baseline_entries(self._for_names).where("absent"))
@@ -139,7 +163,10 @@ class Reconciliation:
 
     @cached_property
     def _for_pairs(self) -> _Sides:
-        old, new, name = self._baseline, self._candidate, self._name
+        return self._sides(self._candidate)
+
+    def _sides(self, new: DataFrame) -> _Sides:
+        old, name = self._baseline, self._name
         probes = (old, name), (new, name), (old, [*name, "fact1"]), (new, [*name, "fact2"])
         *names, old_facts, new_facts = skew.measure_all(*probes, many_to_many=True)
         thinned = old_facts.without_hot_copies(old), new_facts.without_hot_copies(new)

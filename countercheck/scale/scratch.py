@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from countercheck import files
 from countercheck.session import shared_folder
 
+# The Parquet codec for large tables of names and facts, which the default one packs loosely.
+COMPACT = "zstd"
+
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _MADE_IN_BLOCK: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
@@ -23,7 +26,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once into a Parquet table that lasts until released, or the application ends.
 
     This cuts lineage like a checkpoint. Unlike a checkpoint it lets later steps prune columns and
@@ -31,7 +36,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression=compression)
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _FOLDERS[stored] = folder
     _MADE_IN_BLOCK.get([]).append(stored)

@@ -18,6 +18,7 @@ class PartitionedTable:
     path: str
     schema: StructType | str
     partition_by: Sequence[str]
+    compression: str | None = None
 
     def create_if_missing(self) -> None:
         """Make the table readable, as an empty one, before anything has been written."""
@@ -41,11 +42,12 @@ class PartitionedTable:
         """Make `rows`, even none, the content of the partition with these numbers or days."""
         folders = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
         writer = rows.drop(*self.partition_by).write.mode("overwrite")
-        writer.parquet("/".join([self.path, *folders]))
+        writer.parquet("/".join([self.path, *folders]), compression=self.compression)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", mode).parquet(self.path)
+        writer = writer.option("partitionOverwriteMode", mode)
+        writer.parquet(self.path, compression=self.compression)
 
 
 class Snapshot:

@@ -60,7 +60,8 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable[..., object]) -> dic
 def work_done(spark: SparkSession, folder: Path) -> Iterator[dict[str, int]]:
     """Afterwards holds the rows that the block's tasks have `read` from files and `shuffled`.
 
-    The counts come from an event log of the block, which is written into the new `folder`.
+    The counts, and the `shuffled_bytes`, come from an event log of the block, which is written
+    into the new `folder`.
     """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf()
@@ -72,7 +73,7 @@ def work_done(spark: SparkSession, folder: Path) -> Iterator[dict[str, int]]:
     log = scheduler.EventLoggingListener(*target, plain, context.hadoopConfiguration())
     log.start()
     context.addSparkListener(log)
-    work = {"read": 0, "shuffled": 0}
+    work = {"read": 0, "shuffled": 0, "shuffled_bytes": 0}
     try:
         yield work
         context.listenerBus().waitUntilEmpty()
@@ -83,6 +84,7 @@ def work_done(spark: SparkSession, folder: Path) -> Iterator[dict[str, int]]:
         if metrics := json.loads(line).get("Task Metrics"):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:

@@ -13,7 +13,7 @@ from countercheck.operators.reconciliation import Reconciliation
 from countercheck.operators.restatements import changed_versions, loaded_versions
 from countercheck.sinks.fact_table import FactTable
 from countercheck.sinks.partitioned import PartitionedTable
-from tests.support import assert_rows, frame, instant
+from tests.support import assert_rows, frame, instant, work_done
 
 EARLY, LATE = instant("2025-02-01"), instant("2025-03-05")
 LOADS = [
@@ -167,6 +167,39 @@ def test_the_build_log_equals_a_full_reconciliation_after_stops_and_repeats(
     assert_rows(changes.select("kpi", "fact2", "change"), [("a", "90", -1), ("a", "100", 1)])
 
 
+def test_a_build_does_not_shuffle_the_texts_of_unchanged_kpis(large, tmp_path):
+    size = 20_000
+    named = large.range(size).selectExpr("id", "'d' AS kpi_date", "sha2(string(id), 512) AS kpi")
+    baseline = named.selectExpr("kpi_date", "kpi", "'100' AS fact1")
+    first = named.where("id > 1").selectExpr("kpi_date", "kpi", "'100' AS fact2")
+    second = named.where("id > 0").selectExpr("kpi_date", "kpi", "if(id = 5, '9', '100') AS fact2")
+    log = BuildLog(baseline, named.where("id % 2 = 0").select("kpi"), str(tmp_path / "log"))
+    log.start(first)
+    with work_done(large, tmp_path / "events") as work:
+        log.advance(1, second, first)
+    expected = [(1, "Critical", 0, 0, 0, 9999, 0, 1), (1, "Optional", 2, 2, 1, 10_000, 1, 0)]
+    assert_rows(log.history(), expected)
+    assert work["shuffled_bytes"] < 64 * size
+
+
+def test_builds_that_move_a_null_a_date_or_repeated_rows_are_followed(spark, tmp_path):
+    baseline = frame(spark, "kpi_baseline", [("d", name, "100") for name in (*"abcde", None)])
+    reports = frame(spark, "report_kpis", [("b",)])
+    first = [("1", "a", None), ("d", "b", "1"), *[("d", "c", "1")] * 2, ("d", "d", "1")]
+    second = [(None, "a", "1"), ("e", "b", "1"), *[("d", "c", "2"), ("d", "d", "1")] * 2]
+    builds = first, second, [*second, ("d", None, "1")], second[1:]
+    exports = [frame(spark, "kpi_candidate", rows) for rows in builds]
+    log = BuildLog(baseline, reports, str(tmp_path))
+    log.start(exports[0])
+    for build_no in (1, 2, 3):
+        log.advance(build_no, exports[build_no], exports[build_no - 1])
+        whole = Reconciliation(baseline, exports[build_no], reports)
+        assert_rows(log.present(build_no), whole.present().collect())
+        assert_rows(log.absent(build_no), whole.absent().collect())
+    changed = log.history().where("build_no = 1").select("status", "changed_kpis", "added_pairs")
+    assert_rows(changed, [("Critical", 1, 0), ("Optional", 2, 2)])
+
+
 def test_a_new_cutover_replaces_history_and_quarantine(spark, tmp_path):
     old = frame(spark, "daily_baseline", [("2025-03-02", "k", fact) for fact in ("1", "1.0", "2")])
     new = frame(spark, "daily_candidate", [("2025-03-02", "k", "3")])
