@@ -1,6 +1,10 @@
 """Finding lost KPIs again under names that were respelled, mistyped or changed outright."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from os.path import commonprefix
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countercheck.functions import names
@@ -8,10 +12,15 @@ from countercheck.operators.frames import both_systems, set_digest, stack
 from countercheck.operators.renames import resolve_renames
 from countercheck.scale import skew
 from countercheck.scale.scratch import materialize
+from countercheck.scale.sieve import Sieve
 
 _MAX_EDITS = 2
 # Prefixes are hashed block by block, so that a long name is not read again for each of them.
 _BLOCK_CHARS = 64
+# Two edits are far apart if at least this many characters lie between them.
+_FAR_CHARS = 6
+# The columns that hold a name's forks, each with the column of the text whose prefixes they are.
+_ENDS = {"heads": "kpi", "tails": "backwards"}
 
 
 def unmatched_names(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
@@ -54,15 +63,16 @@ def mistyped_matches(unmatched: DataFrame) -> DataFrame:
     This is known as a deletion-neighbourhood join.
 
     Trying all positions would take a number of remainders quadratic in a name's length. But names
-    can first differ only at a fork, where a lost and a new name with the same prefix continue
-    differently, and likewise for suffixes. A name passes few forks, whatever its length.
+    can first differ only at a fork, where names with the same prefix continue differently, and
+    likewise for suffixes. And two edits are either close together, or a lost and a new name agree
+    again right after each. That leaves few ways to cut a name, however many forks it passes.
 
     Texts travel as hashes. A collision only adds a suspect, which the final check turns away.
     """
-    unmatched = materialize(unmatched.withColumn("name_id", F.xxhash64("kpi")))
-    forked = materialize(unmatched.join(_forks(unmatched), "name_id"))
-    remainders = _on_both_sides(_remainders(skew.spread(forked, "name_id")), "remainder")
-    remainders = materialize(remainders.distinct())
+    unmatched = materialize(unmatched).withColumn("name_id", F.xxhash64("kpi"))
+    forked = skew.spread(_forks(unmatched), "kpi").withColumn("backwards", F.reverse("kpi"))
+    with Sieve(_shared_sequels(forked)) as sequels:
+        remainders = _on_both_sides(_remainders(forked, sequels), "remainder")
     lost = remainders.where("lost").selectExpr("remainder", "name_id AS lost_id")
     new = remainders.where("NOT lost").selectExpr("remainder", "name_id AS new_id")
     suspects = skew.Grid.measure(lost, new, ["remainder"]).join(lost, new)
@@ -146,69 +156,132 @@ def explain_losses(baseline: DataFrame, candidate: DataFrame, renames: DataFrame
 
 
 def _stems(unmatched: DataFrame) -> DataFrame:
-    """Every prefix (`is_head`) and suffix of every name: its `size`, hash and `next` character."""
-    blocks = (
-        unmatched.selectExpr("*", "stack(2, true, kpi, false, reverse(kpi)) AS (is_head, text)")
-        .selectExpr("*", f"explode(sequence(0, length(text), {_BLOCK_CHARS})) AS start")
-        .withColumn("before", F.expr("xxhash64(is_head, left(text, start))"))
-        .withColumn("block", F.expr(f"substr(text, start + 1, {_BLOCK_CHARS})"))
-        .drop("kpi", "text")
-    )
-    offsets = f"explode(sequence(0, least(length(block), {_BLOCK_CHARS - 1}))) AS offset"
+    """A hash of every prefix at which names fork, read forwards or backwards, and of a few more.
+
+    In sorted order, each fork is the common prefix of two neighbours. The first text of a task has
+    its neighbour in another, so all its prefixes count.
+    """
+
+    def common_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            stems = set()
+            for text in batch["text"].cast(pa.large_binary()).to_pylist():
+                if previous is None:
+                    stems.update(text[:size] for size in range(len(text) + 1))
+                else:
+                    stems.add(commonprefix([previous, text]))
+                previous = text
+            whole_characters = [stem.decode(errors="ignore") for stem in stems]
+            yield pa.record_batch([whole_characters], batch.schema)
+
+    texts = unmatched.selectExpr("explode(array(kpi, reverse(kpi))) AS text")
+    ranges = texts.repartitionByRange(skew.shuffle_partitions(texts.sparkSession), "text")
     return (
-        skew.spread(blocks, "name_id", "start")
-        .selectExpr("*", offsets)
-        .selectExpr(
-            "name_id",
-            "lost",
-            "is_head",
-            "start + offset AS size",
-            "xxhash64(before, left(block, offset)) AS stem",
-            "hash(substr(block, offset + 1, 1)) AS next",
-        )
+        ranges.sortWithinPartitions("text")
+        .mapInArrow(common_prefixes, "text string")
+        .withColumn("start", F.expr(f"length(text) - length(text) % {_BLOCK_CHARS}"))
+        .selectExpr("xxhash64(xxhash64(left(text, start)), substr(text, start + 1))")
     )
 
 
-def _forks(unmatched: DataFrame) -> DataFrame:
-    """Per `name_id`, the lengths of its prefixes (`heads`) and suffixes (`tails`) that fork."""
-    at_forks = _on_both_sides(_stems(unmatched), "stem", having="min(next) <> max(next)")
-    return at_forks.groupBy("name_id").agg(
-        F.expr("collect_set(size) FILTER (WHERE is_head) AS heads"),
-        F.expr("collect_set(size) FILTER (WHERE NOT is_head) AS tails"),
-    )
+def _prefixes(text: str) -> Column:
+    """The hashes of a text's prefixes by their length, as `_stems` would give them."""
+    before, chars = f"xxhash64(left({text}, start))", f"substr({text}, start + 1, {_BLOCK_CHARS})"
+    count = f"least(length({text}) - start + 1, {_BLOCK_CHARS})"
+    # Blocks are repeated since Spark cannot hand the result of nested lambdas to a Python function.
+    copies = f"array_repeat(named_struct('before', {before}, 'chars', {chars}), {count})"
+    blocks = f"flatten(transform(sequence(0, length({text}), {_BLOCK_CHARS}), start -> {copies}))"
+    prefix = f"xxhash64(block.before, left(block.chars, size % {_BLOCK_CHARS}))"
+    return F.expr(f"transform({blocks}, (block, size) -> {prefix})")
 
 
-def _on_both_sides(rows: DataFrame, key: str, having: str = "true") -> DataFrame:
-    """The rows whose `key` a lost and a new name share, and whose group passes `having`.
+def _forks(unmatched: DataFrame) -> DataFrame:
+    """Store each name with the lengths of the prefixes (`heads`) and suffixes (`tails`) that fork.
 
-    The rows are many and cheap to compute, so only those keys are stored.
+    A few other lengths come with them.
     """
-    shared = materialize(
-        rows.groupBy(key)
-        .agg(F.count("*").alias("rows"), F.expr(f"min(lost) <> max(lost) AND {having} AS kept"))
+    rows = skew.spread(unmatched.select("kpi", "lost"), "kpi")
+    rows = rows.withColumn("backwards", F.reverse("kpi"))
+    with Sieve(_stems(unmatched)) as stems:
+        forks = {end: stems.places(_prefixes(text)) for end, text in _ENDS.items()}
+        return materialize(rows.withColumns(forks).drop("backwards"))
+
+
+def _sequel(text: str, skipped: int | str) -> str:
+    """40 bits for the prefix of `size` and what follows it after `skipped` characters."""
+    onward = f"substr({text}, size + 1 + {skipped}, {_FAR_CHARS})"
+    return f"shiftrightunsigned(xxhash64(left({text}, size), {onward}), 24)"
+
+
+def _shared_sequels(forked: DataFrame) -> DataFrame:
+    """The sequels in which a lost and a new name agree again, one edit after they forked."""
+    ends = ", ".join(f"{end}, {text}" for end, text in _ENDS.items())
+    return (
+        forked.selectExpr("lost", f"stack(2, {ends}) AS (forks, text)")
+        .withColumn("size", F.explode("forks"))
+        .withColumn("next", F.expr("ascii(substr(text, size + 1, 1))"))
+        .withColumn("skipped", F.expr("explode(array(0, 1))"))
+        .groupBy(F.expr(_sequel("text", "skipped")).alias("sequel"))
+        .agg(F.expr("min(lost) <> max(lost) AND min(next) <> max(next) AS kept"))
         .where("kept")
+        .select("sequel")
     )
-    load = skew.measure_all((shared, [key]), weight="rows")[0]
-    return skew.lookup(rows, shared.select(key), load, "left_semi")
 
 
-def _remainders(forked: DataFrame) -> DataFrame:
-    """A hash of each name for every way to drop up to two characters at its forks.
+def _on_both_sides(rows: DataFrame, key: str) -> DataFrame:
+    """Store the distinct rows whose hash `key` a lost and a new name share, and a few others.
+
+    The rows are many and cheap to compute, so all that is shuffled of the rest is their keys.
+    """
+    sides = rows.groupBy(key).agg(F.expr("min(lost) <> max(lost) AS kept"))
+    with Sieve(sides.where("kept").select(key)) as shared:
+        return materialize(rows.where(shared.passes(key)).distinct())
+
+
+def _remainders(forked: DataFrame, sequels: Sieve) -> DataFrame:
+    """A hash of each name for every way to drop up to two characters that may lead to a match.
 
     `first` and `last` are the dropped places, counted from 1; places 0 and beyond the end drop
-    nothing. `last` may also directly follow `first`. That covers a name which is another with two
-    characters put in, where the common suffix can reach into the common prefix and marks no fork.
+    nothing. Edits that are far apart lie at forks with shared `sequels`. Near ones lie where the
+    forks from both ends almost meet, and `last` may also directly follow `first`. That covers a
+    name which is another with two characters put in, where the common suffix can reach into the
+    common prefix and marks no fork.
     """
-    places = forked.selectExpr(
+
+    def near(end: str, other: str) -> str:
+        least = f"chars - array_max({other}) - {_FAR_CHARS + 1}"
+        return f"transform(filter({end}, size -> size >= {least}), size -> size + 1)"
+
+    def far(end: str) -> str:
+        return f"transform(shared_{end}, n -> if(n % 2 = 1, {end}[int(n / 2)] + 1, 0))"
+
+    def from_the_end(places: str) -> str:
+        return f"transform({places}, place -> chars + 1 - place)"
+
+    for end, text in _ENDS.items():
+        both = f"transform({end}, size -> array({_sequel(text, 0)}, {_sequel(text, 1)}))"
+        forked = forked.withColumn(f"shared_{end}", sequels.places(F.flatten(F.expr(both))))
+    places = forked.withColumn("chars", F.length("kpi")).selectExpr(
         "*",
-        "array(0) || transform(heads, size -> size + 1) AS firsts",
-        "array(length(kpi) + 1) || transform(tails, size -> length(kpi) - size) AS lasts",
+        "xxhash64(kpi) AS name_id",
+        f"{near('heads', 'tails')} AS near_firsts",
+        f"{from_the_end(near('tails', 'heads'))} AS near_lasts",
+        f"{far('heads')} AS far_firsts",
+        f"{from_the_end(far('tails'))} AS far_lasts",
     )
+    firsts = "array_union(array(0) || near_firsts, if(size(far_lasts) > 0, far_firsts, array()))"
+    lasts = f"""array_union(
+        CASE WHEN first = 0 THEN array(chars + 1) || near_lasts
+             WHEN array_contains(near_firsts, first) THEN array(chars + 1, first + 1)
+                  || array_intersect(near_lasts, sequence(first, first + {_FAR_CHARS}))
+             ELSE array() END,
+        if(array_contains(far_firsts, first), far_lasts, array()))"""
     middle = "substr(kpi, first + 1, last - first - 1)"
     kept = f"left(kpi, first - 1) || {middle} || substr(kpi, last + 1)"
     return (
-        places.withColumn("first", F.expr("explode(firsts)"))
-        .withColumn("last", F.expr("explode(array_union(lasts, array(first + 1)))"))
+        places.withColumn("first", F.expr(f"explode({firsts})"))
+        .withColumn("last", F.expr(f"explode({lasts})"))
         .where("first < last")
         .selectExpr("name_id", "lost", f"xxhash64({kept}) AS remainder")
     )

@@ -2,9 +2,10 @@
 
 import itertools
 import random
+import string
 
 from countercheck.operators import name_matching
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, work_done
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -41,6 +42,22 @@ def test_every_name_within_two_edits_is_found(large):
     assert_rows(matches(large, lost, new), [row for row in distances if row[2] <= 2])
 
 
+def test_two_errors_are_found_at_every_distance_from_each_other(large):
+    # The names and their typing errors are made up for the test. `é` and `è` share a first byte.
+    chance, lost, new = random.Random(1), [], []
+    edits = [("", 1), ("è", 0), ("è", 1)]
+    for start, gap, end, one, other in itertools.product((0, 9), range(10), (0, 9), edits, edits):
+        sizes = start, one[1], gap, other[1], end
+        pieces = ["".join(chance.choices("abcdefgé", k=size)) for size in sizes]
+        lost.append("".join(pieces))
+        new.append(pieces[0] + one[0] + pieces[2] + other[0] + pieces[4])
+    lost, new = set(lost), set(new) - set(lost)
+    old_names = frame(large, "a string", zip(lost))
+    every_pair = old_names.crossJoin(frame(large, "b string", zip(new)))
+    expected = every_pair.selectExpr("a", "b", "levenshtein(a, b) AS edits").where("edits <= 2")
+    assert_rows(matches(large, lost, new), expected.collect())
+
+
 def test_errors_count_anywhere_in_a_very_long_name(spark):
     name = "revenue." * 600
     at_both_ends, in_the_middle = f"R{name[1:-1]}", name[:2400] + name[2401:]
@@ -49,6 +66,19 @@ def test_errors_count_anywhere_in_a_very_long_name(spark):
     assert_rows(found, [(name, at_both_ends, 2), (name, in_the_middle, 1)])
 
 
+def test_explaining_losses_shuffles_fewer_rows_than_the_names_have_characters(spark, tmp_path):
+    # The names are made up for the test.
+    chance = random.Random(2)
+    names = ["".join(chance.choices(string.ascii_lowercase, k=60)) for _ in range(4000)]
+    typo = f"X{names[0][1:-1]}"
+    old = frame(spark, "kpi_baseline", [("d", name) for name in names[:2000]])
+    new = frame(spark, "kpi_candidate", [("d", name) for name in (*names[2000:], typo)])
+    with work_done(spark, tmp_path / "events") as work:
+        explained = name_matching.explain_losses(old, new, frame(spark, "kpi_renames", []))
+        assert_rows(explained.where("lead_count > 0"), [(names[0], "mistyped", typo, 1)])
+    assert work["shuffled"] < sum(map(len, names))
+
+
 def test_each_lost_kpi_gets_its_best_explanation(spark):
     old = ["margin", "net_sales", "refunds", "visits", "kept", None]
     new = ["profit", "margins", "Net Sales", "refnds", "rfnds", "kept", None]
