@@ -66,6 +66,16 @@ def test_errors_count_anywhere_in_a_very_long_name(spark):
     assert_rows(found, [(name, at_both_ends, 2), (name, in_the_middle, 1)])
 
 
+def test_names_that_fork_everywhere_are_not_cut_at_every_pair_of_forks(spark, tmp_path):
+    # The names are made up for the test. Each new one shares only a start or an end of a lost one.
+    chance = random.Random(3)
+    lost = ["".join(chance.choices(string.ascii_lowercase, k=60)) for _ in range(40)]
+    new = [name[:size] + "#" * 3 + name[size + 3 :] for name in lost for size in range(3, 55)]
+    with work_done(spark, tmp_path / "events") as work:
+        assert_rows(matches(spark, lost, [*new, lost[0][1:]]), [(lost[0], lost[0][1:], 1)])
+    assert work["shuffled"] < 200 * len(new)
+
+
 def test_explaining_losses_shuffles_fewer_rows_than_the_names_have_characters(spark, tmp_path):
     # The names are made up for the test.
     chance = random.Random(2)
