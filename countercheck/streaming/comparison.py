@@ -17,7 +17,7 @@ from countercheck.operators.frames import DATED_KEY, distinct_names, with_measur
 from countercheck.operators.reconciliation import Reconciliation, classify, dated_side
 from countercheck.operators.same_date import red_pairs
 from countercheck.scale import skew
-from countercheck.scale.scratch import materialize
+from countercheck.scale.scratch import COMPACT, materialize
 from countercheck.sinks.partitioned import PartitionedTable, Snapshot
 from countercheck.streaming.io import Destination, Inbox, RunningJob
 from countercheck.streaming.state import BatchKeys, KeyedTable
@@ -94,7 +94,8 @@ def band_counts(
 def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destination) -> RunningJob:
     """Append each pair of finite facts of one KPI and day that differ, whichever arrives first.
 
-    A pair is formed in the batch that brings the later of its two rows for the first time.
+    A pair is formed in the batch that brings the later of its two rows for the first time. One
+    shuffle drops a batch's repeats and tells its fresh rows from those that were seen before.
     """
     spark = baseline.spark
     seen = KeyedTable(spark, f"{destination.checkpoint}/seen", _DAILY_SCHEMA, _DAILY_KEY)
@@ -109,17 +110,25 @@ def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destinat
             F.lit(inbox is baseline).alias("is_old"),
         )
 
-    def match(olds: DataFrame, news: DataFrame) -> DataFrame:
-        old = olds.where("is_old").selectExpr(*_DAILY_KEY, "fact AS fact1")
-        new = news.where("NOT is_old").selectExpr(*_DAILY_KEY, "fact AS fact2")
-        return skew.Grid.measure(old, new, _DAILY_KEY).join(old, new)
-
     def add_disagreements(batch: DataFrame, batch_id: int) -> None:
         known = seen.read(BatchKeys(batch, _DAILY_KEY), before=batch_id)
-        fresh = materialize(batch.join(known, batch.columns, "left_anti"))
-        seen.write(fresh, batch_id)
-        matched = match(fresh, fresh.union(known)).unionByName(match(known, fresh))
+        rows = batch.selectExpr("*", "true AS fresh").union(known.selectExpr("*", "false AS fresh"))
+        rows = rows.groupBy(batch.columns).agg(F.min("fresh").alias("fresh"))
+        rows = materialize(rows, compression=COMPACT)
+        seen.write(rows.where("fresh"), batch_id)
+
+        old = rows.where("is_old").selectExpr(*_DAILY_KEY, "fact AS fact1", "fresh AS fresh1")
+        new = rows.where("NOT is_old").selectExpr(*_DAILY_KEY, "fact AS fact2", "fresh AS fresh2")
+        grid = skew.Grid.measure(old, new, _DAILY_KEY)
+        if not (grid.left_load.rows and grid.right_load.rows):
+            return
+        # A hot key's earlier rows are too many to meet each other again, only to be filtered out.
+        hot = grid.left_load.is_hot() | grid.right_load.is_hot()
+        most = grid.join(old.where(F.col("fresh1") | ~hot), new)
+        rest = grid.join(old.where(~F.col("fresh1") & hot), new.where(F.col("fresh2") & hot))
+        matched = most.where("fresh1 OR fresh2").unionByName(rest)
         table.write(with_measures(with_numbers(matched).where("old <> new")), batch_id)
 
     rows = dated(baseline, "fact1").union(dated(candidate, "fact2")).dropna()
-    return RunningJob(destination.for_each_batch(rows, add_disagreements), table.read)
+    query = destination.for_each_batch(rows, add_disagreements, distinct=False)
+    return RunningJob(query, table.read)

@@ -77,16 +77,17 @@ class Destination:
     state_partitions: int | None = None
 
     def for_each_batch(
-        self, rows: DataFrame, take_in: Callable[[DataFrame, int], None]
+        self, rows: DataFrame, take_in: Callable[[DataFrame, int], None], distinct: bool = True
     ) -> StreamingQuery:
         """Call `take_in` with each batch's distinct rows and its number.
 
-        Whatever a batch stores on the way is released when it is done.
+        A job that drops repeats in a step of its own can turn `distinct` off and take the rows as
+        they arrive. Whatever a batch stores on the way is released when it is done.
         """
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with temporary_tables():
-                take_in(materialize(batch.distinct()), batch_id)
+                take_in(materialize(batch.distinct()) if distinct else batch, batch_id)
 
         return self.start(rows.sparkSession, rows.writeStream.foreachBatch(run_batch))
 

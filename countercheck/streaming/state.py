@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countercheck import files
+from countercheck.scale.scratch import COMPACT
 from countercheck.sinks.partitioned import PartitionedTable
 
 _SLOT_BITS, _SHELF_BITS = 20, 10
@@ -40,7 +41,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
         self._table = PartitionedTable(
-            spark, path, f"{schema}, slot int, shelf int, batch bigint", ["batch"]
+            spark, path, f"{schema}, slot int, shelf int, batch bigint", ["batch"], COMPACT
         )
         self._table.create_if_missing()
         self._columns = [field.split()[0] for field in schema.split(",")]

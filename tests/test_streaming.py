@@ -178,6 +178,18 @@ def test_either_daily_feed_may_come_first_and_a_late_gauge_is_still_split(
     assert any(grid.left_load.has_hot_keys and grid.right_load.has_hot_keys for grid in grids)
 
 
+def test_matching_daily_feeds_shuffles_each_row_only_a_few_times(spark, tmp_path):
+    session, size = spark.newSession(), 20_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    old = [(MARCH, f"kpi {n}", "100") for n in range(size)]
+    new = [(MARCH, "kpi 0", "90"), *old[1:]]
+    deliver_and_run(session, tmp_path, "daily_match", "daily_baseline", old)
+    with work_done(session, tmp_path / "events") as work:
+        differing = deliver_and_run(session, tmp_path, "daily_match", "daily_candidate", new)
+    assert_rows(differing.select("kpi", "fact1", "fact2"), [("kpi 0", "100", "90")])
+    assert work["shuffled"] < 5 * (len(old) + len(new))
+
+
 @pytest.mark.parametrize("job", ["red_alerts", "band_counts", "absent_tracker"])
 def test_a_batch_of_one_row_neither_reads_nor_shuffles_the_standing_tables(spark, tmp_path, job):
     size, (arriving,), (standing, _) = 300_000, STREAM_JOBS[job].arriving, STREAM_JOBS[job].standing
