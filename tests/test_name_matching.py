@@ -4,6 +4,8 @@ import itertools
 import random
 import string
 
+import pytest
+
 from countercheck.operators import name_matching
 from tests.support import assert_rows, frame, work_done
 
@@ -58,6 +60,47 @@ def test_two_errors_are_found_at_every_distance_from_each_other(large):
     assert_rows(matches(large, lost, new), expected.collect())
 
 
+@pytest.mark.parametrize("run_names", [1, 7, 60])
+def test_matches_do_not_depend_on_where_sorted_names_are_cut(large, monkeypatch, run_names):
+    # The names and their typing errors are made up for the test.
+    monkeypatch.setattr("countercheck.operators.name_runs._RUN_NAMES", run_names)
+    chance = random.Random(run_names)
+    shapes = ("{}", "sales.net.web.{}", "{}.net.web.total", "sales.net.{}.web.total")
+    lost = {
+        shape.format("".join(chance.choices(letters, k=chance.randrange(14))))
+        for shape, letters, _ in itertools.product(shapes, ("ab", "abcdefgé\0"), range(40))
+    }
+    typos = (mistype(chance, name, errors) for name in sorted(lost) for errors in (1, 2, 2, 2, 3))
+    new = set(typos) - lost
+    every_pair = frame(large, "a string", zip(lost)).crossJoin(frame(large, "b string", zip(new)))
+    expected = every_pair.selectExpr("a", "b", "levenshtein(a, b) AS edits").where("edits <= 2")
+    assert_rows(matches(large, lost, new), expected.collect())
+
+
+def test_names_of_a_crowded_family_are_shuffled_only_a_few_times_each(spark, tmp_path):
+    # The names are made up for the test, with units too long to resemble each other by chance.
+    chance = random.Random(4)
+    units = ("".join(chance.choices(string.ascii_lowercase, k=14)) for _ in range(20_000))
+    names = [f"sales.net.north.web.{unit}" for unit in units]
+    typos = [f"X{names[0][1:-1]}", f"{names[0][:-2]}XX", f"X{names[0][2:]}"]
+    with work_done(spark, tmp_path / "events") as work:
+        found = matches(spark, names[::2], [*names[1::2], *typos])
+        assert_rows(found, [(names[0], typo, 2) for typo in typos])
+    assert work["shuffled"] < 10 * len(names)
+
+
+def test_names_that_differ_in_the_middle_are_not_cut_all_over_both_ends(spark, tmp_path):
+    # The names are made up for the test. Between them they have a typing error at every place.
+    chance = random.Random(5)
+    units = ("".join(chance.choices(string.ascii_lowercase, k=14)) for _ in range(2000))
+    names = [f"billing.net_revenue.{unit}.north.web.total" for unit in units]
+    typos = {name: f"{name[:at]}#{name[at + 1 :]}" for at, name in enumerate(names[:50])}
+    with work_done(spark, tmp_path / "events") as work:
+        found = matches(spark, names[:1000], [*names[1000:], *typos.values()])
+        assert_rows(found, [(*pair, 1) for pair in typos.items()])
+    assert work["shuffled"] < 120 * len(names)
+
+
 def test_errors_count_anywhere_in_a_very_long_name(spark):
     name = "revenue." * 600
     at_both_ends, in_the_middle = f"R{name[1:-1]}", name[:2400] + name[2401:]
