@@ -60,24 +60,30 @@ class BuildLog:
         """Take in a build's export. Only KPIs whose rows differ from `previous` are paired anew.
 
         `previous` is the export that was taken in before. The rows of nearly all unchanged KPIs
-        are dropped as they are read, and their absent rows are carried over. A nameless row or an
-        empty export bears on every KPI's absence, so then all absent rows are found anew.
+        are dropped as they are read, and their absent rows are carried over. A nameless row in
+        either export or an empty `export` bears on every KPI's absence, so then all absent rows are
+        found anew.
         """
+        last = self._build_before(build_no)
         with Sieve(suspect_keys(previous, export)) as suspects:
-            suspect = suspects.passes(name_key())
-            old, before, after, reports = (
-                materialize(rows.where("kpi IS NOT NULL").where(suspect), compression=COMPACT)
-                for rows in (self._baseline, previous, export, self._reports.select("kpi"))
+            suspect, named = suspects.passes(name_key()), F.isnotnull("kpi")
+            old, reports = (
+                materialize(rows.where(named & suspect), compression=COMPACT)
+                for rows in (self._baseline, self._reports.select("kpi"))
+            )
+            before, after = (
+                materialize(rows.where(~named | suspect), compression=COMPACT)
+                for rows in (previous, export)
             )
             compared = Reconciliation(old, after, reports)
             self._changes.replace_partition(compared.changes_since(before), build_no)
-            if _has_only_named_rows(previous) and _has_only_named_rows(export):
-                kept = self.absent(self._build_before(build_no)).where(~suspect)
+            if _has_only_named_rows(export, sifted=stack(after, before.where(~named))):
+                kept = self.absent(last).where(named & ~suspect)
                 absent = kept.unionByName(compared.absent())
             else:
                 absent = Reconciliation(self._baseline, export, self._reports).absent()
             self._absent.replace_partition(absent, build_no)
-        figures = self._figures(build_no, changed_names(before, after), reports)
+        figures = self._figures(build_no, last, changed_names(before, after), reports)
         self._history.replace_partition(figures, build_no)
 
     def present(self, build_no: int) -> DataFrame:
@@ -99,18 +105,26 @@ class BuildLog:
         return table
 
     def _build_before(self, build_no: int) -> int:
-        earlier = self.history().where(F.col("build_no") < build_no)
-        return earlier.agg(F.coalesce(F.max("build_no"), F.lit(FIRST_EXPORT))).first()[0]
+        earlier = self.history().where(F.col("build_no") < build_no).collect()
+        return max((row.build_no for row in earlier), default=FIRST_EXPORT)
 
-    def _figures(self, build_no: int, changed: DataFrame, reports: DataFrame) -> DataFrame:
+    def _figures(
+        self, build_no: int, last: int, changed: DataFrame, reports: DataFrame
+    ) -> DataFrame:
+        """A build's history rows. Totals are those of the `last` build plus the changes since."""
         is_own, change = F.col("build_no") == build_no, F.col("change")
-        so_far = self._changes.read().where(F.col("build_no") <= build_no)
+        uncounted = self._changes.read().where(F.col("build_no") <= build_no)
+        # The first export has no history rows, so its pairs are counted with the first build's.
+        if last != FIRST_EXPORT:
+            uncounted = uncounted.where(F.col("build_no") > last)
+        totals = self.history().where(F.col("build_no") == last)
         listed = distinct_names(reports, "listed")
         terms = stack(
+            totals.select("status", "present_rows", "red_list_pairs"),
             changed.join(listed, "kpi", "left").select(
                 facts.status("listed").alias("status"), F.lit(1).alias("changed_kpis")
             ),
-            so_far.select(
+            uncounted.select(
                 "status",
                 (is_own & (change > 0)).cast("int").alias("added_pairs"),
                 (is_own & (change < 0)).cast("int").alias("removed_pairs"),
@@ -123,9 +137,14 @@ class BuildLog:
         return by_status.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _FIGURES))
 
 
-def _has_only_named_rows(export: DataFrame) -> bool:
-    """Whether an export has rows, and a name in each."""
-    return bool(export.agg(F.bool_and(F.isnotnull("kpi"))).first()[0])
+def _has_only_named_rows(export: DataFrame, sifted: DataFrame) -> bool:
+    """Whether an export has rows, and neither it nor the one before has a nameless one.
+
+    `sifted` holds some of its rows and all nameless ones of both. Only if that is empty is the
+    export itself read, and only up to its first row.
+    """
+    all_named = sifted.agg(F.bool_and(F.isnotnull("kpi"))).first()[0]
+    return not export.isEmpty() if all_named is None else all_named
 
 
 def _net(changes: DataFrame) -> DataFrame:

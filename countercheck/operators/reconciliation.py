@@ -113,9 +113,12 @@ class Reconciliation:
             self._candidate.withColumn("change", F.lit(1)),
             previous.select(self._candidate.columns).withColumn("change", F.lit(-1)),
         )
-        baseline, both, grid = self._sides(both.where("kpi IS NOT NULL"))
+        baseline, both, grid = sides = self._sides(both)
+        if not (grid.left_load.null_key_rows or grid.right_load.null_key_rows):
+            # Without nameless rows absence has no special cases, so it needs no count of its own.
+            self._for_names = sides
         differing = (
-            grid.right(both, by=["fact2"])
+            grid.right(both.where("kpi IS NOT NULL"), by=["fact2"])
             .repartition(*grid.cell)
             .join(grid.everywhere(self._listed), grid.cell, "left")
             .withColumn("kpi_date", F.expr("if(listed, NULL, kpi_date)"))

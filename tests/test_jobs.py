@@ -11,9 +11,12 @@ from countercheck.jobs.restate import apply_restatements
 from countercheck.jobs.scorecard import Scorecard
 from countercheck.operators.reconciliation import Reconciliation
 from countercheck.operators.restatements import changed_versions, loaded_versions
+from countercheck.plans.inputs import period_end_tables
+from countercheck.plans.releases import INCREMENTAL_BUILD_RECONCILE_SQL
 from countercheck.sinks.fact_table import FactTable
 from countercheck.sinks.partitioned import PartitionedTable
-from tests.support import assert_rows, frame, instant, work_done
+from countercheck.sources.tables import read_tables
+from tests.support import assert_matches_sql, assert_rows, frame, instant, work_done, write_tables
 
 EARLY, LATE = instant("2025-02-01"), instant("2025-03-05")
 LOADS = [
@@ -200,6 +203,64 @@ def test_builds_that_move_a_null_a_date_or_repeated_rows_are_followed(spark, tmp
     assert_rows(changed, [("Critical", 1, 0), ("Optional", 2, 2)])
 
 
+def test_a_build_reads_each_export_twice_and_no_pairs_of_earlier_builds(spark, tmp_path):
+    size = 20_000
+    rows = [("d", f"kpi {n}", "100") for n in range(size)]
+    later = [("d", "kpi 0", "9"), *rows[1:]]
+    contents = {"kpi_baseline": rows, "kpi_candidate": rows, "candidate_builds": later}
+    tables = write_tables(tmp_path, contents)
+    baseline, first, builds, reports = read_tables(spark, tables, *contents, "report_kpis")
+    log = BuildLog(baseline, reports, str(tmp_path / "log"))
+    log.start(first)
+    log.advance(1, first, first)
+    with work_done(spark, tmp_path / "events") as work:
+        log.advance(2, builds.drop("build_no"), first)
+    expected = [(1, "Optional", 0, 0, 0, size, 0, 0), (2, "Optional", 1, 1, 1, size, 1, 0)]
+    assert_rows(log.history().where("status = 'Optional'"), expected)
+    # The fifth pass is the one over the baseline.
+    assert work["read"] < 5.5 * size
+
+
+def test_totals_and_absent_rows_carry_over_empty_nameless_and_unchanged_builds(spark, tmp_path):
+    usual = [("d", "a", "90"), ("d", "a", "90"), (None, "b", None)]
+    nameless = [*usual, ("d", None, "1")]
+    exports = {2: usual, 3: usual, 5: nameless, 6: nameless, 7: usual, 8: [], 9: []}
+    contents = {
+        "kpi_baseline": [("d", name, "100") for name in ("a", "a", "b", "c", "", None)],
+        "report_kpis": [("a",), (None,)],
+        "candidate_builds": [(*row, number) for number in exports for row in exports[number]],
+    }
+    tables = write_tables(tmp_path, contents)
+    baseline, previous, reports = period_end_tables(spark, tables)
+    log = BuildLog(baseline, reports, str(tmp_path / "log"))
+    log.start(previous)
+    for build_no, rows in exports.items():
+        export = frame(spark, "kpi_candidate", rows)
+        log.advance(build_no, export, previous)
+        previous = export
+    history = log.history()
+    assert_matches_sql(history.where("build_no < 8"), INCREMENTAL_BUILD_RECONCILE_SQL, tables)
+    emptied = [(8, "Critical", 1, 0, 1, 0, 0, 1), (8, "Optional", 1, 0, 1, 0, 0, 4)]
+    still_empty = [(9, "Critical", 0, 0, 0, 0, 0, 1), (9, "Optional", 0, 0, 0, 0, 0, 4)]
+    assert_rows(history.where("build_no >= 8"), emptied + still_empty)
+
+
+@pytest.mark.parametrize(
+    "old_names, new_names, absent",
+    [("ab", "", "ab"), (["a", None], "", ["a", None]), ("ab", ["a", None], ""), ("ab", "b", "a")],
+)
+def test_asking_for_changes_first_leaves_the_absent_rows_as_they_are(
+    spark, old_names, new_names, absent
+):
+    def table(schema: str, names):
+        return frame(spark, schema, [("d", name, "1") for name in names])
+
+    sides = table("kpi_baseline", old_names), table("kpi_candidate", new_names)
+    compared = Reconciliation(*sides, frame(spark, "report_kpis", []))
+    compared.changes_since(table("kpi_candidate", "a"))
+    assert_rows(compared.absent().select("kpi"), [(name,) for name in absent])
+
+
 def test_a_new_cutover_replaces_history_and_quarantine(spark, tmp_path):
     old = frame(spark, "daily_baseline", [("2025-03-02", "k", fact) for fact in ("1", "1.0", "2")])
     new = frame(spark, "daily_candidate", [("2025-03-02", "k", "3")])
