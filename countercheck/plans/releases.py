@@ -14,7 +14,7 @@ from countercheck.plans.inputs import period_end_tables
 from countercheck.plans.names import RENAME_RESOLUTION_SQL
 from countercheck.plans.sql_terms import MEASURES, NUMBERS, PERIOD_END, VALID_DAY
 from countercheck.rules import DEFAULT_IGNORE
-from countercheck.scale.scratch import scratch_folder
+from countercheck.scale.scratch import COMPACT, materialize, release, scratch_folder
 from countercheck.sources.tables import DAILY_FACTS, read_table, read_tables
 
 # The exports numbered as steps from 0, and the pairs of each.
@@ -65,8 +65,12 @@ def incremental_build_reconcile(
     log.start(previous)
     for build_no in build_numbers(builds):
         export = builds.where(F.col("build_no") == build_no).drop("build_no")
+        # Two runs read an export twice each. Unless it is stored, each read scans all builds.
+        export = materialize(export, compression=COMPACT)
         log.advance(build_no, export, previous)
+        release(previous)
         previous = export
+    release(previous)
     return log.history()
 
 

@@ -1,6 +1,7 @@
 """Batch jobs that keep tables: what they set aside, and what repeating or stopping them does."""
 
 import datetime
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from countercheck.jobs.scorecard import Scorecard
 from countercheck.operators.reconciliation import Reconciliation
 from countercheck.operators.restatements import changed_versions, loaded_versions
 from countercheck.plans.inputs import period_end_tables
-from countercheck.plans.releases import INCREMENTAL_BUILD_RECONCILE_SQL
+from countercheck.plans.releases import INCREMENTAL_BUILD_RECONCILE_SQL, incremental_build_reconcile
 from countercheck.sinks.fact_table import FactTable
 from countercheck.sinks.partitioned import PartitionedTable
 from countercheck.sources.tables import read_tables
@@ -221,6 +222,29 @@ def test_a_build_reads_each_export_twice_and_no_pairs_of_earlier_builds(spark, t
     assert work["read"] < 5.5 * size
 
 
+def test_the_table_of_all_builds_is_scanned_once_per_build(spark, tmp_path):
+    size = 5_000
+    odd = [("d", "twice", "1"), ("d", "twice", "1"), (None, "", None)]
+    rows = [*odd, *(("d", f"kpi {n}", "100") for n in range(size))]
+    changes = [("d", "kpi 0", "9", 2), ("d", "", "", 5), ("d", None, "1", 5)]
+    contents = {
+        "kpi_baseline": [*rows, ("d", None, "1"), ("d", "lost", "1")],
+        "kpi_candidate": rows,
+        "candidate_builds": [*changes, *((*row, number) for row in rows for number in (2, 3, 5))],
+        "report_kpis": [("kpi 0",), ("kpi 0",), (None,)],
+    }
+    tables = write_tables(tmp_path, contents)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = set(scratch.iterdir())
+    with work_done(spark, tmp_path / "events") as work:
+        history = incremental_build_reconcile(spark, tables, str(tmp_path / "log"))
+    assert_matches_sql(history, INCREMENTAL_BUILD_RECONCILE_SQL, tables)
+    assert set(scratch.iterdir()) == kept
+    # Passes: 7 for the first export, 3 for the build numbers, and per build 3 to store, 5 to run.
+    # The nameless row costs 4 more, since all absent rows are found anew.
+    assert work["read"] < 39 * size
+
+
 def test_totals_and_absent_rows_carry_over_empty_nameless_and_unchanged_builds(spark, tmp_path):
     usual = [("d", "a", "90"), ("d", "a", "90"), (None, "b", None)]
     nameless = [*usual, ("d", None, "1")]
