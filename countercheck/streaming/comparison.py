Stop re-reading each batch in stream_band_counts

Symptom: stream_band_counts read every batch six times, and de-duplicated and stored its rows three times.
Evidence: 3,373,823 rows read in 69 stages at sf0.1; the batch's keys were worked out anew for each table lookup, and counted once more to find hot keys.
Fix: Find the keys and a bound on their rows in one pass, drop repeats in the classifying step, and write new rows straight to the seen table, from which the pairs are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1781 -> 1461 s, shuffle 7.94 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 5.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 428 -> 428 MB; at 6 GB of input CPU 7217 -> 5502 s, shuffle 46.58 -> 39.92 GB, spill 0.00 -> 0.00 GB, read 43.78 -> 32.37 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1722 -> 1325 s, shuffle 7.94 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 5.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 428 -> 428 MB.

@@ -67,7 +67,7 @@ def band_counts(
     spark, folder = candidate.spark, destination.checkpoint
     standing = KeyedTable(spark, f"{folder}/baseline", f"{_OLD_SCHEMA}, status string", ["kpi"])
     standing.fill_once(lambda: classify(baseline.where("kpi IS NOT NULL"), report_kpis))
-    seen = KeyedTable(spark, f"{folder}/seen", _NEW_SCHEMA, ["kpi"])
+    seen = KeyedTable(spark, f"{folder}/seen", f"{_NEW_SCHEMA}, status string", ["kpi"])
     counts = PartitionedTable(spark, f"{folder}/counts", f"{_COUNT_SCHEMA}, batch long", ["batch"])
     counts.create_if_missing()
     table = Snapshot(spark, destination.table, StructType.fromDDL(_COUNT_SCHEMA))
@@ -80,15 +80,18 @@ def band_counts(
         keys = BatchKeys(batch, ["kpi"])
         old = materialize(standing.read(keys))
         listed = distinct_names(old.where(_IS_CRITICAL), "listed")
-        arrived = dated_side(batch, listed, skew.measure(batch, ["kpi"])).select(batch.columns)
-        new = materialize(arrived.subtract(seen.read(keys, before=batch_id)))
-        seen.write(new, batch_id)
-        pairs = Reconciliation(old, new, listed).weighted_pairs()
+        load = skew.measure(batch, ["kpi"], at_most=keys.most_rows)
+        arrived = dated_side(load.without_hot_copies(batch), listed, load)
+        known = seen.read(keys, before=batch_id)
+        is_known = [arrived[name].eqNullSafe(known[name]) for name in batch.columns]
+        seen.write(arrived.join(known, is_known, "left_anti"), batch_id)
+        new = seen.written_by(batch_id)
+        pairs = Reconciliation(old, new, new.where(_IS_CRITICAL)).weighted_pairs()
         counts.replace_partitions(total(pairs, "weight").withColumn("batch", F.lit(batch_id)))
         table.replace(total(counts.read(), "pair_count"))
 
     rows = candidate.stream().select("kpi_date", "kpi", "fact2")
-    return RunningJob(destination.for_each_batch(rows, add_counts), table.read)
+    return RunningJob(destination.for_each_batch(rows, add_counts, distinct=False), table.read)
 
 
 def daily_disagreements(baseline: Inbox, candidate: Inbox, destination: Destination) -> RunningJob:

@@ -20,16 +20,26 @@ _STANDING_BATCH = -1
 
 
 class BatchKeys:
-    """The keys that a batch has in the columns `keys`."""
+    """The keys that a batch has in the columns `keys`, found in one pass for all later reads.
+
+    No key has more than `most_rows` rows in the batch.
+    """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
-        self._slots = _with_slot(batch, keys).select("slot", "shelf").distinct()
-        self._shelves = [row.shelf for row in self._slots.select("shelf").distinct().collect()]
+        slots = _with_slot(batch, keys).groupBy("shelf", "slot").count()
+        shelves = (
+            slots.groupBy("shelf")
+            .agg(F.collect_list("slot").alias("slots"), F.max("count").alias("most_rows"))
+            .toArrow()
+        )
+        self.most_rows = max(shelves["most_rows"].to_pylist(), default=0)
+        self._shelves = shelves["shelf"].to_pylist()
+        self._slots = batch.sparkSession.createDataFrame(shelves).selectExpr("explode(slots) slot")
 
     def select(self, stored: DataFrame) -> DataFrame:
         """All `stored` rows with one of the keys, and all of a few keys that share their slots."""
         on_shelves = stored.where(f"shelf IN ({', '.join(map(str, self._shelves or [-1]))})")
-        return on_shelves.join(F.broadcast(self._slots.select("slot")), "slot", "left_semi")
+        return on_shelves.join(F.broadcast(self._slots), "slot", "left_semi")
 
 
 class KeyedTable:
@@ -66,6 +76,10 @@ class KeyedTable:
             rows = rows.where(F.col("batch") < before)
         return (wanted.select(rows) if wanted else rows).select(self._columns)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._table.read().where(F.col("batch") == batch_id).select(self._columns)
+
 
 def _with_slot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     slot = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _SLOT_BITS).cast("int")

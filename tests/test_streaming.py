@@ -190,6 +190,37 @@ def test_matching_daily_feeds_shuffles_each_row_only_a_few_times(spark, tmp_path
     assert work["shuffled"] < 5 * (len(old) + len(new))
 
 
+def test_counting_bands_reads_and_shuffles_each_row_only_a_few_times(spark, tmp_path):
+    session, size = spark.newSession(), 20_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    old, new = ([(MARCH, f"kpi {n}", fact) for n in range(size)] for fact in ("100", "90"))
+    write_tables(tmp_path, {"kpi_baseline": old, "report_kpis": [("kpi 0",)]})
+    deliver_and_run(session, tmp_path, "band_counts", "kpi_candidate", old)
+    with work_done(session, tmp_path / "events") as work:
+        counts = deliver_and_run(session, tmp_path, "band_counts", "kpi_candidate", new)
+    pairs = {"Critical": 1, "Optional": size - 1}
+    assert_rows(counts, [(status, band, n) for status, n in pairs.items() for band in ("ok", "r3")])
+    assert work["read"] < 11 * size and work["shuffled"] < 10 * size
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_band_counts_take_null_empty_and_repeated_rows_once(spark, tmp_path, salted):
+    session = as_if_large(spark) if salted else spark
+    baseline = [(None, name, "100") for name in ("listed", "listed", "unlisted", "", None)]
+    write_tables(tmp_path, {"kpi_baseline": baseline, "report_kpis": [("listed",), (None,)]})
+    first = [(None, name, fact) for name in ("listed", "unlisted", None) for fact in (None, "90")]
+    second = [*first, (MARCH, "listed", "90"), ("", "unlisted", "90"), (None, "", "")]
+
+    def deliver(rows: list[tuple]):
+        return deliver_and_run(session, tmp_path, "band_counts", "kpi_candidate", rows)
+
+    critical = [("Critical", "none", 1), ("Critical", "r3", 1)]
+    assert_rows(deliver([]), [])
+    assert_rows(deliver(first * 5), [*critical, ("Optional", "none", 1), ("Optional", "r3", 1)])
+    for rows in (second, first):
+        assert_rows(deliver(rows), [*critical, ("Optional", "none", 2), ("Optional", "r3", 2)])
+
+
 @pytest.mark.parametrize("job", ["red_alerts", "band_counts", "absent_tracker"])
 def test_a_batch_of_one_row_neither_reads_nor_shuffles_the_standing_tables(spark, tmp_path, job):
     size, (arriving,), (standing, _) = 300_000, STREAM_JOBS[job].arriving, STREAM_JOBS[job].standing
